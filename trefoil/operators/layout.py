@@ -1,0 +1,102 @@
+"""Placing vertices so that those sharing many triangles end up together: in space or in shards."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trefoil.functions.coloring import require_positive
+from trefoil.functions.measures import seeded_hash
+from trefoil.operators.edges import both_directions
+from trefoil.operators.graph import Graph
+from trefoil.operators.triangles import edge_triangles
+from trefoil.runtime.aggregates import aggregate
+from trefoil.runtime.joins import attach, skew_join
+from trefoil.runtime.ordering import with_position
+from trefoil.runtime.staging import Staged, advance, materialize, stage
+
+# Added to every edge's triangles, so that a vertex in none still follows its neighbours.
+_BARE_EDGE_SUPPORT = 0.1
+# How much of its own vector a vertex keeps; an edge inside a clique weighs about 1.
+_SELF_WEIGHT = 0.1
+
+
+def vertex_embeddings(
+    edges: DataFrame, dimensions: int = 32, steps: int = 4, seed: int = 0
+) -> DataFrame:
+    """`(vertex, embedding)`: unit vectors that are close for vertices sharing many triangles.
+
+    Random vectors are repeatedly averaged over neighbours, weighted by shared triangles, then
+    centred and normalised. This truncated power iteration (Lin and Cohen 2010) keeps the
+    directions in which triangle-rich regions differ.
+    """
+    require_positive(dimensions=dimensions, steps=steps)
+    graph = Graph.from_edges(edges)
+    degrees = stage(graph.degrees())
+    loops = degrees.frame.selectExpr("vertex", "vertex AS neighbor", f"{_SELF_WEIGHT}D AS weight")
+    padded = edge_triangles(graph).withColumn("support", F.col("support") + _BARE_EDGE_SUPPORT)
+    arcs = _affinities(padded, degrees, graph).unionByName(loops)
+    axes = [f"x{axis}" for axis in range(dimensions)]
+    means = {axis: f"coalesce(avg({axis}), 0D)" for axis in axes}
+
+    def normalised(vectors: Staged, key: str) -> Staged:
+        centred = vectors.select("vertex", *(f"{x} - {vectors.totals[x]}D AS {x}" for x in axes))
+        length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in axes)}), 1e-30) AS length"
+        scaled = (f"float({x} / length) AS {x}" for x in axes)
+        return centred.select("*", length).select(f"vertex AS {key}", *scaled)
+
+    def averaged(inflow: DataFrame) -> Staged:
+        averages = {x: f"float(sum({x} * weight) / sum(weight))" for x in axes}
+        return stage(aggregate(inflow, ["vertex"], **averages), **means)
+
+    def smooth(vectors: Staged) -> Staged:
+        return averaged(skew_join(arcs, normalised(vectors, "neighbor"), ["neighbor"], hot=graph.hubs))
+
+    signs = (f"sign(xxhash64({seed}L, neighbor, {i})) AS {x}" for i, x in enumerate(axes))
+    vectors = averaged(arcs.selectExpr("*", *signs))
+    for _ in range(steps - 1):
+        vectors = advance(vectors, smooth)
+    return normalised(vectors, "vertex").frame.select("vertex", F.array(*axes).alias("embedding"))
+
+
+def partition_vertices(
+    edges: DataFrame, shards: int = 8, steps: int = 6, seed: int = 0
+) -> DataFrame:
+    """`(vertex, shard)`: equally large shards that keep most triangles within one of them.
+
+    Label propagation (Raghavan, Albert and Kumara 2007) gathers triangle-rich clusters, which
+    are lined up and cut into equal ranges. Vertices in no triangle fill the shards up evenly, so
+    shard sizes differ by at most one.
+    """
+    require_positive(shards=shards, steps=steps)
+    graph = Graph.from_edges(edges)
+    degrees = stage(graph.degrees())
+    # Whole-number votes add up to the same total in any order.
+    arcs = _affinities(edge_triangles(graph, keep_unsupported=False), degrees, graph).selectExpr(
+        "vertex", "neighbor", "ceil(weight * 1e6) AS votes"
+    )
+
+    def elect(ballots: DataFrame) -> Staged:
+        tallies = aggregate(ballots, ["vertex", "label"], votes="sum(votes)")
+        return stage(aggregate(tallies, ["vertex"], label="max(struct(votes, label)).label"))
+
+    def propagate(labels: Staged) -> Staged:
+        offered = labels.select("vertex AS neighbor", "label")
+        return elect(skew_join(arcs, offered, ["neighbor"], hot=graph.hubs))
+
+    labels = elect(arcs.withColumn("label", seeded_hash(seed, "neighbor")))
+    for _ in range(steps - 1):
+        labels = advance(labels, propagate)
+
+    everyone = degrees.frame.select("vertex").join(labels.frame, "vertex", "left")
+    lined_up = with_position(everyone, [], [F.asc_nulls_last("label"), "vertex"])
+    # The first `spare` ranges hold one vertex more, so the rest are dealt out from the next shard.
+    size, spare = divmod(labels.rows, shards)
+    in_range = f"greatest(place div {size + 1}, (place - {spare}) div {max(size, 1)})"
+    shard = f"int(if(label IS NULL, place % {shards}, {in_range})) AS shard"
+    return lined_up.selectExpr("*", "position - 1 AS place").selectExpr("vertex", shard)
+
+
+def _affinities(supports: DataFrame, degrees: Staged, graph: Graph) -> DataFrame:
+    """Arcs weighted by triangles relative to their ends' degrees, or a hub would attract all."""
+    weight = "support / sqrt(double(src_degree) * dst_degree) AS weight"
+    weighted = attach(supports, degrees, hot=graph.hubs).selectExpr("src", "dst", weight)
+    return both_directions(materialize(weighted))

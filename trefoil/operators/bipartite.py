@@ -8,7 +8,6 @@ from trefoil.operators.edges import ENDS, both_directions, undirected_rows
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.operators.motifs import descending_wedges
 from trefoil.operators.neighbors import pairs_in_small_groups, shared_items
-from trefoil.operators.triangles import triangle_terms
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.staging import Staged, materialize, stage
@@ -70,9 +69,9 @@ def projected_triangles(
         links = materialize(cliques.uncovered(links))
         linked = linked.union(cliques.classes.frame.select("item"))
         terms = [*cliques.own_terms(), *cliques.mixed_terms(links)]
-    graph = Graph.from_simple_edges(links)
+    graph = Graph.from_edges(links)
     vertices = linked.distinct().selectExpr("1 AS vertices")
-    return sum_by([], vertices, graph.edge_terms(), triangle_terms(graph), *terms)
+    return sum_by([], vertices, graph.edge_terms(), graph.triangle_terms(), *terms)
 
 
 class _Cliques:
@@ -111,7 +110,7 @@ class _Cliques:
         between = attach(self._links.frame, self._sizes).select(
             F.expr("src_size * dst_size AS edges"), (two_and_one + one_and_two).alias("triangles")
         )
-        triples = attach(Graph.from_simple_edges(self._links.frame).triangles(), self._sizes, CORNERS)
+        triples = attach(Graph.from_edges(self._links.frame).triangles(), self._sizes, CORNERS)
         return [within, between, triples.selectExpr("low_size * mid_size * high_size AS triangles")]
 
     def mixed_terms(self, edges: DataFrame) -> list[DataFrame]:

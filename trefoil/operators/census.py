@@ -9,7 +9,6 @@ from trefoil.functions.literals import for_each, literal_table
 from trefoil.functions.measures import WIDE, choose_three, choose_two, in_order
 from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import triangle_terms
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.joins import attach
 from trefoil.runtime.staging import stage
@@ -36,7 +35,7 @@ def triad_census(edges: DataFrame) -> DataFrame:
     vertices = graph.degrees().select(
         F.lit(1).alias("vertices"), "degree", choose_two("degree", WIDE).alias("wedges")
     )
-    totals = sum_by([], vertices, triangle_terms(graph)).withColumns(
+    totals = sum_by([], vertices, graph.triangle_terms()).withColumns(
         {
             "all_triples": choose_three("vertices"),
             "edge_triples": F.expr(f"cast(degree div 2 AS {WIDE}) * (vertices - 2)"),

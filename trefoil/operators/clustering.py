@@ -95,7 +95,7 @@ def degree_outliers(edges: DataFrame) -> DataFrame:
 def neighborhoods(graph: Graph) -> DataFrame:
     """Per vertex: `degree`, `triangles`, and its neighbours' summed degrees and log degrees."""
     arcs = with_end_degrees(graph.edges(), graph).selectExpr(
-        "inline(arrays_zip(array(src, dst), array(dst_degree, src_degree))) AS (vertex, other)"
+        "stack(2, src, dst_degree, dst, src_degree) AS (vertex, other)"
     )
     terms = arcs.selectExpr(
         "vertex", "1 AS degree", "other AS neighbor_degrees", "ln(other) AS neighbor_log_degrees"

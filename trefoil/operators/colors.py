@@ -38,11 +38,8 @@ def triangles_per_color(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """`(color, triangles)` for every colour that both ends of some row have."""
     sample = monochromatic_edges(edges, coloring)
     # Colour classes share no vertex, so they can be searched as one graph.
-    counts = (
-        Graph.from_edges(sample)
-        .fans()
-        .select(coloring.color("low").alias("color"), F.size("closers").alias("triangles"))
-    )
+    triangles = Graph.from_edges(sample).triangles()
+    counts = triangles.select(coloring.color("low").alias("color"), F.lit(1).alias("triangles"))
     return sum_by(["color"], counts, sample.select("color"))
 
 

@@ -43,8 +43,8 @@ def component_triangles(edges: DataFrame) -> DataFrame:
     graph = Graph.from_edges(edges)
     owned = sum_by(
         ["vertex"],
-        graph.lists.selectExpr("low AS vertex", "size(highs) AS edges"),
-        graph.fans().selectExpr("low AS vertex", "size(closers) AS triangles"),
+        graph.lists.frame.selectExpr("low AS vertex", "size(highs) AS edges"),
+        graph.triangles().selectExpr("low AS vertex", "1 AS triangles"),
     )
     labelled = connected_components(graph.edges()).join(owned, "vertex", "left")
     return sum_by(["component"], labelled.selectExpr("component", "1 vertices", "edges", "triangles"))

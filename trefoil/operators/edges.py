@@ -48,7 +48,7 @@ def reverse_edges(edges: DataFrame) -> DataFrame:
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Turn each row into two `(vertex, neighbor)` rows; other columns stay."""
-    arcs = "inline(arrays_zip(array(src, dst), array(dst, src))) AS (vertex, neighbor)"
+    arcs = "stack(2, src, dst, dst, src) AS (vertex, neighbor)"
     return edges.selectExpr("*", arcs).drop(*ENDS)
 
 

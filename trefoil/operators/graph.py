@@ -7,15 +7,15 @@ lowest-ranked vertices (Chiba and Nishizeki 1985; Suri and Vassilvitskii 2011).
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from trefoil.operators.edges import ENDS, end_counts, undirected_rows
+from trefoil.operators.edges import ENDS, end_counts, require_edges, undirected_rows
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.joins import HotKeys, attach
+from trefoil.runtime.joins import HotKeys, attach, fits_broadcast, skew_join
 from trefoil.runtime.settings import HOT_KEY_ROWS
-from trefoil.runtime.staging import materialize, stage
+from trefoil.runtime.staging import Staged, stage
 
 # Vertices with up to this many rows all rank lowest, which keeps the rank table small.
 UNRANKED_DEGREE = 64
@@ -24,12 +24,15 @@ UNRANKED_DEGREE = 64
 CORNERS = ("low", "mid", "high")
 SIDES = ("low_mid", "low_high", "mid_high")
 
+# Up to this length, scanning a list is faster than hashing it.
+_SHORT_LIST = 64
+
 
 @dataclass(frozen=True)
 class Graph:
     """Stored lists `(*by, low, highs[, payloads])`, each in ascending rank order."""
 
-    lists: DataFrame
+    lists: Staged
     by: tuple[str, ...]
     hubs: HotKeys
 
@@ -39,74 +42,64 @@ class Graph:
     ) -> "Graph":
         """Build from raw rows, which are read twice.
 
-        `value` is a SQL aggregate over the rows of one edge, such as `count(*)`. Its result
-        travels with the edge into `edges` and `triangles`.
+        `value` is a SQL aggregate over the rows of one edge, such as `count(*)`, that does not
+        use the ends. Its result travels with the edge into `edges` and `triangles`.
         """
-        rows = undirected_rows(edges)
-        key = [*by, *ENDS]
-        unique = aggregate(rows, key, value=value) if value else rows.select(*key).distinct()
-        return cls._build(unique, end_counts(rows, by), by)
+        require_edges(edges)
+        rows = edges.where("src != dst")
+        ranks = stage(
+            end_counts(rows, by).where(f"degree > {UNRANKED_DEGREE}"),
+            hubs=f"count_if(degree > {HOT_KEY_ROWS.get(edges.sparkSession)})",
+        )
+        hubs = HotKeys.from_loads(ranks.frame, "degree") if ranks.totals["hubs"] else HotKeys()
 
-    @classmethod
-    def from_simple_edges(cls, edges: DataFrame, by: Sequence[str] = ()) -> "Graph":
-        """Build from rows that hold each edge once, with a `value` column or without."""
-        return cls._build(edges, end_counts(edges, by), by)
+        def merge_repeats(copies: DataFrame, *key: str) -> DataFrame:
+            if value:
+                return aggregate(copies, [*key, *by], value=value)
+            return copies.select(*key, *by).distinct()
 
-    @classmethod
-    def _build(cls, edges: DataFrame, degrees: DataFrame, by: Sequence[str]) -> "Graph":
-        ranks = stage(degrees.where(f"degree > {UNRANKED_DEGREE}"), top="max(degree)")
-        hubs = HotKeys()
-        if (ranks.totals["top"] or 0) > HOT_KEY_ROWS.get(edges.sparkSession):
-            hubs = HotKeys.from_loads(ranks.frame, "degree")
-
-        value = ["value"] if "value" in edges.columns else []
-        rising = "(coalesce(src_degree, 0), src) < (coalesce(dst_degree, 0), dst)"
-        oriented = attach(edges, ranks, ENDS, "left", by, hubs).selectExpr(
-            *by,
-            f"if({rising}, src, dst) AS low",
-            f"if({rising}, dst, src) AS high",
-            "greatest(src_degree, dst_degree, 0) AS rank",
-            *value,
-        )
-        entries = f"sort_array(collect_list(struct({', '.join(['rank', 'high', *value])})))"
-        # The rows are distinct, so partial lists would not shrink the shuffle.
-        grouped = aggregate(oriented.repartition("low", *by), ["low", *by], entries=entries)
+        # A hot pair needs two hubs. Without one, repeats can be merged in the lists' own shuffle.
+        if ranks.totals["hubs"] < 2 and fits_broadcast(ranks):
+            oriented = merge_repeats(_gather_at_low_end(rows, ranks, by, hubs), "low", "high", "rank")
+        else:
+            oriented = _gather_at_low_end(merge_repeats(undirected_rows(rows), *ENDS), ranks, by, hubs)
+
+        entry = "struct(rank, high, value)" if value else "struct(rank, high)"
+        grouped = aggregate(oriented, ["low", *by], entries=f"sort_array(collect_list({entry}))")
         payloads = ["entries.value AS payloads"] if value else []
         lists = grouped.selectExpr(*by, "low", "entries.high AS highs", *payloads)
-        return cls(materialize(lists), tuple(by), hubs)
+        return cls(stage(lists), tuple(by), hubs)
 
     def edges(self) -> DataFrame:
         """Each edge once: `(*by, src, dst[, value])` with `src < dst`."""
         value = ["payloads[place] AS value"] if self._has_values else []
-        entries = self.lists.selectExpr("*", "posexplode(highs) AS (place, high)")
+        entries = self.lists.frame.selectExpr("*", "posexplode(highs) AS (place, high)")
         return entries.selectExpr(
             *self.by, "least(low, high) AS src", "greatest(low, high) AS dst", *value
         )
 
     def edge_terms(self) -> DataFrame:
         """Rows `(*by, edges)` that add up to the number of edges."""
-        return self.lists.selectExpr(*self.by, "size(highs) AS edges")
+        return self.lists.frame.selectExpr(*self.by, "size(highs) AS edges")
+
+    def triangle_terms(self) -> DataFrame:
+        """Rows `(*by, triangles)` that add up to the number of triangles."""
+        return self.triangles().selectExpr(*self.by, "1 AS triangles")
 
     def degree_terms(self) -> DataFrame:
         """Rows `(*by, vertex, degree)` that add up to each vertex's degree."""
-        own = self.lists.selectExpr(*self.by, "low AS vertex", "size(highs) AS degree")
-        return own.union(self.lists.selectExpr(*self.by, "explode(highs)", "1"))
+        members = "posexplode(concat(array(low), highs)) AS (place, vertex)"
+        return self.lists.frame.selectExpr(*self.by, "size(highs) AS length", members).selectExpr(
+            *self.by, "vertex", "if(place = 0, length, 1) AS degree"
+        )
 
     def degrees(self) -> DataFrame:
         """`(*by, vertex, degree)` for every vertex that has an edge."""
         return sum_by([*self.by, "vertex"], self.degree_terms())
 
-    def fans(self) -> DataFrame:
-        """Triangles bundled by their lowest edge: `(*by, low, mid, closers)`.
-
-        Each vertex in `closers`, which may be empty, makes a triangle with that edge.
-        """
-        closers = "array_intersect(rest, highs) AS closers"
-        return self._list_pairs().selectExpr(*self.by, "low", "mid", closers)
-
     def triangles(self) -> DataFrame:
         """Each triangle once: `by`, `CORNERS` and, if the edges have values, `SIDES`."""
-        found = self._list_pairs().selectExpr("*", "explode(array_intersect(rest, highs)) AS high")
+        found = _each_closing_vertex(self._list_pairs(), "high")
         if not self._has_values:
             return found.select(*self.by, *CORNERS)
         return found.selectExpr(
@@ -117,15 +110,17 @@ class Graph:
             "payloads[array_position(highs, high) - 1] AS mid_high",
         )
 
-    def clique_fans(self) -> DataFrame:
-        """Four-cliques bundled by their lowest triangle: `(*by, low, mid, high, closers)`."""
-        probes = _each_with_rest(self.fans(), "closers", "high")
-        joined = self._with_list_of(probes.select(*self.by, *CORNERS, "rest"), "high")
-        return joined.selectExpr(*self.by, *CORNERS, "array_intersect(rest, highs) AS closers")
+    def four_cliques(self) -> DataFrame:
+        """Each fully linked set of four once: `by`, `CORNERS` and its highest vertex, `top`."""
+        closers = "array_intersect(rest, highs) AS closers"
+        fans = self._list_pairs().selectExpr(*self.by, "low", "mid", closers)
+        probes = _each_with_rest(fans, "closers", "high").select(*self.by, *CORNERS, "rest")
+        found = _each_closing_vertex(self._with_list_of(probes, "high"), "top")
+        return found.select(*self.by, *CORNERS, "top")
 
     @property
     def _has_values(self) -> bool:
-        return "payloads" in self.lists.columns
+        return "payloads" in self.lists.frame.columns
 
     def _list_pairs(self) -> DataFrame:
         """For each edge, the `rest` of its low end's list beside the list of its other end."""
@@ -135,14 +130,28 @@ class Graph:
                 "payloads[place] AS low_mid",
                 "slice(payloads, place + 2, size(payloads)) AS rest_payloads",
             ]
-        probes = _each_with_rest(self.lists, "highs", "mid")
+        probes = _each_with_rest(self.lists.frame, "highs", "mid")
         probes = probes.selectExpr(*self.by, "low", "mid", "rest", *payloads)
         return self._with_list_of(probes, "mid")
 
     def _with_list_of(self, probes: DataFrame, vertex: str) -> DataFrame:
-        # Spark underestimates exploded rows; the hint keeps it from broadcasting the probes.
-        lists = self.lists.withColumnRenamed("low", vertex).hint("merge")
-        return self.hubs.join(probes, lists, [vertex], by=self.by)
+        lists = replace(self.lists, frame=self.lists.frame.withColumnRenamed("low", vertex))
+        return skew_join(probes, lists, [vertex], by=self.by, hot=self.hubs)
+
+
+def _gather_at_low_end(
+    rows: DataFrame, ranks: Staged, by: Sequence[str], hubs: HotKeys
+) -> DataFrame:
+    """Name each row's ends `low` and `high`, add the `rank` of the latter, and shuffle by `low`."""
+    ranked = attach(rows, ranks, ENDS, "left", by, hubs).fillna(0, ["src_degree", "dst_degree"])
+    rising = "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
+    oriented = ranked.selectExpr(
+        "*",
+        f"if({rising}, src, dst) AS low",
+        f"if({rising}, dst, src) AS high",
+        "greatest(src_degree, dst_degree) AS rank",
+    )
+    return oriented.repartition("low", *by)
 
 
 def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:
@@ -150,3 +159,10 @@ def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:
     elements = rows.selectExpr("*", f"posexplode({array}) AS (place, {name})")
     followed = elements.where(f"place + 1 < size({array})")
     return followed.selectExpr("*", f"slice({array}, place + 2, size({array})) AS rest")
+
+
+def _each_closing_vertex(list_pairs: DataFrame, name: str) -> DataFrame:
+    """One row per vertex that is in both `rest` and `highs`."""
+    is_long = f"size(highs) > {_SHORT_LIST}"
+    offered = f"explode(if({is_long}, array_intersect(rest, highs), rest)) AS {name}"
+    return list_pairs.selectExpr("*", offered).where(f"{is_long} OR array_contains(highs, {name})")

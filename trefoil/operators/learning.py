@@ -6,10 +6,10 @@ part in training.
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import choose_two, clustering
@@ -83,7 +83,7 @@ def classify_graphs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     )
     known = labels.where("NOT held_out").select("graph_id", "kind")
     described = aggregate(vertices, ["graph_id"], **_GRAPH_FEATURES).join(known, "graph_id", "left")
-    examples = _with_features(materialize(described), list(_GRAPH_FEATURES))
+    examples = materialize(described)
     training = examples.where("kind IS NOT NULL")
 
     kinds = sorted(row.kind for row in training.select("kind").distinct().take(MAX_KINDS + 1))
@@ -92,9 +92,10 @@ def classify_graphs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     if len(kinds) < 2:
         only = F.lit(kinds[0] if kinds else None).cast("string")
         return examples.select("graph_id", only.alias("predicted_kind"))
-    model = _fit(training.withColumn("label", F.array_position(F.lit(kinds), F.col("kind")) - 1))
-    predicted = F.get(F.lit(kinds), F.col("prediction").cast("int"))
-    return model.transform(examples).select("graph_id", predicted.alias("predicted_kind"))
+    label = F.array_position(F.lit(kinds), F.col("kind")) - 1
+    margins = _fit_margins(training.withColumn("label", label), list(_GRAPH_FEATURES), "multinomial")
+    predicted = F.get(F.lit(kinds), F.expr("int(array_position(margins, array_max(margins))) - 1"))
+    return examples.withColumn("margins", margins).select("graph_id", predicted.alias("predicted_kind"))
 
 
 def vertex_roles(edges: DataFrame, roles: int = 5, seed: int = 0) -> DataFrame:
@@ -137,9 +138,9 @@ def _probabilities(rows: DataFrame, key: str, features: Sequence[str], label: st
     if not (positives and negatives):
         smoothed_rate = (positives + 1) / (positives + negatives + 2)
         return examples.frame.select(key, F.lit(smoothed_rate).alias("score"))
-    vectors = _with_features(examples.frame, examples.frame.columns[2:])
-    scored = _fit(vectors.where("label IS NOT NULL")).transform(vectors)
-    return scored.select(key, vector_to_array("probability")[1].alias("score"))
+    training = examples.frame.where("label IS NOT NULL")
+    log_odds = _fit_margins(training, examples.frame.columns[2:], "binomial")[0]
+    return examples.frame.select(key, (1 / (1 + F.exp(-log_odds))).alias("score"))
 
 
 def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -147,5 +148,12 @@ def _with_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(values))
 
 
-def _fit(training: DataFrame) -> LogisticRegressionModel:
-    return LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(training)
+def _fit_margins(training: DataFrame, features: Sequence[str], family: str) -> Column:
+    """Fit a logistic regression; return its linear scores as one plain array expression."""
+    learner = LogisticRegression(family=family, regParam=0.01, maxIter=25, tol=1e-4)
+    model = learner.fit(_with_features(training, features))
+    margins = []
+    for weights, intercept in zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray()):
+        terms = [f"{weight}D * {feature}" for weight, feature in zip(weights, features)]
+        margins.append(F.expr(" + ".join([f"{intercept}D", *terms])))
+    return F.array(*margins)

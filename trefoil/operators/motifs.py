@@ -17,13 +17,9 @@ from trefoil.runtime.staging import Staged, stage
 
 def four_cliques_per_vertex(edges: DataFrame) -> DataFrame:
     """`(vertex, cliques)` for every vertex in a fully linked set of four."""
-    fans = Graph.from_edges(edges).clique_fans()
-    members = fans.selectExpr(
-        "size(closers) AS width",
-        "posexplode(if(size(closers) > 0, concat(array(low, mid, high), closers), NULL))"
-        " AS (place, vertex)",
-    )
-    return aggregate(members, ["vertex"], cliques="sum(if(place < 3, width, 1))")
+    cliques = Graph.from_edges(edges).four_cliques()
+    members = cliques.selectExpr("explode(array(low, mid, high, top)) AS vertex")
+    return aggregate(members, ["vertex"], cliques="count(*)")
 
 
 def four_vertex_motifs(edges: DataFrame) -> DataFrame:
@@ -50,7 +46,7 @@ def four_vertex_motifs(edges: DataFrame) -> DataFrame:
         edge_terms,
         degrees.frame.select(choose_three("degree").alias("stars")),
         opposite.where("routes > 1").select(choose_two("routes", WIDE).alias("cycles")),
-        graph.clique_fans().selectExpr("size(closers) AS cliques"),
+        graph.four_cliques().selectExpr("1 AS cliques"),
     )
     # So far a shape also counts inside every denser one; those copies are taken off.
     return contained.selectExpr(

@@ -78,7 +78,7 @@ def group_cohesion(edges: DataFrame, members: DataFrame) -> DataFrame:
     rosters = members.selectExpr("vertex AS owner", "group_id AS item")
     memberships = stage(rosters.dropna().distinct())
     inside = shared_items(simple_edges(edges), memberships).withColumnRenamed("item", "group_id")
-    graph = Graph.from_simple_edges(materialize(inside), ["group_id"])
+    graph = Graph.from_edges(materialize(inside), ["group_id"])
     totals = sum_by(
         ["group_id"],
         memberships.frame.selectExpr("item AS group_id", "1 AS members"),

@@ -18,7 +18,7 @@ from trefoil.operators.edges import (
     undirected_rows,
 )
 from trefoil.operators.graph import Graph
-from trefoil.operators.triangles import VERTICES, list_triangles, triangle_terms
+from trefoil.operators.triangles import VERTICES, list_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
 from trefoil.runtime.joins import HotKeys, attach, skew_join
 from trefoil.runtime.ordering import with_position
@@ -35,7 +35,7 @@ def edge_sample_estimate(edges: DataFrame, one_in: int = 4, seed: int = 0) -> Da
     """
     require_positive(one_in=one_in)
     graph = Graph.from_edges(undirected_rows(edges).where(uniform(seed, *ENDS) < 1 / one_in))
-    return sum_by([], graph.edge_terms(), triangle_terms(graph)).selectExpr(
+    return sum_by([], graph.edge_terms(), graph.triangle_terms()).selectExpr(
         "edges AS kept_edges", "triangles AS kept_triangles", f"triangles * {one_in**3} AS estimate"
     )
 

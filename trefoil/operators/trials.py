@@ -20,7 +20,7 @@ from trefoil.functions.coloring import Coloring, share_color, share_color_in_any
 from trefoil.functions.literals import for_each, literal_table
 from trefoil.operators.edges import ENDS, complete_rows
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import VERTICES, list_triangles, triangle_terms
+from trefoil.operators.triangles import VERTICES, list_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.staging import temporary_tables
 
@@ -64,7 +64,7 @@ def in_keeping_trials(
 
 def approx_triangle_count(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """One row with a single trial's estimate in `triangles`."""
-    counts = sum_by([], triangle_terms(_sampled_graph(edges, [coloring])))
+    counts = sum_by([], _sampled_graph(edges, [coloring]).triangle_terms())
     return counts.selectExpr(f"triangles * {coloring.colors**2}L AS triangles")
 
 
@@ -81,7 +81,7 @@ def triangle_trials(
     require_method(method)
     graphs = _graph_keys(edges, by)
     if method == EXACT:
-        counts = sum_by(by, triangle_terms(Graph.from_edges(edges, by)), graphs)
+        counts = sum_by(by, Graph.from_edges(edges, by).triangle_terms(), graphs)
         return counts.select("*", for_each_trial(colorings)).select(*by, "trial", "triangles")
     estimates = _estimate_terms(_sampled_graph(edges, colorings, by), colorings)
     every_trial = graphs.select(*by, for_each_trial(colorings)).drop("a", "b")

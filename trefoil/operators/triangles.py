@@ -21,13 +21,13 @@ def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def count_triangles(edges: DataFrame) -> DataFrame:
     """One row with the exact number of `triangles`."""
-    return sum_by([], triangle_terms(Graph.from_edges(edges)))
+    return sum_by([], Graph.from_edges(edges).triangle_terms())
 
 
 def triangles_per_group(edges: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact `triangles` of each graph. Any row with two ends, even a loop, makes a graph."""
     graphs = complete_rows(edges).select(*by)
-    return sum_by(by, triangle_terms(Graph.from_edges(edges, by)), graphs)
+    return sum_by(by, Graph.from_edges(edges, by).triangle_terms(), graphs)
 
 
 def by_ascending_id(triangles: DataFrame) -> DataFrame:
@@ -36,19 +36,10 @@ def by_ascending_id(triangles: DataFrame) -> DataFrame:
     return triangles.withColumns(ascending).drop(*CORNERS)
 
 
-def triangle_terms(graph: Graph) -> DataFrame:
-    """Rows `(*by, triangles)` that add up to the triangle count, without listing any."""
-    return graph.fans().selectExpr(*graph.by, "size(closers) AS triangles")
-
-
 def vertex_triangle_terms(graph: Graph) -> DataFrame:
     """Rows `(*by, vertex, triangles)` that add up to each vertex's triangle count."""
-    members = "posexplode(concat(array(low, mid), closers)) AS (place, vertex)"
-    return (
-        graph.fans()
-        .selectExpr(*graph.by, "size(closers) AS width", members)
-        .selectExpr(*graph.by, "vertex", "if(place < 2, width, 1) AS triangles")
-    )
+    corners = "explode(array(low, mid, high)) AS vertex"
+    return graph.triangles().selectExpr(*graph.by, corners, "1 AS triangles")
 
 
 def vertex_triangles(graph: Graph) -> DataFrame:
@@ -58,7 +49,7 @@ def vertex_triangles(graph: Graph) -> DataFrame:
 
 def edge_triangles(graph: Graph, keep_unsupported: bool = True) -> DataFrame:
     """`(*by, src, dst, support)`: the edges with the number of triangles each lies in."""
-    ends = "inline(arrays_zip(array(low, low, mid), array(mid, high, high))) AS (one, other)"
+    ends = "stack(3, low, mid, low, high, mid, high) AS (one, other)"
     sides = (
         graph.triangles()
         .selectExpr(*graph.by, ends)
@@ -78,5 +69,5 @@ def triangles_of_numbered_edges(
     """
     ordered = simple_edges(edges, by).orderBy(*by, *ENDS)
     numbered = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS edge"))
-    graph = Graph.from_simple_edges(numbered.withColumnRenamed("edge", "value"), by)
+    graph = Graph.from_edges(numbered, by, value="min(edge)")
     return numbered, graph.triangles().select(*SIDES)

@@ -100,7 +100,8 @@ def skew_join(
         # A stored row number lets even identical rows take different salts.
         left = materialize(left.withColumn("_row", F.monotonically_increasing_id()))
         hot = HotKeys.from_loads(left.groupBy(*by, *on).count(), "count")
-    return hot.join(left, right.frame, on, how, by).drop("_row")
+    # Spark underestimates exploded rows; the hint keeps it from broadcasting the left side.
+    return hot.join(left, right.frame.hint("merge"), on, how, by).drop("_row")
 
 
 def attach(

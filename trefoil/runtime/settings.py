@@ -17,7 +17,7 @@ class Setting:
 
 
 # The largest measured, uncompressed size of a table that is broadcast.
-BROADCAST_BYTES = Setting("spark.trefoil.broadcastBytes", 48 * 1024 * 1024)
+BROADCAST_BYTES = Setting("spark.trefoil.broadcastBytes", 64 * 1024 * 1024)
 
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.trefoil.hotKeyRows", 250_000)

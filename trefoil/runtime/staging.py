@@ -55,7 +55,9 @@ def stage(frame: DataFrame, *, session: SparkSession | None = None, **totals: st
     metrics = {"_rows": "count(*)", "_bytes": f"sum({_row_bytes(frame.schema)})", **totals}
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{v} AS {k}") for k, v in metrics.items()))
-    observed.write.parquet(folder)
+    # Dictionaries only slow down the writing of vertex ids, but pay off for repeated names.
+    has_text = any(isinstance(field.dataType, StringType) for field in frame.schema)
+    observed.write.option("parquet.enable.dictionary", has_text).parquet(folder)
 
     measured = dict(observation.get)
     rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0

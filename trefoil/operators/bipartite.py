@@ -10,7 +10,7 @@ from trefoil.operators.motifs import descending_wedges
 from trefoil.operators.neighbors import pairs_in_small_groups, shared_items
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
-from trefoil.runtime.staging import Staged, materialize, stage
+from trefoil.runtime.staging import materialize, stage
 
 # An item in more large baskets than this is not compared with others and stays a class of one.
 _MAX_SIGNATURE = 64
@@ -60,13 +60,13 @@ def projected_triangles(
     contents = rows.select(basket, item).toDF("basket", "item").dropna()
     large = stage(contents.groupBy("basket").count().where(f"count > {large_basket}"))
     in_small = skew_join(contents, large, ["basket"], "left_anti")
-    links = materialize(pairs_in_small_groups(in_small, "basket", "item").distinct())
+    links = materialize(pairs_in_small_groups(in_small, "basket", "item"))
     linked = links.selectExpr("explode(array(src, dst)) AS item")
 
     terms = []
     if large.rows:
         cliques = _Cliques(skew_join(contents, large, ["basket"], "left_semi"))
-        links = materialize(cliques.uncovered(links))
+        links = materialize(cliques.uncovered(links.distinct()))
         linked = linked.union(cliques.classes.frame.select("item"))
         terms = [*cliques.own_terms(), *cliques.mixed_terms(links)]
     graph = Graph.from_edges(links)

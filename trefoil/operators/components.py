@@ -24,11 +24,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` holds non-null `(src, dst)`. A loop gives a vertex without other links its row.
     """
-    remaining = stage(links.select(*ENDS))
-    layers = [_contract(remaining, seed=0)]
+    layers = [_contract(links.select(*ENDS), seed=0)]
     while layers[-1].totals["split"]:
         remaining = _links_between_groups(layers[-1])
-        layers.append(_contract(remaining, seed=len(layers)))
+        layers.append(_contract(remaining.frame.coalesce(block_count(remaining)), len(layers)))
+        remaining.discard()
 
     labels = layers.pop().select("vertex", "parent")
     for layer in reversed(layers):
@@ -50,10 +50,9 @@ def component_triangles(edges: DataFrame) -> DataFrame:
     return sum_by(["component"], labelled.selectExpr("component", "1 vertices", "edges", "triangles"))
 
 
-def _contract(links: Staged, seed: int) -> Staged:
+def _contract(links: DataFrame, seed: int) -> Staged:
     """Each vertex's `parent`, and the `roots` of its groups: at most one per block of links."""
-    blocks = links.frame.coalesce(block_count(links))
-    grouped = map_blocks(blocks, _merging_step(seed), ["vertex", "root", "priority"])
+    grouped = map_blocks(links, _merging_step(seed), ["vertex", "root", "priority"])
     layer = aggregate(
         grouped.repartition("vertex"),
         ["vertex"],

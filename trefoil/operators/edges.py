@@ -8,10 +8,10 @@ from pyspark.sql.types import IntegralType
 
 from trefoil.functions.coloring import require_positive
 from trefoil.runtime.aggregates import aggregate
-from trefoil.runtime.joins import attach, skew_join
+from trefoil.runtime.joins import HotKeys, attach, skew_join, stage_loads
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.settings import SHUFFLE_PARTITIONS
-from trefoil.runtime.staging import materialize, stage
+from trefoil.runtime.staging import Staged, materialize, stage
 
 ENDS = ("src", "dst")
 
@@ -58,6 +58,11 @@ def end_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(ends, [*by, "vertex"], degree="count(*)")
 
 
+def stage_degrees(simple: DataFrame) -> tuple[Staged, HotKeys]:
+    """The stored `(vertex, degree)` table of simple edges, and the hubs among the vertices."""
+    return stage_loads(end_counts(simple), ["vertex"], "degree")
+
+
 def stage_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread the rows evenly and cache them for repeated use. The caller unpersists.
 
@@ -122,15 +127,16 @@ def adjacency(edges: DataFrame, by: Sequence[str] = (), slice_size: int = 1000)
     pairs = materialize(pairs.distinct())
     loops = pairs.where("src = dst").selectExpr(*by, "src AS vertex", "dst AS neighbor")
     arcs = both_directions(pairs.where("src != dst")).unionByName(loops)
-    crowded = stage(end_counts(pairs, by).where(f"degree > {slice_size}").select(*key))
+    crowded, hubs = stage_loads(end_counts(pairs, by).where(f"degree > {slice_size}"), key, "degree")
 
     neighbors = "sort_array(collect_list(neighbor))"
-    short = skew_join(arcs, crowded, ["vertex"], "left_anti", by).repartition(*key)
-    whole = aggregate(short, key, neighbors=neighbors).selectExpr(*key, "0 slice_no", "neighbors")
+    short = skew_join(arcs, crowded, ["vertex"], "left_anti", by, hubs).repartition(*key)
+    whole = aggregate(short, key, slice_no="0", neighbors=neighbors)
     if not crowded.rows:
         return whole
-    long = with_position(skew_join(arcs, crowded, ["vertex"], "left_semi", by), key, ["neighbor"])
-    numbered = long.withColumn("slice_no", F.expr(f"int((position - 1) div {slice_size})"))
+    long = skew_join(arcs, crowded, ["vertex"], "left_semi", by, hubs)
+    slice_no = F.expr(f"int((position - 1) div {slice_size})")
+    numbered = with_position(long, key, ["neighbor"]).withColumn("slice_no", slice_no)
     return whole.unionByName(aggregate(numbered, [*key, "slice_no"], neighbors=neighbors))
 
 

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trefoil.operators.edges import ENDS, end_counts, require_edges, undirected_rows
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.joins import HotKeys, attach, fits_broadcast, skew_join
-from trefoil.runtime.settings import HOT_KEY_ROWS
+from trefoil.runtime.joins import HotKeys, attach, fits_broadcast, skew_join, stage_loads
 from trefoil.runtime.staging import Staged, stage
 
 # Vertices with up to this many rows all rank lowest, which keeps the rank table small.
@@ -47,11 +47,8 @@ class Graph:
         """
         require_edges(edges)
         rows = edges.where("src != dst")
-        ranks = stage(
-            end_counts(rows, by).where(f"degree > {UNRANKED_DEGREE}"),
-            hubs=f"count_if(degree > {HOT_KEY_ROWS.get(edges.sparkSession)})",
-        )
-        hubs = HotKeys.from_loads(ranks.frame, "degree") if ranks.totals["hubs"] else HotKeys()
+        ranked = end_counts(rows, by).where(f"degree > {UNRANKED_DEGREE}")
+        ranks, hubs = stage_loads(ranked, [*by, "vertex"], "degree")
 
         def merge_repeats(copies: DataFrame, *key: str) -> DataFrame:
             if value:
@@ -59,10 +56,12 @@ class Graph:
             return copies.select(*key, *by).distinct()
 
         # A hot pair needs two hubs. Without one, repeats can be merged in the lists' own shuffle.
-        if ranks.totals["hubs"] < 2 and fits_broadcast(ranks):
-            oriented = merge_repeats(_gather_at_low_end(rows, ranks, by, hubs), "low", "high", "rank")
+        if hubs.count < 2 and fits_broadcast(ranks):
+            gathered = _gather_at_low_end(rows, ranks, by, hubs)
+            oriented = merge_repeats(gathered, "low", "high", "rank")
         else:
-            oriented = _gather_at_low_end(merge_repeats(undirected_rows(rows), *ENDS), ranks, by, hubs)
+            unique = merge_repeats(undirected_rows(rows), *ENDS)
+            oriented = _gather_at_low_end(unique, ranks, by, hubs)
 
         entry = "struct(rank, high, value)" if value else "struct(rank, high)"
         grouped = aggregate(oriented, ["low", *by], entries=f"sort_array(collect_list({entry}))")
@@ -145,13 +144,12 @@ def _gather_at_low_end(
     """Name each row's ends `low` and `high`, add the `rank` of the latter, and shuffle by `low`."""
     ranked = attach(rows, ranks, ENDS, "left", by, hubs).fillna(0, ["src_degree", "dst_degree"])
     rising = "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
-    oriented = ranked.selectExpr(
-        "*",
-        f"if({rising}, src, dst) AS low",
-        f"if({rising}, dst, src) AS high",
-        "greatest(src_degree, dst_degree) AS rank",
-    )
-    return oriented.repartition("low", *by)
+    oriented = {
+        "low": F.expr(f"if({rising}, src, dst)"),
+        "high": F.expr(f"if({rising}, dst, src)"),
+        "rank": F.greatest("src_degree", "dst_degree"),
+    }
+    return ranked.withColumns(oriented).repartition("low", *by)
 
 
 def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:

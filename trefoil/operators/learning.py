@@ -114,13 +114,14 @@ def vertex_roles(edges: DataFrame, roles: int = 5, seed: int = 0) -> DataFrame:
         moments[f"spread{index}"] = f"float(sqrt(greatest({variance}, 1e-12)))"
     weighted = aggregate(vertices, key, weight="count(*)").withColumn("clustering", clustering())
     points = stage(weighted, **moments)
-    if not points.rows:
+    if points.rows < 2:
         return vertices.withColumn("role_id", F.lit(0))
 
     scaled = [f"{f} / {points.totals[name]}D" for f, name in zip(_ROLE_FEATURES, moments)]
     # A layout that depends only on the points makes the seeded start repeatable.
     ordered = points.frame.repartition(block_count(points), *key).sortWithinPartitions(*key)
-    model = KMeans(k=roles, seed=seed, weightCol="weight").fit(_with_features(ordered, scaled))
+    learner = KMeans(k=roles, seed=seed, weightCol="weight", solver="row")
+    model = learner.fit(_with_features(ordered, scaled))
     assigned = model.transform(_with_features(points.frame, scaled))
     named = stage(assigned.selectExpr(*key, "prediction AS role_id"))
     return skew_join(vertices, named, key).select("vertex", *key, "role_id")

@@ -18,45 +18,47 @@ from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.settings import SHUFFLE_PARTITIONS
 from trefoil.runtime.staging import Staged, materialize, stage
 
+_SIDES = ("walked", "probed")
 
-def shared_items(pairs: DataFrame, sets: Staged) -> DataFrame:
+
+def shared_items(pairs: DataFrame, sets: Staged, sizes: Staged | None = None) -> DataFrame:
     """`(src, dst, item)` for every item that the sets of both ends of a pair hold.
 
-    `pairs` are distinct, and `sets` holds distinct `(owner, item)` rows. Only the smaller set of
-    a pair is walked, so a pair with a hub costs no more than its other end.
+    `pairs` are distinct, and `sets` holds distinct `(owner, item)` rows; `sizes`, if at hand, is
+    `(owner, size)`. Only the smaller set of a pair is walked, so a hub at one end costs nothing.
     """
-    sizes = stage(aggregate(sets.frame, ["owner"], size="count(*)"))
-    sized = attach(pairs.select(*ENDS), sizes)
-    oriented = sized.selectExpr(
-        "if(src_size <= dst_size, src, dst) AS walked", "if(src_size <= dst_size, dst, src) AS owner"
-    )
-    offered = many_to_many_join(stage(oriented), sets.select("owner AS walked", "item"), ["walked"])
-    return skew_join(offered, sets, ["owner", "item"], "left_semi").selectExpr(
-        "least(walked, owner) AS src", "greatest(walked, owner) AS dst", "item"
-    )
+    sizes = sizes or stage(aggregate(sets.frame, ["owner"], size="count(*)"))
+    oriented = stage(_smaller_end_first(attach(pairs.select(*ENDS), sizes), "size").select(*_SIDES))
+    offered = many_to_many_join(oriented, sets.select("owner AS walked", "item"), ["walked"])
+    held = skew_join(offered, sets.select("owner AS probed", "item"), ["probed", "item"])
+    return held.selectExpr("least(walked, probed) AS src", "greatest(walked, probed) AS dst", "item")
 
 
 def pair_structure(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Describe the graph around each row of `pairs` that has two different ends.
 
     Turns the ends so that `src < dst`, and adds `src_degree`, `dst_degree`, `adjacent`,
-    `common_neighbors`, `jaccard` and `adamic_adar`.
+    `common_neighbors`, `jaccard` and `adamic_adar`. Repeated pairs are worked out once, by
+    walking the neighbours of the end that has fewer.
     """
-    unique = materialize(simple_edges(edges))
-    degrees = stage(end_counts(unique))
-    asked = materialize(simple_edges(pairs))
-    owners = stage(end_counts(asked).select("vertex"))
-    # With each vertex in its own set, a pair shares its own ends exactly if it is an edge.
-    around = skew_join(both_directions(unique), owners, ["vertex"], "left_semi")
-    closed = around.union(owners.frame.select("vertex", "vertex")).toDF("owner", "item")
-    shared = attach(shared_items(asked, stage(closed)), degrees, ["item"]).selectExpr(
-        *ENDS,
-        "int(item = src) AS links",
-        "int(item NOT IN (src, dst)) AS common_neighbors",
-        "if(item IN (src, dst), 0D, 1 / ln(item_degree)) AS adamic_adar",
+    unique = stage(simple_edges(edges))
+    degrees = stage(end_counts(unique.frame))
+    sized = attach(simple_edges(pairs), degrees, how="left").fillna(0)
+    asked = stage(_smaller_end_first(sized, "degree"))
+
+    arcs = unique.repeat(2, both_directions).select("vertex AS walked", "neighbor AS item")
+    steps = many_to_many_join(asked.select(*_SIDES), arcs, ["walked"])
+    # A step onto the other end shows that the pair is an edge; it is looked up as that edge.
+    needed = steps.selectExpr("*", "probed AS src", "if(item = probed, walked, item) AS dst")
+    closed = skew_join(undirected_rows(needed), unique, ENDS).drop(*ENDS)
+    terms = attach(closed, degrees, ["item"]).selectExpr(
+        "least(walked, probed) AS src",
+        "greatest(walked, probed) AS dst",
+        "int(item = probed) AS links",
+        "int(item != probed) AS common_neighbors",
+        "if(item = probed, 0D, 1 / ln(item_degree)) AS adamic_adar",
     )
-    totals = attach(sum_by(ENDS, shared, asked), degrees, how="left").fillna(0)
-    described = totals.withColumns(
+    described = sum_by(ENDS, terms, asked.frame.drop(*_SIDES)).withColumns(
         {
             "adjacent": F.expr("links > 0"),
             "jaccard": share("common_neighbors", "src_degree + dst_degree - common_neighbors"),
@@ -97,8 +99,14 @@ def group_cohesion(edges: DataFrame, members: DataFrame) -> DataFrame:
 
 def pairs_in_small_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
     """`(src, dst)` for each group that two members share. Callers bound the groups' size."""
-    rosters = aggregate(rows, [group], roster=f"sort_array(collect_set({member}))")
     # The output is much larger than the input, so a small shuffle must not be coalesced.
-    spread = rosters.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), F.xxhash64(group))
-    firsts = spread.selectExpr("roster", "posexplode(roster) AS (place, src)")
+    spread = rows.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), group)
+    rosters = aggregate(spread, [group], roster=f"sort_array(collect_set({member}))")
+    firsts = rosters.selectExpr("roster", "posexplode(roster) AS (place, src)")
     return firsts.selectExpr("src", "explode(slice(roster, place + 2, size(roster))) AS dst")
+
+
+def _smaller_end_first(pairs: DataFrame, measure: str) -> DataFrame:
+    """Add `walked`, the end with the smaller `measure`, and `probed`, the other."""
+    keep = f"src_{measure} <= dst_{measure}"
+    return pairs.selectExpr("*", f"if({keep}, src, dst) walked", f"if({keep}, dst, src) probed")

@@ -10,15 +10,18 @@ blocks, since that is where drops spread, so a long chain of them takes one pass
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from trefoil.operators.edges import ENDS, simple_edges
 from trefoil.operators.triangles import triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate
 from trefoil.runtime.blocks import block_count, map_blocks
-from trefoil.runtime.joins import attach
+from trefoil.runtime.joins import HotKeys, attach, stage_loads
+from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.runtime.staging import Staged, advance, stage
 
 _UNBOUNDED = 2**31 - 1
@@ -26,14 +29,14 @@ _UNBOUNDED = 2**31 - 1
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """`(vertex, core)`: the largest k for which the vertex is in the k-core."""
-    levels = _levels(_settle(simple_edges(edges)))
+    levels = _final_levels(simple_edges(edges))
     return levels.selectExpr("item AS vertex", "int(level) AS core")
 
 
 def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`(*by, src, dst, truss)`: the largest k for which the edge is in its graph's k-truss."""
     numbered, triangles = triangles_of_numbered_edges(edges, by)
-    levels = _levels(_settle(triangles)).withColumnRenamed("item", "edge")
+    levels = _final_levels(triangles).withColumnRenamed("item", "edge")
     truss = "int(coalesce(level, 0) + 2) AS truss"
     return numbered.join(levels, "edge", "left").selectExpr(*by, *ENDS, truss)
 
@@ -43,54 +46,82 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, not {k}")
     numbered, triangles = triangles_of_numbered_edges(edges)
-    levels = _levels(_settle(triangles, lowest=k - 2, highest=k - 2))
+    levels = _final_levels(triangles, only=k - 2)
     supports = levels.selectExpr("item AS edge", "level + spare AS support")
     return numbered.join(supports, "edge").select(*ENDS, "support")
 
 
-def _settle(cells: DataFrame, lowest: int = 1, highest: int = _UNBOUNDED) -> DataFrame:
-    """Add the final `floor`, capped at `highest`, to cells with a column per member.
+def _final_levels(cells: DataFrame, only: int | None = None) -> DataFrame:
+    """The settled `_levels` of cells with a column per member.
 
-    Cells whose floor is below `lowest` are left out.
+    With `only`, levels are capped at that value and everything below it is dropped.
     """
     members = cells.columns
-    inputs = [f"{member}{suffix}" for suffix in ("", "_level", "_spare") for member in members]
+    state = stage(cells.selectExpr("*", f"{only or _UNBOUNDED}L AS floor"))
+    uniform = True
+    while True:
+        levels, hot = stage_loads(
+            _levels(state.frame, members, uniform),
+            ["item"],
+            "cells",
+            unsettled="count_if(top_floor > level)",
+        )
+        if not levels.totals["unsettled"]:
+            return levels.frame
+        order = _block_order(state, members, uniform)
+        state = advance(state, partial(_lower_floors, levels, hot, order, only or 1))
+        levels.discard()
+        uniform = only is not None
+
 
-    def lower_floors(current: Staged) -> Staged:
-        rated = attach(current.frame, stage(_levels(current.frame)), members)
-        blocks = rated.repartitionByRange(block_count(current), "floor", *members)
-        lowered = map_blocks(
-            blocks.select(*inputs, "floor"), _lowering_step(lowest), [*members, "floor"]
+def _levels(cells: DataFrame, members: Sequence[str], uniform: bool) -> DataFrame:
+    """`(item, level, spare, cells, top_floor)`; `spare` cells could drop at no cost in level.
+
+    `uniform` says that all floors are equal, which saves a shuffle.
+    """
+    places = cells.selectExpr(f"explode(array({', '.join(members)})) AS item", "floor")
+    if uniform:
+        tallies = aggregate(places, ["item"], floor="max(floor)", at_least="count(*)")
+    else:
+        # However many cells an item has, it has few distinct floors.
+        tallies = aggregate(places, ["item", "floor"], cells="count(*)").selectExpr(
+            "item", "floor", "sum(cells) OVER (PARTITION BY item ORDER BY floor DESC) AS at_least"
         )
-        return stage(lowered, height="sum(floor)")
-
-    state = stage(cells.selectExpr("*", f"{highest}L AS floor"))
-    height = None
-    while state.rows:
-        state = advance(state, lower_floors)
-        if state.totals["height"] == height:
-            break
-        height = state.totals["height"]
-    return state.frame
-
-
-def _levels(cells: DataFrame) -> DataFrame:
-    """`(item, level, spare)`, where `spare` cells could drop without lowering the level."""
-    members = ", ".join(column for column in cells.columns if column != "floor")
-    places = cells.selectExpr(f"explode(array({members})) AS item", "floor")
-    # However many cells an item has, it has few distinct floors.
-    tallies = aggregate(places, ["item", "floor"], cells="count(*)").selectExpr(
-        "item", "floor", "sum(cells) OVER (PARTITION BY item ORDER BY floor DESC) AS at_least"
-    )
+    level = "max(least(floor, at_least))"
+    reached = "FILTER (WHERE at_least >= floor)"
     return aggregate(
         tallies,
         ["item"],
-        level="max(least(floor, at_least))",
-        spare="if(max(if(at_least >= floor, floor, 0)) = max(least(floor, at_least)),"
-        " min(if(at_least >= floor, at_least - floor, NULL)), 0)",
+        level=level,
+        spare=f"if(max(floor) {reached} = {level}, min(at_least - floor) {reached}, 0)",
+        cells="max(at_least)",
+        top_floor="max(floor)",
     )
 
 
+def _block_order(cells: Staged, members: Sequence[str], uniform: bool) -> list[Column]:
+    """Range keys that keep a floor in one block, unless it is the only one or does not fit."""
+    split = F.lit(uniform)
+    limit = BLOCK_ROWS.get(cells.frame.sparkSession)
+    if not uniform and cells.rows > limit:
+        crowded = cells.frame.groupBy("floor").count().where(f"count > {limit}")
+        split = F.col("floor").isin([row.floor for row in crowded.take(cells.rows // limit)])
+    # Within a floor, drops mostly run through members that have no cell to spare.
+    fragile = F.least(*(f"{member}_spare" for member in members)) == 0
+    within = [fragile, F.least(*members), F.greatest(*members)]
+    return [F.col("floor"), *(F.when(split, key) for key in within)]
+
+
+def _lower_floors(
+    levels: Staged, hot: HotKeys, order: Sequence[Column], lowest: int, cells: Staged
+) -> Staged:
+    *members, floor = cells.frame.columns
+    rated = attach(cells.frame, levels.select("item", "level", "spare"), members, hot=hot)
+    inputs = [f"{member}{suffix}" for suffix in ("", "_level", "_spare") for member in members]
+    blocks = rated.repartitionByRange(block_count(cells), *order).select(*inputs, floor)
+    return stage(map_blocks(blocks, _lowering_step(lowest), [*members, floor]))
+
+
 def _lowering_step(lowest: int) -> Callable[[np.ndarray], np.ndarray]:
     def lower(block: np.ndarray) -> np.ndarray:
         (items, levels, spares), old_floors = np.split(block[:-1], 3), block[-1]

@@ -15,12 +15,13 @@ from trefoil.operators.edges import (
     both_directions,
     end_counts,
     simple_edges,
+    stage_degrees,
     undirected_rows,
 )
 from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import VERTICES, list_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
-from trefoil.runtime.joins import HotKeys, attach, skew_join
+from trefoil.runtime.joins import attach, skew_join
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import materialize, stage
 
@@ -101,21 +102,25 @@ def approx_edge_overlap(edges: DataFrame, sketch_size: int = 128, seed: int = 0)
     """Estimate each edge's neighbourhood `similarity` and triangles from min-hash sketches.
 
     A vertex keeps its `sketch_size` lowest neighbour hashes (Broder 1997). The estimate is exact
-    while the ends have that many neighbours between them, and beyond that has a standard error
-    of at most 0.5 / sqrt(sketch_size).
+    if neither end has more, and otherwise has a standard error under 0.5 / sqrt(sketch_size).
     """
     unique = materialize(simple_edges(edges))
-    degrees = materialize(end_counts(unique))
+    degrees, hubs = stage_degrees(unique)
     hashes = both_directions(unique).select("vertex", seeded_hash(seed, "neighbor").alias("hash"))
     lowest = top_per_group(hashes, ["vertex"], ["hash"], sketch_size)
-    sketches = aggregate(lowest, ["vertex"], sketch="collect_list(hash)").join(degrees, "vertex")
-    paired = attach(unique, stage(sketches), hot=HotKeys.from_loads(degrees, "degree"))
-    both = "array_intersect(src_sketch, dst_sketch)"
-    either = f"slice(sort_array(array_union(src_sketch, dst_sketch)), 1, {sketch_size})"
+    sketches = aggregate(lowest, ["vertex"], sketch="collect_list(hash)")
+    paired = attach(unique, stage(sketches.join(degrees.frame, "vertex")), hot=hubs)
     compared = paired.selectExpr(
-        *ENDS, "src_degree + dst_degree AS degree_sum", f"{both} AS both", f"{either} AS either"
-    ).selectExpr(*ENDS, "degree_sum", "size(array_intersect(both, either)) / size(either) similarity")
-    return compared.selectExpr("*", "degree_sum * similarity / (1 + similarity) AS support_estimate")
+        "*", "src_degree + dst_degree AS degree_sum", "array_intersect(src_sketch, dst_sketch) AS shared"
+    )
+    lowest_of_both = f"slice(sort_array(array_union(src_sketch, dst_sketch)), 1, {sketch_size})"
+    similarity = f"""CASE
+        WHEN size(shared) = 0 OR greatest(src_degree, dst_degree) <= {sketch_size}
+        THEN size(shared) / (degree_sum - size(shared))
+        ELSE size(array_intersect(shared, {lowest_of_both})) / {sketch_size}
+    END AS similarity"""
+    estimate = "degree_sum * similarity / (1 + similarity) AS support_estimate"
+    return compared.selectExpr(*ENDS, "degree_sum", similarity).selectExpr("*", estimate)
 
 
 def _draw_wedges(centers: DataFrame, samples: int, seed: int) -> DataFrame:

@@ -17,8 +17,8 @@ from trefoil.functions.coloring import require_positive
 from trefoil.operators.edges import (
     ENDS,
     both_directions,
-    end_counts,
     simple_edges,
+    stage_degrees,
     undirected_rows,
 )
 from trefoil.operators.neighbors import pairs_in_small_groups, shared_items
@@ -42,8 +42,8 @@ def suggest_closing_edges(
     """
     require_positive(count=count, min_common=min_common)
     unique = materialize(simple_edges(edges))
-    degrees = stage(end_counts(unique))
-    arcs = attach(both_directions(unique), degrees, ["vertex", "neighbor"])
+    degrees, hot = stage_degrees(unique)
+    arcs = attach(both_directions(unique), degrees, ["vertex", "neighbor"], hot=hot)
     arcs = arcs.where(f"vertex_degree >= {min_common}")
     to_hubs = stage(arcs.where(f"neighbor_degree > {hub_degree}"))
     hub_counts = stage(aggregate(to_hubs.frame, ["vertex"], hubs="count(*)"), most="max(hubs)")
@@ -65,7 +65,8 @@ def suggest_closing_edges(
         .where(f"common + {hubs_at_most} >= {min_common}")
         .select(*ENDS, "common")
     )
-    via_hubs = shared_items(candidates, to_hubs.select("vertex AS owner", "neighbor AS item"))
+    hub_sets = to_hubs.select("vertex AS owner", "neighbor AS item")
+    via_hubs = shared_items(candidates, hub_sets, hub_counts.select("vertex", "hubs AS size"))
     scored = sum_by(ENDS, candidates, via_hubs.selectExpr(*ENDS, "1 AS common"))
     offers = both_directions(scored.where(f"common >= {min_common}"))
     best = top_per_group(offers, ["vertex"], [F.desc("common"), "neighbor"], count)

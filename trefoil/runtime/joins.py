@@ -12,14 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.runtime.aggregates import sum_by
+from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS
-from trefoil.runtime.staging import Staged, materialize, stage
+from trefoil.runtime.staging import Staged, stage
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of
 # the rows and is joined unsalted.
 MAX_HOT_KEYS = 100_000
 
+# Key loads are estimated from a sample in which a barely hot key has about this many rows.
+_ROWS_TO_SPOT_A_KEY = 500
+
 
 def join_on(
     left: DataFrame,
@@ -42,16 +45,30 @@ class HotKeys:
     """Overloaded join keys: the `by` columns, the `on` columns, then the number of salts."""
 
     table: DataFrame | None = None
+    count: int = 0
     salt: str = "_salt"
 
     @classmethod
-    def from_loads(cls, loads: DataFrame, load: str) -> "HotKeys":
-        """Pick the hot keys from a table of keys and their row counts."""
+    def from_loads(cls, loads: DataFrame, load: str, count: int | None = None) -> "HotKeys":
+        """Pick the hot keys, `count` of them if that is known, from keys with their row counts."""
         limit = HOT_KEY_ROWS.get(loads.sparkSession)
-        heaviest = _heaviest(loads, load, limit)
-        if not heaviest.rows:
+        if count is None or count > MAX_HOT_KEYS:
+            heaviest = _heaviest(loads, load, limit)
+            loads, count = heaviest.frame, heaviest.rows
+        if not count:
+            return cls()
+        salts = F.expr(f"ceil({load} / {limit})")
+        return cls(loads.where(f"{load} > {limit}").withColumn(load, salts), count)
+
+    @classmethod
+    def detect(cls, rows: Staged, keys: Sequence[str]) -> "HotKeys":
+        """Estimate the hot keys of a table. The estimate only guides how its rows are spread."""
+        limit = HOT_KEY_ROWS.get(rows.frame.sparkSession)
+        if rows.rows <= limit:
             return cls()
-        return cls(heaviest.frame.withColumn(load, F.expr(f"ceil({load} / {limit})")))
+        fraction = min(1.0, _ROWS_TO_SPOT_A_KEY / limit)
+        seen = aggregate(rows.frame.sample(fraction, seed=0), keys, _load=f"count(*) / {fraction}D")
+        return cls.from_loads(seen, "_load")
 
     def join(
         self,
@@ -82,6 +99,16 @@ class HotKeys:
         return join_on(rows, salts, on, "left", by).fillna(1, ["_salts"])
 
 
+def stage_loads(
+    table: DataFrame, keys: Sequence[str], load: str, **totals: str
+) -> tuple[Staged, HotKeys]:
+    """Stage a table that tells each key's number of rows in `load`, and list the hot keys."""
+    staged = stage(table, hot=f"count_if({load} > {HOT_KEY_ROWS.get(table.sparkSession)})", **totals)
+    if not staged.totals["hot"]:
+        return staged, HotKeys()
+    return staged, HotKeys.from_loads(staged.frame.select(*keys, load), load, staged.totals["hot"])
+
+
 def skew_join(
     left: DataFrame,
     right: Staged,
@@ -98,8 +125,10 @@ def skew_join(
         return join_on(left, F.broadcast(right.frame), on, how, by)
     if hot is None:
         # A stored row number lets even identical rows take different salts.
-        left = materialize(left.withColumn("_row", F.monotonically_increasing_id()))
-        hot = HotKeys.from_loads(left.groupBy(*by, *on).count(), "count")
+        numbered = stage(left.withColumn("_row", F.monotonically_increasing_id()))
+        if how == "inner" and fits_broadcast(numbered):
+            return join_on(F.broadcast(numbered.frame.drop("_row")), right.frame, on, how, by)
+        left, hot = numbered.frame, HotKeys.detect(numbered, [*by, *on])
     # Spark underestimates exploded rows; the hint keeps it from broadcasting the left side.
     return hot.join(left, right.frame.hint("merge"), on, how, by).drop("_row")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from trefoil.runtime.aggregates import aggregate
 from trefoil.runtime.joins import join_on
-from trefoil.runtime.staging import materialize
+from trefoil.runtime.staging import stage
 
 
 def running_sums(
@@ -23,19 +23,25 @@ def running_sums(
     sum over the whole group.
     """
     ranged = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    carried = _carried_totals(sliced, keys, sums)
-
+    sliced = stage(
+        ranged.withColumn("_slice", F.spark_partition_id()), split="min(_slice) < max(_slice)"
+    )
     piece = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = []
+    results = {}
     for name, term in sums.items():
-        local = F.expr(f"sum({term})")
-        results.append((local.over(so_far) + F.expr(f"coalesce(_before_{name}, 0)")).alias(name))
-        results.append(F.coalesce(f"_all_{name}", local.over(whole)).alias(f"{name}_total"))
-    joined = join_on(sliced, F.broadcast(carried), ["_slice"], "left", by=keys)
-    return joined.select(*rows.columns, *results)
+        results[name] = F.expr(f"sum({term})").over(so_far)
+        results[f"{name}_total"] = F.expr(f"sum({term})").over(whole)
+
+    summed = sliced.frame
+    if sliced.totals["split"]:
+        carried = F.broadcast(_carried_totals(summed, keys, sums))
+        summed = join_on(summed, carried, ["_slice"], "left", by=keys)
+        for name in sums:
+            results[name] += F.expr(f"coalesce(_before_{name}, 0)")
+            results[f"{name}_total"] = F.coalesce(f"_all_{name}", results[f"{name}_total"])
+    return summed.select(*rows.columns, *(result.alias(name) for name, result in results.items()))
 
 
 def with_position(

@@ -40,6 +40,11 @@ class Staged:
         """Narrow or rename the columns. Its measurements stay, as upper bounds."""
         return replace(self, frame=self.frame.selectExpr(*expressions))
 
+    def repeat(self, times: int, expand: Callable[[DataFrame], DataFrame]) -> "Staged":
+        """Apply `expand`, which makes up to `times` rows of each row, and scale the measurements."""
+        rows, size_bytes = times * self.rows, times * self.size_bytes
+        return replace(self, frame=expand(self.frame), rows=rows, size_bytes=size_bytes)
+
     def discard(self) -> None:
         """Remove the table's files once nothing reads them any more."""
         remove_if_own(self.frame.sparkSession, self.folder)

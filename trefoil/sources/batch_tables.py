@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trefoil.functions.literals import literal_table
 from trefoil.runtime import folders
@@ -52,7 +53,7 @@ class BatchLog:
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
         if batch not in self._folders():
-            schema = literal_table(self._spark, self._schema).schema
+            schema = StructType.fromDDL(self._schema)
             writer = rows.withColumn("batch", F.lit(batch)).to(schema).write
             folder = folders.fresh_folder(self._path, f"batch-{batch:010d}")
             writer.option(_MARK_FINISHED, "true").parquet(folder)

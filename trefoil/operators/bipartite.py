@@ -7,9 +7,10 @@ from trefoil.functions.measures import choose_three, choose_two
 from trefoil.operators.edges import ENDS, both_directions, undirected_rows
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.operators.motifs import descending_wedges
-from trefoil.operators.neighbors import pairs_in_small_groups, shared_items
+from trefoil.operators.neighbors import shared_items
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
+from trefoil.runtime.settings import SHUFFLE_PARTITIONS
 from trefoil.runtime.staging import materialize, stage
 
 # An item in more large baskets than this is not compared with others and stays a class of one.
@@ -60,8 +61,14 @@ def projected_triangles(
     contents = rows.select(basket, item).toDF("basket", "item").dropna()
     large = stage(contents.groupBy("basket").count().where(f"count > {large_basket}"))
     in_small = skew_join(contents, large, ["basket"], "left_anti")
-    links = materialize(pairs_in_small_groups(in_small, "basket", "item"))
-    linked = links.selectExpr("explode(array(src, dst)) AS item")
+    # The pairs far outnumber the rows, so a small shuffle must not be coalesced.
+    spread = in_small.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), "basket")
+    filled = aggregate(spread, ["basket"], items="sort_array(collect_set(item))")
+    small = materialize(filled.where("size(items) > 1").select("items"))
+    linked = small.selectExpr("explode(items) AS item")
+    links = small.selectExpr("items", "posexplode(items) AS (place, src)").selectExpr(
+        "src", "explode(slice(items, place + 2, size(items))) AS dst"
+    )
 
     terms = []
     if large.rows:

@@ -20,7 +20,7 @@ _SELF_WEIGHT = 0.1
 
 
 def vertex_embeddings(
-    edges: DataFrame, dimensions: int = 16, steps: int = 4, seed: int = 0
+    edges: DataFrame, dimensions: int = 16, steps: int = 3, seed: int = 0
 ) -> DataFrame:
     """`(vertex, embedding)`: unit vectors that are close for vertices sharing many triangles.
 

@@ -15,7 +15,6 @@ from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import vertex_triangles
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
-from trefoil.runtime.settings import SHUFFLE_PARTITIONS
 from trefoil.runtime.staging import Staged, materialize, stage
 
 _SIDES = ("walked", "probed")
@@ -97,15 +96,6 @@ def group_cohesion(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def pairs_in_small_groups(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """`(src, dst)` for each group that two members share. Callers bound the groups' size."""
-    # The output is much larger than the input, so a small shuffle must not be coalesced.
-    spread = rows.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), group)
-    rosters = aggregate(spread, [group], roster=f"sort_array(collect_set({member}))")
-    firsts = rosters.selectExpr("roster", "posexplode(roster) AS (place, src)")
-    return firsts.selectExpr("src", "explode(slice(roster, place + 2, size(roster))) AS dst")
-
-
 def _smaller_end_first(pairs: DataFrame, measure: str) -> DataFrame:
     """Add `walked`, the end with the smaller `measure`, and `probed`, the other."""
     keep = f"src_{measure} <= dst_{measure}"

@@ -21,7 +21,7 @@ from trefoil.operators.edges import (
     stage_degrees,
     undirected_rows,
 )
-from trefoil.operators.neighbors import pairs_in_small_groups, shared_items
+from trefoil.operators.neighbors import shared_items
 from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.ordering import with_position
@@ -49,8 +49,9 @@ def suggest_closing_edges(
     hub_counts = stage(aggregate(to_hubs.frame, ["vertex"], hubs="count(*)"), most="max(hubs)")
     most_hubs = hub_counts.totals["most"] or 0
 
-    ordinary = arcs.where(f"neighbor_degree <= {hub_degree}")
-    sources = [pairs_in_small_groups(ordinary, "neighbor", "vertex").selectExpr("*", "1 common")]
+    to_ordinary = arcs.where(f"neighbor_degree <= {hub_degree}")
+    to_ordinary = attach(to_ordinary, hub_counts, ["vertex"], "left", hot=hot).fillna(0)
+    sources = [_sharing_ordinary_neighbors(to_ordinary, min_common, hub_degree)]
     counted = attach(to_hubs.frame, hub_counts.where(f"hubs >= {min_common}"), ["vertex"])
     if most_hubs >= min_common:
         listed = counted.where(f"vertex_hubs <= {max_listed_hubs}")
@@ -73,6 +74,41 @@ def suggest_closing_edges(
     return best.selectExpr("vertex", "place", "neighbor AS suggested", "common AS common_neighbors")
 
 
+def _sharing_ordinary_neighbors(arcs: DataFrame, min_common: int, hub_degree: int) -> DataFrame:
+    """Rows `(src, dst, common)` that add up to a pair's ordinary common neighbours.
+
+    Most pairs meet too rarely to reach `min_common` even with all hubs of one end. An ordinary
+    vertex has few enough partners to sort them, which weeds those pairs out before any shuffle.
+    """
+    needed = f"int(greatest({min_common} - vertex_hubs, 1))"
+    rosters = aggregate(
+        arcs.repartition("neighbor"),
+        ["neighbor"],
+        members=f"sort_array(collect_list(struct(vertex_degree, vertex, {needed} AS needed)))",
+    )
+    # A pair belongs to its end of lower degree, so a hub holds only its pairs with other hubs.
+    meetings = (
+        materialize(rosters)
+        .selectExpr("members.vertex AS roster", "posexplode(members) AS (place, member)")
+        .selectExpr("member.*", "slice(roster, place + 2, size(roster)) AS partners")
+    )
+    of_hubs = meetings.where(f"vertex_degree > {hub_degree}").selectExpr(
+        "vertex AS src", "explode(partners) AS dst", "1 AS common"
+    )
+    gathered = aggregate(
+        meetings.where(f"vertex_degree <= {hub_degree}").repartition("vertex"),
+        ["vertex", "needed"],
+        met="sort_array(flatten(collect_list(partners)))",
+    )
+    # In a run of one partner, the entry that reaches `needed` stands for those before it too.
+    frequent = (
+        gathered.selectExpr("*", "posexplode(met) AS (place, dst)")
+        .where("get(met, place - needed + 1) = dst")
+        .selectExpr("vertex AS src", "dst", "if(get(met, place - needed) = dst, 1, needed) common")
+    )
+    return undirected_rows(frequent.union(of_hubs))
+
+
 def _first_of_each_hub_set(to_hubs: DataFrame, count: int, min_common: int) -> DataFrame:
     """Pair each vertex with the lowest ids that are linked to all of some subset of its hubs."""
     own = aggregate(to_hubs, ["vertex", "vertex_degree"], hubs="sort_array(collect_list(neighbor))")

@@ -1,9 +1,10 @@
 """Counting triples of events that form a triangle within a time window.
 
-Busy pairs make the number of triples cubic, so none is ever listed (Paranjape, Benson and
-Leskovec 2017). Each triangle takes its busiest pair as its base, and the other two as its wings.
-Base events are only ever counted, by running sums shared by all triangles on that base. A second
-running sum over the wing events then counts the triples of every order at once.
+A triangle of quiet pairs has its few triples listed. Busy pairs make their number cubic, so there
+they are counted without listing any (Paranjape, Benson and Leskovec 2017). Such a triangle takes
+its busiest pair as its base and the other two as its wings. Base events are only ever counted,
+by running sums that all triangles on that base share. A second running sum over the wing events
+then counts the triples of every order at once.
 """
 
 from datetime import timedelta
@@ -24,20 +25,26 @@ _ORDER = ("moment", "tie", "event_id")
 _TRIANGLE = ("a", "b", "c")
 
 
-def temporal_triangle_motifs(events: DataFrame, window: timedelta = timedelta(hours=1)) -> DataFrame:
+def temporal_triangle_motifs(
+    events: DataFrame, window: timedelta = timedelta(hours=1), quiet_events: int = 32
+) -> DataFrame:
     """`(second_arc, third_arc, instances)` for add events that close a triangle within `window`.
 
     The first event goes from a to b and the third vertex is c; the later two are spelled by
-    their sender and receiver, such as 'ca'.
+    their sender and receiver, such as 'ca'. A pair with over `quiet_events` events is treated as
+    busy, which never changes the result.
     """
     span = f"INTERVAL {window // timedelta(microseconds=1)} MICROSECONDS"
     directed = added_links(events.selectExpr("*", "src AS sender", "dst AS receiver"))
     adds = stage(directed.select(*ENDS, "sender", "receiver", "event_time", "event_id").distinct())
-    wings = stage(_wings(adds.frame, span))
-    wing_events = _with_base_counts(wings, adds, span)
-    # Letters so far follow the base event; they are renamed after whichever event is first.
+    busy = stage(adds.frame.groupBy(*ENDS).count().where(f"count > {quiet_events}"))
+    orders = _listed_orders(skew_join(adds.frame, busy, ENDS, "left_anti"), span)
+    if busy.rows:
+        wings = stage(_wings(adds.frame, span, quiet_events))
+        orders = orders.unionByName(_counted_orders(_with_base_counts(wings, adds, span), span))
+    # The vertices are renamed after whichever event is first.
     rename = "concat(first, translate('abc', first, '')), 'abc'"
-    motifs = _count_orders(wing_events, span).selectExpr(
+    motifs = orders.selectExpr(
         f"translate(second, {rename}) AS second_arc",
         f"translate(third, {rename}) AS third_arc",
         "instances",
@@ -45,24 +52,54 @@ def temporal_triangle_motifs(events: DataFrame, window: timedelta = timedelta(ho
     return sum_by(["second_arc", "third_arc"], motifs).where("instances > 0")
 
 
-def _wings(adds: DataFrame, span: str) -> DataFrame:
-    """Both wings `(src, dst)` of each triangle that may hold a triple, for both base directions."""
-    activity = "struct(count(*) AS events, min(event_time) AS since, max(event_time) AS until)"
-    close_in_time = Graph.from_edges(adds, value=activity).triangles().where(
-        "greatest(low_mid.since, low_high.since, mid_high.since)"
-        f" <= least(low_mid.until, low_high.until, mid_high.until) + {span}"
+def _listed_orders(quiet_adds: DataFrame, span: str) -> DataFrame:
+    """`(first, second, third, instances)`: the arcs of all listed triples, in time order."""
+    history = "collect_list(struct(event_time, event_id, sender))"
+    triples = (
+        Graph.from_edges(quiet_adds, value=history)
+        .triangles()
+        .selectExpr("*", "explode(low_mid) AS x")
+        .selectExpr("*", "explode(low_high) AS y")
+        .where(f"y.event_time BETWEEN x.event_time - {span} AND x.event_time + {span}")
+        .selectExpr("*", "explode(mid_high) AS z")
+        .where(
+            "greatest(x.event_time, y.event_time, z.event_time)"
+            f" <= least(x.event_time, y.event_time, z.event_time) + {span}"
+        )
+    )
+    spelled = triples.selectExpr(
+        """sort_array(array(
+            struct(x.event_time, x.event_id, if(x.sender = low, 'ab', 'ba') AS arc),
+            struct(y.event_time, y.event_id, if(y.sender = low, 'ac', 'ca') AS arc),
+            struct(z.event_time, z.event_id, if(z.sender = mid, 'bc', 'cb') AS arc)
+        )).arc AS arcs"""
     )
-    based = close_in_time.selectExpr(
-        """CASE greatest(low_mid.events, low_high.events, mid_high.events)
-            WHEN mid_high.events THEN array(mid, high, low)
-            WHEN low_high.events THEN array(low, high, mid)
-            ELSE array(low, mid, high)
-        END AS corners""",
-        "explode(array(0, 1)) AS turn",
+    counts = aggregate(spelled, ["arcs"], instances="count(*)")
+    return counts.selectExpr("arcs[0] first", "arcs[1] second", "arcs[2] third", "instances")
+
+
+def _wings(adds: DataFrame, span: str, quiet_events: int) -> DataFrame:
+    """The wings `(src, dst)` of the busy triangles that may hold a triple, per base direction."""
+    activity = "struct(count(*) AS events, min(event_time) AS since, max(event_time) AS until)"
+    busiest = "greatest(low_mid.events, low_high.events, mid_high.events)"
+    base_first = f"""CASE {busiest}
+        WHEN mid_high.events THEN array(mid, high, low)
+        WHEN low_high.events THEN array(low, high, mid)
+        ELSE array(low, mid, high)
+    END AS corners"""
+    return (
+        Graph.from_edges(adds, value=activity)
+        .triangles()
+        .where(f"{busiest} > {quiet_events}")
+        .where(
+            "greatest(low_mid.since, low_high.since, mid_high.since)"
+            f" <= least(low_mid.until, low_high.until, mid_high.until) + {span}"
+        )
+        .selectExpr(base_first, "explode(array(0, 1)) AS turn")
+        .selectExpr("corners[turn] AS a", "corners[1 - turn] AS b", "corners[2] AS c")
+        .selectExpr("*", "explode(array(a, b)) AS corner")
+        .selectExpr(*_TRIANGLE, "least(corner, c) AS src", "greatest(corner, c) AS dst")
     )
-    lettered = based.selectExpr("corners[turn] AS a", "corners[1 - turn] AS b", "corners[2] AS c")
-    wings = lettered.selectExpr("*", "explode(array(a, b)) AS corner")
-    return wings.selectExpr(*_TRIANGLE, "least(corner, c) AS src", "greatest(corner, c) AS dst")
 
 
 def _with_base_counts(wings: Staged, adds: Staged, span: str) -> DataFrame:
@@ -72,7 +109,7 @@ def _with_base_counts(wings: Staged, adds: Staged, span: str) -> DataFrame:
     than a window after it.
     """
     event = [*_TRIANGLE, "arc", "event_time", "event_id"]
-    arc = "concat(decode(sender, a, 'a', b, 'b', 'c'), decode(receiver, a, 'a', b, 'b', 'c')) AS arc"
+    arc = "decode(sender, a, 'a', b, 'b', 'c') || decode(receiver, a, 'a', b, 'b', 'c') AS arc"
     markers = (
         many_to_many_join(wings, adds, ENDS)
         .selectExpr("*", arc, "explode(array(-1, 0, 1)) AS tie")
@@ -90,7 +127,7 @@ def _with_base_counts(wings: Staged, adds: Staged, span: str) -> DataFrame:
     )
 
 
-def _count_orders(wing_events: DataFrame, span: str) -> DataFrame:
+def _counted_orders(wing_events: DataFrame, span: str) -> DataFrame:
     """`(first, second, third, instances)`: the arcs of the triples in time order.
 
     A wing event enters the sums of its arc and leaves them a window later. Each event of the

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from trefoil.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from trefoil.runtime.staging import Staged, stage
 
 # Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of
@@ -129,8 +129,7 @@ def skew_join(
         if how == "inner" and fits_broadcast(numbered):
             return join_on(F.broadcast(numbered.frame.drop("_row")), right.frame, on, how, by)
         left, hot = numbered.frame, HotKeys.detect(numbered, [*by, *on])
-    # Spark underestimates exploded rows; the hint keeps it from broadcasting the left side.
-    return hot.join(left, right.frame.hint("merge"), on, how, by).drop("_row")
+    return hot.join(left, _as_shuffled_side(right), on, how, by).drop("_row")
 
 
 def attach(
@@ -184,6 +183,16 @@ def fits_broadcast(table: Staged) -> bool:
     return table.size_bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)
 
 
+def _as_shuffled_side(table: Staged) -> DataFrame:
+    """Hash the table per partition if that fits memory, which spares the other side a sort.
+
+    Either hint also keeps Spark from broadcasting exploded rows, whose size it underestimates.
+    """
+    spark = table.frame.sparkSession
+    fits = table.size_bytes <= BROADCAST_BYTES.get(spark) * SHUFFLE_PARTITIONS.get(spark)
+    return table.frame.hint("shuffle_hash" if fits else "merge")
+
+
 def _heaviest(loads: DataFrame, load: str, limit: int) -> Staged:
     overloaded = loads.where(f"{load} > {limit}")
     return stage(overloaded.orderBy(F.expr(load).desc()).limit(MAX_HOT_KEYS))

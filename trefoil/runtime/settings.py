@@ -16,8 +16,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# The largest measured, uncompressed size of a table that is broadcast.
-BROADCAST_BYTES = Setting("spark.trefoil.broadcastBytes", 64 * 1024 * 1024)
+# The largest hash table that a join builds, by broadcast or per partition, as measured in memory.
+BROADCAST_BYTES = Setting("spark.trefoil.broadcastBytes", 128 * 1024 * 1024)
 
 # A join key with more rows than this is split over several tasks.
 HOT_KEY_ROWS = Setting("spark.trefoil.hotKeyRows", 250_000)

@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from trefoil.runtime.folders import remove_if_own, scratch_folder
 
-_ROW_HEADER_BYTES = 16
+# What a row costs in a join's hash table, besides its values.
+_ROW_OVERHEAD_BYTES = 64
 _VALUE_BYTES = 8
 
 _temporary: ContextVar[dict[str, "Staged"] | None] = ContextVar("temporary", default=None)
@@ -103,7 +104,7 @@ def advance(state: Staged, step: Callable[[Staged], Staged]) -> Staged:
 
 
 def _row_bytes(schema: StructType) -> str:
-    terms = [str(_ROW_HEADER_BYTES + _VALUE_BYTES * len(schema))]
+    terms = [str(_ROW_OVERHEAD_BYTES + _VALUE_BYTES * len(schema))]
     for field in schema:
         if isinstance(field.dataType, StringType):
             terms.append(f"coalesce(octet_length(`{field.name}`), 0)")

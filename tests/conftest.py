@@ -5,9 +5,8 @@ import os
 import pytest
 
 from tests import odd_tables
-from tests.support import session_settings
+from tests.support import TINY_LIMITS, session_settings
 from trefoil import build_session
-from trefoil.runtime import settings
 
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "3",
@@ -16,7 +15,9 @@ TEST_SETTINGS = {
     # On tiny inputs, compiling generated code costs more than it saves.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
 }
 
 
@@ -44,13 +45,5 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def tiny_limits(spark):
-    """Treat small inputs as large: no broadcast, many hot keys, many slices and blocks."""
-    limits = {
-        settings.BROADCAST_BYTES.key: -1,
-        settings.HOT_KEY_ROWS.key: 8,
-        settings.BLOCK_ROWS.key: 100,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-    }
-    with session_settings(spark, limits):
+    with session_settings(spark, TINY_LIMITS):
         yield

@@ -68,6 +68,8 @@ def build():
     """Rows for every input table, by table name."""
     rng = random.Random(3)
     anyone = [*HUBS, *VERTICES, 999, None]
+    popular = [*anyone[:4], None]
+    segments = ("a", "A", "a ", "", "é", "unknown", None)
     flags = (True, False, None)
     graph_ids = (1, -2, None)
     return {
@@ -82,7 +84,7 @@ def build():
         ],
         "subgraph_labels": [(1, "mesh", False), (-2, None, False), (99, "thread", True)],
         "vertex_profiles": [
-            (v, rng.choice(("a", "A", "a ", "", "é", "unknown", None)), rng.choice(flags), v % 3 == 0)
+            (v, rng.choice(segments), rng.choice(flags), v % 3 == 0)
             for v in anyone[1:-1]
         ],
         "group_members": [
@@ -92,7 +94,7 @@ def build():
             (50, None),
         ],
         "candidate_pairs": [
-            (pair, rng.choice(anyone[:4] + [None]), rng.choice(anyone), rng.choice(flags), pair < 20)
+            (pair, rng.choice(popular), rng.choice(anyone), rng.choice(flags), pair < 20)
             for pair in range(120)
         ],
         "trial_colorings": [(9, 8190, 8190), (-2, 1, 0), (4, 5501, 17), (2**40, 3079, 7001)],

@@ -6,8 +6,18 @@ from contextlib import contextmanager
 import duckdb
 import pyarrow as pa
 
+from trefoil.runtime import settings
 from trefoil.sources.tables import SCHEMAS
 
+# These make small inputs count as large: no broadcast, many hot keys, many slices and blocks.
+TINY_LIMITS = {
+    settings.BROADCAST_BYTES.key: -1,
+    settings.HOT_KEY_ROWS.key: 8,
+    settings.BLOCK_ROWS.key: 100,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

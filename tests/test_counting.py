@@ -110,7 +110,7 @@ def test_a_seed_fixes_the_draws():
 
 @pytest.mark.parametrize(
     "arguments",
-    [(0, 1, "exact"), (1, 0, "exact"), (-1, 1, "approximate"), (8192, 1, "approximate"), (1, 1, "")],
+    [(0, 1, "exact"), (1, 0, "exact"), (-1, 1, "exact"), (8192, 1, "approximate"), (1, 1, "")],
 )
 def test_bad_arguments_are_rejected(spark, arguments):
     with pytest.raises(ValueError):

@@ -52,9 +52,12 @@ def test_graph_kinds_are_predicted_without_seeing_them(spark, labelled_dir):
 
 
 def test_every_usable_odd_row_is_scored(spark, odd_dir):
-    pairs = [row[0] for row in stored_rows(odd_dir, "candidate_pairs") if brute_force.simple([row[1:3]])]
-    vertices = [row[0] for row in stored_rows(odd_dir, "vertex_profiles")]
-    for job, keys in ((predictions.link_prediction, pairs), (predictions.spam_vertex_scores, vertices)):
+    pairs = stored_rows(odd_dir, "candidate_pairs")
+    expected = {
+        predictions.link_prediction: [row[0] for row in pairs if brute_force.simple([row[1:3]])],
+        predictions.spam_vertex_scores: [row[0] for row in stored_rows(odd_dir, "vertex_profiles")],
+    }
+    for job, keys in expected.items():
         scores = rows_of(job(spark, odd_dir))
         assert [key for key, score in scores if 0 <= score <= 1] == sorted(keys)
     assert rows_of(predictions.classify_subgraphs(spark, odd_dir)) == [(-2, "mesh"), (1, "mesh")]
@@ -111,7 +114,7 @@ def test_embeddings_place_hidden_triangle_partners_close(spark, data_dir):
     assert vectors.keys() == brute_force.around(rows).keys()
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
     strangers = [rng.sample(sorted(vectors), 2) for _ in range(200)]
-    closeness = ([np.dot(vectors[a], vectors[b]) for a, b in pairs] for pairs in (hidden, strangers))
+    closeness = ([np.dot(vectors[a], vectors[b]) for a, b in kind] for kind in (hidden, strangers))
     assert brute_force.ranking_quality(*closeness) >= 0.9
 
 

@@ -2,42 +2,57 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import TINY_LIMITS, assert_same_rows, run_sql, session_settings
 from trefoil import plans
 
 
 def jobs_with_sql():
     for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
+        if module.name.endswith("_sql"):
             jobs = importlib.import_module(module.name.removesuffix("_sql"))
             statements = importlib.import_module(module.name)
             for name, job in vars(jobs).items():
                 if callable(job) and hasattr(statements, name.upper()):
-                    yield pytest.param(job, getattr(statements, name.upper()), id=name)
+                    yield name, (job, getattr(statements, name.upper()))
 
 
-every_job = pytest.mark.parametrize(("job", "statement"), list(jobs_with_sql()))
+JOBS = dict(jobs_with_sql())
 
+# The fixture that holds each set of tables, and the settings to run it with.
+SCENARIOS = {
+    "generated": ("data_dir", {}),
+    "odd and salted": ("odd_dir", TINY_LIMITS),
+    "empty": ("empty_dir", {}),
+}
 
-def check(spark, folder, job, statement):
+
+def compare(spark, folder, job, statement):
     result, expected = job(spark, folder), run_sql(folder, statement)
     assert result.columns == expected.columns
     assert_same_rows(result, expected.fetchall())
 
 
-@every_job
-def test_on_generated_tables(spark, data_dir, job, statement):
-    check(spark, data_dir, job, statement)
-
-
-@every_job
-def test_on_odd_rows_with_salted_joins(spark, odd_dir, tiny_limits, job, statement):
-    check(spark, odd_dir, job, statement)
-
-
-@every_job
-def test_on_empty_tables(spark, empty_dir, job, statement):
-    check(spark, empty_dir, job, statement)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark):
+    """Run the selected jobs side by side, since a tiny job leaves most cores idle."""
+    fixture, settings = SCENARIOS[request.param]
+    folder = request.getfixturevalue(fixture)
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    futures = {}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        for name in reversed(selected):
+            futures[name] = pool.submit(compare, spark, folder, *JOBS[name])
+            # The streaming jobs come first, and PySpark's set-up for them is not thread-safe.
+            if len(futures) == 1:
+                wait(futures.values())
+    return futures
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_equals_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -5,6 +5,7 @@ from math import comb, sqrt
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.odd_tables import odd_edges, odd_events
@@ -36,23 +37,29 @@ def event_stream(spark, tmp_path):
     return stream_events(spark, inbox, maxFilesPerTrigger="1")
 
 
-def crash_and_restart(make_job, stream, monkeypatch, writes_before_crash=1):
-    """Fail in the middle of the second batch, then let a new job object finish."""
-    append, writes = BatchLog.append, count(1)
+@pytest.fixture
+def restarted(spark, tmp_path, monkeypatch):
+    """Crash a job after some writes of its second batch, then let a new job object finish."""
+    append = BatchLog.append
+
+    def run(stream, job_class, *arguments, writes=1):
+        written = count(1)
 
-    def failing_append(log, batch, rows):
-        stored = append(log, batch, rows)
-        if batch == 1 and next(writes) == writes_before_crash:
-            raise RuntimeError("stopped by the test")
-        return stored
+        def failing_append(log, batch, rows):
+            stored = append(log, batch, rows)
+            if batch == 1 and next(written) == writes:
+                raise RuntimeError("stopped by the test")
+            return stored
 
-    with monkeypatch.context() as patch:
-        patch.setattr(BatchLog, "append", failing_append)
-        with pytest.raises(StreamingQueryException, match="stopped by the test"):
-            make_job().catch_up(stream)
-    job = make_job()
-    job.catch_up(stream)
-    return job
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchLog, "append", failing_append)
+            with pytest.raises(StreamingQueryException, match="stopped by the test"):
+                job_class(spark, str(tmp_path), *arguments).catch_up(stream)
+        job = job_class(spark, str(tmp_path), *arguments)
+        job.catch_up(stream)
+        return job
+
+    return run
 
 
 @pytest.mark.parametrize(
@@ -65,54 +72,51 @@ def crash_and_restart(make_job, stream, monkeypatch, writes_before_crash=1):
     ],
     ids=["distinct edges", "closed triangles", "live counts", "live counts after the last write"],
 )
-def test_a_stream_restarts_after_a_crash(
-    spark, odd_dir, tmp_path, event_stream, monkeypatch, job_class, statement, writes
-):
-    job = crash_and_restart(lambda: job_class(spark, str(tmp_path)), event_stream, monkeypatch, writes)
+def test_a_stream_survives_a_crash(odd_dir, event_stream, restarted, job_class, statement, writes):
+    job = restarted(event_stream, job_class, writes=writes)
     assert_same_rows(job.result(), run_sql(odd_dir, statement).fetchall())
 
 
-def test_late_events_are_set_aside_once(spark, odd_dir, tmp_path, event_stream, monkeypatch):
-    job = crash_and_restart(lambda: DailyTriangles(spark, str(tmp_path)), event_stream, monkeypatch, 2)
+def test_late_events_are_set_aside_once(odd_dir, event_stream, restarted):
+    job = restarted(event_stream, DailyTriangles, writes=2)
     expected = run_sql(odd_dir, streams_sql.STREAM_DAILY_TRIANGLES).fetchall()
     assert_same_rows(job.result(), expected)
     late = rows_of(job.late_events.read().drop("batch"))
     assert len(late) == len(set(late) & set(odd_events())) == sum(row[2] for row in expected) > 0
 
 
-def test_trials_store_only_one_color_pairs(spark, odd_dir, tmp_path, event_stream, monkeypatch):
+def test_trials_store_only_one_color_pairs(spark, odd_dir, event_stream, restarted):
     draws = load_colorings(spark, odd_dir, 4)
-    job = crash_and_restart(lambda: ColorEstimates(spark, str(tmp_path), draws), event_stream, monkeypatch)
-    assert_same_rows(job.result(), run_sql(odd_dir, streams_sql.STREAM_TRIANGLE_ESTIMATE).fetchall())
+    job = restarted(event_stream, ColorEstimates, draws)
+    expected = run_sql(odd_dir, streams_sql.STREAM_TRIANGLE_ESTIMATE).fetchall()
+    assert_same_rows(job.result(), expected)
     assert job.estimates.batches() == [0, 1]
     by_trial = {draw.trial: draw for draw in draws}
     for row in job.samples.edges().collect():
         assert len({brute_force.color_of(by_trial[row.trial], v) for v in (row.src, row.dst)}) == 1
 
 
-def test_each_file_is_loaded_once(spark, odd_dir, tmp_path, monkeypatch):
+def test_each_file_is_loaded_once(spark, odd_dir, tmp_path, restarted):
     lines, inbox = load_table(spark, odd_dir, "edge_lines"), str(tmp_path / "inbox")
     write_line_files(lines, inbox)
     stream = stream_line_files(spark, inbox, maxFilesPerTrigger="4")
-    job = crash_and_restart(lambda: EdgeFileIngest(spark, str(tmp_path)), stream, monkeypatch, 3)
+    job = restarted(stream, EdgeFileIngest, writes=3)
     assert_same_rows(job.result(), run_sql(odd_dir, streams_sql.STREAM_EDGE_FILES).fetchall())
     assert job.edges.read().count() + job.quarantine.read().count() == lines.count()
     assert job.quarantine.read().select("line").subtract(lines.select("line")).isEmpty()
 
 
-def test_a_reservoir_is_exact_while_it_holds_every_edge(spark, tmp_path, event_stream, monkeypatch):
+def test_a_reservoir_is_exact_while_it_holds_every_edge(event_stream, restarted):
     added = [event[4:] for event in odd_events() if event[3] == "add" and event[1]]
     edges, triangles = len(brute_force.simple(added)), len(brute_force.triangles(added))
-    job = crash_and_restart(
-        lambda: ReservoirEstimates(spark, str(tmp_path), [edges, 1000]), event_stream, monkeypatch
-    )
+    job = restarted(event_stream, ReservoirEstimates, [edges, 1000])
     assert rows_of(job.result()) == [(edges, edges, triangles), (1000, edges, triangles)]
 
 
 def test_a_reservoir_keeps_its_budget_whatever_the_batching(spark, data_dir, tmp_path):
     rows, time = stored_rows(data_dir, "graph_edges"), odd_events()[0][2]
     events = events_frame(spark, [(n, time, time, "add", *row) for n, row in enumerate(rows)])
-    spread = events.selectExpr("* EXCEPT (received_at)", "event_time + event_id * INTERVAL 1 HOUR received_at")
+    spread = events.withColumn("received_at", F.expr("event_time + event_id * INTERVAL 1 HOUR"))
     job = ReservoirEstimates(spark, str(tmp_path / "three"), [1000, 2000])
     result = rows_of(replay_events(job, spread))
     assert job.sample.read().count() == 2000
@@ -161,8 +165,9 @@ def test_counters_survive_compaction(spark, tmp_path):
 
 def test_an_unfinished_write_is_invisible(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
+    failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped by the test')) AS id")
     with pytest.raises(Exception, match="stopped by the test"):
-        log.append(0, spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped by the test')) id"))
+        log.append(0, failing)
     assert log.batches() == []
     assert rows_of(log.append(0, spark.range(2))) == [(0,), (1,)]
 

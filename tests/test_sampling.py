@@ -27,13 +27,14 @@ def rows(folder):
 def test_seeded_color_estimate(spark, folder, rows):
     trials = rows_of(estimates.seeded_color_estimate(spark, folder))
     exact = [brute_force.estimate(rows, Coloring(4, a, b)) for _, a, b, _, _ in trials]
-    assert [(row[0], *row[3:]) for row in trials] == [(n, exact[n], median(exact)) for n in range(9)]
+    assert [row[0] for row in trials] == list(range(9))
+    assert [row[3:] for row in trials] == [(estimate, median(exact)) for estimate in exact]
 
 
 def test_edge_sample_estimate(spark, folder, rows):
     supports = brute_force.supports(rows).values()
     triangles, overlaps = sum(supports) / 3, sum(comb(support, 2) for support in supports)
-    [(kept_edges, kept_triangles, estimate)] = rows_of(estimates.edge_sample_estimate(spark, folder))
+    kept_edges, kept_triangles, estimate = estimates.edge_sample_estimate(spark, folder).first()
     assert abs(kept_edges - len(supports) / 4) <= 3 * sqrt(len(supports))
     assert estimate == 64 * kept_triangles
     assert abs(estimate - triangles) <= 4 * sqrt(63 * triangles + 6 * overlaps)

@@ -1,6 +1,7 @@
 """Exact operators that plain SQL cannot state, or that have several paths, against brute force."""
 
 import random
+from collections import defaultdict
 from itertools import combinations, pairwise
 from math import comb
 
@@ -8,10 +9,13 @@ import pytest
 
 from tests import brute_force
 from tests.odd_tables import odd_edges
-from tests.support import assert_same_rows, frame, rows_of, stored_rows
+from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows
 from trefoil.operators import bipartite, communities, components, motifs, peeling
 from trefoil.operators.suggestions import suggest_closing_edges
+from trefoil.operators.temporal_motifs import temporal_triangle_motifs
+from trefoil.plans.changes_sql import TEMPORAL_TRIANGLE_MOTIFS
 from trefoil.plans.communities import truss_numbers
+from trefoil.sources.tables import load_table
 
 
 @pytest.fixture(params=["generated", "odd and salted", "empty"])
@@ -41,11 +45,13 @@ def test_k_truss(spark, rows):
 @pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
 def test_truss_numbers(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    keyed = stored_rows(folder, "subgraph_edges")
+    graphs = defaultdict(list)
+    for graph, *edge in stored_rows(folder, "subgraph_edges"):
+        graphs[graph].append(edge)
     expected = [
         (graph, *edge, truss)
-        for graph in {row[0] for row in keyed}
-        for edge, truss in brute_force.truss_numbers([r[1:] for r in keyed if r[0] == graph]).items()
+        for graph, edges in graphs.items()
+        for edge, truss in brute_force.truss_numbers(edges).items()
     ]
     assert_same_rows(truss_numbers(spark, folder), expected)
 
@@ -109,6 +115,27 @@ def test_suggestions_stay_cheap_when_everyone_shares_three_hubs(spark):
     assert suggest_closing_edges(edges).count() == 5 * followers + 6
 
 
+@pytest.mark.parametrize("quiet_events", [0, 4])
+def test_temporal_motifs_do_not_depend_on_which_pairs_are_busy(
+    spark, odd_dir, tiny_limits, quiet_events
+):
+    events = load_table(spark, odd_dir, "edge_events")
+    expected = run_sql(odd_dir, TEMPORAL_TRIANGLE_MOTIFS).fetchall()
+    assert len(expected) == 8
+    assert_same_rows(temporal_triangle_motifs(events, quiet_events=quiet_events), expected)
+
+
+def test_a_burst_of_events_is_counted_without_its_triples(spark):
+    burst = spark.range(3 * 5000).selectExpr(
+        "id AS event_id",
+        "TIMESTAMP_NTZ '2025-01-01' AS event_time",
+        "'add' AS op",
+        "id % 3 AS src",
+        "(id + 1) % 3 AS dst",
+    )
+    assert sum(row[2] for row in rows_of(temporal_triangle_motifs(burst))) == 5000**3
+
+
 @pytest.mark.parametrize("large_basket", [0, 3, 9])
 def test_projection_does_not_depend_on_which_baskets_are_large(spark, large_basket):
     rng = random.Random(5)

@@ -72,7 +72,8 @@ def test_quarantine_keeps_lines_unchanged_and_loads_add_no_duplicates(spark, tmp
 
 
 def test_the_one_file_job(spark, edge_file, tmp_path):
-    assert rows_of(trefoil.report_file(spark, edge_file, 4, 2)) == [(edge_file, "exact", 5, 4, 2, 1)]
+    report = trefoil.report_file(spark, edge_file, colors=4, repetitions=2)
+    assert rows_of(report) == [(edge_file, "exact", 5, 4, 2, 1)]
     for path in (tmp_path, tmp_path / "missing.txt"):
         with pytest.raises(FileNotFoundError):
             trefoil.report_file(spark, str(path))

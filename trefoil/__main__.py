@@ -14,7 +14,7 @@ from trefoil.sources.tables import save_table
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the counting job and print its report as one line of JSON."""
     parser = argparse.ArgumentParser(prog="trefoil", description="Count a graph's triangles.")
-    parser.add_argument("colors", type=_positive, help="colours; a trial keeps 1/colors of the edges")
+    parser.add_argument("colors", type=_positive, help="a trial keeps 1/colors of the edges")
     parser.add_argument("repetitions", type=_positive, help="trials, each with its own colouring")
     parser.add_argument("mode", type=int, choices=(0, 1), help="0 estimates, 1 counts exactly")
     parser.add_argument("path", help="file, folder or glob of 'integer,integer' lines")

@@ -89,7 +89,8 @@ class _Cliques:
     """
 
     def __init__(self, contents: DataFrame) -> None:
-        varied = stage(aggregate(contents, ["basket"], links="min(item) < max(item)").where("links"))
+        baskets = aggregate(contents, ["basket"], varied="min(item) < max(item)")
+        varied = stage(baskets.where("varied"))
         contents = materialize(skew_join(contents.distinct(), varied, ["basket"], "left_semi"))
         self.classes = stage(_classes(contents))
         self._sizes = stage(aggregate(self.classes.frame, ["class"], size="count(*)"))

@@ -16,7 +16,7 @@ from trefoil.operators.graph import Graph
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.blocks import block_count, map_blocks
 from trefoil.runtime.joins import attach, skew_join
-from trefoil.runtime.staging import Staged, stage
+from trefoil.runtime.staging import Staged, materialize, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` holds non-null `(src, dst)`. A loop gives a vertex without other links its row.
     """
-    layers = [_contract(links.select(*ENDS), seed=0)]
+    # Stored links are read in a fixed order, so a retried task forms the same blocks.
+    layers = [_contract(materialize(links.select(*ENDS)), seed=0)]
     while layers[-1].totals["split"]:
         remaining = _links_between_groups(layers[-1])
         layers.append(_contract(remaining.frame.coalesce(block_count(remaining)), len(layers)))
@@ -47,7 +48,8 @@ def component_triangles(edges: DataFrame) -> DataFrame:
         graph.triangles().selectExpr("low AS vertex", "1 AS triangles"),
     )
     labelled = connected_components(graph.edges()).join(owned, "vertex", "left")
-    return sum_by(["component"], labelled.selectExpr("component", "1 vertices", "edges", "triangles"))
+    terms = labelled.selectExpr("component", "1 AS vertices", "edges", "triangles")
+    return sum_by(["component"], terms)
 
 
 def _contract(links: DataFrame, seed: int) -> Staged:

@@ -127,7 +127,8 @@ def adjacency(edges: DataFrame, by: Sequence[str] = (), slice_size: int = 1000)
     pairs = materialize(pairs.distinct())
     loops = pairs.where("src = dst").selectExpr(*by, "src AS vertex", "dst AS neighbor")
     arcs = both_directions(pairs.where("src != dst")).unionByName(loops)
-    crowded, hubs = stage_loads(end_counts(pairs, by).where(f"degree > {slice_size}"), key, "degree")
+    overflowing = end_counts(pairs, by).where(f"degree > {slice_size}")
+    crowded, hubs = stage_loads(overflowing, key, "degree")
 
     neighbors = "sort_array(collect_list(neighbor))"
     short = skew_join(arcs, crowded, ["vertex"], "left_anti", by, hubs).repartition(*key)

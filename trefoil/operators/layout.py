@@ -48,7 +48,8 @@ def vertex_embeddings(
         return stage(aggregate(inflow, ["vertex"], **averages), **means)
 
     def smooth(vectors: Staged) -> Staged:
-        return averaged(skew_join(arcs, normalised(vectors, "neighbor"), ["neighbor"], hot=graph.hubs))
+        offered = normalised(vectors, "neighbor")
+        return averaged(skew_join(arcs, offered, ["neighbor"], hot=graph.hubs))
 
     signs = (f"sign(xxhash64({seed}L, neighbor, {i})) AS {x}" for i, x in enumerate(axes))
     vectors = averaged(arcs.selectExpr("*", *signs))

@@ -92,10 +92,10 @@ def classify_graphs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     if len(kinds) < 2:
         only = F.lit(kinds[0] if kinds else None).cast("string")
         return examples.select("graph_id", only.alias("predicted_kind"))
-    label = F.array_position(F.lit(kinds), F.col("kind")) - 1
-    margins = _fit_margins(training.withColumn("label", label), list(_GRAPH_FEATURES), "multinomial")
-    predicted = F.get(F.lit(kinds), F.expr("int(array_position(margins, array_max(margins))) - 1"))
-    return examples.withColumn("margins", margins).select("graph_id", predicted.alias("predicted_kind"))
+    numbered = training.withColumn("label", F.array_position(F.lit(kinds), F.col("kind")) - 1)
+    margins = _fit_margins(numbered, list(_GRAPH_FEATURES), "multinomial")
+    best = F.element_at(F.lit(kinds), F.expr("int(array_position(margins, array_max(margins)))"))
+    return examples.withColumn("margins", margins).select("graph_id", best.alias("predicted_kind"))
 
 
 def vertex_roles(edges: DataFrame, roles: int = 5, seed: int = 0) -> DataFrame:
@@ -154,7 +154,8 @@ def _fit_margins(training: DataFrame, features: Sequence[str], family: str) -> C
     learner = LogisticRegression(family=family, regParam=0.01, maxIter=25, tol=1e-4)
     model = learner.fit(_with_features(training, features))
     margins = []
-    for weights, intercept in zip(model.coefficientMatrix.toArray(), model.interceptVector.toArray()):
+    intercepts = model.interceptVector.toArray()
+    for weights, intercept in zip(model.coefficientMatrix.toArray(), intercepts):
         terms = [f"{weight}D * {feature}" for weight, feature in zip(weights, features)]
         margins.append(F.expr(" + ".join([f"{intercept}D", *terms])))
     return F.array(*margins)

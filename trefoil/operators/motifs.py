@@ -71,4 +71,5 @@ def descending_wedges(arcs: Staged, tip_wins_tie: str = "tip > center") -> DataF
     tops = arcs.where(uphill).select("center", "tip AS top", "tip_degree AS top_degree")
     others = arcs.select("center", "tip AS other", "tip_degree AS other_degree")
     wedges = many_to_many_join(tops, others, ["center"])
-    return wedges.where("(other_degree, other) < (top_degree, top)").select("top", "center", "other")
+    downhill = "other_degree < top_degree OR other_degree = top_degree AND other < top"
+    return wedges.where(downhill).select("top", "center", "other")

@@ -17,7 +17,9 @@ from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.staging import Staged, materialize, stage
 
-_SIDES = ("walked", "probed")
+# The end of a pair whose set is walked, and the end whose set is probed.
+_ROLES = ("walked", "probed")
+_ORDERED_ENDS = ("least(walked, probed) AS src", "greatest(walked, probed) AS dst")
 
 
 def shared_items(pairs: DataFrame, sets: Staged, sizes: Staged | None = None) -> DataFrame:
@@ -27,10 +29,10 @@ def shared_items(pairs: DataFrame, sets: Staged, sizes: Staged | None = None) ->
     `(owner, size)`. Only the smaller set of a pair is walked, so a hub at one end costs nothing.
     """
     sizes = sizes or stage(aggregate(sets.frame, ["owner"], size="count(*)"))
-    oriented = stage(_smaller_end_first(attach(pairs.select(*ENDS), sizes), "size").select(*_SIDES))
+    oriented = stage(_smaller_end_first(attach(pairs.select(*ENDS), sizes), "size").select(*_ROLES))
     offered = many_to_many_join(oriented, sets.select("owner AS walked", "item"), ["walked"])
     held = skew_join(offered, sets.select("owner AS probed", "item"), ["probed", "item"])
-    return held.selectExpr("least(walked, probed) AS src", "greatest(walked, probed) AS dst", "item")
+    return held.selectExpr(*_ORDERED_ENDS, "item")
 
 
 def pair_structure(edges: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -46,18 +48,17 @@ def pair_structure(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     asked = stage(_smaller_end_first(sized, "degree"))
 
     arcs = unique.repeat(2, both_directions).select("vertex AS walked", "neighbor AS item")
-    steps = many_to_many_join(asked.select(*_SIDES), arcs, ["walked"])
+    steps = many_to_many_join(asked.select(*_ROLES), arcs, ["walked"])
     # A step onto the other end shows that the pair is an edge; it is looked up as that edge.
     needed = steps.selectExpr("*", "probed AS src", "if(item = probed, walked, item) AS dst")
     closed = skew_join(undirected_rows(needed), unique, ENDS).drop(*ENDS)
     terms = attach(closed, degrees, ["item"]).selectExpr(
-        "least(walked, probed) AS src",
-        "greatest(walked, probed) AS dst",
+        *_ORDERED_ENDS,
         "int(item = probed) AS links",
         "int(item != probed) AS common_neighbors",
         "if(item = probed, 0D, 1 / ln(item_degree)) AS adamic_adar",
     )
-    described = sum_by(ENDS, terms, asked.frame.drop(*_SIDES)).withColumns(
+    described = sum_by(ENDS, terms, asked.frame.drop(*_ROLES)).withColumns(
         {
             "adjacent": F.expr("links > 0"),
             "jaccard": share("common_neighbors", "src_degree + dst_degree - common_neighbors"),

@@ -38,7 +38,8 @@ def resume_trials(
     """
     require_trials(colorings)
     spark = edges.sparkSession
-    log = BatchLog(spark, path, "coloring string, trial bigint, kept_edges bigint, triangles bigint")
+    schema = "coloring string, trial bigint, kept_edges bigint, triangles bigint"
+    log = BatchLog(spark, path, schema)
     by_name = {_name(coloring): coloring for coloring in colorings}
 
     def stored() -> DataFrame:

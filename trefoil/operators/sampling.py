@@ -65,8 +65,10 @@ def wedge_sample_clustering(edges: DataFrame, samples: int = 16_000, seed: int =
     drawn_centers = skew_join(both_directions(unique), draws.select("vertex"), ["vertex"], "semi")
     numbered = with_position(drawn_centers, ["vertex"], ["neighbor"])
     tips = skew_join(numbered, draws, ["vertex", "position"])
-    wedges = aggregate(tips, ["min_degree", "vertex", "draw"], src="min(neighbor)", dst="max(neighbor)")
-    wedges = stage(wedges.select("min_degree", *ENDS))
+    paired_tips = aggregate(
+        tips, ["min_degree", "vertex", "draw"], src="min(neighbor)", dst="max(neighbor)"
+    )
+    wedges = stage(paired_tips.select("min_degree", *ENDS))
     totals = sum_by(
         ["min_degree"],
         bands.frame,
@@ -111,7 +113,9 @@ def approx_edge_overlap(edges: DataFrame, sketch_size: int = 128, seed: int = 0)
     sketches = aggregate(lowest, ["vertex"], sketch="collect_list(hash)")
     paired = attach(unique, stage(sketches.join(degrees.frame, "vertex")), hot=hubs)
     compared = paired.selectExpr(
-        "*", "src_degree + dst_degree AS degree_sum", "array_intersect(src_sketch, dst_sketch) AS shared"
+        "*",
+        "src_degree + dst_degree AS degree_sum",
+        "array_intersect(src_sketch, dst_sketch) AS shared",
     )
     lowest_of_both = f"slice(sort_array(array_union(src_sketch, dst_sketch)), 1, {sketch_size})"
     similarity = f"""CASE

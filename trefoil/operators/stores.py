@@ -85,7 +85,9 @@ class VertexCountStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._edges = EdgeStore(spark, f"{path}/edges")
-        self._counts = KeyedTable(spark, f"{path}/vertices", self._SCHEMA, ["vertex"])
+        self._counts = KeyedTable(
+            spark, f"{path}/vertices", self._SCHEMA, ["vertex"], deleted="degree = 0"
+        )
 
     def load_snapshot(self, edges: DataFrame) -> None:
         """Store a raw edge table and its counts as batch 0."""
@@ -94,7 +96,7 @@ class VertexCountStore:
         self._counts.upsert(0, vertex_triangles(graph).selectExpr("*", "0 gained", "0 lost"))
 
     def apply(self, batch: int, events: DataFrame) -> None:
-        """Merge a batch of raw events and upsert the vertices whose counts it changes."""
+        """Merge raw events, upsert the vertices they change and delete those left without edges."""
         steps = self._edges.merge_with_steps(batch, events)
         ends = steps.where("step != 0").selectExpr("explode(array(src, dst)) vertex", "step degree")
         corners = triangle_steps(steps).selectExpr(
@@ -106,17 +108,15 @@ class VertexCountStore:
         self._counts.increment(batch, sum_by(["vertex"], ends, corners), ["degree", "triangles"])
 
     def counts(self) -> DataFrame:
-        """`(vertex, degree, triangles)`. A stored degree of 0 marks a deleted vertex."""
-        return self._counts.read().where("degree > 0").select("vertex", "degree", "triangles")
+        """`(vertex, degree, triangles)` for every vertex that has an edge."""
+        return self._counts.read().select("vertex", "degree", "triangles")
 
     def last_change(self) -> DataFrame:
         """What the latest batch did to every vertex that is in a triangle before or after it."""
-        latest = max(self._counts.batches(), default=0)
-        rows = self._counts.read().selectExpr(
-            "vertex",
-            f"if(batch = {latest}, gained, 0) AS gained",
-            f"if(batch = {latest}, lost, 0) AS lost",
-            "triangles AS triangles_after",
+        rows = sum_by(
+            ["vertex"],
+            self.counts().selectExpr("vertex", "triangles AS triangles_after"),
+            self._counts.last_upsert().select("vertex", "gained", "lost"),
         )
         before = "triangles_after - gained + lost AS triangles_before"
         involved = rows.where("triangles_after + lost > 0")

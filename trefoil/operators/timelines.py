@@ -28,7 +28,8 @@ def daily_snapshots(edges: DataFrame, events: DataFrame) -> DataFrame:
     histories = aggregate(daily, ENDS, days="sort_array(collect_list(struct(day, present)))")
     pairs = simple_edges(edges).selectExpr("*", "true original").join(histories, list(ENDS), "full")
     start = f"if(original, array({_ALWAYS}), array())"
-    flips = "filter(days, (d, i) -> d.present != coalesce(get(days, i - 1).present, original, false))"
+    day_before = "coalesce(get(days, i - 1).present, original, false)"
+    flips = f"filter(days, (d, i) -> d.present != {day_before})"
     timelines = pairs.selectExpr(*ENDS, f"concat({start}, coalesce({flips}.day, array())) value")
     return _counts_over_time(timelines, usable_events(events), "event_date")
 
@@ -65,7 +66,7 @@ def closure_delays(events: DataFrame) -> DataFrame:
 
 
 def _counts_over_time(timelines: DataFrame, events: DataFrame, date_column: str) -> DataFrame:
-    """Count on each day of `events`, given edges whose `value` lists alternating on and off days."""
+    """Count on each day of `events`, given edges whose `value` alternates on and off days."""
     graph = Graph.from_edges(materialize(timelines), value="first(value)")
     steps = sum_by(
         ["day"],

@@ -20,7 +20,7 @@ from trefoil.functions.coloring import Coloring, share_color, share_color_in_any
 from trefoil.functions.literals import for_each, literal_table
 from trefoil.operators.edges import ENDS, complete_rows
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import VERTICES, list_triangles
+from trefoil.operators.triangles import VERTICES, edge_triangles, list_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.staging import temporary_tables
 
@@ -109,9 +109,7 @@ def estimates_with_draws(edges: DataFrame, colorings: Sequence[Coloring]) -> Dat
     """`(trial, a, b, estimate, median_estimate)`: enough to reproduce and check each trial."""
     draws = _graph_keys(edges, ()).select(for_each_trial(colorings))
     estimates = draws.join(triangle_trials(edges, colorings), "trial")
-    return with_median(estimates.selectExpr("trial", "a", "b", "triangles AS estimate")).withColumn(
-        "trial", F.col("trial").cast("int")
-    )
+    return with_median(estimates.selectExpr("int(trial) AS trial", "a", "b", "triangles estimate"))
 
 
 def sample_statistics(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
@@ -166,6 +164,23 @@ def accuracy_by_colors(edges: DataFrame, colorings: Sequence[Coloring]) -> DataF
     return spread.selectExpr("*", error)
 
 
+def forecast_error(edges: DataFrame, color_counts: Sequence[int]) -> DataFrame:
+    """Per number of colours C, one trial's expected sample size and its standard error.
+
+    With independent colours, T triangles and K pairs of them sharing an edge, the variance is
+    T * (C² - 1) + 2K * (C - 1).
+    """
+    supports = edge_triangles(Graph.from_edges(edges))
+    totals = sum_by([], supports.selectExpr("1 edges", "support", "support * (support - 1D) pairs"))
+    variance = "support div 3 * (pow(colors, 2) - 1) + pairs * (colors - 1)"
+    return totals.select("*", for_each("colors int", zip(color_counts))).selectExpr(
+        "colors",
+        "edges / colors AS expected_edges",
+        f"sqrt({variance}) AS standard_error",
+        f"try_divide(sqrt({variance}), support div 3) AS relative_error",
+    )
+
+
 def audit_coloring_bias(
     edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[str]
 ) -> DataFrame:

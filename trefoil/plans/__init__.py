@@ -1,8 +1,8 @@
 """Ready-made jobs over a folder of Parquet tables (see `trefoil.sources.tables`).
 
 Every job takes `(spark, data_dir)` and returns a DataFrame. Jobs that store something also take
-`output`, a folder of their own; without it they write to the shared checkpoint area, which is
-cleared when Spark exits.
+`output`, a folder that belongs to that one job and input. Without it they write to a folder in
+the shared checkpoint area that is cleared when Spark exits.
 
 Beside each module, `<module>_sql` states the same results in plain SQL for DuckDB. The tests
 compare the jobs with it.

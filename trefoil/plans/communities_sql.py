@@ -10,7 +10,8 @@ GROUP_COHESION = f"""
 WITH {NETWORK}, {_MEMBERS},
     inside AS (
         SELECT x.group_id, src, dst FROM edge
-        JOIN member x ON x.vertex = src JOIN member y ON y.vertex = dst AND y.group_id = x.group_id),
+        JOIN member x ON x.vertex = src
+        JOIN member y ON y.vertex = dst AND y.group_id = x.group_id),
     {graph_of("inside", "group_id", name="group_")}
 SELECT group_id, count(*) AS members, (coalesce(sum(degree), 0) // 2)::BIGINT AS edges,
        (coalesce(sum(s.triangles), 0) // 3)::BIGINT AS triangles,

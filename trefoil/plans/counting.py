@@ -22,7 +22,8 @@ def list_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def triangles_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles of each of many independent graphs."""
-    return triangles.triangles_per_group(load_table(spark, data_dir, "subgraph_edges"), ["graph_id"])
+    edges = load_table(spark, data_dir, "subgraph_edges")
+    return triangles.triangles_per_group(edges, ["graph_id"])
 
 
 def copurchase_triangles(spark: SparkSession, data_dir: str) -> DataFrame:

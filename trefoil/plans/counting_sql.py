@@ -7,7 +7,8 @@ _TRIPLE = "triple[1] AS c1, triple[2] AS c2, triple[3] AS c3"
 
 def _copies(rows: str, colors: int | str) -> str:
     ends = f"{color('src', colors=colors)}, {color('dst', colors=colors)}"
-    return f"copies AS (SELECT *, list_sort([{ends}, unnest(range({colors}))::INT]) triple FROM {rows})"
+    third = f"unnest(range({colors}))::INT"
+    return f"copies AS (SELECT *, list_sort([{ends}, {third}]) AS triple FROM {rows})"
 
 
 def _owners(colors: int) -> str:

@@ -48,8 +48,9 @@ def resumable_triangle_trials(
     """Store every trial's estimate over two runs: one stops early, the next does the rest."""
     edges, folder = graph_edges(spark, data_dir), output_folder(spark, output)
     colorings = load_colorings(spark, data_dir, COLORS)
-    resume_trials(edges, colorings, folder, max_steps=1)
-    return resume_trials(edges, colorings, folder)
+    half = (len(colorings) + 1) // 2
+    resume_trials(edges, colorings, folder, trials_per_step=half, max_steps=1)
+    return resume_trials(edges, colorings, folder, trials_per_step=half)
 
 
 def trials_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,11 @@ def estimate_accuracy_by_colors(spark: SparkSession, data_dir: str) -> DataFrame
     return trials.accuracy_by_colors(graph_edges(spark, data_dir), colorings)
 
 
+def color_error_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict a single trial's error for 2 to 64 colours, without running any trial."""
+    return trials.forecast_error(graph_edges(spark, data_dir), (2, 4, 8, 16, 32, 64))
+
+
 def coloring_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the datasets whose vertex numbering makes the estimate unreliable."""
     lines = parse_lines(load_table(spark, data_dir, "edge_lines"))

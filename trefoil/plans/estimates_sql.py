@@ -1,6 +1,6 @@
 """What the jobs in `estimates` with fixed colourings compute, as DuckDB SQL."""
 
-from trefoil.plans.inputs_sql import NETWORK, PARSED_LINES, graph_of, one_color
+from trefoil.plans.inputs_sql import NETWORK, PARSED_LINES, SUPPORTS, graph_of, one_color
 
 
 def _estimate(colors: int | str) -> str:
@@ -46,6 +46,18 @@ SELECT colors, min(estimate) AS min_estimate, median(estimate) AS median_estimat
 FROM runs GROUP BY colors, triangles
 """
 
+COLOR_ERROR_FORECAST = f"""
+WITH {NETWORK}, {SUPPORTS},
+    totals AS (
+        SELECT count(*) AS m, (SELECT count(*) FROM triangle) AS t,
+               coalesce(sum(support * (support - 1) / 2), 0) AS k
+        FROM supported)
+SELECT colors, m / colors AS expected_edges,
+       sqrt(t * (colors * colors - 1) + 2 * k * (colors - 1)) AS standard_error,
+       standard_error / nullif(t, 0) AS relative_error
+FROM totals, (VALUES (2), (4), (8), (16), (32), (64)) choices(colors)
+"""
+
 COLORING_BIAS_AUDIT = f"""
 WITH {PARSED_LINES}, {graph_of("parsed", "dataset")},
     gaps AS (SELECT *, v2::HUGEINT - v1 AS gap1, v3::HUGEINT - v2 AS gap2 FROM triangle),

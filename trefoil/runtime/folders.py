@@ -40,9 +40,10 @@ def remove_if_own(spark: SparkSession, folder: str) -> None:
         _own_folders.discard(folder)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches the path or glob."""
+    file_system, path = _locate(spark, pattern)
+    return bool(file_system.globStatus(path))
 
 
 def is_file(spark: SparkSession, location: str) -> bool:

@@ -86,7 +86,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, on: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Give each row one of its key's salts, from its content, so that retries agree."""
-        salt = F.pmod(F.xxhash64(*rows.columns), "_salts")
+        drawn = F.pmod(F.xxhash64(*rows.columns), "_salts")
+        salt = F.when(F.expr("_salts > 1"), drawn).otherwise(0)
         return self._with_salts(rows, on, by).withColumn(self.salt, salt).drop("_salts")
 
     def copy(self, rows: DataFrame, on: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -103,7 +104,8 @@ def stage_loads(
     table: DataFrame, keys: Sequence[str], load: str, **totals: str
 ) -> tuple[Staged, HotKeys]:
     """Stage a table that tells each key's number of rows in `load`, and list the hot keys."""
-    staged = stage(table, hot=f"count_if({load} > {HOT_KEY_ROWS.get(table.sparkSession)})", **totals)
+    limit = HOT_KEY_ROWS.get(table.sparkSession)
+    staged = stage(table, hot=f"count_if({load} > {limit})", **totals)
     if not staged.totals["hot"]:
         return staged, HotKeys()
     return staged, HotKeys.from_loads(staged.frame.select(*keys, load), load, staged.totals["hot"])
@@ -121,6 +123,8 @@ def skew_join(
 
     Pass `hot` if the hot keys are known and the left rows are distinct; it saves a pass.
     """
+    if how == "left_anti" and not right.rows:
+        return left
     if fits_broadcast(right):
         return join_on(left, F.broadcast(right.frame), on, how, by)
     if hot is None:
@@ -170,7 +174,8 @@ def many_to_many_join(left: Staged, right: Staged, on: Sequence[str]) -> DataFra
 
     def cuts(side: str, other: str) -> HotKeys:
         tile_side = f"greatest({limit} div ({other} + 1), {math.isqrt(limit)})"
-        return HotKeys(heaviest.frame.selectExpr(*on, f"ceil({side} / {tile_side})"), f"_{side}")
+        tiles = heaviest.frame.selectExpr(*on, f"greatest(ceil({side} / {tile_side}), 1)")
+        return HotKeys(tiles, heaviest.rows, salt=f"_{side}")
 
     down, across = cuts("height", "width"), cuts("width", "height")
     tile = [down.salt, across.salt]

@@ -20,7 +20,7 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.trefoil.broadcastBytes", 128 * 1024 * 1024)
 
 # A join key with more rows than this is split over several tasks.
-HOT_KEY_ROWS = Setting("spark.trefoil.hotKeyRows", 250_000)
+HOT_KEY_ROWS = Setting("spark.trefoil.hotKeyRows", 100_000)
 
 # The most rows that a NumPy step holds in memory at once.
 BLOCK_ROWS = Setting("spark.trefoil.blockRows", 2_000_000)

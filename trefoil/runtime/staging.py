@@ -42,7 +42,7 @@ class Staged:
         return replace(self, frame=self.frame.selectExpr(*expressions))
 
     def repeat(self, times: int, expand: Callable[[DataFrame], DataFrame]) -> "Staged":
-        """Apply `expand`, which makes up to `times` rows of each row, and scale the measurements."""
+        """Apply `expand`, which makes up to `times` rows of each, and scale the measurements."""
         rows, size_bytes = times * self.rows, times * self.size_bytes
         return replace(self, frame=expand(self.frame), rows=rows, size_bytes=size_bytes)
 

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Edge rows are narrow and expand a lot, so even small inputs are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.files.openCostInBytes": "512k",
+    # Jobs share their stages' generated code, but have more of it than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

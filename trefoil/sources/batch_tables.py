@@ -84,8 +84,9 @@ class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert writes only its own rows; readers take, per key, the version that is greatest in
-    the `newest` columns. Every `compact_every` batches the versions are folded into a snapshot,
-    which bounds the cost of reading.
+    the `newest` columns. A version that meets the SQL condition `deleted` deletes its key. Every
+    `compact_every` batches the versions are folded into a snapshot, which bounds the cost of
+    reading.
     """
 
     def __init__(
@@ -95,12 +96,14 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest: Sequence[str] = ("batch",),
+        deleted: str = "false",
         compact_every: int = 16,
     ) -> None:
         self._changes = BatchLog(spark, f"{path}/changes", schema)
         self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, written_in bigint")
         self._key = list(key)
         self._newest = list(newest)
+        self._deleted = deleted
         self._compact_every = compact_every
 
     def batches(self) -> list[int]:
@@ -109,7 +112,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, each with the `batch` that wrote it."""
-        return self._newest_versions(self.versions())
+        return self._newest_versions(self.versions()).where(f"NOT ({self._deleted})")
+
+    def last_upsert(self) -> DataFrame:
+        """The rows of the latest batch, deletions included."""
+        return self._changes.latest()
 
     def versions(self, last: int | None = None) -> DataFrame:
         """Enough row versions to tell the table's state both before and after batch `last`."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trefoil.functions.literals import literal_table
 from trefoil.runtime import folders
 from trefoil.runtime.joins import skew_join
 from trefoil.runtime.staging import materialize, stage
@@ -40,6 +41,8 @@ def write_line_files(lines: DataFrame, root: str) -> None:
 
 def read_line_files(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under `root` as `(line, dataset, file_name)`."""
+    if folders.exists(spark, root) and not folders.exists(spark, f"{root}/[^_.]*"):
+        return literal_table(spark, _FILES_SCHEMA)
     return _restore_lines(spark.read.schema(_FILES_SCHEMA).text(root, lineSep="\n"))
 
 

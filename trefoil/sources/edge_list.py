@@ -30,7 +30,7 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     A malformed line fails any action on the result with an error that shows the line. The check
     is a filter, so that column pruning cannot remove it.
     """
-    parsed = parse_lines(spark.read.text(path).toDF("line"))
+    parsed = parse_lines(spark.read.text(path).selectExpr("value AS line"))
     sound = F.when(F.isnull("problem"), True).otherwise(F.raise_error(malformed_line_error()))
     return parsed.where(sound).select("src", "dst")
 

@@ -18,9 +18,10 @@ class EdgeFileIngest(StreamJob):
         super().__init__(spark, folder)
         file = "dataset string, file_name string"
         pair = "src bigint, dst bigint"
+        verdict = "line string, problem string"
         counts = "good_lines bigint, bad_lines bigint, edges bigint"
         self.edges = BatchLog(spark, f"{folder}/edges", f"{file}, {pair}")
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{file}, line string, problem string")
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{file}, {verdict}")
         self._pairs = BatchLog(spark, f"{folder}/pairs", f"dataset string, {pair}")
         self._ledger = BatchLog(spark, f"{folder}/ledger", f"{file}, {counts}")
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.coloring import require_positive
+from trefoil.runtime import folders
 from trefoil.sources.datasets import FILE_KEY, stream_line_files, write_line_files
 from trefoil.streaming.job import StreamJob, stream_events
 
@@ -18,7 +19,7 @@ DELIVERIES = 3
 
 def replay_events(job: StreamJob, events: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed events to a job in order of arrival and return its result."""
-    inbox = f"{job.folder}/inbox"
+    inbox = _new_inbox(job)
     for delivery in by_arrival(events, deliveries):
         delivery.write.mode("append").parquet(inbox)
         job.catch_up(stream_events(job.spark, inbox))
@@ -27,7 +28,7 @@ def replay_events(job: StreamJob, events: DataFrame, deliveries: int = DELIVERIE
 
 def replay_files(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
     """Feed a table of lines to a job as whole text files and return its result."""
-    inbox = f"{job.folder}/inbox"
+    inbox = _new_inbox(job)
     for delivery in _even_ranges(lines, F.hash(*FILE_KEY), deliveries):
         write_line_files(delivery, inbox)
         job.catch_up(stream_line_files(job.spark, inbox))
@@ -40,6 +41,13 @@ def by_arrival(events: DataFrame, deliveries: int = DELIVERIES) -> Iterator[Data
     return _even_ranges(events, seconds, deliveries)
 
 
+def _new_inbox(job: StreamJob) -> str:
+    inbox = f"{job.folder}/inbox"
+    if folders.exists(job.spark, inbox):
+        raise FileExistsError(f"{inbox} holds an earlier replay, whose rows would arrive twice")
+    return inbox
+
+
 def _even_ranges(rows: DataFrame, key: Column, count: int) -> Iterator[DataFrame]:
     """Split all rows, by ascending `key`, into `count` parts."""
     require_positive(deliveries=count)

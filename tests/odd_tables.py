@@ -49,10 +49,10 @@ def odd_edges(seed=1):
     return edges + [(5, 5), (777, 777), (None, 3), (888, None), (None, None)]
 
 
-def odd_events(seed=2):
+def odd_events(seed=2, crowd=9):
     """Bursts with ties, late and double deliveries and unusable rows, across a clock change."""
     rng = random.Random(seed)
-    people = [*HUBS, *VERTICES[:9], None]
+    people = [*HUBS, *VERTICES[:crowd], None]
     events = []
     for event_id in rng.sample(range(10_000), 400):
         offset = timedelta(days=rng.choice((-1, 0, 0, 1, 7, 8, 20)), minutes=30 * rng.randrange(9))

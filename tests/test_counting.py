@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.odd_tables import LARGEST, SMALLEST, odd_edges
 from tests.support import frame, rows_of
 from trefoil import Coloring, Graph
-from trefoil.operators.trials import trials_until_stable
+from trefoil.operators.accuracy import trials_until_stable
 
 PARITY = Coloring(colors=2, a=1, b=0)
 
@@ -92,6 +92,13 @@ def test_exact_trials_all_give_the_exact_count(spark):
     assert rows_of(trials) == [(0, 4), (1, 4), (2, 4)]
 
 
+@pytest.mark.parametrize(("colors", "repetitions"), [(3, 3), (3, 4), (40, 300)])
+def test_each_trial_gets_its_own_estimate(spark, colors, repetitions):
+    rows, draws = odd_edges(), trefoil.draw_colorings(colors, repetitions, seed=2)
+    expected = [(draw.trial, brute_force.estimate(rows, draw)) for draw in draws]
+    assert rows_of(trefoil.triangle_trials(frame(spark, rows), draws)) == expected
+
+
 def test_summaries_take_the_true_median_or_the_last_trial(spark):
     trials = frame(spark, [(1, 16), (0, 48)], "trial int, triangles bigint")
     assert rows_of(trefoil.summarize_trials(trials, "approximate")) == [(32.0,)]

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter
 from math import comb
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -82,6 +83,14 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not folders.exists(spark, end.folder)
 
 
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.scratch_folder(cluster, "table")
+
+
 def test_foreign_folders_are_never_removed(spark, tmp_path):
     folders.remove_if_own(spark, str(tmp_path))
     assert os.path.isdir(tmp_path)

@@ -7,44 +7,44 @@ from math import comb
 
 import pytest
 
-from tests import brute_force
-from tests.odd_tables import odd_edges
+from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows
-from trefoil.operators import bipartite, communities, components, motifs, peeling
+from trefoil.operators import bipartite, components, peeling
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.operators.temporal_motifs import temporal_triangle_motifs
+from trefoil.plans import communities, structure
 from trefoil.plans.changes_sql import TEMPORAL_TRIANGLE_MOTIFS
-from trefoil.plans.communities import truss_numbers
 from trefoil.sources.tables import load_table
 
 
-@pytest.fixture(params=["generated", "odd and salted", "empty"])
-def rows(request, data_dir):
-    if request.param == "generated":
-        return stored_rows(data_dir, "graph_edges")
-    if request.param == "empty":
-        return [(1, 1), (None, 2)]
-    request.getfixturevalue("tiny_limits")
-    return odd_edges()
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def folder(request):
+    """Each set of tables in turn; the odd one is run through the salted paths."""
+    if request.param == "odd_dir":
+        request.getfixturevalue("tiny_limits")
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def rows(folder):
+    return stored_rows(folder, "graph_edges")
 
 
 def shuffled_ids(count):
     return random.Random(0).sample(range(-(10**9), 10**9), count)
 
 
-def test_core_numbers(spark, rows):
+def test_core_numbers(spark, folder, rows):
     expected = brute_force.core_numbers(rows).items()
-    assert_same_rows(peeling.core_numbers(frame(spark, rows)), expected)
+    assert_same_rows(communities.core_numbers(spark, folder), expected)
 
 
-def test_k_truss(spark, rows):
+def test_k_truss(spark, folder, rows):
     expected = [(*edge, support) for edge, support in brute_force.k_truss(rows, 5).items()]
-    assert_same_rows(peeling.k_truss(frame(spark, rows), 5), expected)
+    assert_same_rows(communities.k_truss(spark, folder), expected)
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
-def test_truss_numbers(spark, request, folder):
-    folder = request.getfixturevalue(folder)
+def test_truss_numbers(spark, folder):
     graphs = defaultdict(list)
     for graph, *edge in stored_rows(folder, "subgraph_edges"):
         graphs[graph].append(edge)
@@ -53,7 +53,7 @@ def test_truss_numbers(spark, request, folder):
         for graph, edges in graphs.items()
         for edge, truss in brute_force.truss_numbers(edges).items()
     ]
-    assert_same_rows(truss_numbers(spark, folder), expected)
+    assert_same_rows(communities.truss_numbers(spark, folder), expected)
 
 
 def test_peeling_follows_a_long_cascade(spark):
@@ -65,13 +65,13 @@ def test_peeling_follows_a_long_cascade(spark):
     assert peeling.k_truss(frame(spark, strip), 4).count() == 0
 
 
-def test_component_triangles(spark, rows):
+def test_component_triangles(spark, folder, rows):
     edges = brute_force.simple(rows)
     names = brute_force.components(edges)
     things = (zip(names), edges, brute_force.triangles(rows))
     owners = [[names[thing[0]] for thing in kind] for kind in things]
     expected = [(name, *(kind.count(name) for kind in owners)) for name in set(names.values())]
-    assert_same_rows(components.component_triangles(frame(spark, rows)), expected)
+    assert_same_rows(communities.component_triangles(spark, folder), expected)
 
 
 def test_a_long_path_spread_over_many_blocks_is_one_component(spark, tiny_limits):
@@ -79,25 +79,25 @@ def test_a_long_path_spread_over_many_blocks_is_one_component(spark, tiny_limits
     assert rows_of(components.connected_components(links)) == [(v, 0) for v in range(1500)]
 
 
-def test_triangle_communities(spark, rows):
+def test_triangle_communities(spark, folder, rows):
     expected = brute_force.triangle_communities(rows)
-    assert_same_rows(communities.triangle_communities(frame(spark, rows)), expected)
+    assert_same_rows(communities.triangle_communities(spark, folder), expected)
 
 
-def test_structural_clusters(spark, rows):
+def test_structural_clusters(spark, folder, rows):
     expected = brute_force.structural_clusters(rows)
-    assert_same_rows(communities.structural_clusters(frame(spark, rows)), expected)
+    assert_same_rows(communities.structural_clusters(spark, folder), expected)
 
 
-def test_densest_subgraph(spark, rows):
+def test_densest_subgraph(spark, folder, rows):
     expected = brute_force.densest_subgraph(rows)
-    assert_same_rows(communities.densest_subgraph(frame(spark, rows)), expected)
+    assert_same_rows(communities.triangle_densest_subgraph(spark, folder), expected)
 
 
-@pytest.mark.parametrize("rows", ["odd and salted", "empty"], indirect=True)
-def test_four_vertex_motifs(spark, rows):
+@pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"], indirect=True)
+def test_four_vertex_motifs(spark, folder, rows):
     expected = brute_force.four_vertex_motifs(rows)
-    assert_same_rows(motifs.four_vertex_motifs(frame(spark, rows)), expected)
+    assert_same_rows(structure.four_vertex_motif_counts(spark, folder), expected)
 
 
 @pytest.mark.parametrize(("hub_degree", "max_listed_hubs"), [(15, 8), (15, 3), (6, 4), (0, 0)])
@@ -115,12 +115,13 @@ def test_suggestions_stay_cheap_when_everyone_shares_three_hubs(spark):
     assert suggest_closing_edges(edges).count() == 5 * followers + 6
 
 
-@pytest.mark.parametrize("quiet_events", [0, 4])
+@pytest.mark.parametrize("quiet_events", [0, 4, 12])
 def test_temporal_motifs_do_not_depend_on_which_pairs_are_busy(
-    spark, odd_dir, tiny_limits, quiet_events
+    spark, tmp_path, tiny_limits, quiet_events
 ):
-    events = load_table(spark, odd_dir, "edge_events")
-    expected = run_sql(odd_dir, TEMPORAL_TRIANGLE_MOTIFS).fetchall()
+    tables = odd_tables.write(tmp_path, {"edge_events": odd_tables.odd_events(crowd=4)})
+    events = load_table(spark, tables, "edge_events")
+    expected = run_sql(tables, TEMPORAL_TRIANGLE_MOTIFS).fetchall()
     assert len(expected) == 8
     assert_same_rows(temporal_triangle_motifs(events, quiet_events=quiet_events), expected)
 

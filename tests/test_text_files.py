@@ -45,6 +45,8 @@ def test_a_malformed_line_refuses_only_its_dataset(spark, tmp_path):
     edges, refused = read_datasets(spark, str(tmp_path))
     assert rows_of(edges) == [("good", 1, 2)]
     assert rows_of(refused) == [("bad", "Malformed edge line (field_count): '3;4'")]
+    assert rows_of(trefoil.read_edge_list(spark, f"{tmp_path}/dataset=good")) == [(1, 2)]
+    assert trefoil.report_file(spark, f"{tmp_path}/dataset=bad/file_name=f").first().edges == 1
 
 
 def test_written_edges_read_back_unchanged(spark, tmp_path):

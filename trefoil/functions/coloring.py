@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from trefoil.arguments import require_positive
+
 # The modulus p of the hash. Larger primes are allowed while a*x + b still fits 64 bits.
 DEFAULT_PRIME = 8191
 MAX_PRIME = 2**31 - 1
@@ -57,12 +59,6 @@ def share_color_in_any(vertices: Sequence[str], colorings: Sequence[Coloring]) -
     return F.expr(" OR ".join(tests))
 
 
-def require_positive(**arguments: int) -> None:
-    for name, value in arguments.items():
-        if value < 1:
-            raise ValueError(f"{name} must be at least 1, not {value}")
-
-
 def _color_sql(vertex: str, a: int | str, b: int | str, prime: int, colors: int | str) -> str:
     # Reducing the id first keeps the product inside 64 bits and the remainder non-negative.
     return f"int(({a} * pmod({vertex}, {prime}L) + {b}) % {prime}L) % {colors}"

@@ -15,6 +15,11 @@ def for_each(schema: str, rows: Iterable[Sequence]) -> Column:
     return F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(struct)))
 
 
+def single_row(spark: SparkSession) -> DataFrame:
+    """A table of one row and no columns."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def literal_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
     """The parameter rows as a table of their own; empty by default."""
-    return spark.range(1, numPartitions=1).select(for_each(schema, rows))
+    return single_row(spark).select(for_each(schema, rows))

@@ -8,9 +8,8 @@ from trefoil.operators.edges import ENDS, both_directions, undirected_rows
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.operators.motifs import descending_wedges
 from trefoil.operators.neighbors import shared_items
-from trefoil.runtime.aggregates import aggregate, sum_by
+from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
-from trefoil.runtime.settings import SHUFFLE_PARTITIONS
 from trefoil.runtime.staging import materialize, stage
 
 # An item in more large baskets than this is not compared with others and stays a class of one.
@@ -29,9 +28,9 @@ def butterflies_per_group(members: DataFrame) -> DataFrame:
     arcs = stage(attach(attach(memberships, joined, ["vertex"]), sizes, ["group_id"]))
 
     def wedges(center: str, tip: str, tip_wins_tie: str) -> DataFrame:
-        names = (f"{center} center", f"{center}_degree center_degree")
+        names = (f"{center} AS center", f"{center}_degree AS center_degree")
         return descending_wedges(
-            arcs.select(*names, f"{tip} tip", f"{tip}_degree tip_degree"), tip_wins_tie
+            arcs.select(*names, f"{tip} AS tip", f"{tip}_degree AS tip_degree"), tip_wins_tie
         )
 
     def repeated_ends(paths: DataFrame) -> DataFrame:
@@ -60,10 +59,8 @@ def projected_triangles(
     """
     contents = rows.select(basket, item).toDF("basket", "item").dropna()
     large = stage(contents.groupBy("basket").count().where(f"count > {large_basket}"))
-    in_small = skew_join(contents, large, ["basket"], "left_anti")
-    # The pairs far outnumber the rows, so a small shuffle must not be coalesced.
-    spread = in_small.repartition(SHUFFLE_PARTITIONS.get(rows.sparkSession), "basket")
-    filled = aggregate(spread, ["basket"], items="sort_array(collect_set(item))")
+    in_small = gather(skew_join(contents, large, ["basket"], "left_anti"), ["basket"])
+    filled = aggregate(in_small, ["basket"], items="sort_array(collect_set(item))")
     small = materialize(filled.where("size(items) > 1").select("items"))
     linked = small.selectExpr("explode(items) AS item")
     links = small.selectExpr("items", "posexplode(items) AS (place, src)").selectExpr(
@@ -96,7 +93,9 @@ class _Cliques:
         self._sizes = stage(aggregate(self.classes.frame, ["class"], size="count(*)"))
         leaders = stage(skew_join(contents, self._sizes.select("class AS item"), ["item"]))
         pairs = many_to_many_join(
-            leaders.select("basket", "item src"), leaders.select("basket", "item dst"), ["basket"]
+            leaders.select("basket", "item AS src"),
+            leaders.select("basket", "item AS dst"),
+            ["basket"],
         )
         self._links = stage(pairs.where("src < dst").select(*ENDS).distinct())
 
@@ -127,13 +126,19 @@ class _Cliques:
         bridges = stage(aggregate(undirected_rows(spanned), ENDS, edges="count(*)"))
         class_sets = stage(both_directions(self._links.frame).toDF("owner", "item"))
         apexes = skew_join(shared_items(bridges.frame, class_sets), bridges, ENDS)
-        one_side = attach(apexes, self._sizes, ["item"]).selectExpr("edges * item_size triangles")
+        one_side = attach(apexes, self._sizes, ["item"]).selectExpr(
+            "edges * item_size AS triangles"
+        )
 
         reached = attach(both_directions(edges), self.classes, ["neighbor"])
         reach = stage(aggregate(reached, ["neighbor_class", "vertex"], edges="count(*)"))
-        forks = shared_items(self._links.frame, reach.select("neighbor_class owner", "vertex item"))
+        forks = shared_items(
+            self._links.frame, reach.select("neighbor_class AS owner", "vertex AS item")
+        )
         for end in ENDS:
-            fan = reach.select(f"neighbor_class {end}", "vertex item", f"edges {end}_edges")
+            fan = reach.select(
+                f"neighbor_class AS {end}", "vertex AS item", f"edges AS {end}_edges"
+            )
             forks = skew_join(forks, fan, [end, "item"])
         return [
             one_side,

@@ -48,7 +48,9 @@ def clustering_by_degree(edges: DataFrame) -> DataFrame:
 def weighted_clustering(edges: DataFrame) -> DataFrame:
     """Local clustering with each edge weighted by its number of rows (Barrat et al. 2004)."""
     graph = Graph.from_edges(edges, value="count(*)")
-    ends = graph.edges().selectExpr("explode(array(src, dst)) vertex", "1 degree", "value strength")
+    ends = graph.edges().selectExpr(
+        "explode(array(src, dst)) AS vertex", "1 AS degree", "value AS strength"
+    )
     corners = graph.triangles().selectExpr(
         "stack(3, low, low_mid + low_high, mid, low_mid + mid_high, high, low_high + mid_high)"
         " AS (vertex, closed)"

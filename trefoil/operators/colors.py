@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.coloring import Coloring
+from trefoil.functions.literals import literal_table
 from trefoil.functions.measures import in_order
 from trefoil.operators.edges import ENDS, complete_rows
 from trefoil.operators.graph import CORNERS, Graph
@@ -84,9 +85,7 @@ def color_loads(edges: DataFrame, colorings: list[Coloring]) -> DataFrame:
     ]
     colored = rows.select(F.inline(F.array(*choices)))
     pairs = aggregate(colored, colored.columns, edges="count(*)")
-    every_choice = edges.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([coloring.colors for coloring in colorings])).alias("colors")
-    )
+    every_choice = literal_table(edges.sparkSession, "colors int", [[c.colors] for c in colorings])
     key = ["colors", *TRIPLE]
     loads = sum_by(key, _in_each_triple(pairs, "colors").select(*key, "edges"), every_choice)
     # A triple of one colour holds exactly that colour's sample.

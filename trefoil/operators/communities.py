@@ -100,5 +100,7 @@ def _restricted(triangles: Staged, vertices: Staged) -> Staged:
 
 
 def _triangles_per_member(triangles: Staged, *further_members: DataFrame) -> Staged:
-    corners = triangles.frame.selectExpr("explode(array(low, mid, high)) vertex", "1 triangles")
+    corners = triangles.frame.selectExpr(
+        "explode(array(low, mid, high)) AS vertex", "1 AS triangles"
+    )
     return stage(sum_by(["vertex"], corners, *further_members), most="max(triangles)")

@@ -6,14 +6,13 @@ pass's graph. This takes a logarithmic number of passes whatever the graph's dia
 """
 
 import random
-from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from trefoil.operators.edges import ENDS, simple_edges
 from trefoil.operators.graph import Graph
-from trefoil.runtime.aggregates import aggregate, sum_by
+from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.blocks import block_count, map_blocks
 from trefoil.runtime.joins import attach, skew_join
 from trefoil.runtime.staging import Staged, materialize, stage
@@ -54,9 +53,9 @@ def component_triangles(edges: DataFrame) -> DataFrame:
 
 def _contract(links: DataFrame, seed: int) -> Staged:
     """Each vertex's `parent`, and the `roots` of its groups: at most one per block of links."""
-    grouped = map_blocks(links, _merging_step(seed), ["vertex", "root", "priority"])
+    grouped = map_blocks(links, _merge_block, ["vertex", "root", "priority"], seed=seed)
     layer = aggregate(
-        grouped.repartition("vertex"),
+        gather(grouped, ["vertex"]),
         ["vertex"],
         parent="min_by(root, priority)",
         roots="collect_set(root)",
@@ -72,24 +71,21 @@ def _links_between_groups(layer: Staged) -> Staged:
     return stage(simple_edges(moved))
 
 
-def _merging_step(seed: int) -> Callable[[np.ndarray], np.ndarray]:
+def _merge_block(links: np.ndarray, seed: int) -> np.ndarray:
+    """Each vertex of a block, with the connected vertex of lowest priority and that priority."""
     # An odd multiplier permutes the 64-bit integers, so priorities never tie.
     multiplier = np.uint64(random.Random(seed).getrandbits(64) | 1)
-
-    def merge(links: np.ndarray) -> np.ndarray:
-        scrambled = (links.view(np.uint64) * multiplier).view(np.int64)
-        priorities, index = np.unique(scrambled, return_inverse=True)
-        one, other = index = index.reshape(links.shape)
-        vertices = np.empty_like(priorities)
-        vertices[index] = links
-
-        root = np.arange(len(vertices))
-        while len(one):
-            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-            while not np.array_equal(higher := root[root], root):
-                root = higher
-            one, other = root[one], root[other]
-            one, other = one[one != other], other[one != other]
-        return np.array([vertices, vertices[root], priorities[root]])
-
-    return merge
+    scrambled = (links.view(np.uint64) * multiplier).view(np.int64)
+    priorities, numbers = np.unique(scrambled.ravel(), return_inverse=True)
+    vertices = np.empty_like(priorities)
+    vertices[numbers] = links.ravel()
+
+    root = np.arange(len(vertices))
+    one, other = numbers.reshape(links.shape)
+    while len(one):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        apart = root[one] != root[other]
+        one, other = root[one[apart]], root[other[apart]]
+    return np.array([vertices, vertices[root], priorities[root]])

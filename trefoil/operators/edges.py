@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from trefoil.functions.coloring import require_positive
-from trefoil.runtime.aggregates import aggregate
+from trefoil.arguments import require_edges, require_positive
+from trefoil.runtime.aggregates import aggregate, gather
 from trefoil.runtime.joins import HotKeys, attach, skew_join, stage_loads
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.settings import SHUFFLE_PARTITIONS
@@ -16,14 +15,6 @@ from trefoil.runtime.staging import Staged, materialize, stage
 ENDS = ("src", "dst")
 
 
-def require_edges(edges: DataFrame) -> None:
-    """Reject a table whose `src` and `dst` are not integer columns."""
-    types = {field.name: field.dataType for field in edges.schema}
-    for end in ENDS:
-        if not isinstance(types.get(end), IntegralType):
-            raise ValueError(f"An edge table needs an integer column '{end}'")
-
-
 def complete_rows(edges: DataFrame) -> DataFrame:
     """Keep the rows with two ends, repeats and loops included."""
     require_edges(edges)
@@ -123,7 +114,9 @@ def adjacency(edges: DataFrame, by: Sequence[str] = (), slice_size: int = 1000)
     """
     require_positive(slice_size=slice_size)
     key = [*by, "vertex"]
-    pairs = complete_rows(edges).selectExpr(*by, "least(src, dst) src", "greatest(src, dst) dst")
+    pairs = complete_rows(edges).selectExpr(
+        *by, "least(src, dst) AS src", "greatest(src, dst) AS dst"
+    )
     pairs = materialize(pairs.distinct())
     loops = pairs.where("src = dst").selectExpr(*by, "src AS vertex", "dst AS neighbor")
     arcs = both_directions(pairs.where("src != dst")).unionByName(loops)
@@ -131,7 +124,7 @@ def adjacency(edges: DataFrame, by: Sequence[str] = (), slice_size: int = 1000)
     crowded, hubs = stage_loads(overflowing, key, "degree")
 
     neighbors = "sort_array(collect_list(neighbor))"
-    short = skew_join(arcs, crowded, ["vertex"], "left_anti", by, hubs).repartition(*key)
+    short = gather(skew_join(arcs, crowded, ["vertex"], "left_anti", by, hubs), key)
     whole = aggregate(short, key, slice_no="0", neighbors=neighbors)
     if not crowded.rows:
         return whole

@@ -12,8 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.operators.edges import ENDS, end_counts, require_edges, undirected_rows
-from trefoil.runtime.aggregates import aggregate, sum_by
+from trefoil.arguments import require_edges
+from trefoil.operators.edges import ENDS, end_counts, undirected_rows
+from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.joins import HotKeys, attach, fits_broadcast, skew_join, stage_loads
 from trefoil.runtime.staging import Staged, stage
 
@@ -149,7 +150,7 @@ def _gather_at_low_end(
         "high": F.expr(f"if({rising}, dst, src)"),
         "rank": F.greatest("src_degree", "dst_degree"),
     }
-    return ranked.withColumns(oriented).repartition("low", *by)
+    return gather(ranked.withColumns(oriented), ["low", *by])
 
 
 def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import require_positive
+from trefoil.arguments import require_positive
 from trefoil.functions.measures import seeded_hash
 from trefoil.operators.edges import both_directions
 from trefoil.operators.graph import Graph

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import share
-from trefoil.operators.edges import (
-    ENDS,
-    both_directions,
-    end_counts,
-    simple_edges,
-    undirected_rows,
-)
+from trefoil.operators.edges import ENDS, both_directions, end_counts, simple_edges, undirected_rows
 from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import vertex_triangles
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
@@ -100,4 +94,6 @@ def group_cohesion(edges: DataFrame, members: DataFrame) -> DataFrame:
 def _smaller_end_first(pairs: DataFrame, measure: str) -> DataFrame:
     """Add `walked`, the end with the smaller `measure`, and `probed`, the other."""
     keep = f"src_{measure} <= dst_{measure}"
-    return pairs.selectExpr("*", f"if({keep}, src, dst) walked", f"if({keep}, dst, src) probed")
+    return pairs.selectExpr(
+        "*", f"if({keep}, src, dst) AS walked", f"if({keep}, dst, src) AS probed"
+    )

@@ -9,7 +9,7 @@ task also follows the knock-on drops inside its own block of cells. Cells of equ
 blocks, since that is where drops spread, so a long chain of them takes one pass, not one each.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -119,42 +119,62 @@ def _lower_floors(
     rated = attach(cells.frame, levels.select("item", "level", "spare"), members, hot=hot)
     inputs = [f"{member}{suffix}" for suffix in ("", "_level", "_spare") for member in members]
     blocks = rated.repartitionByRange(block_count(cells), *order).select(*inputs, floor)
-    return stage(map_blocks(blocks, _lowering_step(lowest), [*members, floor]))
-
-
-def _lowering_step(lowest: int) -> Callable[[np.ndarray], np.ndarray]:
-    def lower(block: np.ndarray) -> np.ndarray:
-        (items, levels, spares), old_floors = np.split(block[:-1], 3), block[-1]
-        floors = levels.min(axis=0)
-        # A prop is a cell's support for one member's level; an item's props are contiguous.
-        member, cell = np.nonzero(old_floors >= levels)
-        order = np.argsort(items[member, cell])
-        member, cell = member[order], cell[order]
-        _, first, owner, props = np.unique(
-            items[member, cell], return_index=True, return_inverse=True, return_counts=True
-        )
-        level, spare = levels[member[first], cell[first]], spares[member[first], cell[first]]
-        propped = np.full(items.shape, -1)
-        propped[member, cell] = owner
+    return stage(map_blocks(blocks, _lower_block, [*members, floor], lowest=lowest))
+
+
+def _lower_block(block: np.ndarray, lowest: int) -> np.ndarray:
+    items, levels, spares = np.split(block[:-1], 3)
+    floors = _Cascade(items, levels, spares, floors=block[-1]).run()
+    return np.vstack([items, floors])[:, floors >= lowest]
+
 
-        standing = np.ones(len(first), dtype=bool)
-        sunk = np.flatnonzero(floors < old_floors)
-        floors = np.minimum(floors, old_floors)
+class _Cascade:
+    """Follows drops through one block. Its arrays are indexed by member, then by cell.
+
+    A prop is a cell's support for one member's level. An item that loses more props than it has
+    to spare falls by one level, which may sink its other cells in turn.
+    """
+
+    def __init__(
+        self, items: np.ndarray, levels: np.ndarray, spares: np.ndarray, floors: np.ndarray
+    ) -> None:
+        self._levels, self._floors = levels, floors
+        member, cell = np.nonzero(floors >= levels)
+        by_item = np.argsort(items[member, cell])
+        member, self._prop_cell = member[by_item], cell[by_item]
+        sorted_items = items[member, self._prop_cell]
+        _, self._first_prop, owner, self._prop_count = np.unique(
+            sorted_items, return_index=True, return_inverse=True, return_counts=True
+        )
+        # The item that each member's prop holds up, or -1 if there is no prop (any more).
+        self._propped = np.full(items.shape, -1)
+        self._propped[member, self._prop_cell] = owner
+        first = member[self._first_prop], self._prop_cell[self._first_prop]
+        self._item_level, self._spare = levels[first], spares[first]
+
+    def run(self) -> np.ndarray:
+        """The floors after every drop that the block alone can show."""
+        ceilings = self._levels.min(axis=0)
+        sunk = np.flatnonzero(ceilings < self._floors)
+        self._floors = np.minimum(ceilings, self._floors)
         while len(sunk):
-            side, at = np.nonzero((propped[:, sunk] >= 0) & (levels[:, sunk] > floors[sunk]))
-            shaken, lost = np.unique(propped[side, sunk[at]], return_counts=True)
-            propped[side, sunk[at]] = -1
-            spare[shaken] -= lost
-            fallen = shaken[(spare[shaken] < 0) & standing[shaken]]
-            standing[fallen] = False
-            sunk = cell[_concatenated_ranges(first[fallen], props[fallen])]
-            np.minimum.at(floors, sunk, np.repeat(level[fallen] - 1, props[fallen]))
-            sunk = np.unique(sunk)
-        return np.vstack([items, floors])[:, floors >= lowest]
-
-    return lower
-
-
-def _concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    offsets = starts - (np.cumsum(lengths) - lengths)
-    return np.repeat(offsets, lengths) + np.arange(lengths.sum())
+            sunk = self._sink_cells_of(self._withdraw_props(sunk))
+        return self._floors
+
+    def _withdraw_props(self, sunk: np.ndarray) -> np.ndarray:
+        """Take away the props that sunk cells no longer give; return the items that now fall."""
+        gone = (self._propped[:, sunk] >= 0) & (self._levels[:, sunk] > self._floors[sunk])
+        member, at = np.nonzero(gone)
+        shaken, lost = np.unique(self._propped[member, sunk[at]], return_counts=True)
+        self._propped[member, sunk[at]] = -1
+        stood = self._spare[shaken] >= 0
+        self._spare[shaken] -= lost
+        return shaken[stood & (self._spare[shaken] < 0)]
+
+    def _sink_cells_of(self, fallen: np.ndarray) -> np.ndarray:
+        """Lower the cells of fallen items to their new level, and return those cells."""
+        counts = self._prop_count[fallen]
+        offsets = self._first_prop[fallen] - (np.cumsum(counts) - counts)
+        cells = self._prop_cell[np.repeat(offsets, counts) + np.arange(counts.sum())]
+        np.minimum.at(self._floors, cells, np.repeat(self._item_level[fallen] - 1, counts))
+        return np.unique(cells)

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import Coloring, draw_colorings, require_positive
+from trefoil.arguments import require_positive
+from trefoil.functions.coloring import Coloring, draw_colorings
 from trefoil.operators.edges import ENDS, count_edges, reverse_edges
 from trefoil.operators.trials import (
     APPROXIMATE,
@@ -16,11 +17,10 @@ from trefoil.operators.trials import (
     summarize_trials,
     triangle_trials,
 )
-from trefoil.runtime import folders
 from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.joins import skew_join
 from trefoil.runtime.staging import Staged, materialize, stage
-from trefoil.sources.datasets import FILE_KEY, read_line_files
+from trefoil.sources.datasets import FILE_KEY, is_one_file, read_line_files
 from trefoil.sources.edge_list import parse_lines, read_edge_list
 
 
@@ -98,7 +98,7 @@ def report_file(
 ) -> DataFrame:
     """The exact report of one existing file, whose edges are loaded with their ends swapped."""
     counting = _Counting.of(colors, repetitions, EXACT)
-    if not folders.is_file(spark, path):
+    if not is_one_file(spark, path):
         raise FileNotFoundError(f"Not a file: {path}")
     edges = materialize(reverse_edges(read_edge_list(spark, path)))
     return _labelled(counting.report(edges, count_edges(edges)), path, EXACT)

@@ -10,7 +10,8 @@ from itertools import combinations, combinations_with_replacement
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import Coloring, require_positive
+from trefoil.arguments import require_positive
+from trefoil.functions.coloring import Coloring
 from trefoil.functions.literals import literal_table
 from trefoil.operators.colors import TRIPLE, owned_triangles, rows_per_triple
 from trefoil.operators.graph import Graph
@@ -112,7 +113,9 @@ def _count_triples(
     code = F.least(src, dst) * coloring.colors + F.greatest(src, dst)
     needed = code.isin([low * coloring.colors + high for low, high in pairs])
     graph = Graph.from_edges(edges.where(needed))
-    wanted = literal_table(edges.sparkSession, _TRIPLE_SCHEMA, triples).selectExpr("*", "1 wanted")
+    wanted = literal_table(edges.sparkSession, _TRIPLE_SCHEMA, triples).selectExpr(
+        "*", "1 AS wanted"
+    )
     counts = sum_by(
         TRIPLE, wanted, rows_per_triple(graph.edges(), coloring), owned_triangles(graph, coloring)
     )

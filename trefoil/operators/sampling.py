@@ -7,7 +7,7 @@ retried tasks, and repeated rows do not raise an edge's chances.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import require_positive
+from trefoil.arguments import require_positive
 from trefoil.functions.measures import choose_two, seeded_hash, share, uniform
 from trefoil.operators.changes import added_links
 from trefoil.operators.edges import (
@@ -82,7 +82,9 @@ def wedge_sample_clustering(edges: DataFrame, samples: int = 16_000, seed: int =
 def approx_graph_size(events: DataFrame) -> DataFrame:
     """Per day, sketched counts of the distinct vertices and edges added, that day and so far."""
     ends = added_links(events).selectExpr(
-        "date(event_time) event_date", "explode(array(src, dst)) vertex", "xxhash64(src, dst) edge"
+        "date(event_time) AS event_date",
+        "explode(array(src, dst)) AS vertex",
+        "xxhash64(src, dst) AS edge",
     )
     daily = aggregate(
         ends,
@@ -90,6 +92,7 @@ def approx_graph_size(events: DataFrame) -> DataFrame:
         vertex_sketch=f"hll_sketch_agg(vertex, {_SKETCH_PRECISION})",
         edge_sketch=f"hll_sketch_agg(edge, {_SKETCH_PRECISION})",
     )
+    # The window is unpartitioned, but sees one row per calendar day.
     so_far = "OVER (ORDER BY event_date)"
     return daily.selectExpr(
         "event_date",

@@ -70,11 +70,12 @@ class GrowingGraph:
     def add(self, batch: int, links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add rows with `src < dst`; return the new edges and the triangles that they close."""
         key = [*self._by, *ENDS]
-        new = self._log.append_unseen(batch, links.select(*key))
-        steps = new.selectExpr(*key, "1 AS step")
-        if self._log.batches()[0] < batch:
-            older = near_pairs(self._log.read(last=batch - 1), new, self._by)
-            steps = steps.union(materialize(older.selectExpr(*key, "0 AS step")))
+        steps = links.selectExpr(*key, "1 AS step")
+        if any(earlier < batch for earlier in self._log.batches()):
+            older = near_pairs(self._log.read(last=batch - 1), links, self._by)
+            steps = steps.union(older.selectExpr(*key, "0 AS step"))
+        steps = materialize(aggregate(steps, key, step="min(step)"))
+        new = self._log.append(batch, steps.where("step = 1"))
         return new, triangle_steps(steps, self._by).select(*self._by, *VERTICES)
 
 
@@ -93,12 +94,14 @@ class VertexCountStore:
         """Store a raw edge table and its counts as batch 0."""
         graph = Graph.from_edges(edges)
         self._edges.load_snapshot(graph.edges())
-        self._counts.upsert(0, vertex_triangles(graph).selectExpr("*", "0 gained", "0 lost"))
+        self._counts.upsert(0, vertex_triangles(graph).selectExpr("*", "0 AS gained", "0 AS lost"))
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Merge raw events, upsert the vertices they change and delete those left without edges."""
         steps = self._edges.merge_with_steps(batch, events)
-        ends = steps.where("step != 0").selectExpr("explode(array(src, dst)) vertex", "step degree")
+        ends = steps.where("step != 0").selectExpr(
+            "explode(array(src, dst)) AS vertex", "step AS degree"
+        )
         corners = triangle_steps(steps).selectExpr(
             "explode(array(v1, v2, v3)) AS vertex",
             "step AS triangles",

@@ -13,7 +13,7 @@ together contain every vertex's exact best suggestions:
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import require_positive
+from trefoil.arguments import require_positive
 from trefoil.operators.edges import (
     ENDS,
     both_directions,
@@ -22,7 +22,7 @@ from trefoil.operators.edges import (
     undirected_rows,
 )
 from trefoil.operators.neighbors import shared_items
-from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
+from trefoil.runtime.aggregates import aggregate, gather, sum_by, top_per_group
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import materialize, stage
@@ -82,7 +82,7 @@ def _sharing_ordinary_neighbors(arcs: DataFrame, min_common: int, hub_degree: in
     """
     needed = f"int(greatest({min_common} - vertex_hubs, 1))"
     rosters = aggregate(
-        arcs.repartition("neighbor"),
+        gather(arcs, ["neighbor"]),
         ["neighbor"],
         members=f"sort_array(collect_list(struct(vertex_degree, vertex, {needed} AS needed)))",
     )
@@ -96,7 +96,7 @@ def _sharing_ordinary_neighbors(arcs: DataFrame, min_common: int, hub_degree: in
         "vertex AS src", "explode(partners) AS dst", "1 AS common"
     )
     gathered = aggregate(
-        meetings.where(f"vertex_degree <= {hub_degree}").repartition("vertex"),
+        gather(meetings.where(f"vertex_degree <= {hub_degree}"), ["vertex"]),
         ["vertex", "needed"],
         met="sort_array(flatten(collect_list(partners)))",
     )
@@ -104,7 +104,9 @@ def _sharing_ordinary_neighbors(arcs: DataFrame, min_common: int, hub_degree: in
     frequent = (
         gathered.selectExpr("*", "posexplode(met) AS (place, dst)")
         .where("get(met, place - needed + 1) = dst")
-        .selectExpr("vertex AS src", "dst", "if(get(met, place - needed) = dst, 1, needed) common")
+        .selectExpr(
+            "vertex AS src", "dst", "if(get(met, place - needed) = dst, 1, needed) AS common"
+        )
     )
     return undirected_rows(frequent.union(of_hubs))
 
@@ -124,7 +126,9 @@ def _first_of_each_hub_set(to_hubs: DataFrame, count: int, min_common: int) -> D
     )
     members = stage(with_position(subsets, ["hub_set"], ["vertex"]))
     wanted = members.frame.selectExpr(
-        "hub_set", "vertex AS src", "explode(sequence(1L, least(depth, position_total))) position"
+        "hub_set",
+        "vertex AS src",
+        "explode(sequence(1L, least(depth, position_total))) AS position",
     )
     leaders = members.select("hub_set", "position", "vertex AS dst")
     return undirected_rows(skew_join(wanted, leaders, ["hub_set", "position"]).select(*ENDS))

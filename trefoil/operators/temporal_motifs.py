@@ -75,7 +75,9 @@ def _listed_orders(quiet_adds: DataFrame, span: str) -> DataFrame:
         )).arc AS arcs"""
     )
     counts = aggregate(spelled, ["arcs"], instances="count(*)")
-    return counts.selectExpr("arcs[0] first", "arcs[1] second", "arcs[2] third", "instances")
+    return counts.selectExpr(
+        "arcs[0] AS first", "arcs[1] AS second", "arcs[2] AS third", "instances"
+    )
 
 
 def _wings(adds: DataFrame, span: str, quiet_events: int) -> DataFrame:
@@ -115,7 +117,9 @@ def _with_base_counts(wings: Staged, adds: Staged, span: str) -> DataFrame:
         .selectExpr("*", arc, "explode(array(-1, 0, 1)) AS tie")
         .selectExpr(*event, "tie", f"event_time + tie * {span} AS moment")
     )
-    sent = adds.frame.selectExpr("sender a", "receiver b", "event_time moment", "0 tie", "event_id")
+    sent = adds.frame.selectExpr(
+        "sender AS a", "receiver AS b", "event_time AS moment", "0 AS tie", "event_id"
+    )
     base_events = skew_join(sent, stage(wings.frame.select("a", "b").distinct()), ["a", "b"])
     counted = running_sums(stack(markers, base_events), ["a", "b"], _ORDER, seen="int(c IS NULL)")
     return aggregate(

@@ -7,7 +7,7 @@ unpartitioned, but see one row per calendar day.
 
 from pyspark.sql import DataFrame
 
-from trefoil.functions.coloring import require_positive
+from trefoil.arguments import require_positive
 from trefoil.functions.measures import in_order
 from trefoil.operators.changes import added_links, latest_decisions, usable_events
 from trefoil.operators.edges import ENDS, simple_edges
@@ -26,11 +26,13 @@ def daily_snapshots(edges: DataFrame, events: DataFrame) -> DataFrame:
     """`(event_date, edges, triangles)` at the end of each day on which the feed has an event."""
     daily = latest_decisions(events.selectExpr("*", _DAY), ["day"])
     histories = aggregate(daily, ENDS, days="sort_array(collect_list(struct(day, present)))")
-    pairs = simple_edges(edges).selectExpr("*", "true original").join(histories, list(ENDS), "full")
+    pairs = simple_edges(edges).selectExpr("*", "true AS original").join(
+        histories, list(ENDS), "full"
+    )
     start = f"if(original, array({_ALWAYS}), array())"
     day_before = "coalesce(get(days, i - 1).present, original, false)"
     flips = f"filter(days, (d, i) -> d.present != {day_before})"
-    timelines = pairs.selectExpr(*ENDS, f"concat({start}, coalesce({flips}.day, array())) value")
+    timelines = pairs.selectExpr(*ENDS, f"concat({start}, coalesce({flips}.day, array())) AS value")
     return _counts_over_time(timelines, usable_events(events), "event_date")
 
 

@@ -1,39 +1,37 @@
 """Estimating triangle counts from repeated colour-sampling trials.
 
 A trial keeps the edges whose ends share a colour and scales their triangle count by colors².
-All trials of a job share one search: an edge enters it once if any trial keeps it, and each
-triangle found is credited to the trials in which it has one colour. So no edge is shuffled
-twice, and any number of trials costs at most about one exact count.
+All trials of a job run in one Spark plan, and together cost at most about one exact count.
 
 The linear hash is only pairwise independent. Triangles whose ids are evenly spaced or equal
-modulo the prime are overestimated; `audit_coloring_bias` finds such graphs.
+modulo the prime are overestimated; `accuracy.audit_coloring_bias` finds such graphs.
 """
 
-import statistics
 from collections.abc import Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.functions.coloring import Coloring, share_color, share_color_in_any
-from trefoil.functions.literals import for_each, literal_table
+from trefoil.functions.literals import for_each, single_row
+from trefoil.operators.colors import monochromatic_edges
 from trefoil.operators.edges import ENDS, complete_rows
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import VERTICES, edge_triangles, list_triangles
+from trefoil.operators.triangles import count_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.staging import temporary_tables
 
 APPROXIMATE = "approximate"
 EXACT = "exact"
 # The methods in the order of their numeric mode flags: 0 approximate, 1 exact.
 METHODS = (APPROXIMATE, EXACT)
 
-_TRIAL_KEY = ("colors", "trial")
-_SCALE = "bigint(colors) * colors"
+TRIAL_KEY = ("colors", "trial")
+# What one triangle of a sample stands for.
+TRIAL_SCALE = "bigint(colors) * colors"
 
 
 def require_method(method: str) -> None:
+    """Reject a name that is not one of `METHODS`."""
     if method not in METHODS:
         raise ValueError(f"method must be one of {METHODS}, not {method!r}")
 
@@ -42,8 +40,8 @@ def require_trials(colorings: Sequence[Coloring]) -> None:
     """Reject colourings from which no valid estimates can be made."""
     if len({coloring.prime for coloring in colorings}) != 1:
         raise ValueError("Trials need at least one colouring, and all with the same prime")
-    if len({(coloring.colors, coloring.trial) for coloring in colorings}) < len(colorings):
-        raise ValueError("Trials with equally many colours need different trial numbers")
+    if len({coloring.trial for coloring in colorings}) < len(colorings):
+        raise ValueError("Every colouring needs a trial number of its own")
     if any(coloring.colors > coloring.prime for coloring in colorings):
         raise ValueError(f"An estimate can use at most {colorings[0].prime} colours")
 
@@ -54,6 +52,11 @@ def for_each_trial(colorings: Sequence[Coloring]) -> Column:
     return for_each("trial bigint, colors int, a bigint, b bigint", draws)
 
 
+def trial_table(spark: SparkSession, colorings: Sequence[Coloring]) -> DataFrame:
+    """One row `(trial, colors, a, b)` per colouring."""
+    return single_row(spark).select(for_each_trial(colorings))
+
+
 def in_keeping_trials(
     rows: DataFrame, colorings: Sequence[Coloring], vertices: Sequence[str]
 ) -> DataFrame:
@@ -62,9 +65,43 @@ def in_keeping_trials(
     return rows.select("*", for_each_trial(colorings)).where(kept).drop("a", "b")
 
 
+class _Samples:
+    """The one-colour edges and triangles of several trials, each row with `trial` and `colors`.
+
+    While the samples add up to no more than the graph, each is searched as a graph of its own.
+    Beyond that they overlap so much that their union is searched once instead, and what it holds
+    is credited to the trials afterwards.
+    """
+
+    def __init__(
+        self, edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[str] = ()
+    ) -> None:
+        require_trials(colorings)
+        self._colorings = colorings
+        self._apart = sum(1 / coloring.colors for coloring in colorings) <= 1
+        rows = edges.select(*by, *ENDS)
+        if self._apart:
+            rows, by = in_keeping_trials(rows, colorings, ENDS), [*by, *TRIAL_KEY]
+        else:
+            rows = rows.where(share_color_in_any(ENDS, colorings))
+        self._graph = Graph.from_edges(rows, by)
+
+    def edges(self) -> DataFrame:
+        return self._per_trial(self._graph.edges(), ENDS)
+
+    def triangles(self) -> DataFrame:
+        """The triangles, each with what it adds to its trial's `estimate`."""
+        triangles = self._per_trial(self._graph.triangles(), CORNERS)
+        return triangles.withColumn("estimate", F.expr(TRIAL_SCALE))
+
+    def _per_trial(self, rows: DataFrame, vertices: Sequence[str]) -> DataFrame:
+        return rows if self._apart else in_keeping_trials(rows, self._colorings, vertices)
+
+
 def approx_triangle_count(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """One row with a single trial's estimate in `triangles`."""
-    counts = sum_by([], _sampled_graph(edges, [coloring]).triangle_terms())
+    require_trials([coloring])
+    counts = count_triangles(monochromatic_edges(edges, coloring))
     return counts.selectExpr(f"triangles * {coloring.colors**2}L AS triangles")
 
 
@@ -79,13 +116,14 @@ def triangle_trials(
     The exact count does not depend on the colouring, so it is computed once for all trials.
     """
     require_method(method)
-    graphs = _graph_keys(edges, by)
+    # Without `by` there is exactly one graph, even if the table is empty.
+    graphs = complete_rows(edges).select(*by).distinct() if by else single_row(edges.sparkSession)
     if method == EXACT:
         counts = sum_by(by, Graph.from_edges(edges, by).triangle_terms(), graphs)
         return counts.select("*", for_each_trial(colorings)).select(*by, "trial", "triangles")
-    estimates = _estimate_terms(_sampled_graph(edges, colorings, by), colorings)
-    every_trial = graphs.select(*by, for_each_trial(colorings)).drop("a", "b")
-    return sum_by([*by, *_TRIAL_KEY], estimates, every_trial).drop("colors")
+    key = [*by, "trial"]
+    hits = _Samples(edges, colorings, by).triangles().selectExpr(*key, "estimate AS triangles")
+    return sum_by(key, hits, graphs.select(*by, for_each_trial(colorings)).select(*key))
 
 
 def summarize_trials(
@@ -107,17 +145,22 @@ def with_median(trials: DataFrame) -> DataFrame:
 
 def estimates_with_draws(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
     """`(trial, a, b, estimate, median_estimate)`: enough to reproduce and check each trial."""
-    draws = _graph_keys(edges, ()).select(for_each_trial(colorings))
+    draws = trial_table(edges.sparkSession, colorings)
     estimates = draws.join(triangle_trials(edges, colorings), "trial")
-    return with_median(estimates.selectExpr("int(trial) AS trial", "a", "b", "triangles estimate"))
+    return with_median(
+        estimates.selectExpr("int(trial) AS trial", "a", "b", "triangles AS estimate")
+    )
 
 
 def sample_statistics(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
     """`(trial, kept_edges, triangles)`: the size of each trial's sample and its estimate."""
-    graph = _sampled_graph(edges, colorings)
-    kept = in_keeping_trials(graph.edges(), colorings, ENDS).selectExpr("trial", "1 kept_edges")
-    every_trial = _graph_keys(edges, ()).select(for_each_trial(colorings)).select("trial")
-    return sum_by(["trial"], kept, _estimate_terms(graph, colorings).drop("colors"), every_trial)
+    samples = _Samples(edges, colorings)
+    return sum_by(
+        ["trial"],
+        samples.edges().selectExpr("trial", "1 AS kept_edges"),
+        samples.triangles().selectExpr("trial", "estimate AS triangles"),
+        trial_table(edges.sparkSession, colorings).select("trial"),
+    )
 
 
 def estimate_range(edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[str]) -> DataFrame:
@@ -133,134 +176,12 @@ def estimate_range(edges: DataFrame, colorings: Sequence[Coloring], by: Sequence
 
 def estimate_per_vertex(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
     """`(vertex, estimate, trials_hit)`: the mean estimate and the trials that saw a triangle."""
-    triangles = _sampled_graph(edges, colorings).triangles()
-    hits = in_keeping_trials(triangles, colorings, CORNERS).selectExpr(
-        "explode(array(low, mid, high)) AS vertex", *_TRIAL_KEY, f"{_SCALE} AS estimate"
-    )
+    triangles = _Samples(edges, colorings).triangles()
+    hits = triangles.selectExpr("explode(array(low, mid, high)) AS vertex", "trial", "estimate")
     vertices = edges.where("src != dst").selectExpr("explode(array(src, dst)) AS vertex")
     return aggregate(
-        sum_by(["vertex", *_TRIAL_KEY], hits, vertices),
+        sum_by(["vertex", "trial"], hits, vertices),
         ["vertex"],
         estimate=f"sum(estimate) / {len(colorings)}",
         trials_hit="int(count(trial))",
     )
-
-
-def accuracy_by_colors(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
-    """Per number of colours, the spread of the estimates and the median's relative error."""
-    require_trials(colorings)
-    checks = list_triangles(edges).select("*", for_each_trial(colorings))
-    terms = checks.select(*_TRIAL_KEY, _credit(colorings), F.lit(1).alias("triangles"))
-    every_trial = _graph_keys(edges, ()).select(for_each_trial(colorings)).select(*_TRIAL_KEY)
-    spread = aggregate(
-        sum_by(_TRIAL_KEY, terms, every_trial),
-        ["colors"],
-        min_estimate="min(estimate)",
-        median_estimate="median(estimate)",
-        max_estimate="max(estimate)",
-        triangles="max(triangles)",
-    )
-    error = "try_divide(median_estimate - triangles, triangles) AS relative_error"
-    return spread.selectExpr("*", error)
-
-
-def forecast_error(edges: DataFrame, color_counts: Sequence[int]) -> DataFrame:
-    """Per number of colours C, one trial's expected sample size and its standard error.
-
-    With independent colours, T triangles and K pairs of them sharing an edge, the variance is
-    T * (C² - 1) + 2K * (C - 1).
-    """
-    supports = edge_triangles(Graph.from_edges(edges))
-    totals = sum_by([], supports.selectExpr("1 edges", "support", "support * (support - 1D) pairs"))
-    variance = "support div 3 * (pow(colors, 2) - 1) + pairs * (colors - 1)"
-    return totals.select("*", for_each("colors int", zip(color_counts))).selectExpr(
-        "colors",
-        "edges / colors AS expected_edges",
-        f"sqrt({variance}) AS standard_error",
-        f"try_divide(sqrt({variance}), support div 3) AS relative_error",
-    )
-
-
-def audit_coloring_bias(
-    edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[str]
-) -> DataFrame:
-    """Per graph, the triangles whose ids mislead the hash, and the estimate against the truth."""
-    require_trials(colorings)
-    r1, r2, r3 = (f"pmod({vertex}, {colorings[0].prime})" for vertex in VERTICES)
-    # Both gaps of an evenly spaced triangle fit 64 bits, so an overflow rules it out.
-    kinds = {
-        "triangles": "1",
-        "congruent_triangles": f"int({r1} = {r2} OR {r2} = {r3} OR {r1} = {r3})",
-        "evenly_spaced_triangles": "int(try_subtract(v2, v1) = try_subtract(v3, v2))",
-    }
-    judged = list_triangles(edges, by).withColumns({k: F.expr(v) for k, v in kinds.items()})
-    key = [*by, *_TRIAL_KEY]
-    terms = judged.select("*", for_each_trial(colorings)).select(*key, *kinds, _credit(colorings))
-    every_trial = edges.select(*by).distinct().select(*by, for_each_trial(colorings)).select(*key)
-    audit = aggregate(
-        sum_by(key, terms, every_trial),
-        by,
-        **{kind: f"max({kind})" for kind in kinds},
-        mean_estimate="avg(estimate)",
-        median_estimate="median(estimate)",
-    )
-    return audit.selectExpr("*", "try_divide(median_estimate, triangles) AS ratio")
-
-
-def trials_until_stable(
-    edges: DataFrame,
-    colorings: Sequence[Coloring],
-    tolerance: Fraction = Fraction(2, 100),
-    min_trials: int = 3,
-) -> DataFrame:
-    """Run trials in order until the mean's standard error is within `tolerance` of the mean.
-
-    Trials run in waves that double the total, so the edges are read a logarithmic number of
-    times. Returns `(trial, estimate, running_median, stable)` up to the first stable trial.
-    """
-    if min_trials < 2:
-        raise ValueError("A standard error needs at least two trials")
-    estimates: list[int] = []
-    history = []
-    stable = False
-    while not stable and len(estimates) < len(colorings):
-        wave = colorings[len(estimates) : max(min_trials, 2 * len(estimates))]
-        with temporary_tables():
-            found = dict(triangle_trials(edges, wave).take(len(wave)))
-        for coloring in wave:
-            estimates.append(found[coloring.trial])
-            stable = len(estimates) >= min_trials and _is_steady(estimates, tolerance)
-            history.append((coloring.trial, estimates[-1], statistics.median(estimates), stable))
-            if stable:
-                break
-    schema = "trial bigint, estimate bigint, running_median double, stable boolean"
-    return literal_table(edges.sparkSession, schema, history)
-
-
-def _is_steady(estimates: Sequence[int], tolerance: Fraction) -> bool:
-    exact = [Fraction(estimate) for estimate in estimates]
-    return statistics.variance(exact) / len(exact) <= (tolerance * statistics.mean(exact)) ** 2
-
-
-def _sampled_graph(
-    edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[str] = ()
-) -> Graph:
-    require_trials(colorings)
-    return Graph.from_edges(edges.where(share_color_in_any(ENDS, colorings)), by)
-
-
-def _estimate_terms(graph: Graph, colorings: Sequence[Coloring]) -> DataFrame:
-    hits = in_keeping_trials(graph.triangles(), colorings, CORNERS)
-    return hits.selectExpr(*graph.by, *_TRIAL_KEY, f"{_SCALE} AS triangles")
-
-
-def _credit(colorings: Sequence[Coloring]) -> Column:
-    """What the row's triangle adds to the estimate of the row's trial."""
-    return F.when(share_color(VERTICES, colorings[0].prime), F.expr(_SCALE)).alias("estimate")
-
-
-def _graph_keys(edges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per graph; without `by` that is a single row, even for an empty table."""
-    if by:
-        return complete_rows(edges).select(*by).distinct()
-    return edges.sparkSession.range(1, numPartitions=1).select()

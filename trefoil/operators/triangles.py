@@ -53,7 +53,9 @@ def edge_triangles(graph: Graph, keep_unsupported: bool = True) -> DataFrame:
     sides = (
         graph.triangles()
         .selectExpr(*graph.by, ends)
-        .selectExpr(*graph.by, "least(one, other) src", "greatest(one, other) dst", "1 support")
+        .selectExpr(
+            *graph.by, "least(one, other) AS src", "greatest(one, other) AS dst", "1 AS support"
+        )
     )
     key = [*graph.by, *ENDS]
     every_edge = [graph.edges().select(*key)] if keep_unsupported else []

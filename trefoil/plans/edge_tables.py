@@ -12,7 +12,11 @@ from trefoil.sources.tables import load_table, save_table
 
 
 def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read text files strictly into edges, refusing each dataset that has a malformed line."""
+    """Read text files strictly into edges, refusing each dataset that has a malformed line.
+
+    Each refusal is logged as an error that shows the line. `trefoil.read_edge_list` reads a
+    single dataset and raises that error instead.
+    """
     accepted, _ = read_datasets(spark, edge_files(spark, data_dir))
     return accepted
 

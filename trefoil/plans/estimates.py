@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.functions.coloring import draw_colorings
-from trefoil.operators import sampling, trials
+from trefoil.operators import accuracy, sampling, trials
 from trefoil.operators.resumable import resume_trials
 from trefoil.plans.inputs import (
     COLORS,
@@ -56,26 +56,26 @@ def resumable_triangle_trials(
 def trials_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run eight-colour trials only until the standard error is within 2% of their mean."""
     colorings = load_colorings(spark, data_dir, colors=8)
-    return trials.trials_until_stable(graph_edges(spark, data_dir), colorings)
+    return accuracy.trials_until_stable(graph_edges(spark, data_dir), colorings)
 
 
 def estimate_accuracy_by_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the estimates with 2, 4, 8 and 16 colours to the exact count."""
     draws = load_colorings(spark, data_dir, COLORS)
     colorings = [replace(draw, colors=count) for count in (2, 4, 8, 16) for draw in draws]
-    return trials.accuracy_by_colors(graph_edges(spark, data_dir), colorings)
+    return accuracy.accuracy_by_colors(graph_edges(spark, data_dir), colorings)
 
 
 def color_error_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a single trial's error for 2 to 64 colours, without running any trial."""
-    return trials.forecast_error(graph_edges(spark, data_dir), (2, 4, 8, 16, 32, 64))
+    return accuracy.forecast_error(graph_edges(spark, data_dir), (2, 4, 8, 16, 32, 64))
 
 
 def coloring_bias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the datasets whose vertex numbering makes the estimate unreliable."""
     lines = parse_lines(load_table(spark, data_dir, "edge_lines"))
     edges = materialize(lines.select("dataset", "src", "dst"))
-    return trials.audit_coloring_bias(edges, load_colorings(spark, data_dir, COLORS), ["dataset"])
+    return accuracy.audit_coloring_bias(edges, load_colorings(spark, data_dir, COLORS), ["dataset"])
 
 
 def estimate_triangles_per_vertex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,11 @@ def exact_triangle_report(
 
 
 def single_file_exact_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the triangles of every text file as a graph of its own."""
+    """Count the triangles of every text file as a graph of its own, with its ends swapped.
+
+    All files share one Spark job. The entry point for just one of them, which rejects a missing
+    file, is `reports.report_file`.
+    """
     return reports.report_files(spark, edge_files(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Aggregations that combine rows before the shuffle, so that no group is ever held whole."""
+"""Grouping helpers. None of them brings a group of unbounded size into one task."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trefoil.runtime.settings import SHUFFLE_PARTITIONS
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """Put tables under each other by column name, with null where a part lacks a column."""
@@ -28,6 +30,19 @@ def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
     return rows.groupBy(*keys).agg(*(F.expr(f"{v} AS {k}") for k, v in measures.items()))
 
 
+def gather(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring groups of bounded size together, ahead of collecting them into arrays.
+
+    Partial arrays would not shrink that shuffle. What follows is heavy for its input size, so
+    partitions are left to be coalesced only if there are more of them than cores.
+    """
+    spark = rows.sparkSession
+    partitions = SHUFFLE_PARTITIONS.get(spark)
+    if partitions <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(partitions, *keys)
+    return rows.repartition(*keys)
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:

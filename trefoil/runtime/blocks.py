@@ -24,11 +24,12 @@ def block_count(table: Staged) -> int:
 
 
 def map_blocks(
-    rows: DataFrame, step: Callable[[np.ndarray], np.ndarray], columns: Sequence[str]
+    rows: DataFrame, step: Callable[..., np.ndarray], columns: Sequence[str], **options: int
 ) -> DataFrame:
-    """Apply `step` to each block of a partition; blocks are int64 arrays with a row per column.
+    """Call `step(block, **options)` on each block of each partition.
 
-    The step's module is sent by value, so executors need NumPy but not this package.
+    Blocks and results are int64 arrays with one row per table column. The step's module is sent
+    by value, so executors need NumPy but not this package.
     """
     cloudpickle.register_pickle_by_value(inspect.getmodule(step))
     limit = BLOCK_ROWS.get(rows.sparkSession)
@@ -37,7 +38,8 @@ def map_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(block: list[pa.RecordBatch]) -> pa.RecordBatch:
             values = [column.to_numpy() for column in pa.Table.from_batches(block).columns]
-            return pa.record_batch(list(step(np.array(values, dtype=np.int64))), names=names)
+            result = step(np.array(values, dtype=np.int64), **options)
+            return pa.record_batch(list(result), names=names)
 
         block, size = [], 0
         for batch in batches:

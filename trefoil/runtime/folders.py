@@ -47,6 +47,7 @@ def exists(spark: SparkSession, pattern: str) -> bool:
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether `location` is an existing plain file."""
     file_system, path = _locate(spark, location)
     return file_system.isFile(path)
 

@@ -185,6 +185,7 @@ def many_to_many_join(left: Staged, right: Staged, on: Sequence[str]) -> DataFra
 
 
 def fits_broadcast(table: Staged) -> bool:
+    """Whether the table's measured size allows sending it to every executor."""
     return table.size_bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)
 
 

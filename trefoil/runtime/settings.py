@@ -13,6 +13,7 @@ class Setting:
     default: int
 
     def get(self, spark: SparkSession) -> int:
+        """The session's current value."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 
@@ -23,6 +24,7 @@ BROADCAST_BYTES = Setting("spark.trefoil.broadcastBytes", 128 * 1024 * 1024)
 HOT_KEY_ROWS = Setting("spark.trefoil.hotKeyRows", 100_000)
 
 # The most rows that a NumPy step holds in memory at once.
-BLOCK_ROWS = Setting("spark.trefoil.blockRows", 2_000_000)
+BLOCK_ROWS = Setting("spark.trefoil.blockRows", 1_000_000)
 
+# Spark's own setting, with its default.
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

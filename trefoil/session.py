@@ -12,7 +12,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Jobs share their stages' generated code, but have more of it than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -32,6 +32,7 @@ class BatchLog:
         return sorted(self._folders())
 
     def next_batch(self) -> int:
+        """The lowest number above all stored batches."""
         return max(self._folders(), default=-1) + 1
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ A logical file is a folder of parts, so no single task has to write or read a la
 
 import logging
 from collections.abc import Sequence
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,13 @@ def stream_line_files(spark: SparkSession, root: str, **options: str) -> DataFra
     return _restore_lines(reader.text(root, lineSep="\n"))
 
 
+def is_one_file(spark: SparkSession, path: str) -> bool:
+    """Whether `path` is an existing plain file, or the folder of one logical file."""
+    if PurePosixPath(path).name.startswith("file_name="):
+        return folders.exists(spark, path)
+    return folders.is_file(spark, path)
+
+
 def read_datasets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Read all datasets strictly, in one job; a malformed line fails only its own dataset.
 

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import Coloring, require_positive
+from trefoil.arguments import require_positive
+from trefoil.functions.coloring import Coloring
 from trefoil.functions.literals import for_each, literal_table
 from trefoil.functions.measures import uniform
 from trefoil.operators.changes import added_links, triangle_steps, usable_events

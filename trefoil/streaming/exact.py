@@ -56,12 +56,14 @@ class DailyTriangles(StreamJob):
         return adds.withColumns({"event_date": F.expr("date(event_time)"), "late": late})
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        self.late_events.append(batch, rows.where("late"))
-        new_edges, closed = self._graphs.add(batch, undirected_rows(rows.where("NOT late")))
+        on_time, late = rows.where("NOT late"), rows.where("late")
+        self.late_events.append(batch, late)
+        new_edges, closed = self._graphs.add(batch, undirected_rows(on_time))
         totals = sum_by(
             ["event_date"],
             self._days.latest(before=batch),
-            rows.selectExpr("event_date", "int(NOT late) on_time_events", "int(late) late_events"),
+            on_time.selectExpr("event_date", "1 AS on_time_events"),
+            late.selectExpr("event_date", "1 AS late_events"),
             new_edges.selectExpr("event_date", "1 AS edges"),
             closed.selectExpr("event_date", "1 AS triangles"),
         )

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import require_positive
+from trefoil.arguments import require_positive
 from trefoil.runtime import folders
 from trefoil.sources.datasets import FILE_KEY, stream_line_files, write_line_files
 from trefoil.streaming.job import StreamJob, stream_events

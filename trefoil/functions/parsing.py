@@ -10,18 +10,21 @@ _BLANK_LINE = r"\A\s*+\z"
 _TWO_FIELDS = r"\A[^,]*+,[^,]*+\z"
 
 
+def has_edge_shape(line: str) -> Column:
+    """Whether the line is two integers, of any size, around one comma."""
+    return F.col(line).rlike(_EDGE_LINE)
+
+
 def field(line: str, index: int) -> Column:
-    """The first (1) or last (-1) field as a number; null if it is none or exceeds 64 bits."""
+    """The first (1) or last (-1) integer of a well-shaped line; null if it exceeds 64 bits."""
     return F.expr(f"try_cast(substring_index({line}, ',', {index}) AS bigint)")
 
 
-def problem(line: str, first: str, second: str) -> Column:
-    """Why a line is not an edge, or null if it is; `first` and `second` hold its `field`s."""
+def shape_problem(line: str) -> Column:
+    """What is wrong with a line that does not have the shape of an edge."""
     text = F.col(line)
-    overflow = F.expr(f"if({first} IS NULL OR {second} IS NULL, 'out_of_range', NULL)")
     return (
-        F.when(text.rlike(_EDGE_LINE), overflow)
-        .when(text.rlike(_BLANK_LINE), "blank")
+        F.when(text.rlike(_BLANK_LINE), "blank")
         .when(text.rlike(_TWO_FIELDS), "not_integer")
         .otherwise("field_count")
     )

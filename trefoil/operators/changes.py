@@ -58,7 +58,7 @@ def edge_steps(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def triangle_steps(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Triangles that appear (`step` 1) or vanish (-1), with their number of `changed_edges`."""
-    graph = Graph.from_edges(steps, by, value="min(step)")
+    graph = Graph.from_simple_edges(steps, "step", by)
     sides = "low_mid, low_high, mid_high"
     # With both an added and a removed side, a triangle exists neither before nor after.
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_edges
-from trefoil.operators.edges import ENDS, end_counts, undirected_rows
+from trefoil.operators.edges import ENDS, end_counts, simple_edges, undirected_rows
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.joins import HotKeys, attach, fits_broadcast, skew_join, stage_loads
 from trefoil.runtime.staging import Staged, stage
@@ -48,27 +48,24 @@ class Graph:
         """
         require_edges(edges)
         rows = edges.where("src != dst")
-        ranked = end_counts(rows, by).where(f"degree > {UNRANKED_DEGREE}")
-        ranks, hubs = stage_loads(ranked, [*by, "vertex"], "degree")
-
-        def merge_repeats(copies: DataFrame, *key: str) -> DataFrame:
+        ranking = _Ranking(rows, by)
+        if ranking.takes_repeats:
+            oriented = ranking.gather_at_low_end(rows)
             if value:
-                return aggregate(copies, [*key, *by], value=value)
-            return copies.select(*key, *by).distinct()
-
-        # A hot pair needs two hubs. Without one, repeats can be merged in the lists' own shuffle.
-        if hubs.count < 2 and fits_broadcast(ranks):
-            gathered = _gather_at_low_end(rows, ranks, by, hubs)
-            oriented = merge_repeats(gathered, "low", "high", "rank")
+                oriented = aggregate(oriented, ["low", "high", "rank", *by], value=value)
+        elif value:
+            merged = aggregate(undirected_rows(rows), [*ENDS, *by], value=value)
+            oriented = ranking.gather_at_low_end(merged)
         else:
-            unique = merge_repeats(undirected_rows(rows), *ENDS)
-            oriented = _gather_at_low_end(unique, ranks, by, hubs)
+            oriented = ranking.gather_at_low_end(simple_edges(rows, by))
+        return cls(_stage_lists(oriented, by, with_values=bool(value)), tuple(by), ranking.hubs)
 
-        entry = "struct(rank, high, value)" if value else "struct(rank, high)"
-        grouped = aggregate(oriented, ["low", *by], entries=f"sort_array(collect_list({entry}))")
-        payloads = ["entries.value AS payloads"] if value else []
-        lists = grouped.selectExpr(*by, "low", "entries.high AS highs", *payloads)
-        return cls(stage(lists), tuple(by), hubs)
+    @classmethod
+    def from_simple_edges(cls, edges: DataFrame, value: str, by: Sequence[str] = ()) -> "Graph":
+        """Build from rows that hold each edge once; the column `value` travels with it."""
+        ranking = _Ranking(edges, by)
+        oriented = ranking.gather_at_low_end(edges.withColumn("value", F.col(value)))
+        return cls(_stage_lists(oriented, by, with_values=True), tuple(by), ranking.hubs)
 
     def edges(self) -> DataFrame:
         """Each edge once: `(*by, src, dst[, value])` with `src < dst`."""
@@ -139,18 +136,41 @@ class Graph:
         return skew_join(probes, lists, [vertex], by=self.by, hot=self.hubs)
 
 
-def _gather_at_low_end(
-    rows: DataFrame, ranks: Staged, by: Sequence[str], hubs: HotKeys
-) -> DataFrame:
-    """Name each row's ends `low` and `high`, add the `rank` of the latter, and shuffle by `low`."""
-    ranked = attach(rows, ranks, ENDS, "left", by, hubs).fillna(0, ["src_degree", "dst_degree"])
-    rising = "src_degree < dst_degree OR src_degree = dst_degree AND src < dst"
-    oriented = {
-        "low": F.expr(f"if({rising}, src, dst)"),
-        "high": F.expr(f"if({rising}, dst, src)"),
-        "rank": F.greatest("src_degree", "dst_degree"),
-    }
-    return gather(ranked.withColumns(oriented), ["low", *by])
+class _Ranking:
+    """Orders vertices by their number of rows, then by id."""
+
+    def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
+        ranked = end_counts(rows, by).where(f"degree > {UNRANKED_DEGREE}")
+        self._ranks, self.hubs = stage_loads(ranked, [*by, "vertex"], "degree")
+        self._by = by
+
+    @property
+    def takes_repeats(self) -> bool:
+        """Whether repeated rows can wait for the lists' own shuffle to be merged.
+
+        They cannot if one pair might be hot, which needs two hubs, or if looking up the ranks
+        would shuffle them first.
+        """
+        return self.hubs.count < 2 and fits_broadcast(self._ranks)
+
+    def gather_at_low_end(self, rows: DataFrame) -> DataFrame:
+        """Name each row's ends `low` and `high`, add the latter's `rank`, and shuffle by `low`."""
+        ranked = attach(rows, self._ranks, ENDS, "left", self._by, self.hubs)
+        src_rank, dst_rank = "coalesce(src_degree, 0)", "coalesce(dst_degree, 0)"
+        rising = f"if(src < dst, {src_rank} <= {dst_rank}, {src_rank} < {dst_rank})"
+        oriented = {
+            "low": F.expr(f"if({rising}, src, dst)"),
+            "high": F.expr(f"if({rising}, dst, src)"),
+            "rank": F.expr(f"greatest({src_rank}, {dst_rank})"),
+        }
+        return gather(ranked.withColumns(oriented), ["low", *self._by])
+
+
+def _stage_lists(oriented: DataFrame, by: Sequence[str], with_values: bool) -> Staged:
+    entry = "struct(rank, high, value)" if with_values else "struct(rank, high)"
+    grouped = aggregate(oriented, ["low", *by], entries=f"sort_array(collect_set({entry}))")
+    payloads = ["entries.value AS payloads"] if with_values else []
+    return stage(grouped.selectExpr(*by, "low", "entries.high AS highs", *payloads))
 
 
 def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:

@@ -52,7 +52,8 @@ class _Counting:
 
     def report(self, edges: DataFrame, sizes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Put each graph's answer, and these arguments, beside its `edges` from `sizes`."""
-        trials = triangle_trials(edges, self.colorings, self.method, by)
+        sound = sizes.where("edges IS NOT NULL").select(*by)
+        trials = triangle_trials(edges, self.colorings, self.method, by, graphs=sound)
         return aggregate(
             stack(sizes, summarize_trials(trials, self.method, by)),
             by,

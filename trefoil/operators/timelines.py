@@ -69,7 +69,7 @@ def closure_delays(events: DataFrame) -> DataFrame:
 
 def _counts_over_time(timelines: DataFrame, events: DataFrame, date_column: str) -> DataFrame:
     """Count on each day of `events`, given edges whose `value` alternates on and off days."""
-    graph = Graph.from_edges(materialize(timelines), value="first(value)")
+    graph = Graph.from_simple_edges(materialize(timelines), "value")
     steps = sum_by(
         ["day"],
         _steps(graph.edges().select("value"), "edges"),

@@ -110,14 +110,18 @@ def triangle_trials(
     colorings: Sequence[Coloring],
     method: str = APPROXIMATE,
     by: Sequence[str] = (),
+    graphs: DataFrame | None = None,
 ) -> DataFrame:
     """`(*by, trial, triangles)` for every graph and colouring; 0 where a trial finds nothing.
 
-    The exact count does not depend on the colouring, so it is computed once for all trials.
+    Passing the distinct `by` values as `graphs` saves a scan. The exact count does not depend on
+    the colouring, so it is computed once for all trials.
     """
     require_method(method)
-    # Without `by` there is exactly one graph, even if the table is empty.
-    graphs = complete_rows(edges).select(*by).distinct() if by else single_row(edges.sparkSession)
+    if not by:
+        graphs = single_row(edges.sparkSession)
+    elif graphs is None:
+        graphs = complete_rows(edges).select(*by).distinct()
     if method == EXACT:
         counts = sum_by(by, Graph.from_edges(edges, by).triangle_terms(), graphs)
         return counts.select("*", for_each_trial(colorings)).select(*by, "trial", "triangles")

@@ -71,5 +71,5 @@ def triangles_of_numbered_edges(
     """
     ordered = simple_edges(edges, by).orderBy(*by, *ENDS)
     numbered = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS edge"))
-    graph = Graph.from_edges(numbered, by, value="min(edge)")
+    graph = Graph.from_simple_edges(numbered, "edge", by)
     return numbered, graph.triangles().select(*SIDES)

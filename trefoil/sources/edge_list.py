@@ -11,11 +11,20 @@ from trefoil.functions import parsing
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `src`, `dst` and `problem` to rows with a `line`: both ends, or else a problem."""
-    fields = lines.withColumns({"src": parsing.field("line", 1), "dst": parsing.field("line", -1)})
-    judged = fields.withColumn("problem", parsing.problem("line", "src", "dst"))
-    return judged.withColumns(
-        {end: F.expr(f"if(problem IS NULL, {end}, NULL)") for end in ("src", "dst")}
+    """Add `src`, `dst` and `problem` to rows with a `line`: both ends, or else a problem.
+
+    A problem is 'blank', 'field_count', 'not_integer' or 'out_of_range'.
+    """
+    shaped = F.col("_shaped")
+    in_range = F.expr("src IS NOT NULL AND dst IS NOT NULL")
+    problem = F.when(~shaped, parsing.shape_problem("line")).when(~in_range, "out_of_range")
+    return (
+        lines.withColumn("_shaped", parsing.has_edge_shape("line"))
+        .withColumn("src", F.when(shaped, parsing.field("line", 1)))
+        .withColumn("dst", F.when(shaped, parsing.field("line", -1)))
+        .withColumn("problem", problem)
+        .withColumns({end: F.when(in_range, F.col(end)) for end in ("src", "dst")})
+        .drop("_shaped")
     )
 
 

@@ -108,7 +108,7 @@ class ReservoirEstimates(StreamJob):
     def _estimate(self, sample: DataFrame, size: int, thresholds: dict[int, float]) -> DataFrame:
         schema = "budget int, threshold double, kept_edges bigint"
         budgets = [(budget, thresholds[budget], min(budget, size)) for budget in self._budgets]
-        graph = Graph.from_edges(sample, value="min(position)")
+        graph = Graph.from_simple_edges(sample, "position")
         hits = graph.triangles().select("*", for_each(schema, budgets))
         every_budget = literal_table(self.spark, schema, budgets)
         key = every_budget.columns

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame, rows_of, stored_rows
-from trefoil.operators import layout, learning
+from trefoil.operators import embeddings, learning, sharding
 from trefoil.plans import communities, predictions
 from trefoil.sources.tables import load_table
 
@@ -110,7 +110,7 @@ def test_embeddings_place_hidden_triangle_partners_close(spark, data_dir):
     supports = brute_force.supports(stored_rows(data_dir, "graph_edges"))
     hidden = rng.sample(sorted(edge for edge, support in supports.items() if support >= 3), 200)
     rows = [*(supports.keys() - hidden), (None, 1), (2, 2)]
-    vectors = dict(rows_of(layout.vertex_embeddings(frame(spark, rows))))
+    vectors = dict(rows_of(embeddings.vertex_embeddings(frame(spark, rows))))
     assert vectors.keys() == brute_force.around(rows).keys()
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1, abs=1e-5)
     strangers = [rng.sample(sorted(vectors), 2) for _ in range(200)]
@@ -124,11 +124,11 @@ def test_shards_are_even_and_keep_most_triangles(spark, labelled_dir):
     assert shard.keys() == brute_force.around(rows).keys()
     sizes = Counter(shard.values())
     assert sorted(sizes) == list(range(8)) and max(sizes.values()) - min(sizes.values()) <= 1
-    assert mean(shard[a] == shard[b] == shard[c] for a, b, c in brute_force.triangles(rows)) >= 0.6
+    assert mean(shard[a] == shard[b] == shard[c] for a, b, c in brute_force.triangles(rows)) >= 0.7
 
 
 def test_separate_cliques_get_a_shard_each(spark, tiny_limits):
     cliques = [range(start, 18, 3) for start in range(3)]
     rows = [edge for members in cliques for edge in combinations(members, 2)] + [(None, 1), (2, 2)]
-    shard = dict(rows_of(layout.partition_vertices(frame(spark, rows), shards=3, steps=2)))
+    shard = dict(rows_of(sharding.partition_vertices(frame(spark, rows), shards=3, steps=2)))
     assert sorted([shard[v] for v in members] for members in cliques) == [[s] * 6 for s in range(3)]

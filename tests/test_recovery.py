@@ -1,5 +1,6 @@
 """Stored and streamed results survive stops, replays and any batching."""
 
+from functools import partial
 from itertools import count
 from math import comb, sqrt
 
@@ -155,6 +156,15 @@ def test_applying_the_same_changes_again_changes_no_count(spark, tmp_path):
     assert rows_of(store.counts()) == counts
 
 
+def test_vertex_counts_survive_compaction(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("trefoil.operators.stores.KeyedTable", partial(KeyedTable, compact_every=1))
+    store, events = VertexCountStore(spark, str(tmp_path)), odd_events()
+    for batch, part in enumerate((events[:150], events[150:300], events[300:])):
+        store.apply(batch, events_frame(spark, part))
+    expected = run_sql(odd_dir, streams_sql.STREAM_LIVE_VERTEX_TRIANGLES).fetchall()
+    assert_same_rows(store.counts(), expected)
+
+
 def test_counters_survive_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k int, n bigint", ["k"], compact_every=2)
     for batch in (0, 1, 1, 2, 3, 4):

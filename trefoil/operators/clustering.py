@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import choose_two, clustering, share
-from trefoil.operators.edges import ENDS
+from trefoil.operators.edges import ENDS, both_directions
 from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import edge_triangles, vertex_triangle_terms, vertex_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.joins import attach
 from trefoil.runtime.ordering import mark_middle
-from trefoil.runtime.staging import stage
+from trefoil.runtime.staging import Staged, materialize, stage
 
 
 def local_clustering(edges: DataFrame) -> DataFrame:
@@ -108,3 +108,13 @@ def neighborhoods(graph: Graph) -> DataFrame:
 def with_end_degrees(pairs: DataFrame, graph: Graph) -> DataFrame:
     """Add `src_degree` and `dst_degree` to distinct edges of the graph."""
     return attach(pairs, stage(graph.degrees()), by=graph.by, hot=graph.hubs)
+
+
+def affinities(supports: DataFrame, degrees: Staged, graph: Graph) -> DataFrame:
+    """`(vertex, neighbor, weight)`: each edge's `support` relative to its ends' degrees.
+
+    Unlike the bare support, this weight does not draw every vertex towards the hubs.
+    """
+    weight = "support / sqrt(double(src_degree) * dst_degree) AS weight"
+    weighted = attach(supports, degrees, hot=graph.hubs).selectExpr(*ENDS, weight)
+    return both_directions(materialize(weighted))

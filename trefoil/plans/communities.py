@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trefoil.operators import bipartite, communities, components, layout, neighbors, peeling
+from trefoil.operators import bipartite, communities, components, neighbors, peeling, sharding
 from trefoil.plans.inputs import SEED, graph_edges
 from trefoil.sources.tables import load_table
 
@@ -46,7 +46,7 @@ def triangle_preserving_partition(
     spark: SparkSession, data_dir: str, seed: int = SEED
 ) -> DataFrame:
     """Split the vertices into eight equal shards that cut few triangles."""
-    return layout.partition_vertices(graph_edges(spark, data_dir), shards=8, seed=seed)
+    return sharding.partition_vertices(graph_edges(spark, data_dir), shards=8, seed=seed)
 
 
 def group_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:

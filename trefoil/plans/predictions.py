@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trefoil.operators import layout, learning, neighbors, suggestions
+from trefoil.operators import embeddings, learning, neighbors, suggestions
 from trefoil.plans.inputs import SEED, graph_edges
 from trefoil.sources.tables import load_table
 
@@ -43,4 +43,4 @@ def vertex_roles(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFr
 
 def triangle_vertex_embeddings(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Learn a short vector per vertex, close to those of the vertices it shares triangles with."""
-    return layout.vertex_embeddings(graph_edges(spark, data_dir), seed=seed)
+    return embeddings.vertex_embeddings(graph_edges(spark, data_dir), seed=seed)

@@ -68,6 +68,11 @@ def test_staging_measures_the_table_and_uses_the_shared_folder(spark):
     assert staged.folder.startswith(area)
 
 
+def test_nested_values_count_towards_a_table_size(spark):
+    nested = "array(array_repeat(struct(id, repeat('x', 100) AS text), 50), NULL) AS lists"
+    assert 10 * 50 * 100 < stage(spark.range(10).selectExpr(nested)).size_bytes < 10 * 50 * 200
+
+
 def test_a_loop_keeps_only_its_latest_state(spark):
     made = []
 

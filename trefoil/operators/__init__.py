@@ -2,5 +2,6 @@
 
 Unless a function says otherwise, `edges` is a raw table with integer columns `src` and `dst`.
 It is read as an undirected graph in which repeated and reversed rows are one edge, and loops
-and rows with a null end are no edge. `by` lists columns that split it into independent graphs.
+and rows with a null end are no edge. `by` lists columns that split it into independent graphs;
+their names must be plain SQL identifiers, and null is a value like any other.
 """

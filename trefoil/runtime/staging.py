@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from trefoil.runtime.folders import remove_if_own, scratch_folder
 
@@ -104,10 +104,23 @@ def advance(state: Staged, step: Callable[[Staged], Staged]) -> Staged:
 
 
 def _row_bytes(schema: StructType) -> str:
-    terms = [str(_ROW_OVERHEAD_BYTES + _VALUE_BYTES * len(schema))]
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length(`{field.name}`), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            terms.append(f"{_VALUE_BYTES}L * coalesce(array_size(`{field.name}`), 0)")
-    return " + ".join(terms)
+    values = (_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *values])
+
+
+def _value_bytes(value: str, data_type: DataType, depth: int = 0) -> str:
+    """SQL for the memory that a value takes, with everything nested in it."""
+    contents = []
+    if isinstance(data_type, StringType):
+        contents = [f"coalesce(octet_length({value}), 0)"]
+    elif isinstance(data_type, StructType):
+        contents = [_value_bytes(f"{value}.`{f.name}`", f.dataType, depth) for f in data_type]
+    elif isinstance(data_type, ArrayType):
+        element, total = f"_element{depth}", f"_total{depth}"
+        each = _value_bytes(element, data_type.elementType, depth + 1)
+        if element in each:
+            summed = f"aggregate({value}, 0L, ({total}, {element}) -> {total} + {each})"
+        else:
+            summed = f"array_size({value}) * ({each})"
+        contents = [f"coalesce({summed}, 0)"]
+    return " + ".join([f"{_VALUE_BYTES}L", *contents])

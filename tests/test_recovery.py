@@ -79,7 +79,7 @@ def test_a_stream_survives_a_crash(odd_dir, event_stream, restarted, job_class,
 
 
 def test_late_events_are_set_aside_once(odd_dir, event_stream, restarted):
-    job = restarted(event_stream, DailyTriangles, writes=2)
+    job = restarted(event_stream, DailyTriangles, writes=3)
     expected = run_sql(odd_dir, streams_sql.STREAM_DAILY_TRIANGLES).fetchall()
     assert_same_rows(job.result(), expected)
     late = rows_of(job.late_events.read().drop("batch"))

@@ -1,6 +1,6 @@
 """Stored graphs that are kept current batch by batch.
 
-Batches carry ascending numbers. A batch writes only what it changes and shuffles only the part
+Batches carry ascending numbers. A batch writes only what it changes and searches only the part
 of the graph around its pairs; replaying one, whole or in part, has no further effect.
 """
 

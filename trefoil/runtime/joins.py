@@ -100,6 +100,9 @@ class HotKeys:
         return join_on(rows, salts, on, "left", by).fillna(1, ["_salts"])
 
 
+NO_HOT_KEYS = HotKeys()
+
+
 def stage_loads(
     table: DataFrame, keys: Sequence[str], load: str, **totals: str
 ) -> tuple[Staged, HotKeys]:
@@ -107,7 +110,7 @@ def stage_loads(
     limit = HOT_KEY_ROWS.get(table.sparkSession)
     staged = stage(table, hot=f"count_if({load} > {limit})", **totals)
     if not staged.totals["hot"]:
-        return staged, HotKeys()
+        return staged, NO_HOT_KEYS
     return staged, HotKeys.from_loads(staged.frame.select(*keys, load), load, staged.totals["hot"])
 
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from trefoil.functions.literals import literal_table
 from trefoil.runtime import folders
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.joins import skew_join
+from trefoil.runtime.joins import NO_HOT_KEYS, skew_join
 from trefoil.runtime.staging import stage
 
 _MARK_FINISHED = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -60,14 +60,15 @@ class BatchLog:
             writer.option(_MARK_FINISHED, "true").parquet(folder)
         return self.read(batch, batch).drop("batch")
 
-    def append_unseen(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store the distinct, null-free rows that no earlier batch holds, and return them."""
+    def append_unseen(self, batch: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Store and return the distinct rows whose non-null `key` no earlier batch holds."""
         unseen = rows.distinct()
         if any(earlier < batch for earlier in self._folders()):
             offered = stage(unseen)
-            # Narrowing the history to the offered rows first spares it a shuffle.
-            known = skew_join(self.read(last=batch - 1), offered, rows.columns, "left_semi")
-            unseen = offered.frame.join(known, rows.columns, "left_anti")
+            history = self.read(last=batch - 1).select(*key)
+            # Narrowing the history to the offered keys first spares it a shuffle.
+            known = skew_join(history, offered.select(*key), key, "left_semi", hot=NO_HOT_KEYS)
+            unseen = offered.frame.join(known, list(key), "left_anti")
         return self.append(batch, unseen)
 
     def forget_before(self, batch: int) -> None:
@@ -144,7 +145,7 @@ class KeyedTable:
             return self.upsert(batch, deltas)
         changed = stage(deltas)
         keys = changed.select(*self._key)
-        stored = skew_join(self.versions(batch - 1), keys, self._key, "left_semi")
+        stored = skew_join(self.versions(batch - 1), keys, self._key, "left_semi", hot=NO_HOT_KEYS)
         previous = self._newest_versions(stored).select(*self._key, *counters)
         return self.upsert(batch, sum_by(self._key, changed.frame, previous))
 

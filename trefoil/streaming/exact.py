@@ -46,17 +46,19 @@ class DailyTriangles(StreamJob):
         super().__init__(spark, folder)
         counts = "on_time_events bigint, late_events bigint, edges bigint, triangles bigint"
         self.late_events = BatchLog(spark, f"{folder}/late_events", SCHEMAS["edge_events"])
+        self._seen = BatchLog(spark, f"{folder}/events", SCHEMAS["edge_events"])
         self._graphs = GrowingGraph(spark, f"{folder}/edges", {"event_date": "date"})
         self._days = BatchLog(spark, f"{folder}/days", f"event_date date, {counts}")
         self._allowed_delay = allowed_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        late = F.expr("received_at - event_time") > F.lit(self._allowed_delay)
-        adds = stream.where(is_usable([ADD])).dropDuplicates(["event_id"])
-        return adds.withColumns({"event_date": F.expr("date(event_time)"), "late": late})
+        return stream.where(is_usable([ADD]))
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        on_time, late = rows.where("NOT late"), rows.where("late")
+        fresh = self._seen.append_unseen(batch, rows, ["event_id"])
+        dated = fresh.withColumn("event_date", F.expr("date(event_time)"))
+        is_late = F.expr("received_at - event_time") > F.lit(self._allowed_delay)
+        on_time, late = dated.where(~is_late), dated.where(is_late)
         self.late_events.append(batch, late)
         new_edges, closed = self._graphs.add(batch, undirected_rows(on_time))
         totals = sum_by(

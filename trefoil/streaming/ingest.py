@@ -32,7 +32,8 @@ class EdgeFileIngest(StreamJob):
     def apply(self, batch: int, rows: DataFrame) -> None:
         good = self.edges.append(batch, rows.where("problem IS NULL"))
         bad = self.quarantine.append(batch, rows.where("problem IS NOT NULL"))
-        new_pairs = self._pairs.append_unseen(batch, undirected_rows(good).drop("file_name"))
+        pairs = undirected_rows(good).drop("file_name")
+        new_pairs = self._pairs.append_unseen(batch, pairs, pairs.columns)
         counts = sum_by(
             FILE_KEY,
             good.selectExpr(*FILE_KEY, "1 AS good_lines"),

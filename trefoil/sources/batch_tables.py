@@ -4,7 +4,7 @@ Every write goes to a fresh folder and counts only once Spark has marked it fini
 stopped job leaves nothing half-visible, nothing is overwritten, and a replayed batch is skipped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,15 +139,24 @@ class KeyedTable:
             self._snapshots.append(batch, self.read().withColumnRenamed("batch", "written_in"))
         return stored
 
-    def increment(self, batch: int, deltas: DataFrame, counters: Sequence[str]) -> DataFrame:
-        """Upsert one delta row per key, with the stored values added to its `counters`."""
+    def combine(
+        self, batch: int, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Upsert `merge(rows, stored)`, where `stored` holds the earlier rows of the same keys."""
         if not any(earlier < batch for earlier in self.batches()):
-            return self.upsert(batch, deltas)
-        changed = stage(deltas)
+            return self.upsert(batch, rows)
+        changed = stage(rows)
         keys = changed.select(*self._key)
         stored = skew_join(self.versions(batch - 1), keys, self._key, "left_semi", hot=NO_HOT_KEYS)
-        previous = self._newest_versions(stored).select(*self._key, *counters)
-        return self.upsert(batch, sum_by(self._key, changed.frame, previous))
+        return self.upsert(batch, merge(changed.frame, self._newest_versions(stored)))
+
+    def increment(self, batch: int, deltas: DataFrame, counters: Sequence[str]) -> DataFrame:
+        """Upsert one delta row per key, with the stored values added to its `counters`."""
+
+        def add(rows: DataFrame, stored: DataFrame) -> DataFrame:
+            return sum_by(self._key, rows, stored.select(*self._key, *counters))
+
+        return self.combine(batch, deltas, add)
 
     def _newest_versions(self, versions: DataFrame) -> DataFrame:
         others = [name for name in versions.columns if name not in (*self._key, *self._newest)]

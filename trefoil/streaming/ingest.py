@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.operators.changes import added_links
 from trefoil.operators.edges import ENDS, undirected_rows
-from trefoil.runtime.aggregates import aggregate, sum_by
+from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.sources.batch_tables import BatchLog, KeyedTable
 from trefoil.sources.datasets import FILE_KEY
 from trefoil.sources.edge_list import parse_lines
@@ -57,31 +57,36 @@ class EdgeFileIngest(StreamJob):
 class DistinctEdges(StreamJob):
     """Keeps one row per added pair, with its first and last add and its number of add events.
 
-    Events count however late they come, so there is no watermark and state is never dropped.
-    Use Spark's RocksDB state store for long streams.
+    Events count however late they come, so the ids seen are kept for good, in a stored log rather
+    than in executor memory.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        schema = (
-            "src bigint, dst bigint, first_added timestamp_ntz, last_added timestamp_ntz,"
-            " adds bigint"
-        )
-        self._edges = KeyedTable(spark, f"{folder}/edges", schema, ENDS)
+        pair = "src bigint, dst bigint"
+        event = "event_id bigint, event_time timestamp_ntz"
+        summary = "first_added timestamp_ntz, last_added timestamp_ntz, adds bigint"
+        self._seen = BatchLog(spark, f"{folder}/events", f"{pair}, {event}")
+        self._edges = KeyedTable(spark, f"{folder}/edges", f"{pair}, {summary}", ENDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return aggregate(
-            added_links(stream).dropDuplicates(["event_id"]),
-            ENDS,
-            first_added="min(event_time)",
-            last_added="max(event_time)",
-            adds="count(*)",
-        )
+        return added_links(stream).select(*ENDS, "event_id", "event_time")
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        self._edges.upsert(batch, rows)
+        fresh = self._seen.append_unseen(batch, rows, ["event_id"]).selectExpr(
+            *ENDS, "event_time AS first_added", "event_time AS last_added", "1 AS adds"
+        )
+        self._edges.combine(batch, _summarize_adds(fresh), _summarize_adds)
 
     def result(self) -> DataFrame:
         return self._edges.read().drop("batch")
+
+
+def _summarize_adds(*parts: DataFrame) -> DataFrame:
+    return aggregate(
+        stack(*parts),
+        ENDS,
+        first_added="min(first_added)",
+        last_added="max(last_added)",
+        adds="sum(adds)",
+    )

@@ -21,8 +21,6 @@ class StreamJob(ABC):
     number once. So a job can be stopped anywhere and restarted on the same folder.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -43,8 +41,7 @@ class StreamJob(ABC):
         """Run in the background with a Spark trigger, such as `processingTime="1 minute"`."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -55,6 +52,5 @@ class StreamJob(ABC):
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         with temporary_tables():
-            # Staging runs the stream's own plan exactly once, and moves the rows from its
-            # session, where adaptive execution may be off, into the job's.
+            # Jobs read a batch several times; staging reads and prepares its source only once.
             self.apply(batch, stage(rows, session=self.spark).frame)

@@ -51,6 +51,17 @@ def component_triangles(edges: DataFrame) -> DataFrame:
     return sum_by(["component"], terms)
 
 
+def merge_groups(root: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Unite the groups of `one[i]` and `other[i]`; `root` maps a number to its group's lowest."""
+    while (apart := root[one] != root[other]).any():
+        one, other = root[one[apart]], root[other[apart]]
+        root = root.copy()
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+    return root
+
+
 def _contract(links: DataFrame, seed: int) -> Staged:
     """Each vertex's `parent`, and the `roots` of its groups: at most one per block of links."""
     grouped = map_blocks(links, _merge_block, ["vertex", "root", "priority"], seed=seed)
@@ -80,12 +91,5 @@ def _merge_block(links: np.ndarray, seed: int) -> np.ndarray:
     vertices = np.empty_like(priorities)
     vertices[numbers] = links.ravel()
 
-    root = np.arange(len(vertices))
-    one, other = numbers.reshape(links.shape)
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(higher := root[root], root):
-            root = higher
-        apart = root[one] != root[other]
-        one, other = root[one[apart]], root[other[apart]]
+    root = merge_groups(np.arange(len(vertices)), *numbers.reshape(links.shape))
     return np.array([vertices, vertices[root], priorities[root]])

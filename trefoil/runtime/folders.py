@@ -3,13 +3,13 @@
 Only folders named by `fresh_folder` in this process can be removed through this module.
 """
 
-import tempfile
 import uuid
 from functools import cache
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+WAREHOUSE_SETTING = "spark.sql.warehouse.dir"
 
 _own_folders: set[str] = set()
 
@@ -60,14 +60,16 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 
 def _checkpoint_area(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or else its warehouse if every executor can reach that."""
     context = spark.sparkContext
     area = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if area:
         return area
-    if not context.master.startswith("local"):
+    warehouse = spark.conf.get(WAREHOUSE_SETTING)
+    file_system, _ = _locate(spark, warehouse)
+    if file_system.getScheme() == "file" and not context.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trefoil-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 @cache

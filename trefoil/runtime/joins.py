@@ -86,7 +86,8 @@ class HotKeys:
 
     def scatter(self, rows: DataFrame, on: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
         """Give each row one of its key's salts, from its content, so that retries agree."""
-        drawn = F.pmod(F.xxhash64(*rows.columns), "_salts")
+        hashable = [name for name, data_type in rows.dtypes if "map<" not in data_type]
+        drawn = F.pmod(F.xxhash64(*hashable), "_salts")
         salt = F.when(F.expr("_salts > 1"), drawn).otherwise(0)
         return self._with_salts(rows, on, by).withColumn(self.salt, salt).drop("_salts")
 

@@ -12,7 +12,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from trefoil.runtime.folders import remove_if_own, scratch_folder
 
@@ -61,9 +61,10 @@ def stage(frame: DataFrame, *, session: SparkSession | None = None, **totals: st
     metrics = {"_rows": "count(*)", "_bytes": f"sum({_row_bytes(frame.schema)})", **totals}
     observation = Observation()
     observed = frame.observe(observation, *(F.expr(f"{v} AS {k}") for k, v in metrics.items()))
-    # Dictionaries only slow down the writing of vertex ids, but pay off for repeated names.
-    has_text = any(isinstance(field.dataType, StringType) for field in frame.schema)
-    observed.write.option("parquet.enable.dictionary", has_text).parquet(folder)
+    # Dictionaries and strong compression only slow down the writing of ids, but pay off for text.
+    has_text = "string" in frame.schema.simpleString()
+    writer = observed.write.option("parquet.enable.dictionary", has_text)
+    writer.parquet(folder, compression="zstd" if has_text else None)
 
     measured = dict(observation.get)
     rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
@@ -111,7 +112,7 @@ def _row_bytes(schema: StructType) -> str:
 def _value_bytes(value: str, data_type: DataType, depth: int = 0) -> str:
     """SQL for the memory that a value takes, with everything nested in it."""
     contents = []
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, StringType | BinaryType):
         contents = [f"coalesce(octet_length({value}), 0)"]
     elif isinstance(data_type, StructType):
         contents = [_value_bytes(f"{value}.`{f.name}`", f.dataType, depth) for f in data_type]

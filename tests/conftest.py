@@ -22,8 +22,9 @@ TEST_SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", TEST_SETTINGS)
+def spark(tmp_path_factory):
+    checkpoints = {"spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints"))}
+    session = build_session("local[*]", TEST_SETTINGS | checkpoints)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -127,6 +127,8 @@ def _lines(rng):
         ("a/b=c %é+", "_two.txt"): sound[220:],
         ("007", "one.txt"): ["0,8191", "8191,16382", "16382,0"],
         ("", "loop"): ["4,4"],
+        ("図" * 100, "辺" * 100): sound[:40],
+        ("図" * 100, ""): sound[30:60],
         ("broken", "one.txt"): sound[150:230],
         ("broken", "two.txt"): list(MALFORMED_LINES),
         ("marked", "one.txt"): ["\N{BYTE ORDER MARK}1,2"],

@@ -1,5 +1,7 @@
 """Jobs that load, clean, reshape and export edge tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.operators import edges
@@ -10,14 +12,19 @@ from trefoil.sources.datasets import load_with_quarantine, read_datasets
 from trefoil.sources.edge_list import edge_list_writer
 from trefoil.sources.tables import load_table, save_table
 
+logger = logging.getLogger(__name__)
+
 
-def read_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_edge_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read text files strictly into edges, refusing each dataset that has a malformed line.
 
-    Each refusal is logged as an error that shows the line. `trefoil.read_edge_list` reads a
-    single dataset and raises that error instead.
+    Every refusal is logged as an error that shows the line, and stored as `(dataset, error)` in
+    the new table `<output>/refused`. `trefoil.read_edge_list` reads one dataset and raises instead.
     """
-    accepted, _ = read_datasets(spark, edge_files(spark, data_dir))
+    accepted, refused = read_datasets(spark, edge_files(spark, data_dir))
+    stored = save_table(refused, f"{output_folder(spark, output)}/refused")
+    for dataset, error in stored.toLocalIterator():
+        logger.error("Refused dataset %r. %s", dataset, error)
     return accepted
 
 
@@ -32,13 +39,15 @@ def ingest_edges_with_quarantine(
     return stack(good, bad.drop("line"))
 
 
-def export_edge_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_edge_list(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the cleaned network as edge-list text and return the lines read back.
 
-    The session keeps one export folder per `data_dir`; a second export replaces the first.
+    `output` is a new folder that outlasts the session; nothing of the caller's is overwritten.
+    Without it the session keeps one folder per `data_dir`, and a second export replaces the first.
     """
-    folder = session_folder(spark, "edge-list", data_dir)
-    edge_list_writer(simple_edges(spark, data_dir)).mode("overwrite").save(folder)
+    folder = output or session_folder(spark, "edge-list", data_dir)
+    writer = edge_list_writer(simple_edges(spark, data_dir))
+    writer.mode("errorifexists" if output else "overwrite").save(folder)
     return spark.read.text(folder).toDF("line")
 
 

@@ -1,29 +1,29 @@
 """Many edge lists under one root: `<root>/dataset=<name>/file_name=<name>/<parts>`.
 
-A logical file is a folder of parts, so no single task has to write or read a large one.
+A logical file is a folder of parts, so no single task has to write or read a large one. A name that
+is not short, plain ASCII has a folder named by its digest, and is spelled out in a small table
+under `<root>/_names`.
 """
 
-import logging
 from collections.abc import Sequence
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.functions.literals import literal_table
 from trefoil.runtime import folders
-from trefoil.runtime.joins import skew_join
+from trefoil.runtime.joins import attach, skew_join
 from trefoil.runtime.staging import materialize, stage
 from trefoil.sources.edge_list import malformed_line_error, parse_lines
 
-logger = logging.getLogger(__name__)
-
 FILE_KEY = ("dataset", "file_name")
 LINE_KEY = (*FILE_KEY, "line_no")
 
 _FILES_SCHEMA = "line string, dataset string, file_name string"
 _LINES_PER_PART = 250_000
-_ERRORS_LOGGED = 20
+_NAMES_TABLE = "_names/table"
+_PLAIN_NAME = r"\A[A-Za-z0-9][A-Za-z0-9._-]{0,63}\z"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -32,7 +32,7 @@ def write_line_files(lines: DataFrame, root: str) -> None:
     # Text readers swallow a byte order mark that opens a part; a second one keeps it visible.
     text = F.regexp_replace("line", f"\\A{_BYTE_ORDER_MARK}", _BYTE_ORDER_MARK * 2)
     parts = (
-        _encode_names(lines, FILE_KEY)
+        _to_folder_names(lines, root, FILE_KEY)
         .repartition(*FILE_KEY, F.expr(f"line_no div {_LINES_PER_PART}"))
         .sortWithinPartitions(*LINE_KEY)
         .select(*FILE_KEY, text.alias("line"))
@@ -44,15 +44,29 @@ def read_line_files(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under `root` as `(line, dataset, file_name)`."""
     if folders.exists(spark, root) and not folders.exists(spark, f"{root}/[^_.]*"):
         return literal_table(spark, _FILES_SCHEMA)
-    return _restore_lines(spark.read.schema(_FILES_SCHEMA).text(root, lineSep="\n"))
+    files = spark.read.schema(_FILES_SCHEMA).text(root, lineSep="\n")
+    return to_real_names(_restore_lines(files), root)
 
 
 def stream_line_files(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """Read files as they arrive under `root`; `options` go to Spark's file source."""
+    """Read files as they arrive under `root`; `options` go to Spark's file source.
+
+    Names are those of the folders. Each batch can be put through `to_real_names`.
+    """
     reader = spark.readStream.schema(_FILES_SCHEMA).options(**options)
     return _restore_lines(reader.text(root, lineSep="\n"))
 
 
+def to_real_names(rows: DataFrame, root: str, columns: Sequence[str] = FILE_KEY) -> DataFrame:
+    """Spell out the names in `columns` that are digests in the folders under `root`."""
+    spark, path = rows.sparkSession, f"{root}/{_NAMES_TABLE}"
+    if not folders.exists(spark, path):
+        return rows
+    names = stage(spark.read.schema("folder string, name string").parquet(path).distinct())
+    spelled = {column: F.coalesce(f"{column}_name", column) for column in columns}
+    return attach(rows, names, columns, "left").withColumns(spelled).select(*rows.columns)
+
+
 def is_one_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is an existing plain file, or the folder of one logical file."""
     if PurePosixPath(path).name.startswith("file_name="):
@@ -64,15 +78,13 @@ def read_datasets(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """Read all datasets strictly, in one job; a malformed line fails only its own dataset.
 
     Returns the `(dataset, src, dst)` rows of the sound datasets, and a `(dataset, error)` row
-    that shows an offending line for each refused one. The first errors are also logged.
+    that shows an offending line for each refused one.
     """
     error = F.when(F.isnotnull("problem"), malformed_line_error()).alias("error")
     lines = parse_lines(read_line_files(spark, root))
     parsed = materialize(lines.select("dataset", "src", "dst", error))
     failures = parsed.where("error IS NOT NULL")
     refused = stage(failures.groupBy("dataset").agg(F.min("error").alias("error")))
-    for dataset, message in refused.frame.take(min(refused.rows, _ERRORS_LOGGED)):
-        logger.error("Refused dataset %r. %s", dataset, message)
     edges = skew_join(parsed.drop("error"), refused, ["dataset"], "left_anti")
     return edges, refused.frame
 
@@ -98,28 +110,32 @@ def _append_missing(rows: DataFrame, path: str) -> DataFrame:
 
     def stored() -> DataFrame:
         table = spark.read.schema(rows.schema).parquet(path)
-        return _decode_names(table, ["dataset"]).select(*rows.columns)
+        return to_real_names(table, path, ["dataset"]).select(*rows.columns)
 
     missing = rows
     if folders.exists(spark, path):
         missing = rows.join(stored(), list(LINE_KEY), "left_anti")
-    _encode_names(missing, ["dataset"]).write.mode("append").partitionBy("dataset").parquet(path)
+    writer = _to_folder_names(missing, path, ["dataset"]).write
+    writer.mode("append").partitionBy("dataset").parquet(path)
     return stored()
 
 
 def _restore_lines(files: DataFrame) -> DataFrame:
     doubled = F.col("line").startswith(_BYTE_ORDER_MARK * 2)
     line = F.when(doubled, F.expr("substring(line, 2)")).otherwise(F.col("line"))
-    return _decode_names(files.withColumn("line", line), FILE_KEY)
+    return files.withColumn("line", line)
 
 
-def _encode_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Make names plain ASCII, which every file system accepts as a folder name."""
-    return rows.withColumns({column: F.url_encode(column) for column in columns})
+def _to_folder_names(rows: DataFrame, root: str, columns: Sequence[str]) -> DataFrame:
+    """Give `columns` names that any file system accepts, after recording those that change."""
+    names = rows.select(*columns).distinct().select(F.explode(F.array(*columns)).alias("name"))
+    changed = names.where(~F.col("name").rlike(_PLAIN_NAME))
+    if not changed.isEmpty():
+        spellings = changed.distinct().select(_folder_name("name").alias("folder"), "name")
+        spellings.write.mode("append").parquet(f"{root}/{_NAMES_TABLE}")
+    return rows.withColumns({column: _folder_name(column) for column in columns})
 
 
-def _decode_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Undo `_encode_names`. Spark reads an empty folder value back as null."""
-    return rows.withColumns(
-        {name: F.expr(f"coalesce(try_url_decode({name}), {name}, '')") for name in columns}
-    )
+def _folder_name(name: str) -> Column:
+    digest = F.concat(F.lit("~"), F.sha2(name, 256))
+    return F.when(F.col(name).rlike(_PLAIN_NAME), F.col(name)).otherwise(digest)

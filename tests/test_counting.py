@@ -13,7 +13,9 @@ from tests import brute_force
 from tests.odd_tables import LARGEST, SMALLEST, odd_edges
 from tests.support import frame, rows_of
 from trefoil import Coloring, Graph
+from trefoil.functions.coloring import share_color_in_any
 from trefoil.operators.accuracy import trials_until_stable
+from trefoil.operators.trials import cheaper_apart
 
 PARITY = Coloring(colors=2, a=1, b=0)
 
@@ -99,6 +101,18 @@ def test_each_trial_gets_its_own_estimate(spark, colors, repetitions):
     assert rows_of(trefoil.triangle_trials(frame(spark, rows), draws)) == expected
 
 
+@pytest.mark.parametrize(
+    ("colors", "repetitions", "apart"), [(16, 3, True), (16, 20, True), (4, 10, False)]
+)
+def test_samples_are_searched_apart_while_that_is_cheaper(colors, repetitions, apart):
+    assert cheaper_apart(trefoil.draw_colorings(colors, repetitions)) == apart
+
+
+def test_the_union_of_samples_has_no_term_per_trial(spark):
+    condition = share_color_in_any(["src", "dst"], trefoil.draw_colorings(4, 300))
+    assert str(condition).count("pmod") == 2
+
+
 def test_summaries_take_the_true_median_or_the_last_trial(spark):
     trials = frame(spark, [(1, 16), (0, 48)], "trial int, triangles bigint")
     assert rows_of(trefoil.summarize_trials(trials, "approximate")) == [(32.0,)]

@@ -6,10 +6,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 import trefoil
+from tests import odd_tables
 from tests.odd_tables import LARGEST, MALFORMED_LINES, SMALLEST
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 from trefoil.__main__ import main
-from trefoil.plans.edge_tables import export_edge_list
+from trefoil.plans import edge_tables_sql
+from trefoil.plans.edge_tables import export_edge_list, read_edge_list
 from trefoil.sources.datasets import load_with_quarantine, read_datasets, write_line_files
 from trefoil.sources.tables import SCHEMAS
 
@@ -49,6 +51,15 @@ def test_a_malformed_line_refuses_only_its_dataset(spark, tmp_path):
     assert trefoil.report_file(spark, f"{tmp_path}/dataset=bad/file_name=f").first().edges == 1
 
 
+def test_every_refusal_is_stored_and_logged(spark, tmp_path, caplog):
+    lines = [(f"bad{n}", "f", 1, f"oops {n}") for n in range(25)] + [("good", "f", 1, "1,2")]
+    tables = odd_tables.write(tmp_path, {"edge_lines": lines})
+    assert rows_of(read_edge_list(spark, tables, f"{tmp_path}/out")) == [("good", 1, 2)]
+    errors = [(f"bad{n}", f"Malformed edge line (field_count): 'oops {n}'") for n in range(25)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/refused"), errors)
+    assert all(error in caplog.text for _, error in errors)
+
+
 def test_written_edges_read_back_unchanged(spark, tmp_path):
     rows = [(SMALLEST, LARGEST), (0, -1)]
     trefoil.edge_list_writer(frame(spark, [*rows, (1, None)])).save(str(tmp_path / "out"))
@@ -63,6 +74,14 @@ def test_a_second_export_replaces_the_first(spark, odd_dir):
     assert len({file.rpartition("/")[0] for file in files + second.inputFiles()}) == 1
 
 
+def test_an_export_to_a_named_folder_can_be_counted_later(spark, odd_dir, tmp_path):
+    export_edge_list(spark, odd_dir, f"{tmp_path}/out")
+    expected = run_sql(odd_dir, edge_tables_sql.SIMPLE_EDGES).fetchall()
+    with pytest.raises(PySparkException, match="already exists"):
+        export_edge_list(spark, odd_dir, f"{tmp_path}/out")
+    assert_same_rows(trefoil.read_edge_list(spark, f"{tmp_path}/out"), expected)
+
+
 def test_quarantine_keeps_lines_unchanged_and_loads_add_no_duplicates(spark, tmp_path):
     lines = [("d", "f", number, line) for number, line in enumerate(["1,2", *MALFORMED_LINES], 1)]
     paths = str(tmp_path / "edges"), str(tmp_path / "quarantine")
@@ -90,6 +109,19 @@ def test_the_command_line(spark, edge_file, tmp_path, capsys, monkeypatch, mode,
     assert spark.read.parquet(str(tmp_path / "report")).count() == 1
 
 
+def test_a_larger_prime_tells_congruent_ids_apart(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("trefoil.__main__.build_session", lambda: spark)
+    path = tmp_path / "edges.txt"
+    path.write_text("0,8191\n8191,16382\n16382,0\n")
+    edges = trefoil.read_edge_list(spark, str(path))
+    assert trefoil.triangle_report(edges, 1000, 1, seed=1).first().triangles == 1000**2
+    assert trefoil.triangle_report(edges, 1000, 1, seed=1, prime=2**31 - 1).first().triangles == 0
+    main(["9000", "1", "0", str(path), "--seed", "1", "--prime", str(2**31 - 1)])
+    assert json.loads(capsys.readouterr().out)["triangles"] == 0
+    with pytest.raises(ValueError, match="prime number"):
+        trefoil.triangle_report(edges, 4, 1, prime=8192)
+
+
 @pytest.mark.parametrize("arguments", ["0 1 0 path", "1 x 0 path", "1 1 2 path"])
 def test_the_command_line_rejects_bad_arguments(arguments):
     with pytest.raises(SystemExit):

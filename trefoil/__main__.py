@@ -5,6 +5,7 @@ import json
 import time
 from collections.abc import Sequence
 
+from trefoil.functions.coloring import DEFAULT_PRIME
 from trefoil.operators.reports import report_edge_list
 from trefoil.operators.trials import METHODS
 from trefoil.session import build_session
@@ -19,13 +20,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("mode", type=int, choices=(0, 1), help="0 estimates, 1 counts exactly")
     parser.add_argument("path", help="file, folder or glob of 'integer,integer' lines")
     parser.add_argument("--seed", type=int, help="makes the estimate repeatable")
+    parser.add_argument("--prime", type=int, default=DEFAULT_PRIME, help="the hash's modulus")
     parser.add_argument("--output", help="new folder for the report as a Parquet table")
     args = parser.parse_args(argv)
 
     spark = build_session()
     started = time.perf_counter()
     report = report_edge_list(
-        spark, args.path, args.colors, args.repetitions, METHODS[args.mode], args.seed
+        spark, args.path, args.colors, args.repetitions, METHODS[args.mode], args.seed, args.prime
     )
     if args.output:
         report = save_table(report, args.output)

@@ -1,13 +1,17 @@
 """Vertex colourings drawn from the universal hash family ((a*x + b) mod p) mod C."""
 
+import math
 import random
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_positive
+from trefoil.functions.literals import literal_array
 
 # The modulus p of the hash. Larger primes are allowed while a*x + b still fits 64 bits.
 DEFAULT_PRIME = 8191
@@ -26,8 +30,7 @@ class Coloring:
 
     def __post_init__(self) -> None:
         require_positive(colors=self.colors)
-        if not 2 <= self.prime <= MAX_PRIME:
-            raise ValueError(f"prime must lie in 2..{MAX_PRIME}, not {self.prime}")
+        _require_prime(self.prime)
         if not (1 <= self.a < self.prime and 0 <= self.b < self.prime):
             raise ValueError(f"a must lie in 1..{self.prime - 1} and b in 0..{self.prime - 1}")
 
@@ -41,6 +44,7 @@ def draw_colorings(
 ) -> list[Coloring]:
     """Draw independent, uniform colourings for trials 0..repetitions-1."""
     require_positive(colors=colors, repetitions=repetitions)
+    _require_prime(prime)
     generator = random.Random(seed)
     return [
         Coloring(colors, generator.randrange(1, prime), generator.randrange(prime), prime, trial)
@@ -50,22 +54,29 @@ def draw_colorings(
 
 def share_color(vertices: Sequence[str], prime: int = DEFAULT_PRIME) -> Column:
     """Whether the vertices have one colour under the row's own `a`, `b` and `colors`."""
-    return F.expr(_share_color_sql(vertices, "a", "b", prime, "colors"))
+    first, *others = (_color_sql(vertex, "a", "b", prime, "colors") for vertex in vertices)
+    return F.expr(" AND ".join(f"{first} = {other}" for other in others))
 
 
 def share_color_in_any(vertices: Sequence[str], colorings: Sequence[Coloring]) -> Column:
     """Whether the vertices have one colour under at least one of the colourings."""
-    tests = (_share_color_sql(vertices, c.a, c.b, c.prime, c.colors) for c in colorings)
-    return F.expr(" OR ".join(tests))
+    prime = colorings[0].prime
+    draws = literal_array("a long, b long, colors int", ((c.a, c.b, c.colors) for c in colorings))
+
+    def is_shared(draw: Column) -> Column:
+        residues = (F.pmod(vertex, F.lit(prime)) for vertex in vertices)
+        first, *others = ((draw.a * x + draw.b) % prime % draw.colors for x in residues)
+        return reduce(and_, (first == other for other in others))
+
+    return F.exists(draws, is_shared)
+
+
+@cache
+def _require_prime(prime: int) -> None:
+    if not 2 <= prime <= MAX_PRIME or any(prime % n == 0 for n in range(2, math.isqrt(prime) + 1)):
+        raise ValueError(f"prime must be a prime number up to {MAX_PRIME}, not {prime}")
 
 
 def _color_sql(vertex: str, a: int | str, b: int | str, prime: int, colors: int | str) -> str:
     # Reducing the id first keeps the product inside 64 bits and the remainder non-negative.
     return f"int(({a} * pmod({vertex}, {prime}L) + {b}) % {prime}L) % {colors}"
-
-
-def _share_color_sql(
-    vertices: Sequence[str], a: int | str, b: int | str, prime: int, colors: int | str
-) -> str:
-    first, *others = (_color_sql(vertex, a, b, prime, colors) for vertex in vertices)
-    return " AND ".join(f"{first} = {other}" for other in others)

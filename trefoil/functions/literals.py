@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 
-def for_each(schema: str, rows: Iterable[Sequence]) -> Column:
-    """A generator that repeats the selected row once per parameter row, adding its columns."""
+def literal_array(schema: str, rows: Iterable[Sequence]) -> Column:
+    """The parameter rows as one constant array of structs."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return F.inline(F.from_json(F.lit(json.dumps(records)), ArrayType(struct)))
+    return F.from_json(F.lit(json.dumps(records)), ArrayType(struct))
+
+
+def for_each(schema: str, rows: Iterable[Sequence]) -> Column:
+    """A generator that repeats the selected row once per parameter row, adding its columns."""
+    return F.inline(literal_array(schema, rows))
 
 
 def single_row(spark: SparkSession) -> DataFrame:

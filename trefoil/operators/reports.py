@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_positive
-from trefoil.functions.coloring import Coloring, draw_colorings
+from trefoil.functions.coloring import DEFAULT_PRIME, Coloring, draw_colorings
 from trefoil.operators.edges import ENDS, count_edges, reverse_edges
 from trefoil.operators.trials import (
     APPROXIMATE,
@@ -39,11 +39,12 @@ class _Counting:
         method: str,
         seed: int | None = None,
         draws: Sequence[Coloring] | None = None,
+        prime: int = DEFAULT_PRIME,
     ) -> "_Counting":
         require_positive(colors=colors, repetitions=repetitions)
         require_method(method)
         if draws is None:
-            draws = draw_colorings(colors, repetitions, seed)
+            draws = draw_colorings(colors, repetitions, seed, prime)
         elif len(draws) < repetitions or any(draw.colors != colors for draw in draws):
             raise ValueError(f"draws must hold {repetitions} colourings with {colors} colours")
         if method == APPROXIMATE:
@@ -71,12 +72,14 @@ def triangle_report(
     method: str = APPROXIMATE,
     seed: int | None = None,
     dataset: str | None = None,
+    prime: int = DEFAULT_PRIME,
 ) -> DataFrame:
     """One row `(dataset, method, edges, colors, repetitions, triangles)` about an edge table.
 
-    `edges` counts raw rows. `triangles` is the median estimate, or the exact count.
+    `edges` counts raw rows. `triangles` is the median estimate, or the exact count. Ids that are
+    equal modulo `prime` always share a colour, so a large graph calls for a large one.
     """
-    counting = _Counting.of(colors, repetitions, method, seed)
+    counting = _Counting.of(colors, repetitions, method, seed, prime=prime)
     return _labelled(counting.report(edges, count_edges(edges)), dataset, method)
 
 
@@ -87,9 +90,10 @@ def report_edge_list(
     repetitions: int,
     method: str = APPROXIMATE,
     seed: int | None = None,
+    prime: int = DEFAULT_PRIME,
 ) -> DataFrame:
     """The `triangle_report` of the text at `path`, parsed once. A malformed line raises."""
-    counting = _Counting.of(colors, repetitions, method, seed)
+    counting = _Counting.of(colors, repetitions, method, seed, prime=prime)
     edges = materialize(read_edge_list(spark, path))
     return _labelled(counting.report(edges, count_edges(edges)), path, method)
 
@@ -113,12 +117,13 @@ def report_datasets(
     method: str = APPROXIMATE,
     seed: int | None = None,
     draws: Sequence[Coloring] | None = None,
+    prime: int = DEFAULT_PRIME,
 ) -> DataFrame:
     """Report on every dataset under `root` in one job, with colourings from `draws` or `seed`.
 
     A dataset with a malformed line has the `status` 'malformed' and no counts; others are 'ok'.
     """
-    counting = _Counting.of(colors, repetitions, method, seed, draws)
+    counting = _Counting.of(colors, repetitions, method, seed, draws, prime)
     return _report_each(parse_lines(read_line_files(spark, root)), ["dataset"], counting)
 
 

@@ -7,6 +7,7 @@ The linear hash is only pairwise independent. Triangles whose ids are evenly spa
 modulo the prime are overestimated; `accuracy.audit_coloring_bias` finds such graphs.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +30,9 @@ TRIAL_KEY = ("colors", "trial")
 # What one triangle of a sample stands for.
 TRIAL_SCALE = "bigint(colors) * colors"
 
+# What searching a graph's wedges is taken to cost, relative to sorting its edges into lists.
+_SEARCH_COST = 2
+
 
 def require_method(method: str) -> None:
     """Reject a name that is not one of `METHODS`."""
@@ -65,12 +69,21 @@ def in_keeping_trials(
     return rows.select("*", for_each_trial(colorings)).where(kept).drop("a", "b")
 
 
+def cheaper_apart(colorings: Sequence[Coloring]) -> bool:
+    """Whether searching each trial's sample costs less than searching their union once.
+
+    A sample with a share s of the edges holds a share s² of the wedges.
+    """
+    shares = [1 / coloring.colors for coloring in colorings]
+    union = 1 - math.prod(1 - share for share in shares)
+    return sum(s + _SEARCH_COST * s**2 for s in shares) <= union + _SEARCH_COST * union**2
+
+
 class _Samples:
     """The one-colour edges and triangles of several trials, each row with `trial` and `colors`.
 
-    While the samples add up to no more than the graph, each is searched as a graph of its own.
-    Beyond that they overlap so much that their union is searched once instead, and what it holds
-    is credited to the trials afterwards.
+    Each sample is searched as a graph of its own, unless they overlap so much that it is cheaper
+    to search their union once and credit what it holds to the trials afterwards.
     """
 
     def __init__(
@@ -78,7 +91,7 @@ class _Samples:
     ) -> None:
         require_trials(colorings)
         self._colorings = colorings
-        self._apart = sum(1 / coloring.colors for coloring in colorings) <= 1
+        self._apart = cheaper_apart(colorings)
         rows = edges.select(*by, *ENDS)
         if self._apart:
             rows, by = in_keeping_trials(rows, colorings, ENDS), [*by, *TRIAL_KEY]

@@ -4,18 +4,20 @@ import os
 import random
 import statistics
 from collections import Counter
+from itertools import combinations
 from math import comb
-from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
+from trefoil import Graph, stage_edges
 from trefoil.functions.measures import WIDE, choose_three, choose_two
-from trefoil.runtime import folders
+from trefoil.runtime import folders, joins
 from trefoil.runtime.joins import HotKeys, join_on, many_to_many_join, skew_join
 from trefoil.runtime.ordering import mark_middle, running_sums
+from trefoil.runtime.settings import HOT_KEY_ROWS
 from trefoil.runtime.staging import advance, stage, temporary_tables
 
 
@@ -40,6 +42,32 @@ def test_salts_split_a_hot_key(skewed, tiny_limits):
     assert max(loads.values()) <= 16 < keyed.where("k = 7").count()
 
 
+def test_too_many_hot_keys_raise_the_bar_for_all_alike(spark, tiny_limits, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 10)
+    loads = frame(spark, enumerate([1000] * 3 + [10] * 50), "k int, n int")
+    assert rows_of(HotKeys.from_loads(loads, "n").table) == [(k, 125) for k in range(3)]
+
+
+def test_triangle_rows_are_salted_by_triangles_not_by_edges(spark, tiny_limits):
+    with session_settings(spark, {HOT_KEY_ROWS.key: 50}):
+        graph = Graph.from_edges(frame(spark, combinations(range(30), 2)))
+        hot = graph.hot_corners(graph.lists)
+        loads = Counter(rows_of(hot.scatter(graph.triangles(), ["high"]).select("high", hot.salt)))
+        assert graph.four_cliques().count() == comb(30, 4)
+    assert graph.hubs.count == 0 and max(loads.values()) < 75 < comb(29, 2)
+
+
+def test_staged_edges_are_even_and_cached(spark):
+    skewed = spark.range(9000, numPartitions=3).where("id < 3200").selectExpr("0 src", "id dst")
+    staged = stage_edges(skewed)
+    try:
+        sizes = Counter(rows_of(staged.select(F.spark_partition_id())))
+        assert len(sizes) == 32 and all(98 <= size <= 102 for size in sizes.values())
+        assert staged.storageLevel.useMemory and staged.storageLevel.useDisk
+    finally:
+        staged.unpersist()
+
+
 def test_a_tiled_join_equals_a_plain_one(skewed, tiny_limits):
     left, right = skewed.select("k", "n"), skewed.where("k < 9").selectExpr("k", "n AS m")
     tiled = many_to_many_join(stage(left), stage(right), ["k"])
@@ -88,12 +116,15 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not folders.exists(spark, end.folder)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
+def test_only_a_local_master_falls_back_to_a_local_warehouse(spark, monkeypatch):
+    warehouse = f"{spark.conf.get(folders.CHECKPOINT_SETTING)}/warehouse"
+    settings = {folders.WAREHOUSE_SETTING: warehouse}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, key, default=None: settings.get(key))
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    assert "/warehouse/" in folders.scratch_folder(spark, "table")
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.scratch_folder(cluster, "table")
+        folders.scratch_folder(spark, "table")
 
 
 def test_foreign_folders_are_never_removed(spark, tmp_path):

@@ -10,7 +10,7 @@ from trefoil.functions.measures import WIDE, choose_three, choose_two, in_order
 from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.joins import attach
+from trefoil.runtime.joins import HotKeys, attach
 from trefoil.runtime.staging import stage
 
 # The seven ways to direct a triangle's links, by their number of mutual pairs.
@@ -92,16 +92,16 @@ def hub_dependence(edges: DataFrame, degree_limits: Sequence[int]) -> DataFrame:
     graph = Graph.from_edges(edges)
     degrees = stage(graph.degrees().where(f"degree > {min(degree_limits)}"))
 
-    def by_top_degree(rows: DataFrame, ends: Sequence[str], measure: str) -> DataFrame:
+    def by_top_degree(rows: DataFrame, ends: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
         top = F.greatest(F.lit(0), *(f"{end}_degree" for end in ends))
-        looked_up = attach(rows, degrees, ends, "left", hot=graph.hubs)
-        return looked_up.select(top.alias("degree"), F.lit(1).alias(measure))
+        looked_up = attach(rows, degrees, ends, "left", hot=hot)
+        return looked_up.select(top.alias("degree"), F.lit(1).alias(name))
 
     histogram = sum_by(
         ["degree"],
         degrees.frame.selectExpr("degree", "1 AS vertices"),
-        by_top_degree(graph.edges(), ENDS, "edges"),
-        by_top_degree(graph.triangles(), CORNERS, "triangles"),
+        by_top_degree(graph.edges(), ENDS, graph.hubs, "edges"),
+        by_top_degree(graph.triangles(), CORNERS, graph.hot_corners(degrees), "triangles"),
     )
     limits = ("degree_limit int", list(zip(degree_limits)))
     terms = histogram.select("*", for_each(*limits)).selectExpr(

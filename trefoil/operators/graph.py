@@ -8,6 +8,7 @@ lowest-ranked vertices (Chiba and Nishizeki 1985; Suri and Vassilvitskii 2011).
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ SIDES = ("low_mid", "low_high", "mid_high")
 
 # Up to this length, scanning a list is faster than hashing it.
 _SHORT_LIST = 64
+_IS_LONG = f"size(highs) > {_SHORT_LIST}"
 
 
 @dataclass(frozen=True)
@@ -103,7 +105,7 @@ class Graph:
             *self.by,
             *CORNERS,
             "low_mid",
-            "rest_payloads[array_position(rest, high) - 1] AS low_high",
+            f"rest_payloads[if({_IS_LONG}, array_position(rest, high) - 1, offer)] AS low_high",
             "payloads[array_position(highs, high) - 1] AS mid_high",
         )
 
@@ -112,8 +114,21 @@ class Graph:
         closers = "array_intersect(rest, highs) AS closers"
         fans = self._list_pairs().selectExpr(*self.by, "low", "mid", closers)
         probes = _each_with_rest(fans, "closers", "high").select(*self.by, *CORNERS, "rest")
-        found = _each_closing_vertex(self._with_list_of(probes, "high"), "top")
-        return found.select(*self.by, *CORNERS, "top")
+        list_pairs = self._with_list_of(probes, "high", self.hot_corners(self.lists))
+        return _each_closing_vertex(list_pairs, "top").select(*self.by, *CORNERS, "top")
+
+    def hot_corners(self, table: Staged) -> HotKeys:
+        """The vertices to salt when one row per triangle looks its corners up in `table`.
+
+        A vertex with few edges can lie in very many triangles, so `hubs` does not tell.
+        """
+        return HotKeys() if fits_broadcast(table) else self._triangle_hubs
+
+    @cached_property
+    def _triangle_hubs(self) -> HotKeys:
+        key = [*self.by, "vertex"]
+        corners = self.triangles().selectExpr(*self.by, "explode(array(low, mid, high)) AS vertex")
+        return HotKeys.from_loads(aggregate(corners, key, triangles="count(*)"), "triangles")
 
     @property
     def _has_values(self) -> bool:
@@ -129,11 +144,11 @@ class Graph:
             ]
         probes = _each_with_rest(self.lists.frame, "highs", "mid")
         probes = probes.selectExpr(*self.by, "low", "mid", "rest", *payloads)
-        return self._with_list_of(probes, "mid")
+        return self._with_list_of(probes, "mid", self.hubs)
 
-    def _with_list_of(self, probes: DataFrame, vertex: str) -> DataFrame:
+    def _with_list_of(self, probes: DataFrame, vertex: str, hot: HotKeys) -> DataFrame:
         lists = replace(self.lists, frame=self.lists.frame.withColumnRenamed("low", vertex))
-        return skew_join(probes, lists, [vertex], by=self.by, hot=self.hubs)
+        return skew_join(probes, lists, [vertex], by=self.by, hot=hot)
 
 
 class _Ranking:
@@ -181,7 +196,6 @@ def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:
 
 
 def _each_closing_vertex(list_pairs: DataFrame, name: str) -> DataFrame:
-    """One row per vertex that is in both `rest` and `highs`."""
-    is_long = f"size(highs) > {_SHORT_LIST}"
-    offered = f"explode(if({is_long}, array_intersect(rest, highs), rest)) AS {name}"
-    return list_pairs.selectExpr("*", offered).where(f"{is_long} OR array_contains(highs, {name})")
+    """One row per vertex in both `rest` and `highs`; for short lists it is `rest[offer]`."""
+    offered = f"posexplode(if({_IS_LONG}, array_intersect(rest, highs), rest)) AS (offer, {name})"
+    return list_pairs.selectExpr("*", offered).where(f"{_IS_LONG} OR array_contains(highs, {name})")

@@ -70,7 +70,7 @@ def _cut_into_ranges(labels: Staged, shards: int) -> Staged:
 
 
 def _move_to_better_shards(graph: Graph, quotas: list[int], placed: Staged) -> Staged:
-    corners = attach(graph.triangles(), placed, CORNERS, hot=graph.hubs).selectExpr(
+    corners = attach(graph.triangles(), placed, CORNERS, hot=graph.hot_corners(placed)).selectExpr(
         """stack(3,
             low, low_shard, mid_shard, high_shard,
             mid, mid_shard, low_shard, high_shard,

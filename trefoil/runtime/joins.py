@@ -16,8 +16,8 @@ from trefoil.runtime.aggregates import aggregate, sum_by
 from trefoil.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS, SHUFFLE_PARTITIONS
 from trefoil.runtime.staging import Staged, stage
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds under 1/100,000 of
-# the rows and is joined unsalted.
+# Bounds the broadcast list of hot keys. If more keys are overloaded, the bar rises to their total
+# load divided by this number, and every key above the bar is listed.
 MAX_HOT_KEYS = 100_000
 
 # Key loads are estimated from a sample in which a barely hot key has about this many rows.
@@ -204,5 +204,7 @@ def _as_shuffled_side(table: Staged) -> DataFrame:
 
 
 def _heaviest(loads: DataFrame, load: str, limit: int) -> Staged:
-    overloaded = loads.where(f"{load} > {limit}")
-    return stage(overloaded.orderBy(F.expr(load).desc()).limit(MAX_HOT_KEYS))
+    overloaded = stage(loads.where(f"{load} > {limit}"), total=f"sum({load})")
+    if overloaded.rows <= MAX_HOT_KEYS:
+        return overloaded
+    return stage(overloaded.frame.where(F.expr(load) > overloaded.totals["total"] / MAX_HOT_KEYS))

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trefoil.functions.literals import literal_array
 from trefoil.functions.measures import choose_two, clustering
 from trefoil.operators.clustering import neighborhoods
 from trefoil.operators.edges import ENDS
@@ -21,10 +22,9 @@ from trefoil.operators.triangles import vertex_triangles
 from trefoil.runtime.aggregates import aggregate
 from trefoil.runtime.blocks import block_count
 from trefoil.runtime.joins import skew_join
+from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import materialize, stage
 
-MAX_KINDS = 1000
-
 _VERTEX_FEATURES = (
     "int(degree = 0)",
     "int(degree = 1)",
@@ -86,16 +86,16 @@ def classify_graphs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     examples = materialize(described)
     training = examples.where("kind IS NOT NULL")
 
-    kinds = sorted(row.kind for row in training.select("kind").distinct().take(MAX_KINDS + 1))
-    if len(kinds) > MAX_KINDS:
-        raise ValueError(f"Cannot tell more than {MAX_KINDS} kinds apart")
-    if len(kinds) < 2:
-        only = F.lit(kinds[0] if kinds else None).cast("string")
+    ranked = with_position(training.select("kind").distinct(), [], ["kind"])
+    kinds = stage(ranked.selectExpr("kind", "position - 1 AS label"), only="min(kind)")
+    if kinds.rows < 2:
+        only = F.lit(kinds.totals["only"]).cast("string")
         return examples.select("graph_id", only.alias("predicted_kind"))
-    numbered = training.withColumn("label", F.array_position(F.lit(kinds), F.col("kind")) - 1)
-    margins = _fit_margins(numbered, list(_GRAPH_FEATURES), "multinomial")
-    best = F.element_at(F.lit(kinds), F.expr("int(array_position(margins, array_max(margins)))"))
-    return examples.withColumn("margins", margins).select("graph_id", best.alias("predicted_kind"))
+    margins = _fit_margins(skew_join(training, kinds, ["kind"]), [*_GRAPH_FEATURES], "multinomial")
+    best = examples.withColumn("margins", margins).selectExpr(
+        "graph_id", "array_position(margins, array_max(margins)) - 1 AS label"
+    )
+    return skew_join(best, kinds, ["label"]).selectExpr("graph_id", "kind AS predicted_kind")
 
 
 def vertex_roles(edges: DataFrame, roles: int = 5, seed: int = 0) -> DataFrame:
@@ -153,9 +153,11 @@ def _fit_margins(training: DataFrame, features: Sequence[str], family: str) -> C
     """Fit a logistic regression; return its linear scores as one plain array expression."""
     learner = LogisticRegression(family=family, regParam=0.01, maxIter=25, tol=1e-4)
     model = learner.fit(_with_features(training, features))
-    margins = []
-    intercepts = model.interceptVector.toArray()
-    for weights, intercept in zip(model.coefficientMatrix.toArray(), intercepts):
-        terms = [f"{weight}D * {feature}" for weight, feature in zip(weights, features)]
-        margins.append(F.expr(" + ".join([f"{intercept}D", *terms])))
-    return F.array(*margins)
+    coefficients = zip(model.coefficientMatrix.toArray().tolist(), model.interceptVector.toArray())
+    classes = literal_array("weights array<double>, intercept double", coefficients)
+
+    def margin(fit: Column) -> Column:
+        terms = (fit.weights[place] * F.col(name) for place, name in enumerate(features))
+        return sum(terms, fit.intercept)
+
+    return F.transform(classes, margin)

@@ -4,8 +4,9 @@ A results folder belongs to one input graph. Its pieces are stored with their co
 pieces of any other colouring are neither reused nor reported.
 """
 
-from collections.abc import Callable, Sequence
-from itertools import combinations, combinations_with_replacement
+from collections.abc import Callable, Iterable, Sequence
+from itertools import batched, combinations, combinations_with_replacement, islice
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +21,6 @@ from trefoil.runtime.aggregates import sum_by
 from trefoil.runtime.staging import temporary_tables
 from trefoil.sources.batch_tables import BatchLog
 
-# The list of pieces is held in memory; this many colours make 45,760 triples.
-MAX_RESUMABLE_COLORS = 64
-
 _TRIPLE_SCHEMA = "c1 int, c2 int, c3 int"
 
 
@@ -69,11 +67,8 @@ def resume_exact_count(
     Returns `(c1, c2, c3, edges, triangles, total_triangles)` for the triples stored so far.
     The total is null until all of them are.
     """
-    if coloring.colors > MAX_RESUMABLE_COLORS:
-        raise ValueError(f"A resumable count takes at most {MAX_RESUMABLE_COLORS} colours")
     schema = f"coloring string, {_TRIPLE_SCHEMA}, edges bigint, triangles bigint"
     log = BatchLog(edges.sparkSession, path, schema)
-    triples = list(combinations_with_replacement(range(coloring.colors), 3))
 
     def stored() -> DataFrame:
         pieces = log.read().where(F.col("coloring") == _name(coloring))
@@ -83,25 +78,26 @@ def resume_exact_count(
         counts = _count_triples(edges, coloring, wanted)
         return counts.withColumn("coloring", F.lit(_name(coloring)))
 
-    done = {tuple(row) for row in stored().select(*TRIPLE).take(len(triples))}
-    missing = [triple for triple in triples if triple not in done]
-    _run_steps(log, missing, compute, triples_per_step, max_steps)
-    total = stored().selectExpr(f"if(count(*) = {len(triples)}, sum(triangles), NULL)")
+    # Steps are stored whole and in order, so the stored triples are the first ones.
+    triples = combinations_with_replacement(range(coloring.colors), 3)
+    _run_steps(log, islice(triples, stored().count(), None), compute, triples_per_step, max_steps)
+    complete = f"count(*) = {comb(coloring.colors + 2, 3)}"
+    total = stored().selectExpr(f"if({complete}, sum(triangles), NULL)")
     return stored().withColumn("total_triangles", total.scalar())
 
 
 def _run_steps(
     log: BatchLog,
-    missing: Sequence,
+    missing: Iterable,
     compute: Callable[[Sequence], DataFrame],
     step_size: int,
     max_steps: int | None,
 ) -> None:
     """Store the missing pieces step by step; a step is stored whole or not at all."""
     require_positive(step_size=step_size)
-    for start in range(0, len(missing), step_size)[:max_steps]:
+    for pieces in islice(batched(missing, step_size), max_steps):
         with temporary_tables():
-            log.append(log.next_batch(), compute(missing[start : start + step_size]))
+            log.append(log.next_batch(), compute(pieces))
 
 
 def _count_triples(
@@ -110,7 +106,7 @@ def _count_triples(
     """Count the given triples from only the edges that they need."""
     pairs = {pair for triple in triples for pair in combinations(triple, 2)}
     src, dst = coloring.color("src"), coloring.color("dst")
-    code = F.least(src, dst) * coloring.colors + F.greatest(src, dst)
+    code = F.least(src, dst).cast("long") * coloring.colors + F.greatest(src, dst)
     needed = code.isin([low * coloring.colors + high for low, high in pairs])
     graph = Graph.from_edges(edges.where(needed))
     wanted = literal_table(edges.sparkSession, _TRIPLE_SCHEMA, triples).selectExpr(

@@ -21,9 +21,6 @@ SCHEMAS = {
     "lineitem": "l_orderkey bigint, l_partkey bigint",
 }
 
-# Trial parameters become constants of the query plan, so their number is limited.
-MAX_TRIALS = 10_000
-
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with its declared schema."""
@@ -32,9 +29,7 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_colorings(spark: SparkSession, data_dir: str, colors: int) -> list[Coloring]:
     """The stored random draws as colourings onto `colors` colours, in trial order."""
-    draws = load_table(spark, data_dir, "trial_colorings").take(MAX_TRIALS + 1)
-    if len(draws) > MAX_TRIALS:
-        raise ValueError(f"trial_colorings holds more than {MAX_TRIALS} trials")
+    draws = load_table(spark, data_dir, "trial_colorings").collect()
     return [Coloring(colors, a, b, trial=trial) for trial, a, b in sorted(draws)]
 
 

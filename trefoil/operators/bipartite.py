@@ -7,14 +7,11 @@ from trefoil.functions.measures import choose_three, choose_two
 from trefoil.operators.edges import ENDS, both_directions, undirected_rows
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.operators.motifs import descending_wedges
-from trefoil.operators.neighbors import shared_items
+from trefoil.operators.neighbors import equal_sets, shared_items
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.staging import materialize, stage
 
-# An item in more large baskets than this is not compared with others and stays a class of one.
-_MAX_SIGNATURE = 64
-
 
 def butterflies_per_group(members: DataFrame) -> DataFrame:
     """`(group_id, members, butterflies)`: how often a group shares two members with another.
@@ -89,7 +86,8 @@ class _Cliques:
         baskets = aggregate(contents, ["basket"], varied="min(item) < max(item)")
         varied = stage(baskets.where("varied"))
         contents = materialize(skew_join(contents.distinct(), varied, ["basket"], "left_semi"))
-        self.classes = stage(_classes(contents))
+        signatures = contents.selectExpr("item AS owner", "basket AS item")
+        self.classes = stage(equal_sets(signatures).toDF("item", "class"))
         self._sizes = stage(aggregate(self.classes.frame, ["class"], size="count(*)"))
         leaders = stage(skew_join(contents, self._sizes.select("class AS item"), ["item"]))
         pairs = many_to_many_join(
@@ -145,13 +143,3 @@ class _Cliques:
             reach.frame.select(choose_two("edges").alias("triangles")),
             forks.selectExpr("src_edges * dst_edges AS triangles"),
         ]
-
-
-def _classes(contents: DataFrame) -> DataFrame:
-    """`(item, class)` for distinct `(basket, item)` rows."""
-    loners = stage(contents.groupBy("item").count().where(f"count > {_MAX_SIGNATURE}"))
-    compared = skew_join(contents, loners, ["item"], "left_anti")
-    signed = materialize(aggregate(compared, ["item"], baskets="sort_array(collect_list(basket))"))
-    names = stage(signed.groupBy("baskets").agg(F.min("item").alias("class")))
-    grouped = skew_join(signed, names, ["baskets"]).select("item", "class")
-    return grouped.union(loners.frame.select("item", "item"))

@@ -9,12 +9,36 @@ from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import vertex_triangles
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
+from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import Staged, materialize, stage
 
 # The end of a pair whose set is walked, and the end whose set is probed.
 _ROLES = ("walked", "probed")
 _ORDERED_ENDS = ("least(walked, probed) AS src", "greatest(walked, probed) AS dst")
 
+# Sets are compared in chunks of this many items, so that no row holds a whole large set.
+_CHUNK_ITEMS = 256
+
+
+def equal_sets(sets: DataFrame) -> DataFrame:
+    """`(owner, class)` for distinct `(owner, item)` rows: the lowest owner with the same items.
+
+    Each chunk of a sorted set is replaced by the lowest owner that has the same chunk in the same
+    place. That is repeated on these names until every set is down to one.
+    """
+    rows = with_position(sets, ["owner"], ["item"]).selectExpr(
+        "owner", "position_total AS size", "position - 1 AS place", "item"
+    )
+    content = ["size", "chunk", "items"]
+    while True:
+        cut = rows.withColumn("chunk", F.expr(f"place div {_CHUNK_ITEMS}"))
+        items = "sort_array(collect_list(struct(place, item))).item"
+        chunks = stage(aggregate(cut, ["owner", "size", "chunk"], items=items), last="max(chunk)")
+        names = stage(aggregate(chunks.frame, content, item="min(owner)"))
+        rows = skew_join(chunks.frame, names, content).withColumnRenamed("chunk", "place")
+        if not chunks.totals["last"]:
+            return rows.selectExpr("owner", "item AS class")
+
 
 def shared_items(pairs: DataFrame, sets: Staged, sizes: Staged | None = None) -> DataFrame:
     """`(src, dst, item)` for every item that the sets of both ends of a pair hold.
@@ -23,7 +47,7 @@ def shared_items(pairs: DataFrame, sets: Staged, sizes: Staged | None = None) ->
     `(owner, size)`. Only the smaller set of a pair is walked, so a hub at one end costs nothing.
     """
     sizes = sizes or stage(aggregate(sets.frame, ["owner"], size="count(*)"))
-    oriented = stage(_smaller_end_first(attach(pairs.select(*ENDS), sizes), "size").select(*_ROLES))
+    oriented = stage(smaller_end_first(attach(pairs.select(*ENDS), sizes), "size").select(*_ROLES))
     offered = many_to_many_join(oriented, sets.select("owner AS walked", "item"), ["walked"])
     held = skew_join(offered, sets.select("owner AS probed", "item"), ["probed", "item"])
     return held.selectExpr(*_ORDERED_ENDS, "item")
@@ -39,7 +63,7 @@ def pair_structure(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     unique = stage(simple_edges(edges))
     degrees = stage(end_counts(unique.frame))
     sized = attach(simple_edges(pairs), degrees, how="left").fillna(0)
-    asked = stage(_smaller_end_first(sized, "degree"))
+    asked = stage(smaller_end_first(sized, "degree"))
 
     arcs = unique.repeat(2, both_directions).select("vertex AS walked", "neighbor AS item")
     steps = many_to_many_join(asked.select(*_ROLES), arcs, ["walked"])
@@ -91,7 +115,7 @@ def group_cohesion(edges: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _smaller_end_first(pairs: DataFrame, measure: str) -> DataFrame:
+def smaller_end_first(pairs: DataFrame, measure: str) -> DataFrame:
     """Add `walked`, the end with the smaller `measure`, and `probed`, the other."""
     keep = f"src_{measure} <= dst_{measure}"
     return pairs.selectExpr(

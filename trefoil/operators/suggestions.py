@@ -6,8 +6,11 @@ together contain every vertex's exact best suggestions:
 * Pairs that share an ordinary neighbour, whose degree is bounded.
 * Pairs that share only hubs. Everyone linked to the same set of hubs ties on that set, and ties
   go to the lowest id, so a vertex needs only the first few members of each of its hub sets.
-* Pairs with a vertex that has too many hubs to list their subsets. These are found by prefix
-  filtering (Chaudhuri, Ganti and Kaushik 2006), which skips each vertex's largest hubs.
+* Pairs with a vertex that has too many hubs to list their subsets. Vertices with exactly the
+  same hubs form a class. Classes are compared by prefix filtering (Chaudhuri, Ganti and Kaushik
+  2006), and a vertex needs only the first few members of the classes most like its own.
+
+So a vertex gets a number of candidates through hubs that does not depend on their followers.
 """
 
 from pyspark.sql import DataFrame
@@ -21,11 +24,14 @@ from trefoil.operators.edges import (
     stage_degrees,
     undirected_rows,
 )
-from trefoil.operators.neighbors import shared_items
+from trefoil.operators.neighbors import equal_sets, shared_items
 from trefoil.runtime.aggregates import aggregate, gather, sum_by, top_per_group
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.ordering import with_position
-from trefoil.runtime.staging import materialize, stage
+from trefoil.runtime.staging import Staged, materialize, stage
+
+# A vertex that needs more of a list than this takes it in parts, in different tasks.
+_PLACES_PER_ROW = 4096
 
 
 def suggest_closing_edges(
@@ -57,7 +63,7 @@ def suggest_closing_edges(
         listed = counted.where(f"vertex_hubs <= {max_listed_hubs}")
         sources.append(_first_of_each_hub_set(listed, count, min_common))
     if most_hubs > max_listed_hubs:
-        sources.append(_sharing_a_lesser_hub(counted, min_common, max_listed_hubs))
+        sources.append(_first_of_closest_classes(counted, count, min_common, max_listed_hubs))
 
     unlinked = sum_by(ENDS, *sources, unique.selectExpr("*", "1 AS links")).where("links = 0")
     hubs_at_most = "least(coalesce(src_hubs, 0), coalesce(dst_hubs, 0))"
@@ -118,29 +124,75 @@ def _first_of_each_hub_set(to_hubs: DataFrame, count: int, min_common: int) -> D
         own.selectExpr("*", "explode(sequence(1, shiftleft(1, size(hubs)) - 1)) AS mask")
         .where(f"bit_count(mask) >= {min_common}")
         .selectExpr(
-            "filter(hubs, (hub, bit) -> getbit(mask, bit) = 1) AS hub_set",
-            "vertex",
-            # The vertex itself and all of its neighbours may come before those it can use.
-            f"{count} + 1 + vertex_degree AS depth",
+            "filter(hubs, (hub, bit) -> getbit(mask, bit) = 1) AS queue", "vertex", _depth(count)
         )
     )
-    members = stage(with_position(subsets, ["hub_set"], ["vertex"]))
-    wanted = members.frame.selectExpr(
-        "hub_set",
-        "vertex AS src",
-        "explode(sequence(1L, least(depth, position_total))) AS position",
-    )
-    leaders = members.select("hub_set", "position", "vertex AS dst")
-    return undirected_rows(skew_join(wanted, leaders, ["hub_set", "position"]).select(*ENDS))
+    members = stage(with_position(subsets, ["queue"], ["vertex"]))
+    needs = members.frame.selectExpr("queue", "vertex", "least(depth, position_total) AS depth")
+    return _pair_with_leaders(needs, members)
 
 
-def _sharing_a_lesser_hub(to_hubs: DataFrame, min_common: int, max_listed_hubs: int) -> DataFrame:
-    """Pairs with an unlisted end that share a hub outside both ends' `min_common - 1` largest."""
-    largest = top_per_group(
-        to_hubs, ["vertex"], [F.desc("neighbor_degree"), "neighbor"], min_common - 1
+def _first_of_closest_classes(
+    to_hubs: DataFrame, count: int, min_common: int, max_listed_hubs: int
+) -> DataFrame:
+    """Pair each vertex with those that share the most hubs with it, where one end is unlisted."""
+    classes = equal_sets(to_hubs.selectExpr("vertex AS owner", "neighbor AS item"))
+    followers = to_hubs.selectExpr("vertex", _depth(count)).distinct()
+    followers = materialize(followers.join(classes.toDF("vertex", "queue"), "vertex"))
+    members = stage(with_position(followers, ["queue"], ["vertex"]))
+    profiles = stage(aggregate(followers, ["queue"], depth="max(depth)", size="count(*)"))
+
+    leaders = stage(skew_join(to_hubs, profiles.select("queue AS vertex"), ["vertex"], "left_semi"))
+    overlaps = materialize(_class_overlaps(leaders, min_common, max_listed_hubs))
+    ranked = with_position(overlaps, ["vertex"], [F.desc("common"), "neighbor"])
+    # A class is named by its lowest member, so each earlier class takes at least one place.
+    shares = (
+        attach(ranked, profiles, ["vertex", "neighbor"])
+        .where("position <= vertex_depth")
+        .selectExpr(
+            "vertex AS asking",
+            "common",
+            "neighbor AS queue",
+            "least(vertex_depth - position + 1, neighbor_size) AS depth",
+        )
     )
-    key = ["vertex", "neighbor"]
-    lesser = stage(to_hubs.join(largest.select(*key), key, "left_anti"))
-    unlisted = lesser.where(f"vertex_hubs > {max_listed_hubs}").select("neighbor", "vertex AS src")
+    offers = _leaders(shares, members).selectExpr("asking AS queue", "common", "leader AS vertex")
+    queues = with_position(materialize(offers), ["queue"], [F.desc("common"), "vertex"])
+    return _pair_with_leaders(followers, stage(queues))
+
+
+def _class_overlaps(to_hubs: Staged, min_common: int, max_listed_hubs: int) -> DataFrame:
+    """`(vertex, neighbor, common)` for classes, one of them unlisted, that share enough hubs.
+
+    Such a pair shares a hub outside both ends' `min_common - 1` largest.
+    """
+    is_unlisted = f"vertex_hubs > {max_listed_hubs}"
+    key, by_size = ["vertex", "neighbor"], [F.desc("neighbor_degree"), "neighbor"]
+    largest = top_per_group(to_hubs.frame, ["vertex"], by_size, min_common - 1)
+    lesser = stage(to_hubs.frame.join(largest.select(*key), key, "left_anti"))
+    unlisted = lesser.where(is_unlisted).select("neighbor", "vertex AS src")
     pairs = many_to_many_join(unlisted, lesser.select("neighbor", "vertex AS dst"), ["neighbor"])
-    return undirected_rows(pairs.select(*ENDS))
+
+    hub_sets = to_hubs.select("vertex AS owner", "neighbor AS item")
+    counted = aggregate(shared_items(simple_edges(pairs), hub_sets), ENDS, common="count(*)")
+    own = aggregate(to_hubs.frame.where(is_unlisted), ["vertex"], common="count(*)")
+    others = both_directions(counted.where(f"common >= {min_common}"))
+    return others.unionByName(own.withColumn("neighbor", F.col("vertex")))
+
+
+def _depth(count: int) -> str:
+    """How far down a queue a vertex must look: it and all its neighbours may come first."""
+    return f"{count} + 1 + vertex_degree AS depth"
+
+
+def _pair_with_leaders(needs: DataFrame, queues: Staged) -> DataFrame:
+    return undirected_rows(_leaders(needs, queues).selectExpr("vertex AS src", "leader AS dst"))
+
+
+def _leaders(needs: DataFrame, queues: Staged) -> DataFrame:
+    """Repeat each row with the first `depth` vertices of its `queue`, as `leader`."""
+    parts = needs.selectExpr("*", f"explode(sequence(1L, depth, {_PLACES_PER_ROW}L)) AS start")
+    places = f"sequence(start, least(start + {_PLACES_PER_ROW - 1}, depth))"
+    wanted = gather(parts, parts.columns).withColumn("position", F.explode(F.expr(places)))
+    lined_up = queues.select("queue", "position", "vertex AS leader")
+    return skew_join(wanted, lined_up, ["queue", "position"])

@@ -8,12 +8,13 @@ from math import comb
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows
-from trefoil.operators import bipartite, components, peeling
+from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings, stored_rows
+from trefoil.operators import bipartite, components, neighbors, peeling, suggestions
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.operators.temporal_motifs import temporal_triangle_motifs
 from trefoil.plans import communities, structure
 from trefoil.plans.changes_sql import TEMPORAL_TRIANGLE_MOTIFS
+from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.sources.tables import load_table
 
 
@@ -56,13 +57,43 @@ def test_truss_numbers(spark, folder):
     assert_same_rows(communities.truss_numbers(spark, folder), expected)
 
 
-def test_peeling_follows_a_long_cascade(spark):
+@pytest.fixture
+def rewritten(monkeypatch):
+    """The number of cells that each peeling pass writes."""
+    sizes, lower_floors = [], peeling._lower_floors
+
+    def recording(*arguments):
+        cells = lower_floors(*arguments)
+        sizes.append(cells.rows)
+        return cells
+
+    monkeypatch.setattr(peeling, "_lower_floors", recording)
+    return sizes
+
+
+@pytest.mark.parametrize("block_rows", [100, 1_000_000])
+def test_peeling_follows_a_long_cascade_in_few_passes(spark, rewritten, block_rows):
     chain = shuffled_ids(1500)
-    assert rows_of(peeling.core_numbers(frame(spark, pairwise(chain)))) == [
-        (vertex, 1) for vertex in sorted(chain)
-    ]
     strip = [*pairwise(chain), *zip(chain, chain[2:])]
-    assert peeling.k_truss(frame(spark, strip), 4).count() == 0
+    # Each inner edge of a tube lies in two triangles, so it unravels from its open ends.
+    tube = [*pairwise(chain), *zip(chain, chain[4:]), *zip(chain, chain[5:])]
+    with session_settings(spark, {BLOCK_ROWS.key: block_rows}):
+        cores = peeling.core_numbers(frame(spark, pairwise(chain)))
+        assert rows_of(cores) == [(vertex, 1) for vertex in sorted(chain)]
+        assert len(rewritten) <= 5
+        assert peeling.k_truss(frame(spark, strip), 4).count() == 0
+        assert peeling.k_truss(frame(spark, tube), 4).count() == 0
+    assert len(rewritten) <= 11
+
+
+def test_settled_cells_are_not_written_again(spark, rewritten):
+    # The ring of level 4 is settled at once, while the chain that hangs from it is not.
+    ring = [(n, (n + step) % 500) for n in range(500) for step in (1, 2)]
+    rows = [*ring, *pairwise([0, *shuffled_ids(300)])]
+    with session_settings(spark, {BLOCK_ROWS.key: 100}):
+        cores = peeling.core_numbers(frame(spark, rows))
+    assert_same_rows(cores, brute_force.core_numbers(rows).items())
+    assert rewritten[0] == len(rows) and rewritten[-1] <= 300
 
 
 def test_component_triangles(spark, folder, rows):
@@ -115,6 +146,29 @@ def test_suggestions_stay_cheap_when_everyone_shares_three_hubs(spark):
     assert suggest_closing_edges(edges).count() == 5 * followers + 6
 
 
+@pytest.mark.parametrize("hubs", [9, 20])
+def test_candidates_are_linear_in_the_followers_of_many_hubs(spark, monkeypatch, hubs):
+    candidates, search = [], suggestions._first_of_closest_classes
+
+    def recording(*arguments):
+        candidates.append(search(*arguments))
+        return candidates[-1]
+
+    monkeypatch.setattr(suggestions, "_first_of_closest_classes", recording)
+    followers = 10_000
+    edges = spark.range(followers).selectExpr("id AS src", f"explode(sequence(-{hubs}, -1)) AS dst")
+    assert suggest_closing_edges(edges).count() == 5 * (followers + hubs)
+    assert candidates[0].count() <= (5 + 1 + hubs) * followers
+
+
+def test_sets_of_any_length_are_compared_exactly(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "_CHUNK_ITEMS", 3)
+    sets = [range(20), range(20), range(19), [*range(19), 99], [-1, *range(1, 20)], [5], [5]]
+    rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
+    classes = neighbors.equal_sets(frame(spark, rows, "owner int, item int"))
+    assert rows_of(classes) == list(enumerate([0, 0, 2, 3, 4, 5, 5]))
+
+
 @pytest.mark.parametrize("quiet_events", [0, 4, 12])
 def test_temporal_motifs_do_not_depend_on_which_pairs_are_busy(
     spark, tmp_path, tiny_limits, quiet_events
@@ -149,8 +203,9 @@ def test_projection_does_not_depend_on_which_baskets_are_large(spark, large_bask
     assert rows_of(counts) == [expected]
 
 
-def test_a_huge_basket_is_counted_without_its_pairs(spark):
+@pytest.mark.parametrize("copies", [1, 70])
+def test_huge_baskets_are_counted_without_their_pairs(spark, copies):
     size = 30_000
-    rows = spark.range(size).selectExpr("1 AS basket", "id AS item")
+    rows = spark.range(size).selectExpr(f"explode(sequence(1, {copies})) AS basket", "id AS item")
     counts = bipartite.projected_triangles(rows, "basket", "item")
     assert rows_of(counts) == [(size, comb(size, 2), comb(size, 3))]

@@ -4,28 +4,34 @@ Both are one problem (Sariyüce, Seshadhri and Pinar 2018). Items lie in cells:
 or edges in triangles. An item's level is the largest k such that k of its cells have a floor of
 at least k, and a cell's floor is the lowest level among its members.
 
-Floors start too high and are lowered pass by pass until nothing changes. Within a pass, each
-task also follows the knock-on drops inside its own block of cells. Cells of equal floor share
-blocks, since that is where drops spread, so a long chain of them takes one pass, not one each.
+Floors start too high and are lowered pass by pass until nothing changes. Cells whose floor is
+known to be final retire from later passes. Within a pass, each task also follows the knock-on
+drops inside its own block of cells. Chains of items with no cell to spare can run through any
+number of blocks, so they are contracted as connected components and fall as a whole.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trefoil.operators.components import connected_components
 from trefoil.operators.edges import ENDS, simple_edges
 from trefoil.operators.triangles import triangles_of_numbered_edges
-from trefoil.runtime.aggregates import aggregate
+from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.blocks import block_count, map_blocks
-from trefoil.runtime.joins import HotKeys, attach, stage_loads
+from trefoil.runtime.joins import HotKeys, attach, skew_join, stage_loads
 from trefoil.runtime.settings import BLOCK_ROWS
-from trefoil.runtime.staging import Staged, advance, stage
+from trefoil.runtime.staging import Staged, advance, materialize, stage
 
 _UNBOUNDED = 2**31 - 1
 
+# Contracting chains costs about as much as a few passes, so it is done once in so many.
+_PASSES_PER_CONTRACTION = 5
+
 
 def core_numbers(edges: DataFrame) -> DataFrame:
     """`(vertex, core)`: the largest k for which the vertex is in the k-core."""
@@ -58,42 +64,56 @@ def _final_levels(cells: DataFrame, only: int | None = None) -> DataFrame:
     """
     members = cells.columns
     state = stage(cells.selectExpr("*", f"{only or _UNBOUNDED}L AS floor"))
-    uniform = True
-    while True:
+    uniform, proven = True, None
+    for number in count(1):
         levels, hot = stage_loads(
-            _levels(state.frame, members, uniform),
+            _levels(state.frame, members, None if uniform else proven.frame),
             ["item"],
             "cells",
-            unsettled="count_if(top_floor > level)",
+            lowest="min(if(top_floor > level, level, NULL))",
+            highest="max(if(top_floor > level, top_floor, NULL))",
         )
-        if not levels.totals["unsettled"]:
+        if proven:
+            proven.discard()
+        lowest, highest = levels.totals["lowest"], levels.totals["highest"]
+        if lowest is None:
             return levels.frame
+        # Outside the range of the unsettled items, every floor is upheld by all its members.
+        base = f"if(level > {highest}, level, greatest(base, least(level, {lowest})))"
+        proven = levels.select("item", f"{base} AS base")
+        state = state.where(f"floor > {lowest} AND floor <= {highest}")
+
         order = _block_order(state, members, uniform)
-        state = advance(state, partial(_lower_floors, levels, hot, order, only or 1))
-        levels.discard()
+        contract = number % _PASSES_PER_CONTRACTION == 0 and block_count(state) > 1
+        state = advance(state, partial(_lower_floors, levels, hot, order, only or 1, contract))
         uniform = only is not None
 
 
-def _levels(cells: DataFrame, members: Sequence[str], uniform: bool) -> DataFrame:
-    """`(item, level, spare, cells, top_floor)`; `spare` cells could drop at no cost in level.
+def _levels(cells: DataFrame, members: Sequence[str], proven: DataFrame | None) -> DataFrame:
+    """`(item, level, spare, base, cells, top_floor)`; `spare` cells could drop at no cost in level.
 
-    `uniform` says that all floors are equal, which saves a shuffle.
+    `proven` holds the `base` level that retired cells assure each item of. Without it all floors
+    must be equal, which saves a shuffle.
     """
     places = cells.selectExpr(f"explode(array({', '.join(members)})) AS item", "floor")
-    if uniform:
-        tallies = aggregate(places, ["item"], floor="max(floor)", at_least="count(*)")
+    if proven is None:
+        tallies = aggregate(places, ["item"], floor="max(floor)", at_least="count(*)", base="0L")
     else:
         # However many cells an item has, it has few distinct floors.
-        tallies = aggregate(places, ["item", "floor"], cells="count(*)").selectExpr(
-            "item", "floor", "sum(cells) OVER (PARTITION BY item ORDER BY floor DESC) AS at_least"
-        )
+        places = stack(places, proven.withColumn("floor", F.lit(0)))
+        tallies = aggregate(places, ["item", "floor"], cells="count(*)", base="max(base)")
+        at_least = "sum(cells) OVER (PARTITION BY item ORDER BY floor DESC) AS at_least"
+        tallies = tallies.selectExpr("item", "floor", "base", at_least)
     level = "max(least(floor, at_least))"
     reached = "FILTER (WHERE at_least >= floor)"
     return aggregate(
         tallies,
         ["item"],
-        level=level,
-        spare=f"if(max(floor) {reached} = {level}, min(at_least - floor) {reached}, 0)",
+        level=f"greatest({level}, max(base))",
+        spare=f"""CASE WHEN max(base) >= {level} THEN {_UNBOUNDED}
+                       WHEN max(floor) {reached} = {level} THEN min(at_least - floor) {reached}
+                       ELSE 0 END""",
+        base="max(base)",
         cells="max(at_least)",
         top_floor="max(floor)",
     )
@@ -113,15 +133,54 @@ def _block_order(cells: Staged, members: Sequence[str], uniform: bool) -> list[C
 
 
 def _lower_floors(
-    levels: Staged, hot: HotKeys, order: Sequence[Column], lowest: int, cells: Staged
+    levels: Staged,
+    hot: HotKeys,
+    order: Sequence[Column],
+    lowest: int,
+    contract: bool,
+    cells: Staged,
 ) -> Staged:
     *members, floor = cells.frame.columns
-    rated = attach(cells.frame, levels.select("item", "level", "spare"), members, hot=hot)
+    levels = levels.select("item", "level", "spare")
+    rated = attach(cells.frame, levels, members, hot=hot)
+    if contract:
+        rated = attach(cells.frame, _drop_chains(rated, members, levels), members, hot=hot)
     inputs = [f"{member}{suffix}" for suffix in ("", "_level", "_spare") for member in members]
     blocks = rated.repartitionByRange(block_count(cells), *order).select(*inputs, floor)
     return stage(map_blocks(blocks, _lower_block, [*members, floor], lowest=lowest))
 
 
+def _drop_chains(rated: DataFrame, members: Sequence[str], levels: Staged) -> Staged:
+    """Lower every chain of fragile items in which one is about to lose a cell.
+
+    An item with no cell to spare falls when any of its cells sinks, and that sinks the others. So
+    fragile items of one level that share a cell stand or fall together.
+    """
+    ceiling = f"least(floor, {', '.join(f'{member}_level' for member in members)})"
+
+    def fragile(condition: str) -> str:
+        chosen = (f"if({m}_spare = 0 AND {m}_level {condition}, {m}, NULL)" for m in members)
+        return f"array_compact(array({', '.join(chosen)}))"
+
+    cells = rated.selectExpr(
+        fragile(f"= {ceiling}") + " AS tied",
+        fragile(f"BETWEEN {ceiling} + 1 AND floor") + " AS losing",
+    )
+    cells = materialize(cells.where("size(tied) > 1 OR size(losing) > 0"))
+    links = cells.selectExpr("get(tied, 0) AS src", "explode(slice(tied, 2, size(tied))) AS dst")
+    chains = materialize(connected_components(links).toDF("item", "chain"))
+    losers = cells.selectExpr("explode(losing) AS item").distinct()
+    broken = stage(chains.join(losers, "item").select("chain").distinct())
+    fallen = skew_join(chains, broken, ["chain"], "left_semi")
+    return stage(
+        levels.frame.join(fallen, "item", "left").selectExpr(
+            "item",
+            "if(chain IS NULL, level, level - 1) AS level",
+            f"if(chain IS NULL, spare, {_UNBOUNDED}) AS spare",
+        )
+    )
+
+
 def _lower_block(block: np.ndarray, lowest: int) -> np.ndarray:
     items, levels, spares = np.split(block[:-1], 3)
     floors = _Cascade(items, levels, spares, floors=block[-1]).run()

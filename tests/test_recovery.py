@@ -12,10 +12,13 @@ from tests import brute_force
 from tests.odd_tables import odd_edges, odd_events
 from tests.support import assert_same_rows, frame, rows_of, run_sql, stored_rows
 from trefoil import Coloring, draw_colorings, simple_edges
+from trefoil.operators.changes import GraphChange
 from trefoil.operators.resumable import resume_exact_count, resume_trials
 from trefoil.operators.stores import EdgeStore, VertexCountStore
 from trefoil.plans import changes_sql, streams, streams_sql
-from trefoil.sources.batch_tables import BatchLog, KeyedTable
+from trefoil.runtime import folders
+from trefoil.runtime.staging import stage
+from trefoil.sources.batch_tables import BatchLog, KeyedTable, RollingTable
 from trefoil.sources.datasets import stream_line_files, write_line_files
 from trefoil.sources.tables import SCHEMAS, load_colorings, load_table
 from trefoil.streaming.estimates import ColorEstimates, ReservoirEstimates
@@ -173,6 +176,38 @@ def test_counters_survive_compaction(spark, tmp_path):
     assert table.versions().where("k = -1").count() == 2
 
 
+def test_state_folders_stay_few_over_many_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, n int", ["id"])
+    for batch in range(40):
+        table.upsert(batch, spark.range(1, numPartitions=1).withColumn("n", F.lit(batch)))
+        assert len(list(tmp_path.glob("*/batch-*"))) <= 18
+    assert rows_of(table.read().select("id", "n")) == [(0, 39)]
+
+
+def test_what_an_earlier_process_wrote_is_listed_but_neither_read_nor_removed(
+    spark, tmp_path, monkeypatch
+):
+    table = RollingTable(spark, str(tmp_path), "id bigint")
+    table.replace(0, spark.range(5))
+    (inherited,) = map(str, tmp_path.iterdir())
+    monkeypatch.setattr(folders, "_own_folders", set())
+    for batch in (1, 2, 2):
+        table.replace(batch, spark.range(batch))
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert table.superseded() == [inherited] and len(list(tmp_path.iterdir())) == 2
+
+
+@pytest.mark.parametrize("spokes", [50, 50_000])
+def test_the_work_for_a_new_edge_does_not_grow_with_its_hub(spark, spokes):
+    old = spark.range(1, spokes).selectExpr("0L AS src", "id AS dst").union(frame(spark, [(-2, 7)]))
+    new = stage(frame(spark, [(-1, 0), (-2, 0)]))
+    rows = old.selectExpr("*", "true AS old").union(new.frame.selectExpr("*", "false"))
+    change = GraphChange(rows, before="max(old)", after="true")
+    changed = change.changed_edges(new)
+    assert change.wedges(changed).rows == 1
+    assert rows_of(change.changed_triangles(changed)) == [(-2, 0, 7, 1, 1)]
+
+
 def test_an_unfinished_write_is_invisible(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), "id bigint")
     failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped by the test')) AS id")
@@ -199,3 +234,9 @@ def test_a_total_needs_every_triple_and_reuses_stored_ones(spark, tmp_path):
     assert [row[:5] for row in resumed[:2]] == [row[:5] for row in stopped]
     assert [row[5] for row in resumed] == [stopped[0][4] + stopped[1][4]] * 4
     assert resume_exact_count(frame(spark, []), Coloring(2, 5, 6), path, max_steps=0).isEmpty()
+
+
+def test_a_resumable_count_takes_any_number_of_colors(spark, tmp_path):
+    edges = frame(spark, [(0, 1000), (1000, 1), (1, 0)])
+    pieces = resume_exact_count(edges, Coloring(1000, 1, 0), str(tmp_path), 2, max_steps=1)
+    assert rows_of(pieces) == [(0, 0, 0, 1, 0, None), (0, 0, 1, 3, 1, None)]

@@ -5,16 +5,18 @@ usable event by time, then id, decides whether the edge exists.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.operators.edges import ENDS, end_counts, undirected_rows
-from trefoil.operators.graph import Graph
-from trefoil.operators.triangles import VERTICES, by_ascending_id
+from trefoil.functions.measures import in_order
+from trefoil.operators.edges import ENDS, both_directions, end_counts, undirected_rows
+from trefoil.operators.neighbors import smaller_end_first
+from trefoil.operators.triangles import VERTICES
 from trefoil.runtime.aggregates import aggregate, stack
-from trefoil.runtime.joins import attach
-from trefoil.runtime.staging import materialize, stage
+from trefoil.runtime.joins import NO_HOT_KEYS, attach, many_to_many_join, skew_join
+from trefoil.runtime.staging import Staged, stage
 
 # The two values of `op` that change a graph; any other spelling is ignored.
 ADD = "add"
@@ -43,45 +45,82 @@ def latest_decisions(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return aggregate(usable_events(events), key, latest=latest).select(*key, "latest.*")
 
 
-def near_pairs(edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The rows of `edges` that share a vertex with a pair: all that its triangles can use."""
-    touched = stage(end_counts(pairs, by))
-    marked = attach(edges, touched, ENDS, "left", by)
-    return marked.where("coalesce(src_degree, dst_degree) IS NOT NULL").select(*edges.columns)
-
-
-def edge_steps(states: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From pairs with flags `before` and `after` to a `step`: 1 added, -1 removed, 0 kept."""
-    step = "int(coalesce(after, false)) - int(coalesce(before, false)) AS step"
-    return materialize(states.where("before OR after").selectExpr(*by, *ENDS, step))
-
+@dataclass(frozen=True)
+class GraphChange:
+    """A graph before and after a change, as any number of `rows` per pair with `src < dst`.
+
+    `before` and `after` are SQL aggregates over a pair's rows that tell whether it is an edge. An
+    edge's `step` is 1 if it was added, -1 if it was removed and 0 if it stayed. The rows are only
+    scanned: what is shuffled and searched follows from the changed edges. `by` is never null.
+    """
+
+    rows: DataFrame
+    before: str
+    after: str
+    by: Sequence[str] = ()
+
+    def changed_edges(self, pairs: Staged) -> Staged:
+        """`(*by, src, dst, step)` for those of `pairs` that were added or removed."""
+        return stage(self._steps(self.rows, pairs, ENDS, ENDS).where("step != 0"))
+
+    def wedges(self, changed: Staged) -> Staged:
+        """Each changed edge with the other edges at its end that has fewer, and the missing side.
+
+        A hub at the other end costs nothing. Of a triangle's changed edges, only the one opposite
+        the lowest vertex is to report it.
+        """
+        by = list(self.by)
+        ends = changed.repeat(2, lambda edges: end_counts(edges, by))
+        sizes = end_counts(self.rows, by)
+        sizes = stage(skew_join(sizes, ends, [*by, "vertex"], "left_semi", hot=NO_HOT_KEYS))
+        oriented = smaller_end_first(attach(changed.frame, sizes, by=by), "degree")
+        oriented = stage(oriented.selectExpr(*by, "walked AS vertex", "probed", "step"))
+
+        arcs = both_directions(self.rows)
+        spokes = self._steps(arcs, oriented, ["vertex"], ["vertex", "neighbor"])
+        spokes = stage(spokes.withColumnRenamed("step", "spoke_step"))
+        # With both an added and a removed side, a triangle exists neither before nor after.
+        wedges = many_to_many_join(oriented, spokes, [*by, "vertex"]).where(
+            "spoke_step = 0 OR spoke_step = step AND neighbor < probed"
+        )
+        return stage(undirected_rows(wedges.selectExpr("*", "probed AS src", "neighbor AS dst")))
+
+    def changed_triangles(self, changed: Staged) -> DataFrame:
+        """Triangles that appear (`step` 1) or vanish (-1), with their number of `changed_edges`."""
+        wedges = self.wedges(changed)
+        closers = self._steps(self.rows, wedges, ENDS, ENDS).withColumnRenamed("step", "last_step")
+        closed = skew_join(wedges.frame, stage(closers), [*self.by, *ENDS])
+        ascending = zip(in_order("vertex", *ENDS), VERTICES, strict=True)
+        return closed.where("last_step = 0 OR last_step = step AND neighbor < vertex").select(
+            *self.by,
+            *(vertex.alias(name) for vertex, name in ascending),
+            "step",
+            F.expr("abs(step + spoke_step + last_step) AS changed_edges"),
+        )
 
-def triangle_steps(steps: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Triangles that appear (`step` 1) or vanish (-1), with their number of `changed_edges`."""
-    graph = Graph.from_simple_edges(steps, "step", by)
-    sides = "low_mid, low_high, mid_high"
-    # With both an added and a removed side, a triangle exists neither before nor after.
-    return (
-        by_ascending_id(graph.triangles())
-        .selectExpr(
-            *by,
-            *VERTICES,
-            f"int(sign(least({sides}) + greatest({sides}))) AS step",
-            "abs(low_mid + low_high + mid_high) AS changed_edges",
+    def _steps(
+        self, rows: DataFrame, wanted: Staged, on: Sequence[str], ends: Sequence[str]
+    ) -> DataFrame:
+        """The `step` of each edge, past or present, whose rows match a wanted row."""
+        key = [*self.by, *on]
+        keys = wanted.repeat(1, lambda table: table.select(*key).distinct())
+        states = aggregate(
+            skew_join(rows, keys, key, "left_semi"),
+            [*self.by, *ends],
+            before=f"coalesce({self.before}, false)",
+            after=f"coalesce({self.after}, false)",
         )
-        .where("step != 0")
-    )
+        step = "int(after) - int(before) AS step"
+        return states.where("before OR after").selectExpr(*self.by, *ends, step)
 
 
 def changed_triangles(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Triangles in only one of the graphs before and after the feed, 'gained' or 'lost'."""
-    decided = materialize(latest_decisions(events).select(*ENDS, "present"))
-    nearby = near_pairs(undirected_rows(edges.select(*ENDS)), decided)
-    states = aggregate(
-        stack(nearby.selectExpr("*", "true AS original"), decided),
-        ENDS,
-        before="max(original)",
-        after="coalesce(max(present), true)",
+    decided = stage(latest_decisions(events).select(*ENDS, "present"))
+    original = undirected_rows(edges.selectExpr(*ENDS, "true AS original"))
+    change = GraphChange(
+        stack(original, decided.frame), before="max(original)", after="coalesce(max(present), true)"
     )
+    triangles = change.changed_triangles(change.changed_edges(decided))
     outcome = "if(step > 0, 'gained', 'lost') AS outcome"
-    return triangle_steps(edge_steps(states)).selectExpr(*VERTICES, outcome, "changed_edges")
+    return triangles.selectExpr(*VERTICES, outcome, "changed_edges")

@@ -1,20 +1,20 @@
 """Stored graphs that are kept current batch by batch.
 
-Batches carry ascending numbers. A batch writes only what it changes and searches only the part
-of the graph around its pairs; replaying one, whole or in part, has no further effect.
+Batches carry ascending numbers. A batch writes only what it changes and searches only from the
+edges that it changes; replaying one, whole or in part, has no further effect.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trefoil.operators.changes import edge_steps, latest_decisions, near_pairs, triangle_steps
+from trefoil.operators.changes import GraphChange, latest_decisions
 from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import VERTICES, vertex_triangles
-from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.staging import materialize
-from trefoil.sources.batch_tables import BatchLog, KeyedTable
+from trefoil.runtime.aggregates import stack, sum_by
+from trefoil.runtime.staging import stage
+from trefoil.sources.batch_tables import KeyedTable
 
 
 class EdgeStore:
@@ -39,20 +39,18 @@ class EdgeStore:
         """Merge a batch of raw events; return the pairs that it names."""
         return self._table.upsert(batch, latest_decisions(events, self._by))
 
-    def merge_with_steps(self, batch: int, events: DataFrame) -> DataFrame:
-        """Merge a batch; return the `edge_steps` of all edges at the vertices that it names."""
-        named = self.merge(batch, events)
-        versions = self._table.versions(batch)
-        if self._table.batches()[0] < batch:
-            versions = near_pairs(versions, named, self._by)
+    def merge_with_steps(self, batch: int, events: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Merge a batch; return the edges and the triangles that it changes, each with a `step`."""
+        named = stage(self.merge(batch, events))
         decision = "struct(event_time, event_id, present)"
-        states = aggregate(
-            versions,
-            [*ENDS, *self._by],
+        change = GraphChange(
+            self._table.versions(batch),
             before=f"max(if(batch < {batch}, {decision}, NULL)).present",
             after=f"max({decision}).present",
+            by=self._by,
         )
-        return edge_steps(states, self._by)
+        changed = change.changed_edges(named)
+        return changed.frame, change.changed_triangles(changed)
 
     def edges(self) -> DataFrame:
         """The existing edges, with the deciding add's time in `changed_at` if there is one."""
@@ -65,18 +63,16 @@ class GrowingGraph:
 
     def __init__(self, spark: SparkSession, path: str, by: Mapping[str, str] | None = None) -> None:
         self._by = list(by or {})
-        self._log = BatchLog(spark, path, _pair_schema(by))
+        self._table = KeyedTable(spark, path, _pair_schema(by), [*self._by, *ENDS])
 
     def add(self, batch: int, links: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Add rows with `src < dst`; return the new edges and the triangles that they close."""
-        key = [*self._by, *ENDS]
-        steps = links.selectExpr(*key, "1 AS step")
-        if any(earlier < batch for earlier in self._log.batches()):
-            older = near_pairs(self._log.read(last=batch - 1), links, self._by)
-            steps = steps.union(older.selectExpr(*key, "0 AS step"))
-        steps = materialize(aggregate(steps, key, step="min(step)"))
-        new = self._log.append(batch, steps.where("step = 1"))
-        return new, triangle_steps(steps, self._by).select(*self._by, *VERTICES)
+        offered = stage(links.select(*self._by, *ENDS).distinct())
+        rows = stack(self._table.versions_before(batch), offered.frame)
+        change = GraphChange(rows, before="count(batch) > 0", after="true", by=self._by)
+        new = change.changed_edges(offered)
+        closed = change.changed_triangles(new).select(*self._by, *VERTICES)
+        return self._table.upsert(batch, new.frame), closed
 
 
 class VertexCountStore:
@@ -98,11 +94,9 @@ class VertexCountStore:
 
     def apply(self, batch: int, events: DataFrame) -> None:
         """Merge raw events, upsert the vertices they change and delete those left without edges."""
-        steps = self._edges.merge_with_steps(batch, events)
-        ends = steps.where("step != 0").selectExpr(
-            "explode(array(src, dst)) AS vertex", "step AS degree"
-        )
-        corners = triangle_steps(steps).selectExpr(
+        edges, triangles = self._edges.merge_with_steps(batch, events)
+        ends = edges.selectExpr("explode(array(src, dst)) AS vertex", "step AS degree")
+        corners = triangles.selectExpr(
             "explode(array(v1, v2, v3)) AS vertex",
             "step AS triangles",
             "int(step > 0) AS gained",

@@ -52,9 +52,9 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+def finished_folders(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
     """Names of the folders under `parent` whose Spark write ran to its end."""
-    file_system, markers = _locate(spark, f"{parent}/*/_SUCCESS")
+    file_system, markers = _locate(spark, f"{parent}/{prefix}*/_SUCCESS")
     found = file_system.globStatus(markers) or []
     return sorted(marker.getPath().getParent().getName() for marker in found)
 

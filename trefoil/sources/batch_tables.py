@@ -2,6 +2,9 @@
 
 Every write goes to a fresh folder and counts only once Spark has marked it finished. So a
 stopped job leaves nothing half-visible, nothing is overwritten, and a replayed batch is skipped.
+
+Folders that a newer one supersedes are removed if this process wrote them. Those left by earlier
+processes are no longer read, and `superseded` lists them for their owner to expire.
 """
 
 from collections.abc import Callable, Sequence
@@ -37,58 +40,76 @@ class BatchLog:
 
     def read(self, first: int = 0, last: int | None = None) -> DataFrame:
         """The rows of the batches from `first` to `last`, both included."""
-        wanted = [
-            folder
-            for batch, folder in self._folders().items()
-            if first <= batch and (last is None or batch <= last)
-        ]
-        if not wanted:
-            return literal_table(self._spark, self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*wanted)
+        stored = self._folders(first if first == last else None)
+        return self._read([stored[n] for n in stored if first <= n and (last is None or n <= last)])
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, or of the last one below `before`."""
-        last = max((b for b in self._folders() if before is None or b < before), default=-1)
+        stored = before and self._folders(before - 1) or self._folders()
+        last = max((batch for batch in stored if before is None or batch < before), default=-1)
         return self.read(last, last).drop("batch")
 
+    def has(self, batch: int) -> bool:
+        """Whether the batch is stored."""
+        return bool(self._folders(batch))
+
     def append(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch unless it is stored already, and return it as stored."""
-        if batch not in self._folders():
+        if not self.has(batch):
             schema = StructType.fromDDL(self._schema)
             writer = rows.withColumn("batch", F.lit(batch)).to(schema).write
-            folder = folders.fresh_folder(self._path, f"batch-{batch:010d}")
+            folder = folders.fresh_folder(self._path, _label(batch))
             writer.option(_MARK_FINISHED, "true").parquet(folder)
         return self.read(batch, batch).drop("batch")
 
-    def append_unseen(self, batch: int, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Store and return the distinct rows whose non-null `key` no earlier batch holds."""
-        unseen = rows.distinct()
-        if any(earlier < batch for earlier in self._folders()):
-            offered = stage(unseen)
-            history = self.read(last=batch - 1).select(*key)
-            # Narrowing the history to the offered keys first spares it a shuffle.
-            known = skew_join(history, offered.select(*key), key, "left_semi", hot=NO_HOT_KEYS)
-            unseen = offered.frame.join(known, list(key), "left_anti")
-        return self.append(batch, unseen)
-
-    def forget_before(self, batch: int) -> None:
-        """Free the space of earlier batches, as far as this process wrote them."""
-        for earlier, folder in self._folders().items():
-            if earlier < batch:
-                folders.remove_if_own(self._spark, folder)
-
-    def _folders(self) -> dict[int, str]:
-        names = folders.finished_folders(self._spark, self._path)
+    def folders_before(self, batch: int) -> list[str]:
+        """Where the earlier batches are stored."""
+        return [folder for earlier, folder in self._folders().items() if earlier < batch]
+
+    def _folders(self, batch: int | None = None) -> dict[int, str]:
+        """The folders of all stored batches, or of just one without looking into the others."""
+        prefix = "" if batch is None else _label(batch)
+        names = folders.finished_folders(self._spark, self._path, prefix)
         return {int(name.split("-")[1]): f"{self._path}/{name}" for name in names}
 
+    def _read(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self._spark, self._schema).limit(0)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+
+class RollingTable:
+    """A small table that each batch replaces as a whole."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
+        self._spark = spark
+        self._versions = BatchLog(spark, path, schema)
+
+    def has(self, batch: int) -> bool:
+        """Whether the batch has replaced the table already."""
+        return self._versions.has(batch)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._versions.latest()
+
+    def replace(self, batch: int, rows: DataFrame) -> None:
+        """Make `rows` the table's contents, unless the batch has done so already."""
+        self._versions.append(batch, rows)
+        _remove_own(self._spark, self.superseded())
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read."""
+        return self._versions.folders_before(self._versions.next_batch() - 1)
+
 
 class KeyedTable:
     """A table with one row per key, changed by upserts.
 
     An upsert writes only its own rows; readers take, per key, the version that is greatest in
     the `newest` columns. A version that meets the SQL condition `deleted` deletes its key. Every
-    `compact_every` batches the versions are folded into a snapshot, which bounds the cost of
-    reading.
+    `compact_every` batches the versions are folded into a snapshot, which bounds the folders
+    that are read and kept.
     """
 
     def __init__(
@@ -101,6 +122,7 @@ class KeyedTable:
         deleted: str = "false",
         compact_every: int = 16,
     ) -> None:
+        self._spark = spark
         self._changes = BatchLog(spark, f"{path}/changes", schema)
         self._snapshots = BatchLog(spark, f"{path}/snapshots", f"{schema}, written_in bigint")
         self._key = list(key)
@@ -108,10 +130,6 @@ class KeyedTable:
         self._deleted = deleted
         self._compact_every = compact_every
 
-    def batches(self) -> list[int]:
-        """The numbers of the applied batches, ascending."""
-        return self._changes.batches()
-
     def read(self) -> DataFrame:
         """The current rows, each with the `batch` that wrote it."""
         return self._newest_versions(self.versions()).where(f"NOT ({self._deleted})")
@@ -120,34 +138,41 @@ class KeyedTable:
         """The rows of the latest batch, deletions included."""
         return self._changes.latest()
 
-    def versions(self, last: int | None = None) -> DataFrame:
-        """Enough row versions to tell the table's state both before and after batch `last`."""
-        usable = [batch for batch in self._snapshots.batches() if last is None or batch < last]
-        if not usable:
-            return self._changes.read(last=last)
-        snapshot = self._snapshots.read(usable[-1], usable[-1]).drop("batch")
-        later = self._changes.read(usable[-1] + 1, last)
-        return later.unionByName(snapshot.withColumnRenamed("written_in", "batch"))
+    def versions(self, batch: int | None = None) -> DataFrame:
+        """Enough row versions to tell the table's state both before and after `batch`, or now."""
+        return self._versions(self._snapshot_before(batch), batch)
+
+    def versions_before(self, batch: int) -> DataFrame:
+        """Enough row versions to tell the table's state before `batch`."""
+        return self._versions(self._snapshot_before(batch), batch - 1)
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Apply at most one row per key, unless the batch is applied already; return its rows."""
-        applied = self.batches()
+        applied = self._changes.batches()
         if applied and batch < applied[-1] and batch not in applied:
             raise ValueError(f"Batch {batch} cannot follow batch {applied[-1]}")
         stored = self._changes.append(batch, rows)
-        if batch not in applied and (len(applied) + 1) % self._compact_every == 0:
-            self._snapshots.append(batch, self.read().withColumnRenamed("batch", "written_in"))
+        if batch not in applied:
+            folded = self._snapshot_before(batch)
+            if sum(earlier > folded for earlier in applied) + 1 >= self._compact_every:
+                self._snapshots.append(batch, self.read().withColumnRenamed("batch", "written_in"))
+            _remove_own(self._spark, self.superseded())
         return stored
 
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read, not even if the latest batch is replayed."""
+        folded = self._snapshot_before(self._changes.next_batch() - 1)
+        return self._snapshots.folders_before(folded) + self._changes.folders_before(folded + 1)
+
     def combine(
         self, batch: int, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> DataFrame:
         """Upsert `merge(rows, stored)`, where `stored` holds the earlier rows of the same keys."""
-        if not any(earlier < batch for earlier in self.batches()):
+        if not self._changes.batches():
             return self.upsert(batch, rows)
         changed = stage(rows)
-        keys = changed.select(*self._key)
-        stored = skew_join(self.versions(batch - 1), keys, self._key, "left_semi", hot=NO_HOT_KEYS)
+        keys, earlier = changed.select(*self._key), self.versions_before(batch)
+        stored = skew_join(earlier, keys, self._key, "left_semi", hot=NO_HOT_KEYS)
         return self.upsert(batch, merge(changed.frame, self._newest_versions(stored)))
 
     def increment(self, batch: int, deltas: DataFrame, counters: Sequence[str]) -> DataFrame:
@@ -158,7 +183,27 @@ class KeyedTable:
 
         return self.combine(batch, deltas, add)
 
+    def _snapshot_before(self, batch: int | None) -> int:
+        usable = (folded for folded in self._snapshots.batches() if batch is None or folded < batch)
+        return max(usable, default=-1)
+
+    def _versions(self, folded: int, last: int | None) -> DataFrame:
+        later = self._changes.read(folded + 1, last)
+        if folded < 0:
+            return later
+        snapshot = self._snapshots.read(folded, folded).drop("batch")
+        return later.unionByName(snapshot.withColumnRenamed("written_in", "batch"))
+
     def _newest_versions(self, versions: DataFrame) -> DataFrame:
         others = [name for name in versions.columns if name not in (*self._key, *self._newest)]
         newest = f"max(struct({', '.join([*self._newest, *others])}))"
         return aggregate(versions, self._key, newest=newest).select(*self._key, "newest.*")
+
+
+def _label(batch: int) -> str:
+    return f"batch-{batch:010d}"
+
+
+def _remove_own(spark: SparkSession, paths: Sequence[str]) -> None:
+    for path in paths:
+        folders.remove_if_own(spark, path)

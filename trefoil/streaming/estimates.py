@@ -9,7 +9,7 @@ from trefoil.arguments import require_positive
 from trefoil.functions.coloring import Coloring
 from trefoil.functions.literals import for_each, literal_table
 from trefoil.functions.measures import uniform
-from trefoil.operators.changes import added_links, triangle_steps, usable_events
+from trefoil.operators.changes import added_links, usable_events
 from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import Graph
 from trefoil.operators.stores import EdgeStore
@@ -17,7 +17,7 @@ from trefoil.operators.trials import in_keeping_trials, require_trials, with_med
 from trefoil.runtime.aggregates import sum_by
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import stage
-from trefoil.sources.batch_tables import BatchLog
+from trefoil.sources.batch_tables import BatchLog, RollingTable
 from trefoil.streaming.job import StreamJob
 
 
@@ -41,14 +41,13 @@ class ColorEstimates(StreamJob):
         return in_keeping_trials(usable_events(stream).drop("received_at"), self._colorings, ENDS)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        steps = self.samples.merge_with_steps(batch, rows)
-        changed = triangle_steps(steps, list(self._TRIAL))
+        edges, triangles = self.samples.merge_with_steps(batch, rows)
         totals = sum_by(
             ["trial"],
             literal_table(self.spark, "trial bigint", [(c.trial,) for c in self._colorings]),
             self.estimates.latest(before=batch).drop("median_estimate"),
-            steps.selectExpr("trial", "step AS kept_edges"),
-            changed.selectExpr("trial", "bigint(step) * colors * colors AS estimate"),
+            edges.selectExpr("trial", "step AS kept_edges"),
+            triangles.selectExpr("trial", "bigint(step) * colors * colors AS estimate"),
         )
         self.estimates.append(batch, with_median(totals))
 
@@ -72,7 +71,8 @@ class ReservoirEstimates(StreamJob):
         require_positive(budget=min(budgets))
         schema = "budget int, threshold double, kept_edges bigint, estimate double"
         self.estimates = BatchLog(spark, f"{folder}/estimates", schema)
-        self.sample = BatchLog(spark, f"{folder}/sample", "src bigint, dst bigint, priority double")
+        pairs = "src bigint, dst bigint, priority double"
+        self.sample = RollingTable(spark, f"{folder}/sample", pairs)
         self._budgets = sorted(set(budgets))
         self._seed = seed
 
@@ -81,14 +81,14 @@ class ReservoirEstimates(StreamJob):
 
     def apply(self, batch: int, rows: DataFrame) -> None:
         # The sample is written last, so its presence marks the batch as done.
-        if batch in self.sample.batches():
+        if self.sample.has(batch):
             return
         capacity = self._budgets[-1]
         published = self.estimates.latest(before=batch).select("budget", "threshold")
         thresholds = dict.fromkeys(self._budgets, 1.0) | dict(published.take(len(self._budgets)))
         contenders = rows.where(F.col("priority") < thresholds[capacity])
         ranked = with_position(
-            self.sample.latest(before=batch).unionByName(contenders).distinct(),
+            self.sample.read().unionByName(contenders).distinct(),
             [],
             ["priority", *ENDS],
         )
@@ -99,8 +99,7 @@ class ReservoirEstimates(StreamJob):
 
         kept = leading.frame.where(f"position <= {capacity}")
         self.estimates.append(batch, self._estimate(kept, leading.rows, thresholds))
-        self.sample.append(batch, kept)
-        self.sample.forget_before(batch)
+        self.sample.replace(batch, kept)
 
     def result(self) -> DataFrame:
         return self.estimates.latest().drop("threshold")

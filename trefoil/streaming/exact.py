@@ -1,4 +1,4 @@
-"""Streaming jobs that keep exact triangle results. Each searches only around a batch's edges."""
+"""Streaming jobs that keep exact triangle results. Each searches only from a batch's edges."""
 
 from datetime import timedelta
 
@@ -9,9 +9,11 @@ from trefoil.operators.changes import ADD, added_links, is_usable, usable_events
 from trefoil.operators.edges import ENDS, undirected_rows
 from trefoil.operators.stores import GrowingGraph, VertexCountStore
 from trefoil.runtime.aggregates import sum_by
-from trefoil.sources.batch_tables import BatchLog
+from trefoil.sources.batch_tables import BatchLog, KeyedTable
 from trefoil.sources.tables import SCHEMAS
-from trefoil.streaming.job import StreamJob
+from trefoil.streaming.job import StreamJob, first_arrivals
+
+_DAY = ("event_date",)
 
 
 class ClosedTriangles(StreamJob):
@@ -46,33 +48,30 @@ class DailyTriangles(StreamJob):
         super().__init__(spark, folder)
         counts = "on_time_events bigint, late_events bigint, edges bigint, triangles bigint"
         self.late_events = BatchLog(spark, f"{folder}/late_events", SCHEMAS["edge_events"])
-        self._seen = BatchLog(spark, f"{folder}/events", SCHEMAS["edge_events"])
         self._graphs = GrowingGraph(spark, f"{folder}/edges", {"event_date": "date"})
-        self._days = BatchLog(spark, f"{folder}/days", f"event_date date, {counts}")
+        self._days = KeyedTable(spark, f"{folder}/days", f"event_date date, {counts}", _DAY)
         self._allowed_delay = allowed_delay
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_usable([ADD]))
+        return first_arrivals(stream.where(is_usable([ADD])), ["event_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        fresh = self._seen.append_unseen(batch, rows, ["event_id"])
-        dated = fresh.withColumn("event_date", F.expr("date(event_time)"))
+        dated = rows.withColumn("event_date", F.expr("date(event_time)"))
         is_late = F.expr("received_at - event_time") > F.lit(self._allowed_delay)
         on_time, late = dated.where(~is_late), dated.where(is_late)
         self.late_events.append(batch, late)
         new_edges, closed = self._graphs.add(batch, undirected_rows(on_time))
-        totals = sum_by(
-            ["event_date"],
-            self._days.latest(before=batch),
+        counts = sum_by(
+            _DAY,
             on_time.selectExpr("event_date", "1 AS on_time_events"),
             late.selectExpr("event_date", "1 AS late_events"),
             new_edges.selectExpr("event_date", "1 AS edges"),
             closed.selectExpr("event_date", "1 AS triangles"),
         )
-        self._days.append(batch, totals)
+        self._days.increment(batch, counts, counts.columns[1:])
 
     def result(self) -> DataFrame:
-        return self._days.latest()
+        return self._days.read().drop("batch")
 
 
 class LiveVertexTriangles(StreamJob):

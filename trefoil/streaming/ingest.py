@@ -6,74 +6,79 @@ from trefoil.operators.changes import added_links
 from trefoil.operators.edges import ENDS, undirected_rows
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.sources.batch_tables import BatchLog, KeyedTable
-from trefoil.sources.datasets import FILE_KEY
+from trefoil.sources.datasets import FILE_KEY, to_real_names
 from trefoil.sources.edge_list import parse_lines
-from trefoil.streaming.job import StreamJob
+from trefoil.streaming.job import StreamJob, first_arrivals
 
 
 class EdgeFileIngest(StreamJob):
-    """Loads the lines of `stream_line_files` into `edges` or `quarantine`, and keeps totals."""
+    """Loads the lines of `stream_line_files` into `edges` or `quarantine`, and keeps totals.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    `inbox` is the root under which the files arrive, by default `<folder>/inbox`.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str | None = None) -> None:
         super().__init__(spark, folder)
+        self._inbox = inbox or f"{folder}/inbox"
         file = "dataset string, file_name string"
         pair = "src bigint, dst bigint"
         verdict = "line string, problem string"
         counts = "good_lines bigint, bad_lines bigint, edges bigint"
         self.edges = BatchLog(spark, f"{folder}/edges", f"{file}, {pair}")
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", f"{file}, {verdict}")
-        self._pairs = BatchLog(spark, f"{folder}/pairs", f"dataset string, {pair}")
-        self._ledger = BatchLog(spark, f"{folder}/ledger", f"{file}, {counts}")
+        self._ledger = KeyedTable(spark, f"{folder}/ledger", f"{file}, {counts}", FILE_KEY)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Every line, and with `is_new` each pair that its dataset has not had before."""
         only_bad_text = "if(problem IS NULL, NULL, line) AS line"
-        return parse_lines(stream).selectExpr(*FILE_KEY, *ENDS, "problem", only_bad_text)
+        lines = parse_lines(stream).selectExpr(*FILE_KEY, *ENDS, "problem", only_bad_text)
+        pairs = undirected_rows(lines.select("dataset", *ENDS))
+        # New pairs are booked under the empty name, which no file's folder can have.
+        new = first_arrivals(pairs, pairs.columns).selectExpr("*", "'' AS file_name", "true is_new")
+        return stack(lines.selectExpr("*", "false AS is_new"), new)
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        good = self.edges.append(batch, rows.where("problem IS NULL"))
-        bad = self.quarantine.append(batch, rows.where("problem IS NOT NULL"))
-        pairs = undirected_rows(good).drop("file_name")
-        new_pairs = self._pairs.append_unseen(batch, pairs, pairs.columns)
-        counts = sum_by(
-            FILE_KEY,
-            good.selectExpr(*FILE_KEY, "1 AS good_lines"),
-            bad.selectExpr(*FILE_KEY, "1 AS bad_lines"),
-            new_pairs.selectExpr("dataset", "1 AS edges"),
-        )
-        self._ledger.append(batch, counts)
+        lines = to_real_names(rows.where("NOT is_new"), self._inbox)
+        self.edges.append(batch, lines.where("problem IS NULL"))
+        self.quarantine.append(batch, lines.where("problem IS NOT NULL"))
+        counters = {
+            "good_lines": "count_if(problem IS NULL AND NOT is_new)",
+            "bad_lines": "count(problem)",
+            "edges": "count_if(is_new)",
+        }
+        self._ledger.increment(batch, aggregate(rows, FILE_KEY, **counters), list(counters))
 
     def result(self) -> DataFrame:
         """Per dataset: its files, good and bad lines, and distinct undirected edges."""
-        return aggregate(
+        totals = aggregate(
             self._ledger.read(),
             ["dataset"],
-            files="count(DISTINCT file_name)",
+            files="count_if(file_name != '')",
             good_lines="sum(good_lines)",
             bad_lines="sum(bad_lines)",
             edges="sum(edges)",
         )
+        return to_real_names(totals, self._inbox, ["dataset"])
 
 
 class DistinctEdges(StreamJob):
     """Keeps one row per added pair, with its first and last add and its number of add events.
 
-    Events count however late they come, so the ids seen are kept for good, in a stored log rather
-    than in executor memory.
+    Events count however late they come, so the ids seen are kept for good, in Spark's state store.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         pair = "src bigint, dst bigint"
-        event = "event_id bigint, event_time timestamp_ntz"
         summary = "first_added timestamp_ntz, last_added timestamp_ntz, adds bigint"
-        self._seen = BatchLog(spark, f"{folder}/events", f"{pair}, {event}")
         self._edges = KeyedTable(spark, f"{folder}/edges", f"{pair}, {summary}", ENDS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return added_links(stream).select(*ENDS, "event_id", "event_time")
+        adds = added_links(stream).select(*ENDS, "event_id", "event_time")
+        return first_arrivals(adds, ["event_id"])
 
     def apply(self, batch: int, rows: DataFrame) -> None:
-        fresh = self._seen.append_unseen(batch, rows, ["event_id"]).selectExpr(
+        fresh = rows.selectExpr(
             *ENDS, "event_time AS first_added", "event_time AS last_added", "1 AS adds"
         )
         self._edges.combine(batch, _summarize_adds(fresh), _summarize_adds)

@@ -1,19 +1,41 @@
 """The frame that all streaming jobs share."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trefoil.runtime.staging import stage, temporary_tables
 from trefoil.sources.tables import SCHEMAS
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+_starting = threading.Lock()
+
 
 def stream_events(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """Read edge events as they arrive in a Parquet folder; `options` go to the file source."""
     return spark.readStream.schema(SCHEMAS["edge_events"]).options(**options).parquet(path)
 
 
+def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, in the batch where it first arrives. No watermark drops a late one.
+
+    Spark's de-duplication has no map side, so copies are merged before they reach one task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return stream.mapInArrow(merge_copies, stream.schema).dropDuplicates(list(key))
+
+
 class StreamJob(ABC):
     """A job whose checkpoint and tables all live in one shared `folder`.
 
@@ -44,7 +66,8 @@ class StreamJob(ABC):
             .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _starting, _state_on_disk(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived, then stop."""
@@ -54,3 +77,16 @@ class StreamJob(ABC):
         with temporary_tables():
             # Jobs read a batch several times; staging reads and prepares its source only once.
             self.apply(batch, stage(rows, session=self.spark).frame)
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started in the block keep their state in RocksDB, unless another store is set."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE_SETTING)

@@ -15,8 +15,11 @@ TEST_SETTINGS = {
     # On tiny inputs, compiling generated code costs more than it saves.
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    # The same goes for the JVM's optimising compiler.
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+    ),
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.buffer.pageSize": "1m",
 }
 

@@ -22,9 +22,12 @@ def jobs_with_sql():
 
 JOBS = dict(jobs_with_sql())
 
+# Spark's own defaults, which the other tests turn off for speed.
+GENERATED_CODE = {"spark.sql.codegen.wholeStage": True, "spark.sql.codegen.factoryMode": "FALLBACK"}
+
 # The fixture that holds each set of tables, and the settings to run it with.
 SCENARIOS = {
-    "generated": ("data_dir", {}),
+    "generated": ("data_dir", GENERATED_CODE),
     "odd and salted": ("odd_dir", TINY_LIMITS),
     "empty": ("empty_dir", {}),
 }

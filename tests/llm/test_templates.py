@@ -88,6 +88,7 @@ def test_odd_rows(spark):
         ('<p>x<span hidden>y</span><span style="display: none">z</span></p>', "x"),
         ("<div>out</div><main>in<article><header><h1>T</h1></header>x</article></main>", "T x"),
         ('<article>x</article><div class="comments"><article>a long reply</article></div>', "x"),
+        ("<article><h1>T</h1>x<article>reply</article></article><article>teaser", "T x"),
         ('<form><div class="sidebar-layout"><h1>T</h1><p>story</p><aside>s</aside>', "T story"),
         ('<div><a href="/">Home</a></div><div><p>the story</p><p><a>source</a>', "the story source"),
         ('<ul><li class="ad">buy<li>one<li>two</ul><table><tr><td>a<td>b</table>', "one two a b"),

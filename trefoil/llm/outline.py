@@ -53,9 +53,6 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 # Python refuses to convert a very long number; eight digits are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
-# Deeper elements are only hashed as part of their ancestors, which keeps outlines linear in size.
-_LISTED_DEPTH = 64
-
 # Outside the body, a block is a menu if over this share of it is link text.
 _LINK_SHARE = 0.7
 
@@ -88,8 +85,9 @@ def outline_page(html: str, use_hints: bool) -> dict:
         if element.kind == "furniture" and not wraps:
             element.mark(furniture)
 
-    candidates = [element for element in elements if 0 in furniture[element.first : element.end]]
-    marked = [element for element in candidates if element.kind == "article"]
+    candidates = [element for element in elements if element.meets(furniture, 0)]
+    articles = [element for element in candidates if element.kind == "article"]
+    marked = [element for element in articles if element.holds_title] or articles
     marked = marked or [element for element in candidates if element.kind == "main"]
     for element in marked or sorted(candidates, key=lambda element: element.prose)[-1:]:
         element.mark(body)
@@ -102,9 +100,9 @@ def outline_page(html: str, use_hints: bool) -> dict:
         "blocks": blocks,
         "furniture": [place for place, unwanted in enumerate(furniture) if unwanted],
         "subtrees": [
-            (_number(e.digest), e.first, e.end - 1, zone * (1 in body[e.first : e.end]))
-            for e in elements
-            if 0 < e.depth <= _LISTED_DEPTH
+            (_number(element.digest), element.first, element.end - 1, zone * element.meets(body, 1))
+            for element in elements
+            if element.depth
         ],
         "content": _number(xxhash.xxh64(content)),
     }
@@ -129,6 +127,9 @@ class _Element:
     def mark(self, flags: bytearray) -> None:
         flags[self.first : self.end] = b"\1" * (self.end - self.first)
 
+    def meets(self, flags: bytearray, value: int) -> bool:
+        return flags.find(value, self.first, self.end) >= 0
+
 
 class _Outliner(HTMLParser):
     """Collects blocks and the elements around them, closing what the page leaves open."""
@@ -204,7 +205,10 @@ class _Outliner(HTMLParser):
             hints |= _name_words(tag, attributes) & _FURNITURE_WORDS
         if hints - ({"header"} if in_article else set()):
             return "furniture"
-        return "article" if "article" in (tag, role) else None
+        if "article" in (tag, role):
+            # HTML marks up a reader's comment as an article within the article.
+            return "furniture" if in_article else "article"
+        return None
 
     def _close_from(self, place: int) -> None:
         while len(self._open) > place:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trefoil.llm.batches import Columns, as_bytes, map_rows
@@ -82,8 +82,11 @@ def _template_blocks(outlines: DataFrame, min_pages: int, body_share: float) ->
                            ELSE {body_share}D * site_pages + {min_pages} END"""
     matched = skew_join(subtrees.drop("content"), recurring, key, hot=hot)
     ranges = gather(matched.where(f"pages >= {needed}").select("page", "first", "last"), ["page"])
-    blocks = "array_distinct(flatten(collect_list(sequence(first, last))))"
-    return stage(aggregate(ranges, ["page"], template=blocks))
+    in_page_order = Window.partitionBy("page").orderBy("first", F.desc("last"))
+    reached = F.max("last").over(in_page_order.rowsBetween(Window.unboundedPreceding, -1))
+    outermost = ranges.withColumn("reached", reached).where("last > nvl(reached, -1)")
+    blocks = "flatten(collect_list(sequence(first, last)))"
+    return stage(aggregate(outermost, ["page"], template=blocks))
 
 
 def _outline(use_hints: bool, pages: pa.Array) -> Columns:

@@ -83,6 +83,7 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
         switches = sum(one != other for one, other in pairwise(path))
         return sum(row[state] for row, state in zip(rows, path)) - penalty * switches
 
-    for rows, path in zip(np.split(scores, cuts), np.split(viterbi(scores, lengths, penalty), cuts)):
+    paths = np.split(viterbi(scores, lengths, penalty), cuts)
+    for rows, path in zip(np.split(scores, cuts), paths):
         best = max(worth(rows, other) for other in product(range(3), repeat=len(rows)))
         assert worth(rows, path) == pytest.approx(best)

@@ -41,7 +41,7 @@ def check_mix(rows, result):
         members = by_source[source]
         assert {row.source_size for row in members} == {sizes[source]}
         assert all(row.target == pytest.approx(target) for row in members)
-        assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in members)
+        assert all(int(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in members)
         assert all(row.taken == row.copies * row.size for row in members)
         assert sum(row.rate * row.size for row in members) == pytest.approx(target, abs=0.5)
         miss = abs(sum(row.taken for row in members) - target)

@@ -45,7 +45,8 @@ def test_classes_that_differ_only_in_spread(spark):
     pooled = sum(len(members) * np.cov(members.T, bias=True) for members in classes) / 600
     densities = []
     for members in classes:
-        blend = (len(members) * np.cov(members.T, bias=True) + size * pooled) / (len(members) + size)
+        scatter = len(members) * np.cov(members.T, bias=True)
+        blend = (scatter + size * pooled) / (len(members) + size)
         covariance = 0.75 * blend + np.diag(0.25 * blend.diagonal() + 1e-4)
         centred = points - members.mean(axis=0)
         distances = (centred @ np.linalg.inv(covariance) * centred).sum(axis=1)
@@ -58,7 +59,8 @@ def test_odd_texts_and_labels(spark, tiny_limits, tmp_path):
     # Made-up spam: prose with symbols after every word.
     docs = [(n, prose(n, 50).replace(" ", " " if n % 2 else "$$$ ")) for n in range(60)]
     docs += [*enumerate(ODD_TEXTS, 100), (None, prose(1, 50)), (200, prose(1, 300_000)), docs[0]]
-    labels = [(n, n % 2) for n in range(60)] * 2 + [(None, 1), (0, 1), (1, None), (999, 0), (103, 7)]
+    labels = [(n, n % 2) for n in range(60)] * 2
+    labels += [(None, 1), (0, 1), (1, None), (999, 0), (103, 7)]
     result = classify(spark, tmp_path, docs, labels)
     assert len(result) == len(docs)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in result)

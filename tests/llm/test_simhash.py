@@ -74,7 +74,7 @@ def test_null_and_repeated_ids(spark):
     rows = [(5, one), (5, one), (9, one), (None, one), (5, two), (None, three), (None, three)]
     rows += [(7, four), (7, four.upper())]
     docs = with_clashes(table(spark, rows))
-    expected = [(5, 5), (5, 5), (9, 5), (None, 5), (5, 5), (None, None), (None, None), (7, 7), (7, 7)]
+    expected = [(5, 5), (5, 5), (9, 5), (None, 5), (5, 5), *[(None, None), (7, 7)] * 2]
     assert_same_rows(simhash.near_duplicate_groups(docs).drop("fingerprint"), expected)
 
     kept = simhash.drop_near_duplicates(docs)

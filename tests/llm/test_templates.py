@@ -14,12 +14,14 @@ from trefoil.llm.outline import outline_page
 from trefoil.llm.templates import extract_main_text
 
 NOTICE = "We bake fresh bread every morning."
+FRAGMENTS = "<p> </p> <li> <td> <tr> <b> </b> <a> <svg> <nav> </nav> <article> x <".split()
 
 
 def unmarked_page(*paragraphs):
     """A page whose markup gives no hint of what is template."""
     story = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
-    return f'<div class="a{len(story)}"><p>{NOTICE}</p></div><div>{story}</div><div>Since 1902</div>'
+    top = f'<div class="a{len(story)}"><p>{NOTICE}</p></div>'
+    return f"{top}<div>{story}</div><div>Since 1902</div>"
 
 
 def texts(spark, rows, **options):
@@ -54,7 +56,7 @@ def test_recurring_subtrees_go_per_host_without_any_hint(spark, tiny_limits):
 def test_copied_pages_and_shared_quotations_are_no_template(spark):
     stories = [[prose(n, 40)] for n in range(10)] + [[prose(50, 40)]] * 30
     stories += [[prose(n, 40), "A much quoted line."] for n in range(60, 64)]
-    rows = [(n, f"http://bakery.test/{n}", unmarked_page(*story)) for n, story in enumerate(stories)]
+    rows = [(n, f"//bakery.test/{n}", unmarked_page(*story)) for n, story in enumerate(stories)]
     assert texts(spark, rows) == {n: " ".join(story) for n, story in enumerate(stories)}
 
 
@@ -90,7 +92,7 @@ def test_odd_rows(spark):
         ('<article>x</article><div class="comments"><article>a long reply</article></div>', "x"),
         ("<article><h1>T</h1>x<article>reply</article></article><article>teaser", "T x"),
         ('<form><div class="sidebar-layout"><h1>T</h1><p>story</p><aside>s</aside>', "T story"),
-        ('<div><a href="/">Home</a></div><div><p>the story</p><p><a>source</a>', "the story source"),
+        ('<div><a href="/">Home</a></div><div><p>a story</p><p><a>source</a>', "a story source"),
         ('<ul><li class="ad">buy<li>one<li>two</ul><table><tr><td>a<td>b</table>', "one two a b"),
         ("<b><p>one</b> two</p>three</i></div><![odd[ x ]]>", "one two three"),
         ('<pre><span class="comment"># note</span></pre><h2 id="related">R</h2>', "# note R"),
@@ -100,7 +102,8 @@ def test_markup(page, expected):
     assert text_by_hints(page) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <b> </b> <a> <svg> <nav> </nav> x <".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_tag_soup_gives_a_sound_outline(parts):
     outline = outline_page("".join(parts), use_hints=True)
-    assert all(0 <= first <= last < len(outline["blocks"]) for _, first, last, _ in outline["subtrees"])
+    for _, first, last, _ in outline["subtrees"]:
+        assert 0 <= first <= last < len(outline["blocks"])

@@ -43,7 +43,8 @@ def test_odd_rows_and_the_edge_of_the_threshold(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(100 + n, vector) for n, vector in enumerate(unusable)]
     rows += [(1, [1.0, 0.0]), (2, at(0.9 + 1e-12)), (3, [0.9 - 1e-12, -at(0.9 - 1e-12)[1]])]
-    rows += [(4, [0.0, 0.0, 1e300]), (None, [0.0, 0.0, 1e-300]), (5, [1.0]), (5, [1.0]), (None, None)]
+    rows += [(4, [0.0, 0.0, 1e300]), (None, [0.0, 0.0, 1e-300])]
+    rows += [(5, [1.0]), (5, [1.0]), (None, None)]
     expected = [(100 + n, 0, 100 + n, True) for n in range(len(unusable))]
     expected += [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 1, 4, True)]
     expected += [(None, 1, 4, False), (5, 1, 5, True), (5, 1, 5, True), (None, 0, None, True)]

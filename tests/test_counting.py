@@ -15,7 +15,7 @@ from tests.support import frame, rows_of
 from trefoil import Coloring, Graph
 from trefoil.functions.coloring import share_color_in_any
 from trefoil.operators.accuracy import trials_until_stable
-from trefoil.operators.trials import cheaper_apart
+from trefoil.operators.trials import cheaper_apart, trial_array
 
 PARITY = Coloring(colors=2, a=1, b=0)
 
@@ -109,7 +109,7 @@ def test_samples_are_searched_apart_while_that_is_cheaper(colors, repetitions, a
 
 
 def test_the_union_of_samples_has_no_term_per_trial(spark):
-    condition = share_color_in_any(["src", "dst"], trefoil.draw_colorings(4, 300))
+    condition = share_color_in_any(["src", "dst"], trial_array(trefoil.draw_colorings(4, 300)), 31)
     assert str(condition).count("pmod") == 2
 
 

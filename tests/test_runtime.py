@@ -18,7 +18,7 @@ from trefoil.runtime import folders, joins
 from trefoil.runtime.joins import HotKeys, join_on, many_to_many_join, skew_join
 from trefoil.runtime.ordering import mark_middle, running_sums
 from trefoil.runtime.settings import HOT_KEY_ROWS
-from trefoil.runtime.staging import advance, stage, temporary_tables
+from trefoil.runtime.staging import advance, frees_intermediates, stage, temporary_tables
 
 
 @pytest.fixture
@@ -116,6 +116,22 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not folders.exists(spark, end.folder)
 
 
+@pytest.mark.parametrize("rows", [0, 2])
+def test_an_operator_keeps_only_what_its_result_reads(spark, rows):
+    made = []
+
+    @frees_intermediates
+    def operator():
+        made.append(stage(spark.range(rows)))
+        made.append(stage(made[0].frame))
+        return made[1].frame
+
+    with temporary_tables():
+        assert operator().count() == rows
+        assert [folders.exists(spark, table.folder) for table in made] == [False, True]
+    assert not folders.exists(spark, made[1].folder)
+
+
 def test_only_a_local_master_falls_back_to_a_local_warehouse(spark, monkeypatch):
     warehouse = f"{spark.conf.get(folders.CHECKPOINT_SETTING)}/warehouse"
     settings = {folders.WAREHOUSE_SETTING: warehouse}

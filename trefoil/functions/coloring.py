@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_positive
-from trefoil.functions.literals import literal_array
 
 # The modulus p of the hash. Larger primes are allowed while a*x + b still fits 64 bits.
 DEFAULT_PRIME = 8191
@@ -58,10 +57,8 @@ def share_color(vertices: Sequence[str], prime: int = DEFAULT_PRIME) -> Column:
     return F.expr(" AND ".join(f"{first} = {other}" for other in others))
 
 
-def share_color_in_any(vertices: Sequence[str], colorings: Sequence[Coloring]) -> Column:
-    """Whether the vertices have one colour under at least one of the colourings."""
-    prime = colorings[0].prime
-    draws = literal_array("a long, b long, colors int", ((c.a, c.b, c.colors) for c in colorings))
+def share_color_in_any(vertices: Sequence[str], draws: Column | str, prime: int) -> Column:
+    """Whether the vertices have one colour under some `(a, b, colors)` of the array `draws`."""
 
     def is_shared(draw: Column) -> Column:
         residues = (F.pmod(vertex, F.lit(prime)) for vertex in vertices)

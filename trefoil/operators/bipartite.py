@@ -10,7 +10,7 @@ from trefoil.operators.motifs import descending_wedges
 from trefoil.operators.neighbors import equal_sets, shared_items
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
-from trefoil.runtime.staging import materialize, stage
+from trefoil.runtime.staging import frees_intermediates, materialize, stage
 
 
 def butterflies_per_group(members: DataFrame) -> DataFrame:
@@ -46,6 +46,7 @@ def butterflies_per_group(members: DataFrame) -> DataFrame:
     )
 
 
+@frees_intermediates
 def projected_triangles(
     rows: DataFrame, basket: str, item: str, large_basket: int = 128
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from trefoil.operators.neighbors import smaller_end_first
 from trefoil.operators.triangles import VERTICES
 from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.joins import NO_HOT_KEYS, attach, many_to_many_join, skew_join
-from trefoil.runtime.staging import Staged, stage
+from trefoil.runtime.staging import Staged, frees_intermediates, stage
 
 # The two values of `op` that change a graph; any other spelling is ignored.
 ADD = "add"
@@ -114,6 +114,7 @@ class GraphChange:
         return states.where("before OR after").selectExpr(*self.by, *ends, step)
 
 
+@frees_intermediates
 def changed_triangles(edges: DataFrame, events: DataFrame) -> DataFrame:
     """Triangles in only one of the graphs before and after the feed, 'gained' or 'lost'."""
     decided = stage(latest_decisions(events).select(*ENDS, "present"))

@@ -15,9 +15,10 @@ from trefoil.operators.graph import Graph
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.blocks import block_count, map_blocks
 from trefoil.runtime.joins import attach, skew_join
-from trefoil.runtime.staging import Staged, materialize, stage
+from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
 
+@frees_intermediates
 def connected_components(links: DataFrame) -> DataFrame:
     """`(vertex, component)`, a component being named by its smallest vertex.
 

@@ -23,7 +23,7 @@ from trefoil.runtime.aggregates import aggregate
 from trefoil.runtime.blocks import block_count
 from trefoil.runtime.joins import skew_join
 from trefoil.runtime.ordering import with_position
-from trefoil.runtime.staging import materialize, stage
+from trefoil.runtime.staging import frees_intermediates, materialize, stage
 
 _VERTEX_FEATURES = (
     "int(degree = 0)",
@@ -58,6 +58,7 @@ _GRAPH_FEATURES = {
 _ROLE_FEATURES = ("log1p(degree)", "log1p(triangles)", "clustering")
 
 
+@frees_intermediates
 def spam_scores(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """`(vertex, score)` for every row of `(vertex, is_spam, held_out)`: the chance of spam."""
     structure = neighborhoods(Graph.from_edges(edges))
@@ -66,12 +67,14 @@ def spam_scores(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     return _probabilities(examples, "vertex", _VERTEX_FEATURES, "is_spam")
 
 
+@frees_intermediates
 def link_scores(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """`(pair_id, score)` for pairs with two different ends: the chance that `linked` is true."""
     examples = pair_structure(edges, pairs.select("pair_id", *ENDS, "linked", "held_out"))
     return _probabilities(examples, "pair_id", _PAIR_FEATURES, "linked")
 
 
+@frees_intermediates
 def classify_graphs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """`(graph_id, predicted_kind)` for every graph with an edge, from `(graph_id, kind, held_out)`.
 
@@ -98,6 +101,7 @@ def classify_graphs(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return skew_join(best, kinds, ["label"]).selectExpr("graph_id", "kind AS predicted_kind")
 
 
+@frees_intermediates
 def vertex_roles(edges: DataFrame, roles: int = 5, seed: int = 0) -> DataFrame:
     """`(vertex, degree, triangles, role_id)` by k-means over standardised features.
 

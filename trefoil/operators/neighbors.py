@@ -10,7 +10,7 @@ from trefoil.operators.triangles import vertex_triangles
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.ordering import with_position
-from trefoil.runtime.staging import Staged, materialize, stage
+from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
 # The end of a pair whose set is walked, and the end whose set is probed.
 _ROLES = ("walked", "probed")
@@ -53,6 +53,7 @@ def shared_items(pairs: DataFrame, sets: Staged, sizes: Staged | None = None) ->
     return held.selectExpr(*_ORDERED_ENDS, "item")
 
 
+@frees_intermediates
 def pair_structure(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Describe the graph around each row of `pairs` that has two different ends.
 
@@ -93,6 +94,7 @@ def score_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     return stack(scores, unusable)
 
 
+@frees_intermediates
 def group_cohesion(edges: DataFrame, members: DataFrame) -> DataFrame:
     """Per group of `(group_id, vertex)`: its members, and the edges and triangles among them."""
     rosters = members.selectExpr("vertex AS owner", "group_id AS item")

@@ -25,7 +25,7 @@ from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.blocks import block_count, map_blocks
 from trefoil.runtime.joins import HotKeys, attach, skew_join, stage_loads
 from trefoil.runtime.settings import BLOCK_ROWS
-from trefoil.runtime.staging import Staged, advance, materialize, stage
+from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
 _UNBOUNDED = 2**31 - 1
 
@@ -33,12 +33,14 @@ _UNBOUNDED = 2**31 - 1
 _PASSES_PER_CONTRACTION = 5
 
 
+@frees_intermediates
 def core_numbers(edges: DataFrame) -> DataFrame:
     """`(vertex, core)`: the largest k for which the vertex is in the k-core."""
     levels = _final_levels(simple_edges(edges))
     return levels.selectExpr("item AS vertex", "int(level) AS core")
 
 
+@frees_intermediates
 def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`(*by, src, dst, truss)`: the largest k for which the edge is in its graph's k-truss."""
     numbered, triangles = triangles_of_numbered_edges(edges, by)
@@ -47,6 +49,7 @@ def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return numbered.join(levels, "edge", "left").selectExpr(*by, *ENDS, truss)
 
 
+@frees_intermediates
 def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of edges that each lie in at least k-2 of its triangles, with `support`."""
     if k < 3:

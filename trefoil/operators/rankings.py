@@ -13,7 +13,7 @@ from trefoil.operators.triangles import (
 )
 from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
 from trefoil.runtime.joins import skew_join
-from trefoil.runtime.staging import Staged, advance, materialize, stage
+from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
 
 def heaviest_triangles(edges: DataFrame, count: int = 100) -> DataFrame:
@@ -47,6 +47,7 @@ def triangle_backbone(edges: DataFrame, picks: int = 3) -> DataFrame:
     return aggregate(picked, [*ENDS, "support"], picks="int(count(*))")
 
 
+@frees_intermediates
 def triangle_pagerank(edges: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank over edges weighted by their triangles: `(vertex, score)`, summing to 1."""
     graph = Graph.from_edges(edges)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import Coloring, share_color
+from trefoil.functions.coloring import Coloring, share_color, share_color_in_any
 from trefoil.functions.literals import for_each
 from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import CORNERS, Graph
@@ -44,7 +44,7 @@ def answer_requests(
     judged = skew_join(checked.frame, sizes, ["dataset"], "left").withColumn("status", status)
 
     runs = _runs(judged.where("status = 'ok'"), draws)
-    counts = _one_color_triangles(parsed, stage(runs.select(*_RUN_KEY).distinct()), prime)
+    counts = _one_color_triangles(parsed, runs.select(*_RUN_KEY).distinct(), prime)
     answers = aggregate(
         skew_join(runs, counts, _RUN_KEY, "left"),
         ["request_id", "status", "edges"],
@@ -73,8 +73,12 @@ def _runs(requests: DataFrame, draws: Sequence[Coloring]) -> DataFrame:
     return trials.where("place <= repetitions")
 
 
-def _one_color_triangles(edges: DataFrame, runs: Staged, prime: int) -> Staged:
-    sample = skew_join(edges, runs, ["dataset"]).where(share_color(ENDS, prime))
-    triangles = Graph.from_edges(sample, ["dataset"]).triangles()
-    hits = skew_join(triangles, runs, ["dataset"]).where(share_color(CORNERS, prime))
+def _one_color_triangles(edges: DataFrame, runs: DataFrame, prime: int) -> Staged:
+    # Fewest colours first: they are the likeliest to keep an edge, which ends its test.
+    listed = "sort_array(collect_list(struct(colors, a, b)))"
+    draws = stage(aggregate(runs, ["dataset"], draws=listed))
+    sample = skew_join(edges, draws, ["dataset"]).where(share_color_in_any(ENDS, "draws", prime))
+    triangles = Graph.from_edges(sample.drop("draws"), ["dataset"]).triangles()
+    credits = skew_join(triangles, draws, ["dataset"]).selectExpr("*", "inline(draws)")
+    hits = credits.where(share_color(CORNERS, prime))
     return stage(aggregate(hits, _RUN_KEY, triangles="count(*)"))

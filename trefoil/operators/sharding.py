@@ -19,9 +19,10 @@ from trefoil.operators.triangles import edge_triangles
 from trefoil.runtime.aggregates import aggregate
 from trefoil.runtime.joins import attach, skew_join
 from trefoil.runtime.ordering import with_position
-from trefoil.runtime.staging import Staged, advance, stage
+from trefoil.runtime.staging import Staged, advance, frees_intermediates, stage
 
 
+@frees_intermediates
 def partition_vertices(
     edges: DataFrame, shards: int = 8, steps: int = 5, refinements: int = 2, seed: int = 0
 ) -> DataFrame:

@@ -28,12 +28,13 @@ from trefoil.operators.neighbors import equal_sets, shared_items
 from trefoil.runtime.aggregates import aggregate, gather, sum_by, top_per_group
 from trefoil.runtime.joins import attach, many_to_many_join, skew_join
 from trefoil.runtime.ordering import with_position
-from trefoil.runtime.staging import Staged, materialize, stage
+from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
 # A vertex that needs more of a list than this takes it in parts, in different tasks.
 _PLACES_PER_ROW = 4096
 
 
+@frees_intermediates
 def suggest_closing_edges(
     edges: DataFrame,
     count: int = 5,

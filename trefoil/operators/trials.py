@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trefoil.functions.coloring import Coloring, share_color, share_color_in_any
-from trefoil.functions.literals import for_each, single_row
+from trefoil.functions.literals import literal_array, single_row
 from trefoil.operators.colors import monochromatic_edges
 from trefoil.operators.edges import ENDS, complete_rows
 from trefoil.operators.graph import CORNERS, Graph
@@ -50,10 +50,15 @@ def require_trials(colorings: Sequence[Coloring]) -> None:
         raise ValueError(f"An estimate can use at most {colorings[0].prime} colours")
 
 
+def trial_array(colorings: Sequence[Coloring]) -> Column:
+    """One constant array of `(trial, colors, a, b)`."""
+    draws = [(c.trial, c.colors, c.a, c.b) for c in colorings]
+    return literal_array("trial bigint, colors int, a bigint, b bigint", draws)
+
+
 def for_each_trial(colorings: Sequence[Coloring]) -> Column:
     """A generator of the columns `trial`, `colors`, `a` and `b`."""
-    draws = [(c.trial, c.colors, c.a, c.b) for c in colorings]
-    return for_each("trial bigint, colors int, a bigint, b bigint", draws)
+    return F.inline(trial_array(colorings))
 
 
 def trial_table(spark: SparkSession, colorings: Sequence[Coloring]) -> DataFrame:
@@ -96,7 +101,7 @@ class _Samples:
         if self._apart:
             rows, by = in_keeping_trials(rows, colorings, ENDS), [*by, *TRIAL_KEY]
         else:
-            rows = rows.where(share_color_in_any(ENDS, colorings))
+            rows = rows.where(share_color_in_any(ENDS, trial_array(colorings), colorings[0].prime))
         self._graph = Graph.from_edges(rows, by)
 
     def edges(self) -> DataFrame:

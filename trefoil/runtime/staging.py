@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
+from functools import wraps
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -70,8 +72,7 @@ def stage(frame: DataFrame, *, session: SparkSession | None = None, **totals: st
     rows, size_bytes = measured.pop("_rows"), measured.pop("_bytes") or 0
     table = spark.read.schema(frame.schema).parquet(folder)
     staged = Staged(table, rows, size_bytes, measured, folder)
-    if (temporary := _temporary.get()) is not None:
-        temporary[folder] = staged
+    _track(staged)
     return staged
 
 
@@ -98,12 +99,32 @@ def advance(state: Staged, step: Callable[[Staged], Staged]) -> Staged:
     with temporary_tables() as tables:
         following = step(state)
         del tables[following.folder]
-    if (enclosing := _temporary.get()) is not None:
-        enclosing[following.folder] = following
+    _track(following)
     state.discard()
     return following
 
 
+def frees_intermediates[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """When the operator returns, discard the tables that it staged and its result does not read."""
+
+    @wraps(operator)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with temporary_tables() as tables:
+            result = operator(*arguments, **options)
+            read = {PurePosixPath(file).parent.name for file in result.inputFiles()}
+            needed = [tables.pop(path) for path in list(tables) if PurePosixPath(path).name in read]
+        _track(*needed)
+        return result
+
+    return run
+
+
+def _track(*tables: Staged) -> None:
+    """Leave tables to the enclosing `temporary_tables` block, if there is one."""
+    if (temporary := _temporary.get()) is not None:
+        temporary.update({table.folder: table for table in tables})
+
+
 def _row_bytes(schema: StructType) -> str:
     values = (_value_bytes(f"`{field.name}`", field.dataType) for field in schema)
     return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *values])

@@ -8,7 +8,6 @@ lowest-ranked vertices (Chiba and Nishizeki 1985; Suri and Vassilvitskii 2011).
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,10 +121,8 @@ class Graph:
 
         A vertex with few edges can lie in very many triangles, so `hubs` does not tell.
         """
-        return HotKeys() if fits_broadcast(table) else self._triangle_hubs
-
-    @cached_property
-    def _triangle_hubs(self) -> HotKeys:
+        if fits_broadcast(table):
+            return HotKeys()
         key = [*self.by, "vertex"]
         corners = self.triangles().selectExpr(*self.by, "explode(array(low, mid, high)) AS vertex")
         return HotKeys.from_loads(aggregate(corners, key, triangles="count(*)"), "triangles")

@@ -17,7 +17,7 @@ from trefoil.operators.clustering import affinities
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.operators.triangles import edge_triangles
 from trefoil.runtime.aggregates import aggregate
-from trefoil.runtime.joins import attach, skew_join
+from trefoil.runtime.joins import HotKeys, attach, skew_join
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, stage
 
@@ -33,8 +33,9 @@ def partition_vertices(
     quotas = [len(range(shard, degrees.rows, shards)) for shard in range(shards)]
 
     placed = _cut_into_ranges(_clusters(graph, degrees, steps, seed), shards)
+    hot = graph.hot_corners(placed)
     for _ in range(refinements):
-        placed = advance(placed, partial(_move_to_better_shards, graph, quotas))
+        placed = advance(placed, partial(_move_to_better_shards, graph, hot, quotas))
 
     fillers = degrees.frame.select("vertex").join(placed.frame, "vertex", "left_anti")
     filled_up_to = F.lit(list(accumulate(_room(placed, quotas))))
@@ -70,8 +71,8 @@ def _cut_into_ranges(labels: Staged, shards: int) -> Staged:
     return stage(lined_up.selectExpr("vertex", f"int({shard}) AS shard"))
 
 
-def _move_to_better_shards(graph: Graph, quotas: list[int], placed: Staged) -> Staged:
-    corners = attach(graph.triangles(), placed, CORNERS, hot=graph.hot_corners(placed)).selectExpr(
+def _move_to_better_shards(graph: Graph, hot: HotKeys, quotas: list[int], placed: Staged) -> Staged:
+    corners = attach(graph.triangles(), placed, CORNERS, hot=hot).selectExpr(
         """stack(3,
             low, low_shard, mid_shard, high_shard,
             mid, mid_shard, low_shard, high_shard,

@@ -148,17 +148,19 @@ def test_suggestions_stay_cheap_when_everyone_shares_three_hubs(spark):
 
 @pytest.mark.parametrize("hubs", [9, 20])
 def test_candidates_are_linear_in_the_followers_of_many_hubs(spark, monkeypatch, hubs):
-    candidates, search = [], suggestions._first_of_closest_classes
+    sizes, search = [], suggestions._first_of_closest_classes
 
     def recording(*arguments):
-        candidates.append(search(*arguments))
-        return candidates[-1]
+        # The tables behind the candidates are freed when the operator returns.
+        candidates = search(*arguments)
+        sizes.append(candidates.count())
+        return candidates
 
     monkeypatch.setattr(suggestions, "_first_of_closest_classes", recording)
     followers = 10_000
     edges = spark.range(followers).selectExpr("id AS src", f"explode(sequence(-{hubs}, -1)) AS dst")
     assert suggest_closing_edges(edges).count() == 5 * (followers + hubs)
-    assert candidates[0].count() <= (5 + 1 + hubs) * followers
+    assert sizes[0] <= (5 + 1 + hubs) * followers
 
 
 def test_sets_of_any_length_are_compared_exactly(spark, monkeypatch):

@@ -45,6 +45,35 @@ def components(groups):
     return {item: min(members) for item, members in cluster.items()}
 
 
+def maximal_cliques(rows):
+    """Grow every triangle by one larger vertex at a time, and keep what nothing extends."""
+    near, growing, maximal = around(rows), list(triangles(rows)), []
+    while growing:
+        clique = growing.pop()
+        common = set.intersection(*(near[member] for member in clique))
+        larger = {vertex for vertex in common if vertex > clique[-1]}
+        if not common:
+            maximal.append(clique)
+        # A skipped vertex that is linked to all the larger ones would extend whatever grows here.
+        elif not any(larger <= near[skipped] for skipped in common - larger):
+            growing.extend((*clique, vertex) for vertex in larger)
+    return maximal
+
+
+def neighborhood_circles(rows):
+    near, circles = around(rows), []
+    for vertex, neighbors in near.items():
+        unseen = set(neighbors)
+        while unseen:
+            members = [unseen.pop()]
+            for member in members:
+                members.extend(reached := near[member] & unseen)
+                unseen -= reached
+            ends = sum(len(near[member] & neighbors) for member in members)
+            circles.append((vertex, min(members), len(members), ends // 2))
+    return circles
+
+
 def core_numbers(rows):
     near, cores, level = around(rows), {}, 0
     while near:

@@ -18,14 +18,6 @@ from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.sources.tables import load_table
 
 
-@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
-def folder(request):
-    """Each set of tables in turn; the odd one is run through the salted paths."""
-    if request.param == "odd_dir":
-        request.getfixturevalue("tiny_limits")
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture
 def rows(folder):
     return stored_rows(folder, "graph_edges")

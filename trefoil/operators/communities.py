@@ -10,10 +10,10 @@ from trefoil.functions.measures import WIDE
 from trefoil.operators.components import connected_components
 from trefoil.operators.edges import ENDS, both_directions, end_counts
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import edge_triangles, triangles_of_numbered_edges
+from trefoil.operators.triangles import edge_triangles, numbered_edges, triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, skew_join
-from trefoil.runtime.staging import Staged, advance, materialize, stage
+from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
 
 def triangle_communities(edges: DataFrame) -> DataFrame:
@@ -41,6 +41,48 @@ def triangle_communities(edges: DataFrame) -> DataFrame:
     return named.select("community_src", "community_dst", "vertex", "triangles")
 
 
+@frees_intermediates
+def neighborhood_circles(edges: DataFrame) -> DataFrame:
+    """Split each vertex's neighbours into the groups that stay connected without it.
+
+    Returns `(vertex, circle_id, members, triangles)`. A circle is named by its smallest member,
+    and `triangles` counts those that the vertex makes with two members. A neighbour linked to no
+    other is a circle alone.
+
+    Each corner of a triangle ties together the two edge ends that meet there. The circles of all
+    vertices are the components of that one graph (Epasto, Lattanzi and Paes Leme 2017), so a hub's
+    neighbourhood is spread over tasks like any other part of it.
+    """
+
+    def tie(vertex: str, one: str, other: str) -> str:
+        sides = {end: "_".join(sorted((vertex, end), key=CORNERS.index)) for end in (one, other)}
+        return ", ".join(f"2 * {side} + int({vertex} > {end})" for end, side in sides.items())
+
+    numbered = numbered_edges(edges)
+    corners = [tie("low", "mid", "high"), tie("mid", "low", "high"), tie("high", "low", "mid")]
+    triangles = Graph.from_simple_edges(numbered, "edge").triangles()
+    ties = triangles.selectExpr(f"stack(3, {', '.join(corners)}) AS (src, dst)")
+    arcs = numbered.selectExpr(
+        "stack(2, 2 * edge, src, dst, 2 * edge + 1, dst, src) AS (arc, vertex, neighbor)"
+    )
+    circles = connected_components(ties).toDF("arc", "circle")
+    members = aggregate(
+        stack(arcs, circles, ties.selectExpr("src AS arc", "1 AS triangles")),
+        ["arc"],
+        vertex="max(vertex)",
+        neighbor="max(neighbor)",
+        circle="coalesce(max(circle), arc)",
+        triangles="count(triangles)",
+    )
+    return aggregate(
+        members,
+        ["vertex", "circle"],
+        circle_id="min(neighbor)",
+        members="count(*)",
+        triangles="sum(triangles)",
+    ).drop("circle")
+
+
 def structural_clusters(
     edges: DataFrame, similarity: Fraction = Fraction(1, 2), min_similar: int = 3
 ) -> DataFrame:

@@ -108,11 +108,16 @@ class Graph:
             "payloads[array_position(highs, high) - 1] AS mid_high",
         )
 
+    def fans(self) -> DataFrame:
+        """Triangles by their lowest edge: `(*by, low, mid, closers)`, the last in rank order."""
+        # Spark would push a filter below a plain projection, and then intersect the lists twice.
+        closers = "explode(array(array_intersect(rest, highs))) AS closers"
+        fans = self._list_pairs().selectExpr(*self.by, "low", "mid", closers)
+        return fans.where("size(closers) > 0")
+
     def four_cliques(self) -> DataFrame:
         """Each fully linked set of four once: `by`, `CORNERS` and its highest vertex, `top`."""
-        closers = "array_intersect(rest, highs) AS closers"
-        fans = self._list_pairs().selectExpr(*self.by, "low", "mid", closers)
-        probes = _each_with_rest(fans, "closers", "high").select(*self.by, *CORNERS, "rest")
+        probes = _each_with_rest(self.fans(), "closers", "high").select(*self.by, *CORNERS, "rest")
         list_pairs = self._with_list_of(probes, "high", self.hot_corners(self.lists))
         return _each_closing_vertex(list_pairs, "top").select(*self.by, *CORNERS, "top")
 

@@ -62,14 +62,16 @@ def edge_triangles(graph: Graph, keep_unsupported: bool = True) -> DataFrame:
     return sum_by(key, sides, *every_edge)
 
 
+def numbered_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each edge once, stored as `(*by, src, dst, edge)`; `edge` ascends with the other columns."""
+    ordered = simple_edges(edges, by).orderBy(*by, *ENDS)
+    return materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS edge"))
+
+
 def triangles_of_numbered_edges(
     edges: DataFrame, by: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
-    """Give each edge a number, and list each triangle as the numbers of its three `SIDES`.
-
-    Returns `(*by, src, dst, edge)`, where `edge` ascends with the other columns, and the list.
-    """
-    ordered = simple_edges(edges, by).orderBy(*by, *ENDS)
-    numbered = materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS edge"))
+    """The `numbered_edges`, and each triangle as the numbers of its three `SIDES`."""
+    numbered = numbered_edges(edges, by)
     graph = Graph.from_simple_edges(numbered, "edge", by)
     return numbered, graph.triangles().select(*SIDES)

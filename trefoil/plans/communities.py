@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trefoil.operators import bipartite, communities, components, neighbors, peeling, sharding
+from trefoil.operators import (
+    bipartite,
+    cliques,
+    communities,
+    components,
+    neighbors,
+    peeling,
+    sharding,
+)
 from trefoil.plans.inputs import SEED, graph_edges
 from trefoil.sources.tables import load_table
 
@@ -32,6 +40,16 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.triangle_communities(graph_edges(spark, data_dir))
 
 
+def maximal_cliques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fully linked groups of three or more that cannot grow: tight teams, link farms."""
+    return cliques.maximal_cliques(graph_edges(spark, data_dir))
+
+
+def neighborhood_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split every vertex's neighbours into separate circles, to show who bridges groups."""
+    return communities.neighborhood_circles(graph_edges(spark, data_dir))
+
+
 def structural_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster vertices with similar neighbourhoods and mark those that belong nowhere."""
     return communities.structural_clusters(graph_edges(spark, data_dir))

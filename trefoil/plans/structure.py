@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trefoil.operators import census, clustering, motifs, rankings
-from trefoil.plans.inputs import graph_edges
+from trefoil.operators import census, clustering, motifs, rankings, rewiring
+from trefoil.plans.inputs import SEED, graph_edges
 from trefoil.sources.tables import load_table
 
 
@@ -17,6 +17,11 @@ def global_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.global_clustering(graph_edges(spark, data_dir))
 
 
+def triangle_significance(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """Tell how far the triangle count exceeds that of five random graphs of the same degrees."""
+    return rewiring.triangle_significance(graph_edges(spark, data_dir), replicas=5, seed=seed)
+
+
 def clustering_by_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the degree distribution, with the clustering at each degree."""
     return clustering.clustering_by_degree(graph_edges(spark, data_dir))

@@ -8,7 +8,15 @@ from math import comb
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, frame, rows_of, run_sql, session_settings, stored_rows
+from tests.support import (
+    TINY_LIMITS,
+    assert_same_rows,
+    frame,
+    rows_of,
+    run_sql,
+    session_settings,
+    stored_rows,
+)
 from trefoil.operators import bipartite, components, neighbors, peeling, suggestions
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.operators.temporal_motifs import temporal_triangle_motifs
@@ -88,6 +96,30 @@ def test_settled_cells_are_not_written_again(spark, rewritten):
     assert rewritten[0] == len(rows) and rewritten[-1] <= 300
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_fraying_truss_needs_no_pass_if_its_fringe_fits_a_broadcast(spark, rewritten, broadcasts):
+    # A few triangles hang from a dense graph, and the inner ones fall only after the outer ones.
+    fringe = [(0, 100), (1, 100), (2, 100), (100, 101), (0, 101), (101, 102), (100, 102)]
+    rows = [*(pair for pair in combinations(range(22), 2) if pair != (0, 2)), *fringe]
+    expected = [(*edge, support) for edge, support in brute_force.k_truss(rows, 4).items()]
+    with session_settings(spark, {} if broadcasts else TINY_LIMITS):
+        assert_same_rows(peeling.k_truss(frame(spark, rows), 4), expected)
+    assert len(expected) == len(rows) - len(fringe)
+    assert (not rewritten) == broadcasts
+
+
+def test_a_chain_that_outlasts_the_frontier_steps_spares_the_truss_it_hangs_from(spark, rewritten):
+    chain = [*range(5), *shuffled_ids(1000)]
+    tube = [*pairwise(chain), *zip(chain, chain[4:]), *zip(chain, chain[5:])]
+    clique = list(combinations(range(8), 2))
+    with session_settings(spark, {BLOCK_ROWS.key: 500}):
+        truss = peeling.k_truss(frame(spark, [*clique, *tube]), 4)
+    # The tube's first own vertex has three links into the clique, which is enough to stay.
+    left = brute_force.supports([*clique, *((vertex, chain[5]) for vertex in (0, 1, 4))])
+    assert_same_rows(truss, [(*edge, support) for edge, support in left.items()])
+    assert len(rewritten) == 1
+
+
 def test_component_triangles(spark, folder, rows):
     edges = brute_force.simple(rows)
     names = brute_force.components(edges)

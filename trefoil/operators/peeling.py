@@ -8,9 +8,14 @@ Floors start too high and are lowered pass by pass until nothing changes. Cells
 known to be final retire from later passes. Within a pass, each task also follows the knock-on
 drops inside its own block of cells. Chains of items with no cell to spare can run through any
 number of blocks, so they are contracted as connected components and fall as a whole.
+
+A single truss has only one floor, so none of its cells can retire. There, a pass is made while
+many cells are falling. Once the fallen items are few and fit a broadcast, they alone are
+followed, and the cells that stand are neither shuffled nor written.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from itertools import count
 
@@ -23,7 +28,14 @@ from trefoil.operators.edges import ENDS, simple_edges
 from trefoil.operators.triangles import triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.blocks import block_count, map_blocks
-from trefoil.runtime.joins import HotKeys, attach, skew_join, stage_loads
+from trefoil.runtime.joins import (
+    NO_HOT_KEYS,
+    HotKeys,
+    attach,
+    fits_broadcast,
+    skew_join,
+    stage_loads,
+)
 from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
@@ -32,6 +44,9 @@ _UNBOUNDED = 2**31 - 1
 # Contracting chains costs about as much as a few passes, so it is done once in so many.
 _PASSES_PER_CONTRACTION = 5
 
+# Fallen items are followed one step at a time if they lie in at most this share of the cells.
+_FRONTIER_SHARE = 1 / 64
+
 
 @frees_intermediates
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -55,20 +70,74 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     if k < 3:
         raise ValueError(f"k must be at least 3, not {k}")
     numbered, triangles = triangles_of_numbered_edges(edges)
-    levels = _final_levels(triangles, only=k - 2)
-    supports = levels.selectExpr("item AS edge", "level + spare AS support")
+    supports = _final_supports(triangles, k - 2).selectExpr("item AS edge", "cells AS support")
     return numbered.join(supports, "edge").select(*ENDS, "support")
 
 
-def _final_levels(cells: DataFrame, only: int | None = None) -> DataFrame:
-    """The settled `_levels` of cells with a column per member.
+def _final_supports(cells: DataFrame, need: int) -> DataFrame:
+    """The largest set of items that each lie in `need` of its cells, counted in `cells`."""
+
+    def stage_supports(supports: DataFrame) -> tuple[Staged, HotKeys]:
+        level, spare = f"least(cells, {need}) AS level", f"greatest(cells - {need}, 0) AS spare"
+        falling = f"coalesce(sum(if(cells < {need}, cells, 0)), 0)"
+        rated = supports.selectExpr("item", "cells", level, spare)
+        return stage_loads(rated, ["item"], "cells", falling=falling)
+
+    members = cells.columns
+    state = stage(cells.selectExpr("*", f"{need}L AS floor"))
+    for number in count(1):
+        levels, hot = stage_supports(_cells_per_item(state.frame, members))
+        narrow = 0 < levels.totals["falling"] <= _FRONTIER_SHARE * state.rows
+        if narrow and fits_broadcast(fallen := _stage_fallen(levels.frame, need)):
+            state, supports = _follow_fallen(state, levels, fallen, need)
+            outdated, (levels, hot) = levels, stage_supports(supports)
+            outdated.discard()
+        if not levels.totals["falling"]:
+            return levels.frame
+
+        order = _block_order(state, members, uniform=True)
+        contract = (narrow or number % _PASSES_PER_CONTRACTION == 0) and block_count(state) > 1
+        state = advance(state, partial(_lower_floors, levels, hot, order, need, contract))
+        levels.discard()
+
+
+def _follow_fallen(
+    cells: Staged, levels: Staged, fallen: Staged, need: int
+) -> tuple[Staged, DataFrame]:
+    """The standing cells and their `_cells_per_item`, after following the fallen items a while.
 
-    With `only`, levels are capped at that value and everything below it is dropped.
+    A step scans the stored tables and writes only the items that have lost a cell. There are
+    enough steps for a frontier that keeps halving; one that outlasts them runs along chains.
     """
+    members = cells.frame.columns[:-1]
+    sunk = f"coalesce({', '.join(f'{member}_fell' for member in members)}, false)"
+    for _ in range(fallen.rows.bit_length() + 1):
+        marked = attach(cells.frame, fallen, members, "left")
+        losses = stage(_cells_per_item(marked.where(sunk), members).toDF("item", "lost"))
+        supports = skew_join(levels.frame, losses, ["item"], "left", hot=NO_HOT_KEYS)
+        supports = supports.selectExpr("item", "cells - coalesce(lost, 0) AS cells")
+        followed, fallen = fallen.rows, _stage_fallen(supports, need)
+        if fallen.rows == followed or not fits_broadcast(losses):
+            break
+    standing = marked.where(f"NOT {sunk}").select(cells.frame.columns)
+    return replace(cells, frame=standing), supports.where("cells > 0")
+
+
+def _stage_fallen(supports: DataFrame, need: int) -> Staged:
+    return stage(supports.where(f"cells < {need}").selectExpr("item", "true AS fell"))
+
+
+def _cells_per_item(cells: DataFrame, members: Sequence[str]) -> DataFrame:
+    places = cells.select(F.explode(F.array(*members)).alias("item"))
+    return aggregate(places, ["item"], cells="count(*)")
+
+
+def _final_levels(cells: DataFrame) -> DataFrame:
+    """The settled `_levels` of cells with a column per member."""
     members = cells.columns
-    state = stage(cells.selectExpr("*", f"{only or _UNBOUNDED}L AS floor"))
-    uniform, proven = True, None
+    state, proven = stage(cells.selectExpr("*", f"{_UNBOUNDED}L AS floor")), None
     for number in count(1):
+        uniform = proven is None
         levels, hot = stage_loads(
             _levels(state.frame, members, None if uniform else proven.frame),
             ["item"],
@@ -88,8 +157,7 @@ def _final_levels(cells: DataFrame, only: int | None = None) -> DataFrame:
 
         order = _block_order(state, members, uniform)
         contract = number % _PASSES_PER_CONTRACTION == 0 and block_count(state) > 1
-        state = advance(state, partial(_lower_floors, levels, hot, order, only or 1, contract))
-        uniform = only is not None
+        state = advance(state, partial(_lower_floors, levels, hot, order, 1, contract))
 
 
 def _levels(cells: DataFrame, members: Sequence[str], proven: DataFrame | None) -> DataFrame:

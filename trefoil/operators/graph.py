@@ -6,6 +6,7 @@ max(UNRANKED_DEGREE, sqrt(2m)). A triangle is found once, by intersecting the li
 lowest-ranked vertices (Chiba and Nishizeki 1985; Suri and Vassilvitskii 2011).
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -15,7 +16,18 @@ from pyspark.sql import functions as F
 from trefoil.arguments import require_edges
 from trefoil.operators.edges import ENDS, end_counts, simple_edges, undirected_rows
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
-from trefoil.runtime.joins import HotKeys, attach, fits_broadcast, skew_join, stage_loads
+from trefoil.runtime.joins import (
+    BLOCK,
+    HotKeys,
+    attach,
+    block_of,
+    deal,
+    fits_broadcast,
+    join_on,
+    skew_join,
+    stage_loads,
+)
+from trefoil.runtime.settings import BROADCAST_BYTES
 from trefoil.runtime.staging import Staged, stage
 
 # Vertices with up to this many rows all rank lowest, which keeps the rank table small.
@@ -29,6 +41,8 @@ SIDES = ("low_mid", "low_high", "mid_high")
 _SHORT_LIST = 64
 _IS_LONG = f"size(highs) > {_SHORT_LIST}"
 
+_EDGE_COUNT = "coalesce(sum(size(highs)), 0)"
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -138,15 +152,50 @@ class Graph:
 
     def _list_pairs(self) -> DataFrame:
         """For each edge, the `rest` of its low end's list beside the list of its other end."""
-        payloads = []
+        owned = self.lists.frame.withColumnRenamed("low", "mid")
+        blocks = self._blocks_for_long_lists()
+        if not blocks:
+            probes, lists = self._probes(self.lists.frame), replace(self.lists, frame=owned)
+            return skew_join(probes, lists, ["mid"], by=self.by, hot=self.hubs)
+        key = [*self.by, "mid"]
+        probes = self._probes(self._copies(blocks)).where(f"{block_of(key, blocks)} = {BLOCK}")
+        dealt = deal(owned, key, blocks).hint("shuffle_hash")
+        return join_on(probes, dealt, [BLOCK, "mid"], by=self.by).drop(BLOCK)
+
+    def _blocks_for_long_lists(self) -> int:
+        """The blocks to join shuffled lists in, or 0 if lists are too short to gain from that.
+
+        A hub is met once per list at most, which is no more than twice a block's even share.
+        """
+        spark = self.lists.frame.sparkSession
+        if fits_broadcast(self.lists) or not self.lists.rows:
+            return 0
+        needed = math.ceil(self.lists.size_bytes / max(BROADCAST_BYTES.get(spark), 1))
+        blocks = max(needed, spark.sparkContext.defaultParallelism)
+        return blocks if blocks * self.lists.rows <= 2 * self.lists.totals["edges"] else 0
+
+    def _copies(self, blocks: int) -> DataFrame:
+        """Each list once per block that holds a vertex of it, from the first such vertex on."""
+        route = block_of([*self.by, "_mid"], blocks)
+        routes = f"transform(slice(highs, 1, size(highs) - 1), _mid -> {route}) AS _routes"
+        copies = self.lists.frame.selectExpr("*", routes).selectExpr(
+            "*", f"explode(array_distinct(_routes)) AS {BLOCK}"
+        )
+        start = F.expr(f"int(array_position(_routes, {BLOCK}))")
+        arrays = ["highs", "payloads"] if self._has_values else ["highs"]
+        tails = {name: F.slice(name, start, F.size(name)) for name in arrays}
+        return copies.withColumns(tails).drop("_routes").repartitionById(blocks, BLOCK)
+
+    def _probes(self, lists: DataFrame) -> DataFrame:
+        """Each `mid` of a list with the `rest` after it, and the values of their edges."""
+        probes = _each_with_rest(lists, "highs", "mid")
         if self._has_values:
-            payloads = [
+            probes = probes.selectExpr(
+                "*",
                 "payloads[place] AS low_mid",
                 "slice(payloads, place + 2, size(payloads)) AS rest_payloads",
-            ]
-        probes = _each_with_rest(self.lists.frame, "highs", "mid")
-        probes = probes.selectExpr(*self.by, "low", "mid", "rest", *payloads)
-        return self._with_list_of(probes, "mid", self.hubs)
+            )
+        return probes.drop("highs", "payloads", "place")
 
     def _with_list_of(self, probes: DataFrame, vertex: str, hot: HotKeys) -> DataFrame:
         lists = replace(self.lists, frame=self.lists.frame.withColumnRenamed("low", vertex))
@@ -158,7 +207,8 @@ class _Ranking:
 
     def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
         ranked = end_counts(rows, by).where(f"degree > {UNRANKED_DEGREE}")
-        self._ranks, self.hubs = stage_loads(ranked, [*by, "vertex"], "degree")
+        ranks, self.hubs = stage_loads(ranked, [*by, "vertex"], "degree", ends="sum(degree)")
+        self._ranks = _highest_that_fit(ranks)
         self._by = by
 
     @property
@@ -183,11 +233,22 @@ class _Ranking:
         return gather(ranked.withColumns(oriented), ["low", *self._by])
 
 
+def _highest_that_fit(ranks: Staged) -> Staged:
+    """Rank only as many vertices as fit a broadcast, if the bound on a list's length allows it."""
+    if fits_broadcast(ranks) or not ranks.rows:
+        return ranks
+    room = ranks.rows * BROADCAST_BYTES.get(ranks.frame.sparkSession) // ranks.size_bytes
+    if room <= math.isqrt(ranks.totals["ends"]):
+        return ranks
+    return stage(ranks.frame.where(f"degree > {ranks.totals['ends'] // room}"))
+
+
 def _stage_lists(oriented: DataFrame, by: Sequence[str], with_values: bool) -> Staged:
     entry = "struct(rank, high, value)" if with_values else "struct(rank, high)"
     grouped = aggregate(oriented, ["low", *by], entries=f"sort_array(collect_set({entry}))")
     payloads = ["entries.value AS payloads"] if with_values else []
-    return stage(grouped.selectExpr(*by, "low", "entries.high AS highs", *payloads))
+    lists = grouped.selectExpr(*by, "low", "entries.high AS highs", *payloads)
+    return stage(lists, edges=_EDGE_COUNT)
 
 
 def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:

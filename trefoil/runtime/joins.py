@@ -23,6 +23,9 @@ MAX_HOT_KEYS = 100_000
 # Key loads are estimated from a sample in which a barely hot key has about this many rows.
 _ROWS_TO_SPOT_A_KEY = 500
 
+# The column that holds a row's partition after `deal`.
+BLOCK = "_block"
+
 
 def join_on(
     left: DataFrame,
@@ -188,6 +191,16 @@ def many_to_many_join(left: Staged, right: Staged, on: Sequence[str]) -> DataFra
     return tiled_left.join(tiled_right, [*on, *tile]).drop(*tile)
 
 
+def block_of(keys: Sequence[str], blocks: int) -> str:
+    """SQL for the block that `deal` gives a key."""
+    return f"int(pmod(xxhash64({', '.join(keys)}), {blocks}))"
+
+
+def deal(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
+    """Shuffle by `keys`, so that a join on `BLOCK` and any other columns moves no row again."""
+    return rows.withColumn(BLOCK, F.expr(block_of(keys, blocks))).repartitionById(blocks, BLOCK)
+
+
 def fits_broadcast(table: Staged) -> bool:
     """Whether the table's measured size allows sending it to every executor."""
     return table.size_bytes <= BROADCAST_BYTES.get(table.frame.sparkSession)

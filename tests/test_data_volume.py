@@ -5,11 +5,14 @@ from math import comb
 
 import pytest
 
-from tests.support import frame, rows_of, session_settings
+from tests import brute_force
+from tests.support import assert_same_rows, frame, rows_of, session_settings
 from trefoil.operators.bipartite import projected_triangles
+from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
+from trefoil.runtime import staging
 from trefoil.runtime.joins import HotKeys
-from trefoil.runtime.settings import BROADCAST_BYTES
+from trefoil.runtime.settings import BLOCK_ROWS, BROADCAST_BYTES
 
 
 @pytest.fixture
@@ -35,6 +38,19 @@ def shipped(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """The number of rows of each staged table, by its folder."""
+    sizes, track = {}, staging._track
+
+    def recording(*tables):
+        sizes.update({table.folder: table.rows for table in tables})
+        track(*tables)
+
+    monkeypatch.setattr(staging, "_track", recording)
+    return sizes
+
+
 def test_a_long_list_is_shuffled_once_per_block_not_per_edge(spark, shipped):
     rows = frame(spark, [(0, item) for item in range(100)])
     with session_settings(spark, {BROADCAST_BYTES.key: 20_000}):
@@ -59,3 +75,13 @@ def test_many_vertices_of_middling_degree_need_no_shuffle_for_their_ranks(spark,
         graph = Graph.from_edges(frame(spark, ring))
         assert not shipped
         assert graph.triangles().count() == 400 * comb(33, 2)
+
+
+def test_only_the_circles_of_hubs_are_merged_across_tasks(spark, stored):
+    teams = [range(start, start + 20) for start in range(0, 100, 20)]
+    rows = [pair for team in teams for pair in combinations(team, 2)]
+    rows += [(-1, follower) for follower in range(0, 300, 4)]
+    with session_settings(spark, {BLOCK_ROWS.key: 2500}):
+        circles = neighborhood_circles(frame(spark, rows))
+    assert_same_rows(circles, brute_force.neighborhood_circles(rows))
+    assert sum(stored.values()) < 2 * len(teams) * comb(20, 3)

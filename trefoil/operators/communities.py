@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import WIDE
-from trefoil.operators.components import connected_components
+from trefoil.operators.components import components_of_small_graphs, connected_components
 from trefoil.operators.edges import ENDS, both_directions, end_counts
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import edge_triangles, numbered_edges, triangles_of_numbered_edges
+from trefoil.operators.triangles import edge_triangles, triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, skew_join
+from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
 
@@ -49,22 +50,36 @@ def neighborhood_circles(edges: DataFrame) -> DataFrame:
     and `triangles` counts those that the vertex makes with two members. A neighbour linked to no
     other is a circle alone.
 
-    Each corner of a triangle ties together the two edge ends that meet there. The circles of all
-    vertices are the components of that one graph (Epasto, Lattanzi and Paes Leme 2017), so a hub's
-    neighbourhood is spread over tasks like any other part of it.
+    Each corner of a triangle ties together two neighbours of that vertex (Epasto, Lattanzi and
+    Paes Leme 2017). A neighbourhood that is sure to fit a block is solved there in one step. Those
+    of hubs form one graph of edge ends, whose components are found across tasks.
     """
-
-    def tie(vertex: str, one: str, other: str) -> str:
-        sides = {end: "_".join(sorted((vertex, end), key=CORNERS.index)) for end in (one, other)}
-        return ", ".join(f"2 * {side} + int({vertex} > {end})" for end, side in sides.items())
-
-    numbered = numbered_edges(edges)
-    corners = [tie("low", "mid", "high"), tie("mid", "low", "high"), tie("high", "low", "mid")]
-    triangles = Graph.from_simple_edges(numbered, "edge").triangles()
-    ties = triangles.selectExpr(f"stack(3, {', '.join(corners)}) AS (src, dst)")
-    arcs = numbered.selectExpr(
-        "stack(2, 2 * edge, src, dst, 2 * edge + 1, dst, src) AS (arc, vertex, neighbor)"
+    graph = Graph.from_edges(edges)
+    widest = math.isqrt(BLOCK_ROWS.get(edges.sparkSession))
+    hubs = stage(graph.degrees().where(f"degree > {widest}").select("vertex"))
+    triangles = stage(graph.triangles())
+    ties = triangles.frame.selectExpr(
+        "stack(3, low, mid, high, mid, low, high, high, low, mid) AS (vertex, src, dst)"
     )
+    arcs = both_directions(graph.edges())
+
+    links = ties.union(arcs.select("vertex", "neighbor", "neighbor"))
+    circles = components_of_small_graphs(
+        skew_join(links, hubs, ["vertex"], "left_anti"),
+        count=3 * triangles.rows + 2 * graph.lists.totals["edges"],
+    ).toDF("vertex", "circle_id", "members", "triangles")
+    if hubs.rows:
+        at_hubs = (skew_join(rows, hubs, ["vertex"], "left_semi") for rows in (arcs, ties))
+        circles = circles.unionByName(_circles_across_tasks(*at_hubs))
+    id_type = arcs.schema["vertex"].dataType
+    return circles.withColumns({key: F.col(key).cast(id_type) for key in ("vertex", "circle_id")})
+
+
+def _circles_across_tasks(arcs: DataFrame, ties: DataFrame) -> DataFrame:
+    """The circles of `(vertex, neighbor)` rows that `(vertex, src, dst)` rows tie together."""
+    numbered = stage(arcs.withColumn("arc", F.monotonically_increasing_id()))
+    ties = attach(ties, numbered, by=["vertex"]).selectExpr("src_arc AS src", "dst_arc AS dst")
+    arcs, ties = numbered.frame, materialize(ties)
     circles = connected_components(ties).toDF("arc", "circle")
     members = aggregate(
         stack(arcs, circles, ties.selectExpr("src AS arc", "1 AS triangles")),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from trefoil.operators.edges import ENDS, simple_edges
 from trefoil.operators.graph import Graph
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
-from trefoil.runtime.blocks import block_count, map_blocks
+from trefoil.runtime.blocks import block_count, map_blocks, map_groups
 from trefoil.runtime.joins import attach, skew_join
 from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
@@ -39,6 +39,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return skew_join(labels.frame, names, ["parent"]).select("vertex", "component")
 
 
+def components_of_small_graphs(links: DataFrame, count: int) -> DataFrame:
+    """`(graph, component, vertices, links)` for up to `count` rows `(graph, src, dst)`.
+
+    Each graph must fit a block. A loop names a vertex, but does not count as a link.
+    """
+    return map_groups(links, count, _size_components, ["graph", "component", "vertices", "links"])
+
+
 def component_triangles(edges: DataFrame) -> DataFrame:
     """`(component, vertices, edges, triangles)` for every connected component."""
     graph = Graph.from_edges(edges)
@@ -94,3 +102,16 @@ def _merge_block(links: np.ndarray, seed: int) -> np.ndarray:
 
     root = merge_groups(np.arange(len(vertices)), *numbers.reshape(links.shape))
     return np.array([vertices, vertices[root], priorities[root]])
+
+
+def _size_components(links: np.ndarray) -> np.ndarray:
+    graphs, graph = np.unique(links[0], return_inverse=True)
+    ids, ends = np.unique(links[1:], return_inverse=True)
+    vertices, ends = np.unique(graph * len(ids) + ends.reshape(2, -1), return_inverse=True)
+    one, other = ends.reshape(2, -1)
+
+    root = merge_groups(np.arange(len(vertices)), one, other)
+    roots = np.flatnonzero(root == np.arange(len(vertices)))
+    inner = np.bincount(root[one[one != other]], minlength=len(vertices))
+    owner, smallest = np.divmod(vertices[roots], len(ids))
+    return np.array([graphs[owner], ids[smallest], np.bincount(root)[roots], inner[roots]])

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.runtime.staging import Staged
@@ -18,9 +18,13 @@ _MIN_TASK_ROWS = 100_000
 
 def block_count(table: Staged) -> int:
     """Enough partitions for each to fit one block and for a large table to use every core."""
-    spark = table.frame.sparkSession
-    busy = min(spark.sparkContext.defaultParallelism, math.ceil(table.rows / _MIN_TASK_ROWS))
-    return max(1, busy, math.ceil(table.rows / BLOCK_ROWS.get(spark)))
+    return blocks_for(table.frame.sparkSession, table.rows)
+
+
+def blocks_for(spark: SparkSession, rows: int) -> int:
+    """The `block_count` of a table with that many rows."""
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))
+    return max(1, busy, math.ceil(rows / BLOCK_ROWS.get(spark)))
 
 
 def map_blocks(
@@ -31,8 +35,28 @@ def map_blocks(
     Blocks and results are int64 arrays with one row per table column. The step's module is sent
     by value, so executors need NumPy but not this package.
     """
+    return _map_up_to(BLOCK_ROWS.get(rows.sparkSession), rows, step, columns, options)
+
+
+def map_groups(
+    rows: DataFrame, count: int, step: Callable[..., np.ndarray], columns: Sequence[str]
+) -> DataFrame:
+    """Like `map_blocks` for up to `count` rows, but those with one first value share a block.
+
+    The caller sees to it that no such group is larger than a block.
+    """
+    blocks = rows.repartition(blocks_for(rows.sparkSession, count), rows.columns[0])
+    return _map_up_to(math.inf, blocks, step, columns, {})
+
+
+def _map_up_to(
+    limit: float,
+    rows: DataFrame,
+    step: Callable[..., np.ndarray],
+    columns: Sequence[str],
+    options: dict[str, int],
+) -> DataFrame:
     cloudpickle.register_pickle_by_value(inspect.getmodule(step))
-    limit = BLOCK_ROWS.get(rows.sparkSession)
     names = list(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from tests.support import assert_same_rows, frame, rows_of, session_settings
 from trefoil.operators.bipartite import projected_triangles
 from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
+from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.runtime import staging
 from trefoil.runtime.joins import HotKeys
 from trefoil.runtime.settings import BLOCK_ROWS, BROADCAST_BYTES
@@ -51,6 +52,12 @@ def stored(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    with session_settings(spark, {BROADCAST_BYTES.key: -1}):
+        yield
+
+
 def test_a_long_list_is_shuffled_once_per_block_not_per_edge(spark, shipped):
     rows = frame(spark, [(0, item) for item in range(100)])
     with session_settings(spark, {BROADCAST_BYTES.key: 20_000}):
@@ -85,3 +92,11 @@ def test_only_the_circles_of_hubs_are_merged_across_tasks(spark, stored):
         circles = neighborhood_circles(frame(spark, rows))
     assert_same_rows(circles, brute_force.neighborhood_circles(rows))
     assert sum(stored.values()) < 2 * len(teams) * comb(20, 3)
+
+
+def test_candidate_links_are_stored_only_twice(spark, stored, no_broadcasts):
+    rows = [(shared, vertex) for shared in (-1, -2) for vertex in range(90)]
+    rows += [(-3, vertex) for vertex in range(120)]
+    found = suggest_closing_edges(frame(spark, rows), hub_degree=100)
+    assert_same_rows(found, brute_force.suggestions(rows, 5, 3))
+    assert sum(size >= comb(90, 2) for size in stored.values()) == 2

@@ -25,14 +25,24 @@ from trefoil.operators.edges import (
     undirected_rows,
 )
 from trefoil.operators.neighbors import equal_sets, shared_items
-from trefoil.runtime.aggregates import aggregate, gather, sum_by, top_per_group
-from trefoil.runtime.joins import attach, many_to_many_join, skew_join
+from trefoil.runtime.aggregates import aggregate, gather, stack, sum_by, top_per_group
+from trefoil.runtime.joins import (
+    NO_HOT_KEYS,
+    HotKeys,
+    attach,
+    fits_broadcast,
+    many_to_many_join,
+    skew_join,
+)
 from trefoil.runtime.ordering import with_position
 from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
 # A vertex that needs more of a list than this takes it in parts, in different tasks.
 _PLACES_PER_ROW = 4096
 
+# A vertex with up to this many hubs takes them along to each of its candidates.
+_CARRIED_HUBS = 8
+
 
 @frees_intermediates
 def suggest_closing_edges(
@@ -67,20 +77,43 @@ def suggest_closing_edges(
         sources.append(_first_of_closest_classes(counted, count, min_common, max_listed_hubs))
 
     unlinked = sum_by(ENDS, *sources, unique.selectExpr("*", "1 AS links")).where("links = 0")
-    hubs_at_most = "least(coalesce(src_hubs, 0), coalesce(dst_hubs, 0))"
-    candidates = materialize(
-        attach(unlinked, hub_counts, how="left")
-        .where(f"common + {hubs_at_most} >= {min_common}")
-        .select(*ENDS, "common")
-    )
-    hub_sets = to_hubs.select("vertex AS owner", "neighbor AS item")
-    via_hubs = shared_items(candidates, hub_sets, hub_counts.select("vertex", "hubs AS size"))
-    scored = sum_by(ENDS, candidates, via_hubs.selectExpr(*ENDS, "1 AS common"))
+    scored = _with_common_hubs(stage(unlinked.drop("links")), to_hubs, hub_counts, min_common)
     offers = both_directions(scored.where(f"common >= {min_common}"))
     best = top_per_group(offers, ["vertex"], [F.desc("common"), "neighbor"], count)
     return best.selectExpr("vertex", "place", "neighbor AS suggested", "common AS common_neighbors")
 
 
+def _with_common_hubs(
+    pairs: Staged, to_hubs: Staged, hub_counts: Staged, min_common: int
+) -> DataFrame:
+    """Add the hubs that a pair shares to its `common`; pairs that cannot qualify may be left out.
+
+    Short sets of hubs travel with the pair and are compared in place. Only a pair with a longer
+    one is joined hub by hub.
+    """
+    few = attach(to_hubs.frame, hub_counts.where(f"hubs <= {_CARRIED_HUBS}"), ["vertex"])
+    carried = aggregate(few, ["vertex"], hubs="count(*)", ids="collect_list(neighbor)")
+    profiles = stage(stack(carried, hub_counts.frame.where(f"hubs > {_CARRIED_HUBS}")))
+    hot = NO_HOT_KEYS
+    if not fits_broadcast(profiles):
+        hot = HotKeys.detect(pairs.repeat(2, both_directions), ["vertex"])
+
+    at_most = "least(coalesce(src_hubs, 0), coalesce(dst_hubs, 0))"
+    compared = attach(pairs.frame, profiles, how="left", hot=hot).selectExpr(
+        *ENDS,
+        "common + coalesce(array_size(array_intersect(src_ids, dst_ids)), 0) AS common",
+        f"if(src_ids IS NULL OR dst_ids IS NULL, {at_most}, 0) AS unchecked",
+    )
+    candidates = stage(compared.where(f"common + unchecked >= {min_common}"), most="max(unchecked)")
+    settled = candidates.frame.where("unchecked = 0").drop("unchecked")
+    if not candidates.totals["most"]:
+        return settled
+    pending = candidates.frame.where("unchecked > 0").drop("unchecked")
+    hub_sets = to_hubs.select("vertex AS owner", "neighbor AS item")
+    via_hubs = shared_items(pending, hub_sets, hub_counts.select("vertex", "hubs AS size"))
+    return settled.unionByName(sum_by(ENDS, pending, via_hubs.selectExpr(*ENDS, "1 AS common")))
+
+
 def _sharing_ordinary_neighbors(arcs: DataFrame, min_common: int, hub_degree: int) -> DataFrame:
     """Rows `(src, dst, common)` that add up to a pair's ordinary common neighbours.
 

@@ -1,5 +1,6 @@
 """How much operators shuffle and store once their tables are too large to broadcast."""
 
+import random
 from itertools import combinations
 from math import comb
 
@@ -7,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, session_settings
+from trefoil.operators import changes
 from trefoil.operators.bipartite import projected_triangles
 from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
@@ -100,3 +102,24 @@ def test_candidate_links_are_stored_only_twice(spark, stored, no_broadcasts):
     found = suggest_closing_edges(frame(spark, rows), hub_degree=100)
     assert_same_rows(found, brute_force.suggestions(rows, 5, 3))
     assert sum(size >= comb(90, 2) for size in stored.values()) == 2
+
+
+@pytest.mark.parametrize("sweeping", [True, False])
+def test_only_a_search_from_the_changed_edges_stores_wedges(
+    spark, stored, tiny_limits, monkeypatch, sweeping
+):
+    if not sweeping:
+        monkeypatch.setattr(changes, "_SWEEPING_SHARE", 1)
+    rng, rows, expected = random.Random(2), [], []
+    for graph in range(2):
+        old, new = (set(rng.sample(list(combinations(range(16), 2)), 90)) for _ in range(2))
+        rows += [(graph, *pair, pair in old, pair in new) for pair in old | new]
+        for step, has, lacks in ((1, new, old), (-1, old, new)):
+            for corners in combinations(range(16), 3):
+                sides = set(combinations(corners, 2))
+                if sides <= has and sides - lacks:
+                    expected.append((graph, *corners, step, len(sides - lacks)))
+    pairs = staging.stage(frame(spark, rows, "g int, src int, dst int, old boolean, new boolean"))
+    change = changes.GraphChange(pairs.frame, "max(old)", "max(new)", ["g"])
+    assert_same_rows(change.changed_triangles(change.changed_edges(pairs)), expected)
+    assert (max(stored.values()) <= len(rows)) == sweeping

@@ -6,22 +6,27 @@ usable event by time, then id, decides whether the edge exists.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import in_order
 from trefoil.operators.edges import ENDS, both_directions, end_counts, undirected_rows
+from trefoil.operators.graph import SIDES, Graph
 from trefoil.operators.neighbors import smaller_end_first
-from trefoil.operators.triangles import VERTICES
+from trefoil.operators.triangles import VERTICES, by_ascending_id
 from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.joins import NO_HOT_KEYS, attach, many_to_many_join, skew_join
-from trefoil.runtime.staging import Staged, frees_intermediates, stage
+from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
 # The two values of `op` that change a graph; any other spelling is ignored.
 ADD = "add"
 REMOVE = "remove"
 
+# A change is sweeping if its pairs number more than this share of the graph's rows.
+_SWEEPING_SHARE = 1 / 32
+
 
 def is_usable(ops: Sequence[str]) -> Column:
     """Whether an event has one of `ops`, a time and two different ends."""
@@ -50,8 +55,11 @@ class GraphChange:
     """A graph before and after a change, as any number of `rows` per pair with `src < dst`.
 
     `before` and `after` are SQL aggregates over a pair's rows that tell whether it is an edge. An
-    edge's `step` is 1 if it was added, -1 if it was removed and 0 if it stayed. The rows are only
-    scanned: what is shuffled and searched follows from the changed edges. `by` is never null.
+    edge's `step` is 1 if it was added, -1 if it was removed and 0 if it stayed. `by` is never null.
+
+    For a small change the rows are only scanned: what is shuffled and searched follows from the
+    changed edges. A sweeping one has more wedges than the graph has edges, so there the triangles
+    of both graphs are searched together, once, with the steps as their edges' values.
     """
 
     rows: DataFrame
@@ -60,7 +68,9 @@ class GraphChange:
     by: Sequence[str] = ()
 
     def changed_edges(self, pairs: Staged) -> Staged:
-        """`(*by, src, dst, step)` for those of `pairs` that were added or removed."""
+        """`(*by, src, dst, step)` for the added and removed edges; `pairs` names them all."""
+        if self._is_sweeping(pairs):
+            return stage(self._every_step.where("step != 0"))
         return stage(self._steps(self.rows, pairs, ENDS, ENDS).where("step != 0"))
 
     def wedges(self, changed: Staged) -> Staged:
@@ -87,6 +97,30 @@ class GraphChange:
 
     def changed_triangles(self, changed: Staged) -> DataFrame:
         """Triangles that appear (`step` 1) or vanish (-1), with their number of `changed_edges`."""
+        if self._is_sweeping(changed):
+            return self._search_everywhere()
+        return self._search_from(changed)
+
+    def _is_sweeping(self, pairs: Staged) -> bool:
+        return pairs.rows > _SWEEPING_SHARE * self._row_count
+
+    @cached_property
+    def _row_count(self) -> int:
+        return self.rows.count()
+
+    @cached_property
+    def _every_step(self) -> DataFrame:
+        return materialize(self._steps_of(self.rows, ENDS))
+
+    def _search_everywhere(self) -> DataFrame:
+        steps = self._every_step.withColumn("step", F.expr("tinyint(step)"))
+        triangles = by_ascending_id(Graph.from_simple_edges(steps, "step", self.by).triangles())
+        # This is 0 if no side changed, and also if one was added and another removed.
+        step = f"int(sign(greatest({', '.join(SIDES)}) + least({', '.join(SIDES)}))) AS step"
+        count = f"int(abs({' + '.join(SIDES)})) AS changed_edges"
+        return triangles.selectExpr(*self.by, *VERTICES, step, count).where("step != 0")
+
+    def _search_from(self, changed: Staged) -> DataFrame:
         wedges = self.wedges(changed)
         closers = self._steps(self.rows, wedges, ENDS, ENDS).withColumnRenamed("step", "last_step")
         closed = skew_join(wedges.frame, stage(closers), [*self.by, *ENDS])
@@ -104,8 +138,11 @@ class GraphChange:
         """The `step` of each edge, past or present, whose rows match a wanted row."""
         key = [*self.by, *on]
         keys = wanted.repeat(1, lambda table: table.select(*key).distinct())
+        return self._steps_of(skew_join(rows, keys, key, "left_semi"), ends)
+
+    def _steps_of(self, rows: DataFrame, ends: Sequence[str]) -> DataFrame:
         states = aggregate(
-            skew_join(rows, keys, key, "left_semi"),
+            rows,
             [*self.by, *ends],
             before=f"coalesce({self.before}, false)",
             after=f"coalesce({self.after}, false)",

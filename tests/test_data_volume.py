@@ -8,7 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of, session_settings
-from trefoil.operators import changes
+from trefoil.operators import census, changes
 from trefoil.operators.bipartite import projected_triangles
 from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
@@ -123,3 +123,20 @@ def test_only_a_search_from_the_changed_edges_stores_wedges(
     change = changes.GraphChange(pairs.frame, "max(old)", "max(new)", ["g"])
     assert_same_rows(change.changed_triangles(change.changed_edges(pairs)), expected)
     assert (max(stored.values()) <= len(rows)) == sweeping
+
+
+def test_degrees_are_not_looked_up_triangle_by_triangle(spark, no_broadcasts, monkeypatch):
+    sizes, join = [], HotKeys.join
+
+    def recording(hot, left, *arguments):
+        sizes.append(left.count())
+        return join(hot, left, *arguments)
+
+    monkeypatch.setattr(HotKeys, "join", recording)
+    rows = [*combinations(range(20), 2), (5, 100)]
+    assert rows_of(census.hub_dependence(frame(spark, rows), (20, 1, 19))) == [
+        (1, 20, 0, 0, comb(20, 3)),
+        (19, 1, comb(19, 2), comb(19, 3), comb(19, 2)),
+        (20, 0, len(rows), comb(20, 3), 0),
+    ]
+    assert max(sizes) <= len(rows)

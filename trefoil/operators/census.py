@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from trefoil.functions.literals import for_each, literal_table
 from trefoil.functions.measures import WIDE, choose_three, choose_two, in_order
-from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.joins import HotKeys, attach
+from trefoil.runtime.joins import NO_HOT_KEYS, attach
 from trefoil.runtime.staging import stage
 
 # The seven ways to direct a triangle's links, by their number of mutual pairs.
@@ -90,18 +89,24 @@ def triangles_by_segment(edges: DataFrame, profiles: DataFrame) -> DataFrame:
 def hub_dependence(edges: DataFrame, degree_limits: Sequence[int]) -> DataFrame:
     """Per limit: the vertices of higher degree, and what is left of the graph without them."""
     graph = Graph.from_edges(edges)
-    degrees = stage(graph.degrees().where(f"degree > {min(degree_limits)}"))
-
-    def by_top_degree(rows: DataFrame, ends: Sequence[str], hot: HotKeys, name: str) -> DataFrame:
-        top = F.greatest(F.lit(0), *(f"{end}_degree" for end in ends))
-        looked_up = attach(rows, degrees, ends, "left", hot=hot)
-        return looked_up.select(top.alias("degree"), F.lit(1).alias(name))
+    # Degrees between two limits are all alike here, so the lowest of them stands for the others.
+    exceeded = (F.when(F.col("degree") > limit, limit + 1) for limit in degree_limits)
+    band = F.array_max(F.array(*exceeded)).alias("label")
+    bands = stage(graph.degrees().select("vertex", band).dropna())
 
+    graph = graph.labelled(bands)
+    up_to_high = sum_by(
+        ["high", "degree"],
+        graph.lists.frame.selectExpr("explode(highs) AS high", "low_label AS degree", "1 AS edges"),
+        graph.triangles().selectExpr(
+            "high", "greatest(low_label, mid_label) AS degree", "1 AS triangles"
+        ),
+    )
+    looked_up = attach(up_to_high, bands, ["high"], "left", hot=NO_HOT_KEYS)
     histogram = sum_by(
         ["degree"],
-        degrees.frame.selectExpr("degree", "1 AS vertices"),
-        by_top_degree(graph.edges(), ENDS, graph.hubs, "edges"),
-        by_top_degree(graph.triangles(), CORNERS, graph.hot_corners(degrees), "triangles"),
+        bands.frame.selectExpr("label AS degree", "1 AS vertices"),
+        looked_up.selectExpr("greatest(0, degree, high_label) AS degree", "edges", "triangles"),
     )
     limits = ("degree_limit int", list(zip(degree_limits)))
     terms = histogram.select("*", for_each(*limits)).selectExpr(

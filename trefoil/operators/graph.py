@@ -18,6 +18,7 @@ from trefoil.operators.edges import ENDS, end_counts, simple_edges, undirected_r
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.joins import (
     BLOCK,
+    NO_HOT_KEYS,
     HotKeys,
     attach,
     block_of,
@@ -82,6 +83,14 @@ class Graph:
         oriented = ranking.gather_at_low_end(edges.withColumn("value", F.col(value)))
         return cls(_stage_lists(oriented, by, with_values=True), tuple(by), ranking.hubs)
 
+    def labelled(self, labels: Staged) -> "Graph":
+        """Give each list its `low_label` from `(*by, vertex, label)`, or null if it has none.
+
+        `triangles` then have `low_label` and `mid_label`, without being shuffled for them.
+        """
+        lists = attach(self.lists.frame, labels, ["low"], "left", self.by, NO_HOT_KEYS)
+        return replace(self, lists=stage(lists, edges=_EDGE_COUNT))
+
     def edges(self) -> DataFrame:
         """Each edge once: `(*by, src, dst[, value])` with `src < dst`."""
         value = ["payloads[place] AS value"] if self._has_values else []
@@ -112,11 +121,13 @@ class Graph:
     def triangles(self) -> DataFrame:
         """Each triangle once: `by`, `CORNERS` and, if the edges have values, `SIDES`."""
         found = _each_closing_vertex(self._list_pairs(), "high")
+        labels = ["low_label", "mid_label"] if "low_label" in self.lists.frame.columns else []
         if not self._has_values:
-            return found.select(*self.by, *CORNERS)
+            return found.select(*self.by, *CORNERS, *labels)
         return found.selectExpr(
             *self.by,
             *CORNERS,
+            *labels,
             "low_mid",
             f"rest_payloads[if({_IS_LONG}, array_position(rest, high) - 1, offer)] AS low_high",
             "payloads[array_position(highs, high) - 1] AS mid_high",
@@ -152,7 +163,7 @@ class Graph:
 
     def _list_pairs(self) -> DataFrame:
         """For each edge, the `rest` of its low end's list beside the list of its other end."""
-        owned = self.lists.frame.withColumnRenamed("low", "mid")
+        owned = self.lists.frame.withColumnsRenamed({"low": "mid", "low_label": "mid_label"})
         blocks = self._blocks_for_long_lists()
         if not blocks:
             probes, lists = self._probes(self.lists.frame), replace(self.lists, frame=owned)

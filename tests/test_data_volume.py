@@ -140,3 +140,16 @@ def test_degrees_are_not_looked_up_triangle_by_triangle(spark, no_broadcasts, mo
         (20, 0, len(rows), comb(20, 3), 0),
     ]
     assert max(sizes) <= len(rows)
+
+
+def test_triangles_are_not_stored_to_look_up_their_segments(spark, stored, no_broadcasts):
+    profiles = [(vertex, "north" if vertex % 2 else None) for vertex in range(20)]
+    counts = census.triangles_by_segment(
+        frame(spark, combinations(range(22), 2)),
+        frame(spark, profiles, "vertex bigint, segment string"),
+    )
+    assert rows_of(counts) == [
+        (*["north"] * n, *["unknown"] * (3 - n), comb(10, n) * comb(12, 3 - n))
+        for n in (3, 2, 1, 0)
+    ]
+    assert max(stored.values()) <= comb(22, 2)

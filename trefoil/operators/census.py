@@ -78,10 +78,12 @@ def directed_census(arcs: DataFrame) -> DataFrame:
 
 def triangles_by_segment(edges: DataFrame, profiles: DataFrame) -> DataFrame:
     """Count triangles under the sorted segments of their vertices, from `(vertex, segment)`."""
-    segments = stage(profiles.select("vertex", "segment").where("segment IS NOT NULL"))
-    names = [f"{corner}_segment" for corner in CORNERS]
-    labelled = attach(Graph.from_edges(edges).triangles(), segments, CORNERS, "left")
-    counts = aggregate(labelled, names, triangles="count(*)").fillna(UNKNOWN_SEGMENT)
+    segments = stage(profiles.where("segment IS NOT NULL").selectExpr("vertex", "segment AS label"))
+    names = [f"{corner}_label" for corner in CORNERS]
+    triangles = Graph.from_edges(edges).labelled(segments).triangles()
+    up_to_high = aggregate(triangles, ["low_label", "mid_label", "high"], triangles="count(*)")
+    labelled = attach(up_to_high, segments, ["high"], "left")
+    counts = aggregate(labelled, names, triangles="sum(triangles)").fillna(UNKNOWN_SEGMENT)
     key = ["segment1", "segment2", "segment3"]
     return sum_by(key, counts.select(*in_order(*names), "triangles").toDF(*key, "triangles"))
 

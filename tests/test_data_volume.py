@@ -12,6 +12,7 @@ from trefoil.operators import census, changes
 from trefoil.operators.bipartite import projected_triangles
 from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
+from trefoil.operators.sampling import approx_edge_overlap
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.runtime import staging
 from trefoil.runtime.joins import HotKeys
@@ -153,3 +154,10 @@ def test_triangles_are_not_stored_to_look_up_their_segments(spark, stored, no_br
         for n in (3, 2, 1, 0)
     ]
     assert max(stored.values()) <= comb(22, 2)
+
+
+def test_the_sketch_of_a_hub_does_not_travel_with_its_edges(spark, shipped, no_broadcasts):
+    star = [(-1, leaf) for leaf in range(300)]
+    overlaps = approx_edge_overlap(frame(spark, star))
+    assert rows_of(overlaps) == [(*edge, 301, 0.0, 0.0) for edge in star]
+    assert sum(shipped) == len(star)

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from trefoil.arguments import require_positive
 from trefoil.functions.measures import choose_two, seeded_hash, share, uniform
 from trefoil.operators.changes import added_links
-from trefoil.operators.edges import (
-    ENDS,
-    both_directions,
-    end_counts,
-    simple_edges,
-    stage_degrees,
-    undirected_rows,
-)
+from trefoil.operators.edges import ENDS, both_directions, end_counts, simple_edges, undirected_rows
 from trefoil.operators.graph import Graph
 from trefoil.operators.triangles import VERTICES, list_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
@@ -108,28 +101,47 @@ def approx_edge_overlap(edges: DataFrame, sketch_size: int = 128, seed: int = 0)
 
     A vertex keeps its `sketch_size` lowest neighbour hashes (Broder 1997). The estimate is exact
     if neither end has more, and otherwise has a standard error under 0.5 / sqrt(sketch_size).
+    Of an edge's two sketches, only that of its less connected end travels.
     """
-    unique = materialize(simple_edges(edges))
-    degrees, hubs = stage_degrees(unique)
-    hashes = both_directions(unique).select("vertex", seeded_hash(seed, "neighbor").alias("hash"))
-    lowest = top_per_group(hashes, ["vertex"], ["hash"], sketch_size)
-    sketches = aggregate(lowest, ["vertex"], sketch="collect_list(hash)")
-    paired = attach(unique, stage(sketches.join(degrees.frame, "vertex")), hot=hubs)
-    compared = paired.selectExpr(
+
+    def hashed(neighbors: str) -> str:
+        return f"transform({neighbors}, neighbor -> xxhash64({seed}L, neighbor))"
+
+    graph = Graph.from_edges(edges)
+    sketches = stage(_sketches(graph, sketch_size, seed))
+    carried = sketches.frame.selectExpr("vertex", "degree", "sketch", "explode(highs) AS high")
+    offered = sketches.select("vertex", "degree", "sketch")
+    compared = attach(carried, offered, ["high"], hot=graph.hubs).selectExpr(
         "*",
-        "src_degree + dst_degree AS degree_sum",
-        "array_intersect(src_sketch, dst_sketch) AS shared",
+        "least(vertex, high) AS src",
+        "greatest(vertex, high) AS dst",
+        "degree + high_degree AS degree_sum",
+        "array_intersect(sketch, high_sketch) AS shared",
     )
-    lowest_of_both = f"slice(sort_array(array_union(src_sketch, dst_sketch)), 1, {sketch_size})"
+    both = hashed("array_union(sketch, high_sketch)")
+    lowest_of_both = f"slice(sort_array({both}), 1, {sketch_size})"
     similarity = f"""CASE
-        WHEN size(shared) = 0 OR greatest(src_degree, dst_degree) <= {sketch_size}
+        WHEN size(shared) = 0 OR greatest(degree, high_degree) <= {sketch_size}
         THEN size(shared) / (degree_sum - size(shared))
-        ELSE size(array_intersect(shared, {lowest_of_both})) / {sketch_size}
+        ELSE size(array_intersect({hashed("shared")}, {lowest_of_both})) / {sketch_size}
     END AS similarity"""
     estimate = "degree_sum * similarity / (1 + similarity) AS support_estimate"
     return compared.selectExpr(*ENDS, "degree_sum", similarity).selectExpr("*", estimate)
 
 
+def _sketches(graph: Graph, size: int, seed: int) -> DataFrame:
+    """`(vertex, degree, highs, sketch)`. A sketch holds ids, which compress better than hashes."""
+    lists = graph.lists.frame.withColumnRenamed("low", "vertex")
+    downward = lists.selectExpr("vertex AS neighbor", "explode(highs) AS vertex")
+    lowest = top_per_group(downward, ["vertex"], [seeded_hash(seed, "neighbor")], size)
+    below = aggregate(lowest, ["vertex"], lows="collect_list(neighbor)")
+    known = "concat(coalesce(lows, array()), coalesce(highs, array()))"
+    by_hash = f"sort_array(transform({known}, id -> struct(xxhash64({seed}L, id) AS hash, id)))"
+    sketch = f"if(degree <= {size}, {known}, slice({by_hash}, 1, {size}).id) AS sketch"
+    joined = graph.degrees().join(below, "vertex", "left").join(lists, "vertex", "left")
+    return joined.selectExpr("vertex", "degree", "highs", sketch)
+
+
 def _draw_wedges(centers: DataFrame, samples: int, seed: int) -> DataFrame:
     """Two rows per drawn wedge: the positions of its tips among the centre's neighbours."""
     # Adding a uniform number before truncating keeps a centre's expected share exact.

@@ -12,6 +12,7 @@ from trefoil.operators import census, changes
 from trefoil.operators.bipartite import projected_triangles
 from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
+from trefoil.operators.motifs import four_cliques_per_vertex
 from trefoil.operators.sampling import approx_edge_overlap
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.runtime import staging
@@ -161,3 +162,9 @@ def test_the_sketch_of_a_hub_does_not_travel_with_its_edges(spark, shipped, no_b
     overlaps = approx_edge_overlap(frame(spark, star))
     assert rows_of(overlaps) == [(*edge, 301, 0.0, 0.0) for edge in star]
     assert sum(shipped) == len(star)
+
+
+def test_four_cliques_are_found_without_shuffling_their_candidates(spark, shipped, no_broadcasts):
+    counts = four_cliques_per_vertex(frame(spark, combinations(range(30), 2)))
+    assert rows_of(counts) == [(vertex, comb(29, 3)) for vertex in range(30)]
+    assert sum(shipped) <= 2 * comb(30, 3)

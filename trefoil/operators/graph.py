@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from trefoil.arguments import require_edges
 from trefoil.operators.edges import ENDS, end_counts, simple_edges, undirected_rows
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
+from trefoil.runtime.blocks import blocks_for
 from trefoil.runtime.joins import (
     BLOCK,
     NO_HOT_KEYS,
@@ -141,9 +142,17 @@ class Graph:
         return fans.where("size(closers) > 0")
 
     def four_cliques(self) -> DataFrame:
-        """Each fully linked set of four once: `by`, `CORNERS` and its highest vertex, `top`."""
-        probes = _each_with_rest(self.fans(), "closers", "high").select(*self.by, *CORNERS, "rest")
-        list_pairs = self._with_list_of(probes, "high", self.hot_corners(self.lists))
+        """Each fully linked set of four once: `by`, `CORNERS` and its highest vertex, `top`.
+
+        `top` closes two fans of `low`, so only fans are shuffled, and a hub has few of its own.
+        """
+        blocks = blocks_for(self.lists.frame.sparkSession, self.lists.totals["edges"])
+        # With the filters that the join implies stated here, both sides share one shuffle.
+        complete = self.fans().where("low IS NOT NULL AND mid IS NOT NULL AND closers IS NOT NULL")
+        fans = deal(complete, [*self.by, "low"], blocks)
+        probes = _each_with_rest(fans, "closers", "high").select(*self.by, BLOCK, *CORNERS, "rest")
+        above = fans.withColumnsRenamed({"mid": "high", "closers": "highs"}).hint("merge")
+        list_pairs = join_on(probes, above, ["low", "high", BLOCK], by=self.by)
         return _each_closing_vertex(list_pairs, "top").select(*self.by, *CORNERS, "top")
 
     def hot_corners(self, table: Staged) -> HotKeys:
@@ -208,10 +217,6 @@ class Graph:
             )
         return probes.drop("highs", "payloads", "place")
 
-    def _with_list_of(self, probes: DataFrame, vertex: str, hot: HotKeys) -> DataFrame:
-        lists = replace(self.lists, frame=self.lists.frame.withColumnRenamed("low", vertex))
-        return skew_join(probes, lists, [vertex], by=self.by, hot=hot)
-
 
 class _Ranking:
     """Orders vertices by their number of rows, then by id."""

@@ -86,6 +86,18 @@ def test_peeling_follows_a_long_cascade_in_few_passes(spark, rewritten, block_ro
     assert len(rewritten) <= 11
 
 
+def test_only_graphs_larger_than_a_block_take_part_in_passes(spark, rewritten):
+    rng = random.Random(3)
+    graphs = {g: rng.sample(list(combinations(range(9), 2)), 25) for g in (None, *range(12))}
+    graphs[99] = [*combinations(range(10), 2), (0, 10), (1, 10)]
+    rows = [(graph, *edge) for graph, edges in graphs.items() for edge in edges]
+    with session_settings(spark, {BLOCK_ROWS.key: 100}):
+        found = peeling.truss_numbers(frame(spark, rows, "g int, src int, dst int"), ["g"])
+    trusses = {graph: brute_force.truss_numbers(edges) for graph, edges in graphs.items()}
+    assert_same_rows(found, [(g, src, dst, trusses[g][src, dst]) for g, src, dst in rows])
+    assert max(rewritten) <= comb(10, 3) + 1
+
+
 def test_settled_cells_are_not_written_again(spark, rewritten):
     # The ring of level 4 is settled at once, while the chain that hangs from it is not.
     ring = [(n, (n + step) % 500) for n in range(500) for step in (1, 2)]

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 
 from trefoil.operators.components import connected_components
 from trefoil.operators.edges import ENDS, simple_edges
-from trefoil.operators.triangles import triangles_of_numbered_edges
+from trefoil.operators.graph import SIDES, Graph
+from trefoil.operators.triangles import numbered_edges, triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate, stack
-from trefoil.runtime.blocks import block_count, map_blocks
+from trefoil.runtime.blocks import block_count, map_blocks, map_groups
 from trefoil.runtime.joins import (
     NO_HOT_KEYS,
     HotKeys,
@@ -58,8 +59,14 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 @frees_intermediates
 def truss_numbers(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`(*by, src, dst, truss)`: the largest k for which the edge is in its graph's k-truss."""
-    numbered, triangles = triangles_of_numbered_edges(edges, by)
-    levels = _final_levels(triangles).withColumnRenamed("item", "edge")
+    numbered = numbered_edges(edges, by)
+    triangles = Graph.from_simple_edges(numbered, "edge", by).triangles()
+    if by:
+        # Graphs with equal hashes merely share a block, since their edges' numbers differ.
+        levels = _levels_per_graph(stage(triangles.select(F.xxhash64(*by).alias("graph"), *SIDES)))
+    else:
+        levels = _final_levels(triangles.select(*SIDES))
+    levels = levels.withColumnRenamed("item", "edge")
     truss = "int(coalesce(level, 0) + 2) AS truss"
     return numbered.join(levels, "edge", "left").selectExpr(*by, *ENDS, truss)
 
@@ -132,6 +139,19 @@ def _cells_per_item(cells: DataFrame, members: Sequence[str]) -> DataFrame:
     return aggregate(places, ["item"], cells="count(*)")
 
 
+def _levels_per_graph(cells: Staged) -> DataFrame:
+    """`(item, level)`. A `graph` that fits a block is peeled there and takes part in no pass."""
+    limit = BLOCK_ROWS.get(cells.frame.sparkSession)
+    sizes = aggregate(cells.frame, ["graph"], cells="count(*)")
+    large, hot = stage_loads(sizes.where(f"cells > {limit}"), ["graph"], "cells")
+    in_small = skew_join(cells.frame, large, ["graph"], "left_anti", hot=hot)
+    levels = map_groups(in_small, cells.rows, _peel_whole_graphs, ["item", "level"])
+    if not large.rows:
+        return levels
+    in_large = skew_join(cells.frame, large, ["graph"], "left_semi", hot=hot)
+    return levels.union(_final_levels(in_large.drop("graph")).select("item", "level"))
+
+
 def _final_levels(cells: DataFrame) -> DataFrame:
     """The settled `_levels` of cells with a column per member."""
     members = cells.columns
@@ -252,6 +272,33 @@ def _drop_chains(rated: DataFrame, members: Sequence[str], levels: Staged) -> St
     )
 
 
+def _peel_whole_graphs(block: np.ndarray) -> np.ndarray:
+    """Each item with its level, for a block that holds all cells of its items."""
+    items, members, counts = np.unique(block[1:].ravel(), return_inverse=True, return_counts=True)
+    cells_by_item, starts = np.argsort(members) % block.shape[1], np.cumsum(counts) - counts
+    members = members.reshape(-1, block.shape[1])
+    supports, levels = counts.copy(), np.zeros_like(counts)
+    standing, left = np.ones(block.shape[1], bool), np.arange(len(items))
+    while len(left):
+        level = supports[left].min()
+        fallen = left[supports[left] == level]
+        while len(fallen):
+            levels[fallen] = level
+            sunk = cells_by_item[_spans(starts[fallen], counts[fallen])]
+            sunk = np.unique(sunk[standing[sunk]])
+            standing[sunk] = False
+            shaken, lost = np.unique(members[:, sunk], return_counts=True)
+            supports[shaken] -= lost
+            fallen = shaken[(levels[shaken] == 0) & (supports[shaken] <= level)]
+        left = left[levels[left] == 0]
+    return np.array([items, levels])
+
+
+def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The `counts[i]` numbers from each `starts[i]` on, in one array."""
+    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+
+
 def _lower_block(block: np.ndarray, lowest: int) -> np.ndarray:
     items, levels, spares = np.split(block[:-1], 3)
     floors = _Cascade(items, levels, spares, floors=block[-1]).run()
@@ -304,7 +351,6 @@ class _Cascade:
     def _sink_cells_of(self, fallen: np.ndarray) -> np.ndarray:
         """Lower the cells of fallen items to their new level, and return those cells."""
         counts = self._prop_count[fallen]
-        offsets = self._first_prop[fallen] - (np.cumsum(counts) - counts)
-        cells = self._prop_cell[np.repeat(offsets, counts) + np.arange(counts.sum())]
+        cells = self._prop_cell[_spans(self._first_prop[fallen], counts)]
         np.minimum.at(self._floors, cells, np.repeat(self._item_level[fallen] - 1, counts))
         return np.unique(cells)

@@ -98,6 +98,28 @@ def test_only_graphs_larger_than_a_block_take_part_in_passes(spark, rewritten):
     assert max(rewritten) <= comb(10, 3) + 1
 
 
+def test_a_large_graph_gets_its_cores_without_rewriting_edges(
+    spark, rewritten, tiny_limits, monkeypatch
+):
+    monkeypatch.setattr(peeling, "_MIN_EXCHANGE_EDGES", 0)
+    rng, ids = random.Random(6), shuffled_ids(150)
+    rows = [tuple(rng.sample(ids, 2)) for _ in range(200)] + list(combinations(ids[:9], 2))
+    rows += [(hub, follower) for hub in ids[:2] for follower in rng.sample(ids, 125)]
+    cores = peeling.core_numbers(frame(spark, rows))
+    assert_same_rows(cores, brute_force.core_numbers(rows).items())
+    assert not rewritten
+
+
+def test_passes_finish_a_chain_that_outlasts_the_exchange(spark, rewritten, monkeypatch):
+    monkeypatch.setattr(peeling, "_MIN_EXCHANGE_EDGES", 0)
+    monkeypatch.setattr(peeling, "_EXCHANGE_JOBS", 1)
+    rows = [*combinations(range(12), 2), *pairwise([0, *shuffled_ids(60)])]
+    with session_settings(spark, {BLOCK_ROWS.key: 100}):
+        cores = peeling.core_numbers(frame(spark, rows, "src int, dst int"))
+    assert_same_rows(cores, brute_force.core_numbers(rows).items())
+    assert 0 < max(rewritten) < 60
+
+
 def test_settled_cells_are_not_written_again(spark, rewritten):
     # The ring of level 4 is settled at once, while the chain that hangs from it is not.
     ring = [(n, (n + step) % 500) for n in range(500) for step in (1, 2)]

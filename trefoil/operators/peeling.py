@@ -12,8 +12,13 @@ number of blocks, so they are contracted as connected components and fall as a w
 A single truss has only one floor, so none of its cells can retire. There, a pass is made while
 many cells are falling. Once the fallen items are few and fit a broadcast, they alone are
 followed, and the cells that stand are neither shuffled nor written.
+
+The cores of a large graph take many passes, so there the vertices exchange their levels instead
+(Montresor, De Pellegrini and Miorandi 2013), which moves no edge. Passes only finish off the long
+chains that outlast the exchange.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -24,11 +29,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.operators.components import connected_components
-from trefoil.operators.edges import ENDS, simple_edges
+from trefoil.operators.edges import ENDS, end_counts, simple_edges
 from trefoil.operators.graph import SIDES, Graph
 from trefoil.operators.triangles import numbered_edges, triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.blocks import block_count, map_blocks, map_groups
+from trefoil.runtime.exchange import Inbox, exchange_along
 from trefoil.runtime.joins import (
     NO_HOT_KEYS,
     HotKeys,
@@ -37,7 +43,7 @@ from trefoil.runtime.joins import (
     skew_join,
     stage_loads,
 )
-from trefoil.runtime.settings import BLOCK_ROWS
+from trefoil.runtime.settings import BLOCK_ROWS, HOT_KEY_ROWS
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
 _UNBOUNDED = 2**31 - 1
@@ -48,11 +54,22 @@ _PASSES_PER_CONTRACTION = 5
 # Fallen items are followed one step at a time if they lie in at most this share of the cells.
 _FRONTIER_SHARE = 1 / 64
 
+# Below this many edges, the fixed cost of the many steps of an exchange outweighs its savings.
+_MIN_EXCHANGE_EDGES = 100_000
+
+# Levels are exchanged in up to this many Spark jobs, of so many steps each.
+_EXCHANGE_JOBS = 32
+_STEPS_PER_JOB = 8
+
 
 @frees_intermediates
 def core_numbers(edges: DataFrame) -> DataFrame:
     """`(vertex, core)`: the largest k for which the vertex is in the k-core."""
-    levels = _final_levels(simple_edges(edges))
+    unique = stage(simple_edges(edges))
+    if unique.rows > max(BLOCK_ROWS.get(edges.sparkSession), _MIN_EXCHANGE_EDGES):
+        levels = _exchanged_levels(unique)
+    else:
+        levels = _final_levels(unique.frame)
     return levels.selectExpr("item AS vertex", "int(level) AS core")
 
 
@@ -154,8 +171,39 @@ def _levels_per_graph(cells: Staged) -> DataFrame:
 
 def _final_levels(cells: DataFrame) -> DataFrame:
     """The settled `_levels` of cells with a column per member."""
-    members = cells.columns
-    state, proven = stage(cells.selectExpr("*", f"{_UNBOUNDED}L AS floor")), None
+    return _settle(stage(cells.selectExpr("*", f"{_UNBOUNDED}L AS floor")), None)
+
+
+def _exchanged_levels(edges: Staged) -> DataFrame:
+    """`(item, level)` for the vertices of distinct edges, lowered from their degrees."""
+    limit = HOT_KEY_ROWS.get(edges.frame.sparkSession)
+    _, hot = stage_loads(end_counts(edges.frame).where(f"degree > {limit}"), ["vertex"], "degree")
+    weighted = edges.frame.selectExpr("*", "1 AS weight")
+    with exchange_along(weighted, edges.rows, hot, _tally_levels) as exchange:
+
+        def lower(parcels: DataFrame) -> Staged:
+            for _ in range(_STEPS_PER_JOB):
+                parcels = exchange.step(parcels, _upheld_levels)
+            return stage(parcels, falling="max(decrease) > 0")
+
+        highest = math.isqrt(2 * edges.rows)
+        sent = lower(exchange.step(exchange.start(), _first_levels, highest=highest))
+        for _ in range(_EXCHANGE_JOBS - 1):
+            if not sent.totals["falling"]:
+                break
+            sent = advance(sent, lambda earlier: lower(earlier.frame))
+        reached = exchange.finish(sent.frame, _upheld_levels)
+        levels = stage(reached.selectExpr("vertex AS item", "bigint(value) AS level"))
+    if not sent.totals["falling"]:
+        return levels.frame
+    floor = "least(src_level, dst_level) AS floor"
+    cells = stage(attach(edges.frame, levels, hot=hot).selectExpr(*ENDS, floor))
+    return _settle(cells, levels.select("item", "0L AS base"))
+
+
+def _settle(state: Staged, proven: Staged | None) -> DataFrame:
+    """Lower the cells' floors, none of which may start too low, until their `_levels` hold."""
+    members = state.frame.columns[:-1]
     for number in count(1):
         uniform = proven is None
         levels, hot = stage_loads(
@@ -272,6 +320,33 @@ def _drop_chains(rated: DataFrame, members: Sequence[str], levels: Staged) -> St
     )
 
 
+def _first_levels(inbox: Inbox, highest: int) -> np.ndarray:
+    return np.minimum(np.bincount(inbox.receivers, inbox.weights), highest).astype(np.uint32)
+
+
+def _upheld_levels(inbox: Inbox) -> np.ndarray:
+    """For each vertex, the largest k such that k of its neighbours have a level of at least k."""
+    levels = inbox.values.astype(np.intp)
+    tops = _first_levels(inbox, levels.max()).astype(np.intp)
+    # Each vertex has a slot for every level from its highest possible one down to 1.
+    stops = np.cumsum(tops)
+    starts = stops - tops
+    slots = np.maximum(stops[inbox.receivers] - levels, starts[inbox.receivers])
+    counts = np.bincount(slots, inbox.weights, minlength=stops[-1])
+    at_least = np.cumsum(counts)
+    at_least -= np.repeat(at_least[starts] - counts[starts], tops)
+    slot_levels = np.repeat(stops, tops) - np.arange(stops[-1])
+    upheld = np.maximum.reduceat(np.minimum(at_least, slot_levels), starts)
+    return upheld.astype(np.min_scalar_type(int(upheld.max())))
+
+
+def _tally_levels(inbox: Inbox) -> Inbox:
+    """One entry per receiver and level."""
+    keys = inbox.receivers.astype(np.int64) * _UNBOUNDED + inbox.values
+    distinct, entry = np.unique(keys, return_inverse=True)
+    return Inbox(*np.divmod(distinct, _UNBOUNDED), np.bincount(entry, inbox.weights))
+
+
 def _peel_whole_graphs(block: np.ndarray) -> np.ndarray:
     """Each item with its level, for a block that holds all cells of its items."""
     items, members, counts = np.unique(block[1:].ravel(), return_inverse=True, return_counts=True)

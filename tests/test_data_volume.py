@@ -1,7 +1,8 @@
 """How much operators shuffle and store once their tables are too large to broadcast."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 from math import comb
 
 import pytest
@@ -13,6 +14,7 @@ from trefoil.operators.bipartite import projected_triangles
 from trefoil.operators.communities import neighborhood_circles
 from trefoil.operators.graph import Graph
 from trefoil.operators.motifs import four_cliques_per_vertex
+from trefoil.operators.rankings import triangle_pagerank
 from trefoil.operators.sampling import approx_edge_overlap
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.runtime import staging
@@ -43,6 +45,19 @@ def shipped(spark, monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def joined(monkeypatch):
+    """The number of rows of each table that is shuffled to look something up."""
+    sizes, join = [], HotKeys.join
+
+    def recording(hot, left, *arguments):
+        sizes.append(left.count())
+        return join(hot, left, *arguments)
+
+    monkeypatch.setattr(HotKeys, "join", recording)
+    return sizes
+
+
 @pytest.fixture
 def stored(monkeypatch):
     """The number of rows of each staged table, by its folder."""
@@ -127,21 +142,14 @@ def test_only_a_search_from_the_changed_edges_stores_wedges(
     assert (max(stored.values()) <= len(rows)) == sweeping
 
 
-def test_degrees_are_not_looked_up_triangle_by_triangle(spark, no_broadcasts, monkeypatch):
-    sizes, join = [], HotKeys.join
-
-    def recording(hot, left, *arguments):
-        sizes.append(left.count())
-        return join(hot, left, *arguments)
-
-    monkeypatch.setattr(HotKeys, "join", recording)
+def test_degrees_are_not_looked_up_triangle_by_triangle(spark, joined, no_broadcasts):
     rows = [*combinations(range(20), 2), (5, 100)]
     assert rows_of(census.hub_dependence(frame(spark, rows), (20, 1, 19))) == [
         (1, 20, 0, 0, comb(20, 3)),
         (19, 1, comb(19, 2), comb(19, 3), comb(19, 2)),
         (20, 0, len(rows), comb(20, 3), 0),
     ]
-    assert max(sizes) <= len(rows)
+    assert max(joined) <= len(rows)
 
 
 def test_triangles_are_not_stored_to_look_up_their_segments(spark, stored, no_broadcasts):
@@ -168,3 +176,20 @@ def test_four_cliques_are_found_without_shuffling_their_candidates(spark, shippe
     counts = four_cliques_per_vertex(frame(spark, combinations(range(30), 2)))
     assert rows_of(counts) == [(vertex, comb(29, 3)) for vertex in range(30)]
     assert sum(shipped) <= 2 * comb(30, 3)
+
+
+@pytest.mark.parametrize("steps", [0, 4])
+def test_a_walk_joins_no_edges_step_by_step(spark, joined, tiny_limits, steps):
+    rows = [(-2, -1), *pairwise(range(150)), *combinations(range(6), 2)]
+    rows += [(hub, follower) for hub in (-1, -2) for follower in range(130 + 10 * hub)]
+    arcs = {edge[::way]: n for edge, n in brute_force.supports(rows).items() for way in (1, -1)}
+    strengths = Counter(vertex for (vertex, _), n in arcs.items() for _ in range(n))
+    scores = dict.fromkeys(strengths, 1 / len(strengths))
+    for _ in range(steps):
+        earlier, scores = scores, dict.fromkeys(scores, 0.15 / len(scores))
+        for (vertex, neighbor), n in arcs.items():
+            if n:
+                scores[vertex] += 0.85 * earlier[neighbor] * n / strengths[neighbor]
+    assert_same_rows(triangle_pagerank(frame(spark, rows), steps), scores.items())
+    # Two lookups of ranks and one of lists find the triangles.
+    assert len(joined) == 3

@@ -1,5 +1,6 @@
 """Rankings of triangles, and of vertices and edges by their triangles."""
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +13,11 @@ from trefoil.operators.triangles import (
     vertex_triangle_terms,
 )
 from trefoil.runtime.aggregates import aggregate, sum_by, top_per_group
-from trefoil.runtime.joins import skew_join
-from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
+from trefoil.runtime.exchange import Inbox, exchange_along
+from trefoil.runtime.staging import frees_intermediates, materialize, stage
+
+# A longer walk is stored after so many steps, which keeps its plans short.
+_STEPS_PER_JOB = 16
 
 
 def heaviest_triangles(edges: DataFrame, count: int = 100) -> DataFrame:
@@ -51,20 +55,31 @@ def triangle_backbone(edges: DataFrame, picks: int = 3) -> DataFrame:
 def triangle_pagerank(edges: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
     """PageRank over edges weighted by their triangles: `(vertex, score)`, summing to 1."""
     graph = Graph.from_edges(edges)
-    arcs = both_directions(materialize(edge_triangles(graph, keep_unsupported=False)))
-
-    def walk(scores: Staged) -> Staged:
-        outflow = scores.select("vertex AS neighbor", "mass / strength AS flow")
-        received = aggregate(
-            skew_join(arcs, outflow, ["neighbor"], hot=graph.hubs),
-            ["vertex"],
-            strength="sum(support)",
-            mass=f"1 - {damping}D + {damping}D * sum(flow * support)",
-        )
-        return stage(received)
-
-    # Masses average 1 during the walk, which is linear, and are scaled to scores at the end.
-    scores = stage(aggregate(arcs, ["vertex"], strength="sum(support)", mass="1D"))
-    for _ in range(steps):
-        scores = advance(scores, walk)
-    return scores.frame.selectExpr("vertex", f"mass / {max(scores.rows, 1)} AS score")
+    weighted = edge_triangles(graph, keep_unsupported=False).withColumnRenamed("support", "weight")
+    with exchange_along(weighted, graph.lists.totals["edges"], graph.hubs, _mean_flows) as exchange:
+        # Masses average 1 during the walk, which is linear, and are scaled to scores at the end.
+        # Without damping, the opening step gives every vertex a mass of exactly 1.
+        parcels, followed = exchange.start(), 0.0
+        for step in range(1, steps + 1):
+            parcels, followed = exchange.step(parcels, _flows, damping=followed), damping
+            if step % _STEPS_PER_JOB == 0:
+                parcels = materialize(parcels)
+        masses = stage(exchange.finish(parcels, _masses, damping=followed))
+    vertex = F.col("vertex").cast(weighted.schema["src"].dataType)
+    return masses.frame.select(vertex, F.expr(f"value / {max(masses.rows, 1)} AS score"))
+
+
+def _masses(inbox: Inbox, damping: float) -> np.ndarray:
+    return 1 - damping + damping * np.bincount(inbox.receivers, inbox.values * inbox.weights)
+
+
+def _flows(inbox: Inbox, damping: float) -> np.ndarray:
+    """The mass that each vertex passes on per unit of weight."""
+    return _masses(inbox, damping) / np.bincount(inbox.receivers, inbox.weights)
+
+
+def _mean_flows(inbox: Inbox) -> Inbox:
+    """One entry per receiver."""
+    receivers, entry = np.unique(inbox.receivers, return_inverse=True)
+    weights = np.bincount(entry, inbox.weights)
+    return Inbox(receivers, np.bincount(entry, inbox.values * inbox.weights) / weights, weights)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from datetime import datetime
 from itertools import combinations, pairwise
 from math import comb
 
@@ -16,12 +17,19 @@ from trefoil.operators.graph import Graph
 from trefoil.operators.motifs import four_cliques_per_vertex
 from trefoil.operators.rankings import triangle_pagerank
 from trefoil.operators.sampling import approx_edge_overlap
+from trefoil.operators.stores import VertexCountStore
 from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.runtime import staging
 from trefoil.runtime.joins import HotKeys
 from trefoil.runtime.settings import BLOCK_ROWS, BROADCAST_BYTES
 
 
+def feed(spark, op, pairs):
+    events = [(number, datetime(2025, 1, 1), op, *pair) for number, pair in enumerate(pairs)]
+    schema = "event_id bigint, event_time timestamp_ntz, op string, src bigint, dst bigint"
+    return frame(spark, events, schema)
+
+
 @pytest.fixture
 def shipped(spark, monkeypatch):
     """The number of array entries in each table that is shuffled to look something up."""
@@ -193,3 +201,11 @@ def test_a_walk_joins_no_edges_step_by_step(spark, joined, tiny_limits, steps):
     assert_same_rows(triangle_pagerank(frame(spark, rows), steps), scores.items())
     # Two lookups of ranks and one of lists find the triangles.
     assert len(joined) == 3
+
+
+def test_a_large_update_of_stored_counts_stores_no_wedges(spark, stored, no_broadcasts, tmp_path):
+    store = VertexCountStore(spark, str(tmp_path))
+    store.load_snapshot(frame(spark, combinations(range(10), 2)))
+    store.apply(1, feed(spark, "add", combinations(range(14), 2)))
+    assert rows_of(store.counts()) == [(vertex, 13, comb(13, 2)) for vertex in range(14)]
+    assert max(stored.values()) <= comb(14, 2)

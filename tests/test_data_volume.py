@@ -209,3 +209,10 @@ def test_a_large_update_of_stored_counts_stores_no_wedges(spark, stored, no_broa
     store.apply(1, feed(spark, "add", combinations(range(14), 2)))
     assert rows_of(store.counts()) == [(vertex, 13, comb(13, 2)) for vertex in range(14)]
     assert max(stored.values()) <= comb(14, 2)
+
+
+def test_a_large_feed_stores_nothing_larger_than_the_graph(spark, stored, no_broadcasts):
+    removals = feed(spark, "remove", [(0, other) for other in range(1, 12)])
+    lost = changes.changed_triangles(frame(spark, combinations(range(12), 2)), removals)
+    assert rows_of(lost) == [(0, *pair, "lost", 2) for pair in combinations(range(1, 12), 2)]
+    assert max(stored.values()) <= comb(12, 2)

@@ -22,6 +22,7 @@ from trefoil.operators.suggestions import suggest_closing_edges
 from trefoil.runtime import staging
 from trefoil.runtime.joins import HotKeys
 from trefoil.runtime.settings import BLOCK_ROWS, BROADCAST_BYTES
+from trefoil.streaming.exact import LiveVertexTriangles
 
 
 def feed(spark, op, pairs):
@@ -216,3 +217,10 @@ def test_a_large_feed_stores_nothing_larger_than_the_graph(spark, stored, no_bro
     lost = changes.changed_triangles(frame(spark, combinations(range(12), 2)), removals)
     assert rows_of(lost) == [(0, *pair, "lost", 2) for pair in combinations(range(1, 12), 2)]
     assert max(stored.values()) <= comb(12, 2)
+
+
+def test_a_large_micro_batch_takes_few_writes(spark, stored, no_broadcasts, tmp_path):
+    job = LiveVertexTriangles(spark, str(tmp_path))
+    job.apply(0, feed(spark, "add", combinations(range(8), 2)))
+    assert rows_of(job.result()) == [(vertex, 7, comb(7, 2)) for vertex in range(8)]
+    assert len(stored) <= 5

@@ -1,7 +1,7 @@
 """Stored graphs that are kept current batch by batch.
 
-Batches carry ascending numbers. A batch writes only what it changes and searches only from the
-edges that it changes; replaying one, whole or in part, has no further effect.
+Batches carry ascending numbers. A batch stores only what it changes, and a small one searches only
+from the edges that it changes; replaying one, whole or in part, has no further effect.
 """
 
 from collections.abc import Mapping

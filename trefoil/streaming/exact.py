@@ -1,4 +1,4 @@
-"""Streaming jobs that keep exact triangle results. Each searches only from a batch's edges."""
+"""Streaming jobs that keep exact triangle results. A small batch is searched from its edges."""
 
 from datetime import timedelta
 

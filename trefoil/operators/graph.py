@@ -43,7 +43,7 @@ SIDES = ("low_mid", "low_high", "mid_high")
 _SHORT_LIST = 64
 _IS_LONG = f"size(highs) > {_SHORT_LIST}"
 
-_EDGE_COUNT = "coalesce(sum(size(highs)), 0)"
+EDGE_COUNT = "coalesce(sum(size(highs)), 0)"
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,7 @@ class Graph:
         """
         require_edges(edges)
         rows = edges.where("src != dst")
-        ranking = _Ranking(rows, by)
+        ranking = Ranking(rows, by)
         if ranking.takes_repeats:
             oriented = ranking.gather_at_low_end(rows)
             if value:
@@ -80,7 +80,7 @@ class Graph:
     @classmethod
     def from_simple_edges(cls, edges: DataFrame, value: str, by: Sequence[str] = ()) -> "Graph":
         """Build from rows that hold each edge once; the column `value` travels with it."""
-        ranking = _Ranking(edges, by)
+        ranking = Ranking(edges, by)
         oriented = ranking.gather_at_low_end(edges.withColumn("value", F.col(value)))
         return cls(_stage_lists(oriented, by, with_values=True), tuple(by), ranking.hubs)
 
@@ -90,7 +90,7 @@ class Graph:
         `triangles` then have `low_label` and `mid_label`, without being shuffled for them.
         """
         lists = attach(self.lists.frame, labels, ["low"], "left", self.by, NO_HOT_KEYS)
-        return replace(self, lists=stage(lists, edges=_EDGE_COUNT))
+        return replace(self, lists=stage(lists, edges=EDGE_COUNT))
 
     def edges(self) -> DataFrame:
         """Each edge once: `(*by, src, dst[, value])` with `src < dst`."""
@@ -218,7 +218,7 @@ class Graph:
         return probes.drop("highs", "payloads", "place")
 
 
-class _Ranking:
+class Ranking:
     """Orders vertices by their number of rows, then by id."""
 
     def __init__(self, rows: DataFrame, by: Sequence[str]) -> None:
@@ -237,7 +237,11 @@ class _Ranking:
         return self.hubs.count < 2 and fits_broadcast(self._ranks)
 
     def gather_at_low_end(self, rows: DataFrame) -> DataFrame:
-        """Name each row's ends `low` and `high`, add the latter's `rank`, and shuffle by `low`."""
+        """`orient` the rows and shuffle them by `low`."""
+        return gather(self.orient(rows), ["low", *self._by])
+
+    def orient(self, rows: DataFrame) -> DataFrame:
+        """Name each row's ends `low` and `high`, and add the latter's `rank`."""
         ranked = attach(rows, self._ranks, ENDS, "left", self._by, self.hubs)
         src_rank, dst_rank = "coalesce(src_degree, 0)", "coalesce(dst_degree, 0)"
         rising = f"if(src < dst, {src_rank} <= {dst_rank}, {src_rank} < {dst_rank})"
@@ -246,7 +250,7 @@ class _Ranking:
             "high": F.expr(f"if({rising}, dst, src)"),
             "rank": F.expr(f"greatest({src_rank}, {dst_rank})"),
         }
-        return gather(ranked.withColumns(oriented), ["low", *self._by])
+        return ranked.withColumns(oriented)
 
 
 def _highest_that_fit(ranks: Staged) -> Staged:
@@ -264,7 +268,7 @@ def _stage_lists(oriented: DataFrame, by: Sequence[str], with_values: bool) -> S
     grouped = aggregate(oriented, ["low", *by], entries=f"sort_array(collect_set({entry}))")
     payloads = ["entries.value AS payloads"] if with_values else []
     lists = grouped.selectExpr(*by, "low", "entries.high AS highs", *payloads)
-    return stage(lists, edges=_EDGE_COUNT)
+    return stage(lists, edges=EDGE_COUNT)
 
 
 def _each_with_rest(rows: DataFrame, array: str, name: str) -> DataFrame:

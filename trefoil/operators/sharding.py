@@ -3,24 +3,33 @@
 Label propagation (Raghavan, Albert and Kumara 2007) gathers triangle-rich clusters, which are
 lined up and cut into equal ranges. Vertices then move to the shard where they complete the most
 triangles, as far as it has room. Vertices in no triangle fill the room that is left.
+
+Triangles are searched once. They and the edges then stay where they are cached, and only labels,
+shards and tallies travel.
 """
 
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_positive
 from trefoil.functions.measures import seeded_hash
-from trefoil.operators.clustering import affinities
-from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import edge_triangles
-from trefoil.runtime.aggregates import aggregate
-from trefoil.runtime.joins import HotKeys, attach, skew_join
+from trefoil.operators.edges import ENDS
+from trefoil.operators.graph import CORNERS
+from trefoil.operators.packed_graph import compact_graph
+from trefoil.operators.triangles import support_terms
+from trefoil.runtime.aggregates import sum_by
+from trefoil.runtime.incidence import Cells, Incidence, incidence
 from trefoil.runtime.ordering import with_position
+from trefoil.runtime.parcels import sum_last
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, stage
 
+# Labels are stored once in so many steps, which keeps the plans short.
+_STEPS_PER_JOB = 5
+
 
 @frees_intermediates
 def partition_vertices(
@@ -28,14 +37,15 @@ def partition_vertices(
 ) -> DataFrame:
     """`(vertex, shard)` for every vertex that has an edge. Shard sizes differ by at most one."""
     require_positive(shards=shards, steps=steps)
-    graph = Graph.from_edges(edges)
+    graph = compact_graph(edges)
     degrees = stage(graph.degrees())
     quotas = [len(range(shard, degrees.rows, shards)) for shard in range(shards)]
 
-    placed = _cut_into_ranges(_clusters(graph, degrees, steps, seed), shards)
-    hot = graph.hot_corners(placed)
-    for _ in range(refinements):
-        placed = advance(placed, partial(_move_to_better_shards, graph, hot, quotas))
+    triangles = stage(graph.triangles())
+    placed = _cut_into_ranges(_clusters(triangles, degrees, steps, seed), shards)
+    with incidence(triangles, [[corner] for corner in CORNERS]) as corners:
+        for _ in range(refinements):
+            placed = advance(placed, partial(_move_to_better_shards, corners, quotas))
 
     fillers = degrees.frame.select("vertex").join(placed.frame, "vertex", "left_anti")
     filled_up_to = F.lit(list(accumulate(_room(placed, quotas))))
@@ -43,24 +53,21 @@ def partition_vertices(
     return placed.frame.union(with_position(fillers, [], ["vertex"]).select("vertex", shard))
 
 
-def _clusters(graph: Graph, degrees: Staged, steps: int, seed: int) -> Staged:
+def _clusters(triangles: Staged, degrees: Staged, steps: int, seed: int) -> Staged:
     """`(vertex, label)` for the vertices that lie in a triangle."""
-    weighted = affinities(edge_triangles(graph, keep_unsupported=False), degrees, graph)
-    # Whole-number votes add up to the same total in any order.
-    arcs = weighted.selectExpr("vertex", "neighbor", "ceil(weight * 1e6) AS votes")
-
-    def elect(ballots: DataFrame) -> Staged:
-        tallies = aggregate(ballots, ["vertex", "label"], votes="sum(votes)")
-        return stage(aggregate(tallies, ["vertex"], label="max(struct(votes, label)).label"))
-
-    def propagate(labels: Staged) -> Staged:
-        offered = labels.select("vertex AS neighbor", "label")
-        return elect(skew_join(arcs, offered, ["neighbor"], hot=graph.hubs))
-
-    labels = elect(arcs.withColumn("label", seeded_hash(seed, "neighbor")))
-    for _ in range(steps - 1):
-        labels = advance(labels, propagate)
-    return labels
+    supports = stage(sum_by(ENDS, support_terms(triangles.frame)))
+    # Only the order of the labels matters, and ascending numbers are shorter than hashes.
+    drawn = degrees.frame.where("degree > 1").orderBy(seeded_hash(seed, "vertex"))
+    first = stage(drawn.withColumn("label", F.monotonically_increasing_id())).frame
+    with incidence(supports, [[end] for end in ENDS], ["support"]) as ends:
+        sizes = stage(ends.spread(first.select("vertex", "degree"))).frame
+        ballots = ends.at_cells(_ballots, ends.spread(first.select("vertex", "label")), sizes)
+        for step in range(1, steps):
+            labels = ends.at_items(_elect, ballots)
+            if step % _STEPS_PER_JOB == 0:
+                labels = stage(labels).frame
+            ballots = ends.at_cells(_ballots, labels, sizes)
+        return stage(ends.finish(_winners, ballots, "vertex", "label", "votes").drop("votes"))
 
 
 def _cut_into_ranges(labels: Staged, shards: int) -> Staged:
@@ -71,22 +78,11 @@ def _cut_into_ranges(labels: Staged, shards: int) -> Staged:
     return stage(lined_up.selectExpr("vertex", f"int({shard}) AS shard"))
 
 
-def _move_to_better_shards(graph: Graph, hot: HotKeys, quotas: list[int], placed: Staged) -> Staged:
-    corners = attach(graph.triangles(), placed, CORNERS, hot=hot).selectExpr(
-        """stack(3,
-            low, low_shard, mid_shard, high_shard,
-            mid, mid_shard, low_shard, high_shard,
-            high, high_shard, low_shard, mid_shard
-        ) AS (vertex, home, target, other)"""
-    )
-    completed = corners.where("target = other")
-    options = aggregate(
-        aggregate(completed, ["vertex", "home", "target"], triangles="count(*)"),
-        ["vertex"],
-        target="max(struct(triangles, target)).target",
-        gain="max(triangles) - sum(if(target = home, triangles, 0))",
-    )
-    queues = with_position(options.where("gain > 0"), ["target"], [F.desc("gain"), "vertex"])
+def _move_to_better_shards(corners: Incidence, quotas: list[int], placed: Staged) -> Staged:
+    tallies = corners.at_cells(_completions, corners.spread(placed.frame))
+    options = stage(corners.finish(_gains, tallies, "vertex", "target", "gain")).frame
+    options = options.withColumn("target", F.expr("int(target)"))
+    queues = with_position(options, ["target"], [F.desc("gain"), "vertex"])
     moves = queues.where(F.col("position") <= F.get(F.lit(_room(placed, quotas)), "target"))
     moved = placed.frame.join(moves, "vertex", "left")
     return stage(moved.selectExpr("vertex", "coalesce(target, shard) AS shard"))
@@ -96,3 +92,41 @@ def _room(placed: Staged, quotas: list[int]) -> list[int]:
     """How many more vertices each shard can take."""
     sizes = dict(placed.frame.groupBy("shard").count().take(len(quotas)))
     return [quota - sizes.get(shard, 0) for shard, quota in enumerate(quotas)]
+
+
+def _ballots(edges: Cells, labels: np.ndarray, degrees: np.ndarray) -> list[np.ndarray]:
+    """Each end's votes for the other's label: the edge's support relative to both degrees."""
+    src, dst = edges.members
+    weights = edges.extras[0] / np.sqrt(degrees[src].astype(np.float64) * degrees[dst])
+    # Whole-number votes add up to the same total in any order.
+    votes = np.ceil(weights * 1e6).astype(np.int64)
+    return sum_last(edges.members.ravel(), labels[edges.members[::-1]].ravel(), np.tile(votes, 2))
+
+
+def _winners(vertices: np.ndarray, choices: np.ndarray, votes: np.ndarray) -> list[np.ndarray]:
+    """Each vertex with its most voted choice, the highest if tied, and the votes for it."""
+    vertices, choices, votes = sum_last(vertices, choices, votes)
+    best = np.lexsort((votes, vertices))[np.diff(vertices, append=-1) != 0]
+    return [vertices[best], choices[best], votes[best]]
+
+
+def _elect(*ballots: np.ndarray) -> np.ndarray:
+    return _winners(*ballots)[1]
+
+
+def _completions(triangles: Cells, shards: np.ndarray) -> list[np.ndarray]:
+    """`(vertex, shard, at home, triangles)` for triangles whose other corners share a shard."""
+    homes = shards[triangles.members]
+    targets = np.roll(homes, 1, axis=0)
+    whole = targets == np.roll(homes, 2, axis=0)
+    columns = (triangles.members, targets, targets == homes, np.ones_like(homes))
+    return sum_last(*(column[whole] for column in columns))
+
+
+def _gains(
+    vertices: np.ndarray, shards: np.ndarray, at_home: np.ndarray, triangles: np.ndarray
+) -> list[np.ndarray]:
+    """The vertices that would complete more triangles elsewhere, with that shard and the gain."""
+    movers, targets, most = _winners(vertices, shards, triangles)
+    gains = most - sum_last(vertices, triangles * at_home)[1]
+    return [column[gains > 0] for column in (movers, targets, gains)]

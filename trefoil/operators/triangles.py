@@ -1,6 +1,7 @@
 """Listing and counting triangles: in all, per graph, per vertex and per edge."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,9 @@ from trefoil.runtime.staging import materialize
 # A triangle's vertices by ascending id.
 VERTICES = ("v1", "v2", "v3")
 
+# SQL for the `ENDS` of a triangle's three sides.
+SIDE_ENDS = [(f"least({a}, {b})", f"greatest({a}, {b})") for a, b in combinations(CORNERS, 2)]
+
 
 def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every triangle once, as `v1 < v2 < v3`."""
@@ -49,17 +53,17 @@ def vertex_triangles(graph: Graph) -> DataFrame:
 
 def edge_triangles(graph: Graph, keep_unsupported: bool = True) -> DataFrame:
     """`(*by, src, dst, support)`: the edges with the number of triangles each lies in."""
-    ends = "stack(3, low, mid, low, high, mid, high) AS (one, other)"
-    sides = (
-        graph.triangles()
-        .selectExpr(*graph.by, ends)
-        .selectExpr(
-            *graph.by, "least(one, other) AS src", "greatest(one, other) AS dst", "1 AS support"
-        )
-    )
     key = [*graph.by, *ENDS]
     every_edge = [graph.edges().select(*key)] if keep_unsupported else []
-    return sum_by(key, sides, *every_edge)
+    return sum_by(key, support_terms(graph.triangles(), graph.by), *every_edge)
+
+
+def support_terms(triangles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Rows `(*by, src, dst, support)` that add up to each edge's number of triangles."""
+    ends = "stack(3, low, mid, low, high, mid, high) AS (one, other)"
+    return triangles.selectExpr(*by, ends).selectExpr(
+        *by, "least(one, other) AS src", "greatest(one, other) AS dst", "1 AS support"
+    )
 
 
 def numbered_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

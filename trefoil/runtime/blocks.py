@@ -27,6 +27,11 @@ def blocks_for(spark: SparkSession, rows: int) -> int:
     return max(1, busy, math.ceil(rows / BLOCK_ROWS.get(spark)))
 
 
+def is_large(spark: SparkSession, rows: int) -> bool:
+    """Whether so many rows exceed a block, and are worth the fixed cost of further steps."""
+    return rows > max(BLOCK_ROWS.get(spark), _MIN_TASK_ROWS)
+
+
 def map_blocks(
     rows: DataFrame, step: Callable[..., np.ndarray], columns: Sequence[str], **options: int
 ) -> DataFrame:

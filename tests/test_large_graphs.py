@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
+from trefoil.operators.motifs import four_vertex_motifs
 from trefoil.operators.sharding import partition_vertices
 from trefoil.runtime import blocks
 from trefoil.runtime.joins import HotKeys
@@ -51,3 +52,9 @@ def test_sharding_joins_no_edges_or_triangles_step_by_step(spark, rows, in_block
     shards, joined = in_blocks(lambda: partition_vertices(edges, shards=3))
     assert rows_of(shards) == rows_of(partition_vertices(edges, shards=3))
     assert not joined
+
+
+def test_motifs_shuffle_only_the_edges_for_lookups(spark, rows, in_blocks):
+    counts, joined = in_blocks(lambda: four_vertex_motifs(frame(spark, rows)))
+    assert rows_of(counts) == rows_of(four_vertex_motifs(frame(spark, rows)))
+    assert len(joined) == 2 and max(joined) <= len(rows)

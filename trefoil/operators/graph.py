@@ -141,14 +141,16 @@ class Graph:
         fans = self._list_pairs().selectExpr(*self.by, "low", "mid", closers)
         return fans.where("size(closers) > 0")
 
-    def four_cliques(self) -> DataFrame:
+    def four_cliques(self, fans: DataFrame | None = None) -> DataFrame:
         """Each fully linked set of four once: `by`, `CORNERS` and its highest vertex, `top`.
 
         `top` closes two fans of `low`, so only fans are shuffled, and a hub has few of its own.
+        Pass the graph's `fans` if they are stored already; it saves a search.
         """
         blocks = blocks_for(self.lists.frame.sparkSession, self.lists.totals["edges"])
+        fans = self.fans() if fans is None else fans
         # With the filters that the join implies stated here, both sides share one shuffle.
-        complete = self.fans().where("low IS NOT NULL AND mid IS NOT NULL AND closers IS NOT NULL")
+        complete = fans.where("low IS NOT NULL AND mid IS NOT NULL AND closers IS NOT NULL")
         fans = deal(complete, [*self.by, "low"], blocks)
         probes = _each_with_rest(fans, "closers", "high").select(*self.by, BLOCK, *CORNERS, "rest")
         above = fans.withColumnsRenamed({"mid": "high", "closers": "highs"}).hint("merge")

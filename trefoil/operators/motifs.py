@@ -4,15 +4,26 @@ Only cliques and four-cycles are searched, both in degree order. The other shape
 degrees and triangle counts (Pinar, Seshadhri and Vishal 2017).
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import WIDE, choose_three, choose_two
+from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import Graph
-from trefoil.operators.triangles import edge_triangles
+from trefoil.operators.packed_graph import compact_graph
+from trefoil.operators.triangles import support_terms
 from trefoil.runtime.aggregates import aggregate, sum_by
-from trefoil.runtime.joins import attach, many_to_many_join
-from trefoil.runtime.staging import Staged, stage
+from trefoil.runtime.blocks import block_count, blocks_for
+from trefoil.runtime.joins import BLOCK, attach, deal, many_to_many_join
+from trefoil.runtime.settings import BLOCK_ROWS
+from trefoil.runtime.staging import Staged, materialize, stage
+
+_ARCS = (
+    "stack(2, src, src_degree, dst, dst_degree, dst, dst_degree, src, src_degree)"
+    " AS (center, center_degree, tip, tip_degree)"
+)
 
 
 def four_cliques_per_vertex(edges: DataFrame) -> DataFrame:
@@ -24,29 +35,27 @@ def four_cliques_per_vertex(edges: DataFrame) -> DataFrame:
 
 def four_vertex_motifs(edges: DataFrame) -> DataFrame:
     """`(motif, occurrences)`: the sets of four vertices that form exactly each connected shape."""
-    graph = Graph.from_edges(edges)
+    graph = compact_graph(edges)
     degrees = stage(graph.degrees().where("degree > 1"))
+    fans = materialize(graph.fans())
+    sides = support_terms(fans.selectExpr("low", "mid", "explode(closers) AS high"))
     # An edge to a leaf is in no cycle and in the middle of no path, so it may drop out here.
-    inner = attach(edge_triangles(graph), degrees, hot=graph.hubs)
-    arcs = stage(
-        inner.selectExpr(
-            "stack(2, src, src_degree, dst, dst_degree, dst, dst_degree, src, src_degree)"
-            " AS (center, center_degree, tip, tip_degree)",
-            "support",
-        )
+    inner = stage(
+        attach(sum_by(ENDS, sides, graph.edges()), degrees, hot=graph.hubs),
+        wedges="coalesce(sum(least(src_degree, dst_degree) - 1), 0)",
     )
-    edge_terms = arcs.frame.where("center < tip").select(
-        F.expr(f"cast(center_degree - 1 AS {WIDE}) * (tip_degree - 1) - support AS paths"),
-        F.expr(f"cast(support AS {WIDE}) * (center_degree + tip_degree - 4) AS double_tails"),
+    edge_terms = inner.frame.select(
+        F.expr(f"cast(src_degree - 1 AS {WIDE}) * (dst_degree - 1) - support AS paths"),
+        F.expr(f"cast(support AS {WIDE}) * (src_degree + dst_degree - 4) AS double_tails"),
         choose_two("support", WIDE).alias("diamonds"),
     )
-    opposite = aggregate(descending_wedges(arcs), ["top", "other"], routes="count(*)")
+    opposite = _routes(inner.repeat(2, lambda rows: rows.selectExpr(_ARCS)), inner.totals["wedges"])
     contained = sum_by(
         [],
         edge_terms,
         degrees.frame.select(choose_three("degree").alias("stars")),
         opposite.where("routes > 1").select(choose_two("routes", WIDE).alias("cycles")),
-        graph.four_cliques().selectExpr("1 AS cliques"),
+        graph.four_cliques(fans).selectExpr("1 AS cliques"),
     )
     # So far a shape also counts inside every denser one; those copies are taken off.
     return contained.selectExpr(
@@ -61,15 +70,52 @@ def four_vertex_motifs(edges: DataFrame) -> DataFrame:
     )
 
 
-def descending_wedges(arcs: Staged, tip_wins_tie: str = "tip > center") -> DataFrame:
+def descending_wedges(
+    arcs: Staged, tip_wins_tie: str = "tip > center", degrees: bool = False
+) -> DataFrame:
     """The paths `top - center - other` in which `top` has the highest (degree, id).
 
     `arcs` holds `(center, center_degree, tip, tip_degree)`. Every four-cycle is one pair of
     these paths with equal ends, and a hub is a centre only for the few vertices that outrank it.
+    With `degrees`, the rows also have `top_degree`.
     """
     uphill = f"tip_degree > center_degree OR tip_degree = center_degree AND {tip_wins_tie}"
     tops = arcs.where(uphill).select("center", "tip AS top", "tip_degree AS top_degree")
     others = arcs.select("center", "tip AS other", "tip_degree AS other_degree")
     wedges = many_to_many_join(tops, others, ["center"])
     downhill = "other_degree < top_degree OR other_degree = top_degree AND other < top"
-    return wedges.where(downhill).select("top", "center", "other")
+    extra = ["top_degree"] if degrees else []
+    return wedges.where(downhill).select("top", "center", "other", *extra)
+
+
+def _routes(arcs: Staged, wedges: int) -> DataFrame:
+    """The number of `descending_wedges` between each `top` and `other`, of up to `wedges` in all.
+
+    An ordinary centre sends each of its tops one list of the other ends. The wedges are spelt out
+    and counted only in the block that they arrive in, which is small enough not to spill.
+    """
+    spark = arcs.frame.sparkSession
+    widest = math.isqrt(BLOCK_ROWS.get(spark))
+    uphill = "(tip_degree > center_degree OR tip_degree = center_degree AND tip > center) AS uphill"
+    narrow = arcs.frame.where(f"center_degree <= {widest}")
+    narrow = narrow.selectExpr("center", "tip_degree", "tip", uphill)
+    around = aggregate(
+        narrow.repartition(block_count(arcs), "center"),
+        ["center"],
+        tips="sort_array(collect_list(struct(tip_degree, tip, uphill)))",
+    )
+    tips = around.selectExpr("tips.tip AS ids", "tips")
+    tips = tips.selectExpr("ids", "posexplode(tips) AS (place, entry)")
+    lists = tips.where("entry.uphill AND place > 0").selectExpr(
+        "entry.tip AS top", "entry.tip_degree AS top_degree", "slice(ids, 1, place) AS others"
+    )
+    wide = descending_wedges(stage(arcs.frame.where(f"center_degree > {widest}")), degrees=True)
+    lists = lists.union(wide.selectExpr("top", "top_degree", "array(other)"))
+
+    # A top has at most the square of its degree in wedges. Those of a hub are spread by `other`.
+    spread = f"top_degree > {widest}"
+    parts = f"explode(if({spread}, transform(others, other -> array(other)), array(others)))"
+    lists = lists.selectExpr("top", f"{spread} AS spread", f"{parts} AS others")
+    dealt = deal(lists, ["top", "if(spread, others[0], NULL)"], blocks_for(spark, wedges))
+    ends = dealt.selectExpr(BLOCK, "top", "explode(others) AS other")
+    return aggregate(ends, [BLOCK, "top", "other"], routes="count(*)")

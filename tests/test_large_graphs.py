@@ -3,9 +3,11 @@
 import random
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
+from trefoil.operators.embeddings import vertex_embeddings
 from trefoil.operators.motifs import four_vertex_motifs
 from trefoil.operators.sharding import partition_vertices
 from trefoil.runtime import blocks
@@ -58,3 +60,14 @@ def test_motifs_shuffle_only_the_edges_for_lookups(spark, rows, in_blocks):
     counts, joined = in_blocks(lambda: four_vertex_motifs(frame(spark, rows)))
     assert rows_of(counts) == rows_of(four_vertex_motifs(frame(spark, rows)))
     assert len(joined) == 2 and max(joined) <= len(rows)
+
+
+@pytest.mark.parametrize("dimensions, steps", [(4, 3), (33, 1)])
+def test_embeddings_join_no_vector_to_every_arc(spark, rows, in_blocks, dimensions, steps):
+    edges = frame(spark, rows)
+    vectors, joined = in_blocks(lambda: vertex_embeddings(edges, dimensions, steps))
+    found = dict(rows_of(vectors))
+    expected = dict(rows_of(vertex_embeddings(edges, dimensions, steps)))
+    assert list(found) == list(expected) and vectors.count() == len(expected)
+    np.testing.assert_allclose(list(found.values()), list(expected.values()), atol=1e-6)
+    assert len(joined) <= 3 and max(joined) <= len(rows)

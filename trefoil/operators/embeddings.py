@@ -1,13 +1,18 @@
 """Vectors that place vertices close together if they share many triangles."""
 
+from dataclasses import replace
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_positive
 from trefoil.operators.clustering import affinities
-from trefoil.operators.graph import Graph
+from trefoil.operators.packed_graph import compact_graph
+from trefoil.operators.smoothing import smoothed_vectors
 from trefoil.operators.triangles import edge_triangles
 from trefoil.runtime.aggregates import aggregate
+from trefoil.runtime.blocks import is_large
 from trefoil.runtime.joins import skew_join
 from trefoil.runtime.staging import Staged, advance, stage
 
@@ -27,11 +32,8 @@ def vertex_embeddings(
     directions in which triangle-rich regions differ.
     """
     require_positive(dimensions=dimensions, steps=steps)
-    graph = Graph.from_edges(edges)
+    graph = compact_graph(edges)
     degrees = stage(graph.degrees())
-    loops = degrees.frame.selectExpr("vertex", "vertex AS neighbor", f"{_SELF_WEIGHT}D AS weight")
-    padded = edge_triangles(graph).withColumn("support", F.col("support") + _BARE_EDGE_SUPPORT)
-    arcs = affinities(padded, degrees, graph).unionByName(loops)
     axes = [f"x{axis}" for axis in range(dimensions)]
     means = {axis: f"coalesce(avg({axis}), 0D)" for axis in axes}
 
@@ -49,8 +51,24 @@ def vertex_embeddings(
         offered = normalised(vectors, "neighbor")
         return averaged(skew_join(arcs, offered, ["neighbor"], hot=graph.hubs))
 
-    signs = (f"sign(xxhash64({seed}L, neighbor, {i})) AS {x}" for i, x in enumerate(axes))
-    vectors = averaged(arcs.selectExpr("*", *signs))
-    for _ in range(steps - 1):
-        vectors = advance(vectors, smooth)
+    signs = [f"sign(xxhash64({seed}L, neighbor, {axis}))" for axis in range(dimensions)]
+    if is_large(edges.sparkSession, graph.lists.totals["edges"]):
+        supports = stage(edge_triangles(graph))
+        last = smoothed_vectors(supports, degrees, graph.hubs, signs, steps, _weights)
+        vectors = replace(degrees, frame=last, totals=aggregate(last, [], **means).first().asDict())
+    else:
+        loop = ("vertex", "vertex AS neighbor", f"{_SELF_WEIGHT}D AS weight")
+        padded = edge_triangles(graph).withColumn("support", F.col("support") + _BARE_EDGE_SUPPORT)
+        arcs = affinities(padded, degrees, graph).unionByName(degrees.frame.selectExpr(*loop))
+        vectors = averaged(arcs.withColumns({x: F.expr(sign) for x, sign in zip(axes, signs)}))
+        for _ in range(steps - 1):
+            vectors = advance(vectors, smooth)
     return normalised(vectors, "vertex").frame.select("vertex", F.array(*axes).alias("embedding"))
+
+
+def _weights(
+    support: np.ndarray, degree: np.ndarray, neighbor_degree: np.ndarray, is_loop: np.ndarray
+) -> np.ndarray:
+    """The padded `affinities` of a block's arcs."""
+    scale = np.sqrt(degree.astype(np.float64) * neighbor_degree)
+    return np.where(is_loop, _SELF_WEIGHT, (support + _BARE_EDGE_SUPPORT) / scale)

@@ -9,6 +9,7 @@ import pytest
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
 from trefoil.operators.embeddings import vertex_embeddings
 from trefoil.operators.motifs import four_vertex_motifs
+from trefoil.operators.rewiring import rewire, triangle_significance
 from trefoil.operators.sharding import partition_vertices
 from trefoil.runtime import blocks
 from trefoil.runtime.joins import HotKeys
@@ -71,3 +72,16 @@ def test_embeddings_join_no_vector_to_every_arc(spark, rows, in_blocks, dimensio
     assert list(found) == list(expected) and vectors.count() == len(expected)
     np.testing.assert_allclose(list(found.values()), list(expected.values()), atol=1e-6)
     assert len(joined) <= 3 and max(joined) <= len(rows)
+
+
+@pytest.mark.parametrize("id_type", ["int", "bigint"])
+def test_large_copies_are_the_same_pairings(spark, in_blocks, id_type):
+    edges = frame(spark, combinations(range(-8, 9), 2), f"src {id_type}, dst {id_type}")
+    pairs, _ = in_blocks(lambda: rewire(edges, 2, seed=3, urn_size=12))
+    assert rows_of(pairs) == rows_of(rewire(edges, 2, seed=3, urn_size=12))
+
+
+def test_rewired_copies_are_counted_without_joining_their_rows(spark, rows, in_blocks):
+    counts, joined = in_blocks(lambda: triangle_significance(frame(spark, rows), replicas=2))
+    assert rows_of(counts) == rows_of(triangle_significance(frame(spark, rows), replicas=2))
+    assert not joined

@@ -4,17 +4,25 @@ A copy keeps every vertex's number of edge ends and pairs all ends at random (Bo
 Instead of one global shuffle order, the ends are thrown into small urns and paired there. The
 odd one out of each urn goes on to a further throw. All ends are treated alike, so every pairing
 is equally likely.
+
+The copies of a large graph are never stored: their ends, pairs and lists pass from one shuffle of
+compressed parcels to the next, until only the counts are left.
 """
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.arguments import require_positive
 from trefoil.operators.edges import both_directions
-from trefoil.operators.graph import Graph
+from trefoil.operators.graph import Graph, Ranking
+from trefoil.operators.packed_graph import compact_graph, gather_lists, search_lists
 from trefoil.runtime.aggregates import aggregate, gather, stack, sum_by
+from trefoil.runtime.blocks import blocks_for, is_large, map_partitions
+from trefoil.runtime.parcels import receive_rows, send_rows, spans
 from trefoil.runtime.staging import frees_intermediates, materialize
 
 _URN = ["replica", "urn"]
@@ -30,14 +38,13 @@ def triangle_significance(edges: DataFrame, replicas: int = 5, seed: int = 0) ->
     A copy is counted without its loops and repeated pairs. `triangles` is the graph's own count,
     and `lift` its ratio to the copies' mean, or null if no copy has a triangle.
     """
-    graph = Graph.from_edges(edges)
-    copies = Graph.from_edges(rewire(graph.edges(), replicas, seed), ["replica"])
+    graph = compact_graph(edges)
+    pairs = rewire(graph.edges(), replicas, seed)
     every_copy = edges.sparkSession.range(replicas).selectExpr("int(id) AS replica")
     counts = sum_by(
         ["replica"],
         every_copy,
-        copies.edge_terms().toDF("replica", "rewired_edges"),
-        copies.triangle_terms().toDF("replica", "rewired_triangles"),
+        *_terms_of_copies(graph, pairs, replicas),
         graph.triangle_terms().withColumn("replica", F.lit(0)),
     )
     totalled = counts.withColumn("triangles", F.expr("sum(triangles) OVER ()"))
@@ -53,18 +60,94 @@ def rewire(simple: DataFrame, replicas: int, seed: int = 0, urn_size: int = 4096
     require_positive(replicas=replicas)
     if urn_size < 2:
         raise ValueError(f"urn_size must be at least 2, not {urn_size}")
-    replica = f"explode(sequence(0, {replicas - 1})) AS replica"
     # Together with its vertex, `label` tells an end from all others.
-    ends = both_directions(simple).selectExpr("vertex", "neighbor AS label", replica)
-    waiting, throws = max(2, 2 * simple.count()), []
+    ends = both_directions(simple).selectExpr("vertex", "neighbor AS label")
+    edges = simple.count()
+    if is_large(simple.sparkSession, edges):
+        return stack(*(_large_copy(ends, 2 * edges, r, seed, urn_size) for r in range(replicas)))
+    ends = ends.selectExpr("*", f"explode(sequence(0, {replicas - 1})) AS replica")
+    return stack(*_throws(ends, max(2, 2 * edges), 0, seed, urn_size, materialize))
+
+
+def _terms_of_copies(graph: Graph, pairs: DataFrame, replicas: int) -> list[DataFrame]:
+    """Rows that add up to each replica's `rewired_edges` and `rewired_triangles`."""
+    edges = graph.lists.totals["edges"]
+    if not is_large(pairs.sparkSession, edges):
+        copies = Graph.from_edges(pairs, ["replica"])
+        return [
+            copies.edge_terms().toDF("replica", "rewired_edges"),
+            copies.triangle_terms().toDF("replica", "rewired_triangles"),
+        ]
+    # Every copy has the graph's degrees, so one ranking serves them all.
+    ranking, terms = Ranking(graph.edges(), ()), []
+    for replica in range(replicas):
+        lists = gather_lists(pairs.where(f"replica = {replica} AND src != dst"), edges, ranking)
+        fans = search_lists(lists, edges, with_low=False)
+        counts = sum_by(
+            [],
+            lists.selectExpr("size(highs) AS rewired_edges"),
+            fans.selectExpr("size(closers) AS rewired_triangles"),
+        )
+        terms.append(materialize(counts.withColumn("replica", F.lit(replica))))
+    return terms
+
+
+def _draw(seed: int, throw: int) -> Column:
+    return F.xxhash64(F.lit(seed), F.lit(throw), "replica", "vertex", "label")
+
+
+def _throws(
+    ends: DataFrame,
+    waiting: int,
+    done: int,
+    seed: int,
+    urn_size: int,
+    keep: Callable[[DataFrame], DataFrame],
+) -> list[DataFrame]:
+    """The pairs of each throw after the first `done`, for up to `waiting` ends per replica."""
+    pairs = []
     while waiting > 1:
         urns = math.ceil(waiting / urn_size)
-        draw = F.xxhash64(F.lit(seed), F.lit(len(throws)), "replica", "vertex", "label")
-        thrown = ends.select("replica", "vertex", draw.alias("draw"))
+        thrown = ends.select("replica", "vertex", _draw(seed, done + len(pairs)).alias("draw"))
         filled = gather(thrown.withColumn("urn", F.pmod("draw", F.lit(urns))), _URN)
         in_drawn_order = "sort_array(collect_list(struct(draw, vertex))).vertex"
-        throws.append(materialize(aggregate(filled, _URN, ends=in_drawn_order)))
-        odd = throws[-1].where("size(ends) % 2 = 1")
+        lined_up = keep(aggregate(filled, _URN, ends=in_drawn_order))
+        pairs.append(lined_up.where("size(ends) > 1").selectExpr("replica", _PAIRS))
+        odd = lined_up.where("size(ends) % 2 = 1")
         ends = odd.selectExpr("element_at(ends, -1) AS vertex", "urn AS label", "replica")
         waiting = urns
-    return stack(*throws).where("size(ends) > 1").selectExpr("replica", _PAIRS)
+    return pairs
+
+
+def _large_copy(ends: DataFrame, count: int, replica: int, seed: int, urn_size: int) -> DataFrame:
+    """One replica's pairs, unstored, with the first throw of its `count` ends made in blocks."""
+    urns, blocks = math.ceil(count / urn_size), blocks_for(ends.sparkSession, count)
+    draw, id_type = _draw(seed, 0), ends.schema["vertex"].dataType
+    urn, numbered = F.pmod(draw, F.lit(urns)), F.lit(replica).alias("replica")
+
+    def typed(rows: DataFrame, *ids: str) -> DataFrame:
+        return rows.select("*", numbered).withColumns({c: F.col(c).cast(id_type) for c in ids})
+
+    routed = typed(ends).select((urn % blocks).alias("block"), "vertex", "label")
+    # The draw is computed again on arrival, since it is longer than the label that it comes from.
+    arrived = receive_rows(send_rows(routed, blocks, keys=2), "vertex", "label")
+    thrown = typed(arrived, "vertex", "label").select(urn, draw, "vertex")
+    thrown = thrown.toDF("urn", "draw", "vertex")
+    paired = typed(map_partitions(thrown, _pair_up, ["src", "dst", "odd_in"]), "src", "dst")
+    odd = paired.where("odd_in >= 0").selectExpr("src AS vertex", "odd_in AS label", "replica")
+    later = _throws(odd, urns, 1, seed, urn_size, keep=lambda rows: rows)
+    return stack(paired.where("odd_in < 0"), *later).select(numbered, "src", "dst")
+
+
+def _pair_up(thrown: np.ndarray) -> np.ndarray:
+    """`(src, dst, -1)` for each pair in an urn's drawn order, `(end, end, urn)` if left over."""
+    urns, draws, vertices = thrown
+    order = np.argsort(draws)
+    if (np.diff(draws[order]) == 0).any():
+        order = np.lexsort((vertices, draws))
+    names, urn, sizes = np.unique(urns[order], return_inverse=True, return_counts=True)
+    ends = vertices[order[np.argsort(urn.astype(np.min_scalar_type(len(names))), kind="stable")]]
+    stops, odd = np.cumsum(sizes), sizes % 2 == 1
+    src, dst = ends[spans(stops - sizes, sizes - odd)].reshape(-1, 2).T
+    left = ends[stops[odd] - 1]
+    return np.hstack([[src, dst, np.full_like(src, -1)], [left, left, names[odd]]])

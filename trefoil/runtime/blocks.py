@@ -51,7 +51,14 @@ def map_groups(
     The caller sees to it that no such group is larger than a block.
     """
     blocks = rows.repartition(blocks_for(rows.sparkSession, count), rows.columns[0])
-    return _map_up_to(math.inf, blocks, step, columns, {})
+    return map_partitions(blocks, step, columns)
+
+
+def map_partitions(
+    rows: DataFrame, step: Callable[..., np.ndarray], columns: Sequence[str]
+) -> DataFrame:
+    """Like `map_blocks`, for rows that are already dealt into one partition per block."""
+    return _map_up_to(math.inf, rows, step, columns, {})
 
 
 def _map_up_to(

@@ -6,7 +6,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from tests import brute_force
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
+from trefoil.operators import peeling
 from trefoil.operators.embeddings import vertex_embeddings
 from trefoil.operators.motifs import four_vertex_motifs
 from trefoil.operators.rewiring import rewire, triangle_significance
@@ -85,3 +87,18 @@ def test_rewired_copies_are_counted_without_joining_their_rows(spark, rows, in_b
     counts, joined = in_blocks(lambda: triangle_significance(frame(spark, rows), replicas=2))
     assert rows_of(counts) == rows_of(triangle_significance(frame(spark, rows), replicas=2))
     assert not joined
+
+
+def test_a_truss_is_peeled_without_joining_its_triangles(spark, rows, in_blocks):
+    truss, joined = in_blocks(lambda: peeling.k_truss(frame(spark, rows), 5))
+    assert_same_rows(truss, [(*edge, n) for edge, n in brute_force.k_truss(rows, 5).items()])
+    assert not joined
+
+
+def test_passes_finish_a_tube_that_outlasts_the_truss_exchange(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr(peeling, "_EXCHANGE_JOBS", 1)
+    chain, clique = list(range(100, 160)), list(combinations(range(5), 2))
+    tube = [*pairwise(chain), *zip(chain, chain[4:]), *zip(chain, chain[5:])]
+    truss, joined = in_blocks(lambda: peeling.k_truss(frame(spark, [*clique, *tube]), 4))
+    assert rows_of(truss) == [(*edge, 3) for edge in clique]
+    assert joined

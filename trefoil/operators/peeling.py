@@ -15,7 +15,8 @@ followed, and the cells that stand are neither shuffled nor written.
 
 The cores of a large graph take many passes, so there the vertices exchange their levels instead
 (Montresor, De Pellegrini and Miorandi 2013), which moves no edge. Passes only finish off the long
-chains that outlast the exchange.
+chains that outlast the exchange. Likewise, the triangles of a large graph's single truss stay
+cached and exchange counts with their edges.
 """
 
 import math
@@ -31,10 +32,12 @@ from pyspark.sql import functions as F
 from trefoil.operators.components import connected_components
 from trefoil.operators.edges import ENDS, end_counts, simple_edges
 from trefoil.operators.graph import SIDES, Graph
-from trefoil.operators.triangles import numbered_edges, triangles_of_numbered_edges
+from trefoil.operators.packed_graph import compact_graph
+from trefoil.operators.triangles import SIDE_ENDS, numbered_edges, triangles_of_numbered_edges
 from trefoil.runtime.aggregates import aggregate, stack
-from trefoil.runtime.blocks import block_count, map_blocks, map_groups
+from trefoil.runtime.blocks import block_count, is_large, map_blocks, map_groups
 from trefoil.runtime.exchange import Inbox, exchange_along
+from trefoil.runtime.incidence import Cells, incidence
 from trefoil.runtime.joins import (
     NO_HOT_KEYS,
     HotKeys,
@@ -43,6 +46,7 @@ from trefoil.runtime.joins import (
     skew_join,
     stage_loads,
 )
+from trefoil.runtime.parcels import spans
 from trefoil.runtime.settings import BLOCK_ROWS, HOT_KEY_ROWS
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
@@ -61,6 +65,9 @@ _MIN_EXCHANGE_EDGES = 100_000
 _EXCHANGE_JOBS = 32
 _STEPS_PER_JOB = 8
 
+# What an edge tells its triangles: it lies in too few of them, in none any more, or in enough.
+_FALLING, _FALLEN, _STANDING = range(3)
+
 
 @frees_intermediates
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -93,11 +100,36 @@ def k_truss(edges: DataFrame, k: int) -> DataFrame:
     """The largest set of edges that each lie in at least k-2 of its triangles, with `support`."""
     if k < 3:
         raise ValueError(f"k must be at least 3, not {k}")
+    if is_large(edges.sparkSession, edges.count()):
+        standing = _exchanged_supports(edges, k - 2)
+        if not standing.totals["falling"]:
+            return standing.frame
+        edges = standing.frame
     numbered, triangles = triangles_of_numbered_edges(edges)
     supports = _final_supports(triangles, k - 2).selectExpr("item AS edge", "cells AS support")
     return numbered.join(supports, "edge").select(*ENDS, "support")
 
 
+def _exchanged_supports(edges: DataFrame, need: int) -> Staged:
+    """`(src, dst, support)` for the edges that stand once none falls, or the jobs are used up."""
+    with incidence(stage(compact_graph(edges).triangles()), SIDE_ENDS) as sides:
+
+        def peel(*verdicts: DataFrame) -> Staged:
+            for _ in range(_STEPS_PER_JOB // 2):
+                counts = sides.at_cells(_standing_cells, *verdicts)
+                verdicts = [sides.at_items(_verdicts, counts, need=need)]
+            return stage(*verdicts, falling=f"min(lowest) = {_FALLING}")
+
+        sent = peel()
+        for _ in range(_EXCHANGE_JOBS - 1):
+            if not sent.totals["falling"]:
+                break
+            sent = advance(sent, lambda earlier: peel(earlier.frame))
+        counts = sides.at_cells(_standing_cells, sent.frame)
+        supports = sides.finish(_supports, counts, *ENDS, "support", keys=2)
+        return stage(supports, falling=f"count_if(support < {need})")
+
+
 def _final_supports(cells: DataFrame, need: int) -> DataFrame:
     """The largest set of items that each lie in `need` of its cells, counted in `cells`."""
 
@@ -320,6 +352,24 @@ def _drop_chains(rated: DataFrame, members: Sequence[str], levels: Staged) -> St
     )
 
 
+def _standing_cells(cells: Cells, verdicts: np.ndarray | None = None) -> list[np.ndarray]:
+    """Each item with its number of cells in which all members stand."""
+    members = cells.members
+    if verdicts is not None:
+        members = members[:, (verdicts == _STANDING)[members].all(axis=0)]
+    return [np.arange(cells.items), np.bincount(members.ravel(), minlength=cells.items)]
+
+
+def _verdicts(items: np.ndarray, cells: np.ndarray, need: int) -> np.ndarray:
+    supports = np.bincount(items, cells)
+    return np.select([supports >= need, supports > 0], [_STANDING, _FALLING], _FALLEN)
+
+
+def _supports(items: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    supports = np.bincount(items, cells).astype(np.int64)
+    return [np.flatnonzero(supports), supports[supports > 0]]
+
+
 def _first_levels(inbox: Inbox, highest: int) -> np.ndarray:
     return np.minimum(np.bincount(inbox.receivers, inbox.weights), highest).astype(np.uint32)
 
@@ -359,7 +409,7 @@ def _peel_whole_graphs(block: np.ndarray) -> np.ndarray:
         fallen = left[supports[left] == level]
         while len(fallen):
             levels[fallen] = level
-            sunk = cells_by_item[_spans(starts[fallen], counts[fallen])]
+            sunk = cells_by_item[spans(starts[fallen], counts[fallen])]
             sunk = np.unique(sunk[standing[sunk]])
             standing[sunk] = False
             shaken, lost = np.unique(members[:, sunk], return_counts=True)
@@ -369,11 +419,6 @@ def _peel_whole_graphs(block: np.ndarray) -> np.ndarray:
     return np.array([items, levels])
 
 
-def _spans(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The `counts[i]` numbers from each `starts[i]` on, in one array."""
-    return np.repeat(starts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-
-
 def _lower_block(block: np.ndarray, lowest: int) -> np.ndarray:
     items, levels, spares = np.split(block[:-1], 3)
     floors = _Cascade(items, levels, spares, floors=block[-1]).run()
@@ -426,6 +471,6 @@ class _Cascade:
     def _sink_cells_of(self, fallen: np.ndarray) -> np.ndarray:
         """Lower the cells of fallen items to their new level, and return those cells."""
         counts = self._prop_count[fallen]
-        cells = self._prop_cell[_spans(self._first_prop[fallen], counts)]
+        cells = self._prop_cell[spans(self._first_prop[fallen], counts)]
         np.minimum.at(self._floors, cells, np.repeat(self._item_level[fallen] - 1, counts))
         return np.unique(cells)

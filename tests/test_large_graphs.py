@@ -8,7 +8,9 @@ import pytest
 
 from tests import brute_force
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
+from tests.test_data_volume import feed
 from trefoil.operators import peeling
+from trefoil.operators.changes import changed_triangles
 from trefoil.operators.embeddings import vertex_embeddings
 from trefoil.operators.motifs import four_vertex_motifs
 from trefoil.operators.rewiring import rewire, triangle_significance
@@ -102,3 +104,19 @@ def test_passes_finish_a_tube_that_outlasts_the_truss_exchange(spark, in_blocks,
     truss, joined = in_blocks(lambda: peeling.k_truss(frame(spark, [*clique, *tube]), 4))
     assert rows_of(truss) == [(*edge, 3) for edge in clique]
     assert joined
+
+
+def test_a_sweeping_feed_is_searched_without_joining_lists(spark, rows, in_blocks):
+    edges = sorted(brute_force.simple(rows))
+    added, removed = edges[::7], edges[1::7]
+    old, new = set(edges) - set(added), set(edges) - set(removed)
+    events = feed(spark, "add", added).union(feed(spark, "remove", removed))
+    found, joined = in_blocks(lambda: changed_triangles(frame(spark, old), events))
+    expected = [
+        (*corners, outcome, missing)
+        for outcome, has, lacks in (("gained", new, old), ("lost", old, new))
+        for corners in brute_force.triangles(has)
+        if (missing := len(set(combinations(corners, 2)) - lacks))
+    ]
+    assert_same_rows(found, expected)
+    assert not joined

@@ -15,6 +15,7 @@ from trefoil.functions.measures import in_order
 from trefoil.operators.edges import ENDS, both_directions, end_counts, undirected_rows
 from trefoil.operators.graph import SIDES, Graph
 from trefoil.operators.neighbors import smaller_end_first
+from trefoil.operators.packed_graph import compact_graph
 from trefoil.operators.triangles import VERTICES, by_ascending_id
 from trefoil.runtime.aggregates import aggregate, stack
 from trefoil.runtime.joins import NO_HOT_KEYS, attach, many_to_many_join, skew_join
@@ -114,7 +115,11 @@ class GraphChange:
 
     def _search_everywhere(self) -> DataFrame:
         steps = self._every_step.withColumn("step", F.expr("tinyint(step)"))
-        triangles = by_ascending_id(Graph.from_simple_edges(steps, "step", self.by).triangles())
+        if self.by:
+            graph = Graph.from_simple_edges(steps, "step", self.by)
+        else:
+            graph = compact_graph(steps, "step")
+        triangles = by_ascending_id(graph.triangles())
         # This is 0 if no side changed, and also if one was added and another removed.
         step = f"int(sign(greatest({', '.join(SIDES)}) + least({', '.join(SIDES)}))) AS step"
         count = f"int(abs({' + '.join(SIDES)})) AS changed_edges"

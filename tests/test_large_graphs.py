@@ -15,6 +15,7 @@ from trefoil.operators.embeddings import vertex_embeddings
 from trefoil.operators.motifs import four_vertex_motifs
 from trefoil.operators.rewiring import rewire, triangle_significance
 from trefoil.operators.sharding import partition_vertices
+from trefoil.operators.stores import VertexCountStore
 from trefoil.runtime import blocks
 from trefoil.runtime.joins import HotKeys
 from trefoil.runtime.settings import BROADCAST_BYTES
@@ -120,3 +121,18 @@ def test_a_sweeping_feed_is_searched_without_joining_lists(spark, rows, in_block
     ]
     assert_same_rows(found, expected)
     assert not joined
+
+
+def test_stored_counts_are_updated_without_joining_lists(spark, rows, in_blocks, tmp_path):
+    def update():
+        store = VertexCountStore(spark, str(tmp_path))
+        store.load_snapshot(frame(spark, rows))
+        store.apply(1, feed(spark, "remove", rows[:30]))
+        return store.counts()
+
+    counts, joined = in_blocks(update)
+    left = set(brute_force.simple(rows)) - set(brute_force.simple(rows[:30]))
+    corners = [vertex for triangle in brute_force.triangles(left) for vertex in triangle]
+    around = brute_force.around(left)
+    assert_same_rows(counts, [(v, len(around[v]), corners.count(v)) for v in around])
+    assert sum(joined) <= len(brute_force.around(rows))

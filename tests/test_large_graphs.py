@@ -11,6 +11,7 @@ from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session
 from tests.test_data_volume import feed
 from trefoil.operators import peeling
 from trefoil.operators.changes import changed_triangles
+from trefoil.operators.communities import triangle_communities
 from trefoil.operators.embeddings import vertex_embeddings
 from trefoil.operators.motifs import four_vertex_motifs
 from trefoil.operators.rewiring import rewire, triangle_significance
@@ -136,3 +137,11 @@ def test_stored_counts_are_updated_without_joining_lists(spark, rows, in_blocks,
     around = brute_force.around(left)
     assert_same_rows(counts, [(v, len(around[v]), corners.count(v)) for v in around])
     assert sum(joined) <= len(brute_force.around(rows))
+
+
+def test_communities_are_merged_without_joining_triangles(spark, rows, in_blocks):
+    strip = range(1000, 1080)
+    rows = [*rows, *pairwise(strip), *zip(strip, strip[2:])]
+    found, joined = in_blocks(lambda: triangle_communities(frame(spark, rows)))
+    assert_same_rows(found, brute_force.triangle_communities(rows))
+    assert sum(joined) < len(rows)

@@ -7,37 +7,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trefoil.functions.measures import WIDE
-from trefoil.operators.components import components_of_small_graphs, connected_components
+from trefoil.operators.components import (
+    components_of_small_graphs,
+    connected_components,
+    linked_pieces,
+)
 from trefoil.operators.edges import ENDS, both_directions, end_counts
 from trefoil.operators.graph import CORNERS, Graph
-from trefoil.operators.triangles import edge_triangles, triangles_of_numbered_edges
+from trefoil.operators.packed_graph import compact_graph
+from trefoil.operators.triangles import SIDE_ENDS, edge_triangles
 from trefoil.runtime.aggregates import aggregate, stack, sum_by
 from trefoil.runtime.joins import attach, skew_join
 from trefoil.runtime.settings import BLOCK_ROWS
 from trefoil.runtime.staging import Staged, advance, frees_intermediates, materialize, stage
 
 
+@frees_intermediates
 def triangle_communities(edges: DataFrame) -> DataFrame:
     """Overlapping communities of triangles chained by shared edges (Palla et al. 2005).
 
     Returns `(community_src, community_dst, vertex, triangles)`. A community is named by its
     least edge, and `triangles` counts those of its triangles that contain the vertex.
     """
-    numbered, triangles = triangles_of_numbered_edges(edges)
-    triangles = materialize(triangles)
-    links = triangles.selectExpr("low_mid AS src", "explode(array(low_high, mid_high)) AS dst")
-    sides = triangles.selectExpr("explode(array(low_mid, low_high, mid_high)) AS edge")
-    labelled = materialize(
-        connected_components(links)
-        .withColumnRenamed("vertex", "edge")
-        .join(aggregate(sides, ["edge"], support="count(*)"), "edge")
-        .join(numbered, "edge")
-    )
-    least_edges = labelled.where("edge = component")
-    names = stage(least_edges.selectExpr("component", "src community_src", "dst community_dst"))
+    triangles = stage(compact_graph(edges).triangles())
+    sides, merged = linked_pieces(triangles, SIDE_ENDS, ENDS)
+
+    def by_component(rows: DataFrame) -> DataFrame:
+        found = skew_join(rows, merged, ["piece"], "left")
+        return found.withColumn("component", F.coalesce("component", "piece"))
+
+    least = by_component(aggregate(sides, ["piece"], edge="min(struct(src, dst))"))
+    least = aggregate(least, ["component"], edge="min(edge)")
+    names = stage(least.selectExpr("component", "edge.src community_src", "edge.dst community_dst"))
+    ends = sides.selectExpr("piece", "explode(array(src, dst)) AS vertex", "cells")
+    ends = by_component(sum_by(["piece", "vertex"], ends))
     # A triangle at a vertex is seen from both of its edges there.
-    ends = labelled.selectExpr("component", "explode(array(src, dst)) AS vertex", "support")
-    members = aggregate(ends, ["component", "vertex"], triangles="sum(support) div 2")
+    members = aggregate(ends, ["component", "vertex"], triangles="sum(cells) div 2")
     named = skew_join(members, names, ["component"])
     return named.select("community_src", "community_dst", "vertex", "triangles")
 

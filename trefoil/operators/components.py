@@ -6,6 +6,7 @@ pass's graph. This takes a logarithmic number of passes whatever the graph's dia
 """
 
 import random
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,9 +15,14 @@ from trefoil.operators.edges import ENDS, simple_edges
 from trefoil.operators.graph import Graph
 from trefoil.runtime.aggregates import aggregate, gather, sum_by
 from trefoil.runtime.blocks import block_count, map_blocks, map_groups
+from trefoil.runtime.incidence import Cells, incidence
 from trefoil.runtime.joins import attach, skew_join
+from trefoil.runtime.parcels import distinct_rows
 from trefoil.runtime.staging import Staged, frees_intermediates, materialize, stage
 
+# How often cached cells pass on their lowest label, before the labels left are contracted.
+_LABEL_STEPS = 2
+
 
 @frees_intermediates
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,6 +45,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     return skew_join(labels.frame, names, ["parent"]).select("vertex", "component")
 
 
+def linked_pieces(
+    cells: Staged, members: Sequence[Sequence[str]], key: Sequence[str]
+) -> tuple[DataFrame, Staged]:
+    """Gather the items that cells chain together: `(*key, piece, cells)` and `(piece, component)`.
+
+    Labels merge most of a component into a few pieces without moving a cell, so only the links
+    between pieces are contracted. A piece that is a whole component is not in the second table.
+    """
+    with incidence(cells, members) as cached:
+        offers = cached.at_cells(_offer_labels)
+        for _ in range(_LABEL_STEPS):
+            offers = cached.at_cells(_offer_labels, cached.at_items(_lowest_labels, offers))
+        offers = materialize(offers)
+        items = materialize(cached.finish(_pieces, offers, *key, "piece", "cells", keys=len(key)))
+        links = materialize(cached.finish(_label_links, offers, *ENDS, keys=0).distinct())
+    return items, stage(connected_components(links).toDF("piece", "component"))
+
+
 def components_of_small_graphs(links: DataFrame, count: int) -> DataFrame:
     """`(graph, component, vertices, links)` for up to `count` rows `(graph, src, dst)`.
 
@@ -115,3 +139,33 @@ def _size_components(links: np.ndarray) -> np.ndarray:
     inner = np.bincount(root[one[one != other]], minlength=len(vertices))
     owner, smallest = np.divmod(vertices[roots], len(ids))
     return np.array([graphs[owner], ids[smallest], np.bincount(root)[roots], inner[roots]])
+
+
+def _offer_labels(cells: Cells, labels: np.ndarray | None = None) -> list[np.ndarray]:
+    """Each item with the lowest label that the block connects it to, and its number of cells."""
+    items, (first, *others) = np.arange(cells.items), cells.members
+    root = merge_groups(items, np.tile(first, len(others)), np.concatenate(others))
+    if labels is None:
+        lowest = (cells.block << 32) + np.cumsum(root == items)
+    else:
+        lowest = labels.copy()
+        np.minimum.at(lowest, root, labels)
+    return [items, lowest[root], np.bincount(cells.members.ravel())]
+
+
+def _lowest_labels(items: np.ndarray, labels: np.ndarray, _cells: np.ndarray) -> np.ndarray:
+    lowest = np.full(items.max() + 1, labels.max())
+    np.minimum.at(lowest, items, labels)
+    return lowest
+
+
+def _pieces(items: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    lowest = _lowest_labels(items, labels, cells)
+    return [np.arange(len(lowest)), lowest, np.bincount(items, cells).astype(np.int64)]
+
+
+def _label_links(items: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+    """The pairs of different labels that reach one item."""
+    lowest = _lowest_labels(items, labels, cells)[items]
+    apart = lowest != labels
+    return distinct_rows(lowest[apart], labels[apart])[0]

Stop rereading edges and pairs in suggest_closing_edges

Symptom: suggest_closing_edges read 46.8M rows for a table of 6.0M edge rows.
Evidence: It scanned the cleaned edges and the degrees four times each and the candidates three times, and wrote 6.5M pairs only to read them back; 2.8M of those could not qualify.
Fix: Weed out linked and hopeless pairs before their shuffle, so that no further scan of the edges is needed; store pairs only when hot keys must be found, and read hubs and pending pairs from small tables of their own.
Effect: at 1 GB of input CPU 3000 -> 2108 s, shuffle 16.68 -> 12.00 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 5.23 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 15706 -> 9684 s, shuffle 100.92 -> 72.84 GB, spill 10.57 -> 6.69 GB, read 40.80 -> 31.18 GB, longest task 45 -> 40 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 5078 -> 3981 s, shuffle 21.82 -> 18.38 GB, spill 1.95 -> 1.95 GB, read 12.02 -> 10.53 GB, longest task 40 -> 35 s, peak JVM execution memory of a task 1216 -> 1250 MB.

@@ -60,31 +60,35 @@ def suggest_closing_edges(
     require_positive(count=count, min_common=min_common)
     unique = materialize(simple_edges(edges))
     degrees, hot = stage_degrees(unique)
-    arcs = attach(both_directions(unique), degrees, ["vertex", "neighbor"], hot=hot)
-    arcs = arcs.where(f"vertex_degree >= {min_common}")
-    to_hubs = stage(arcs.where(f"neighbor_degree > {hub_degree}"))
+    hubs = stage(degrees.frame.where(f"degree > {hub_degree}"))
+    arcs = attach(both_directions(unique), hubs, ["neighbor"], "left", hot=hot)
+    arcs = attach(arcs, degrees.where(f"degree >= {min_common}"), ["vertex"], hot=hot)
+    to_hubs = stage(arcs.where("neighbor_degree IS NOT NULL"))
     hub_counts = stage(aggregate(to_hubs.frame, ["vertex"], hubs="count(*)"), most="max(hubs)")
     most_hubs = hub_counts.totals["most"] or 0
 
-    to_ordinary = arcs.where(f"neighbor_degree <= {hub_degree}")
+    to_ordinary = arcs.where("neighbor_degree IS NULL")
     to_ordinary = attach(to_ordinary, hub_counts, ["vertex"], "left", hot=hot).fillna(0)
     sources = [_sharing_ordinary_neighbors(to_ordinary, min_common, hub_degree)]
     counted = attach(to_hubs.frame, hub_counts.where(f"hubs >= {min_common}"), ["vertex"])
+    if most_hubs > max_listed_hubs:
+        counted = materialize(counted)
     if most_hubs >= min_common:
         listed = counted.where(f"vertex_hubs <= {max_listed_hubs}")
         sources.append(_first_of_each_hub_set(listed, count, min_common))
     if most_hubs > max_listed_hubs:
         sources.append(_first_of_closest_classes(counted, count, min_common, max_listed_hubs))
 
-    unlinked = sum_by(ENDS, *sources, unique.selectExpr("*", "1 AS links")).where("links = 0")
-    scored = _with_common_hubs(stage(unlinked.drop("links")), to_hubs, hub_counts, min_common)
+    hub_links = to_hubs.frame.selectExpr("vertex AS src", "neighbor AS dst", "1 AS links")
+    unlinked = sum_by(ENDS, *sources, undirected_rows(hub_links)).where("links = 0")
+    scored = _with_common_hubs(unlinked.drop("links"), to_hubs, hub_counts, min_common)
     offers = both_directions(scored.where(f"common >= {min_common}"))
     best = top_per_group(offers, ["vertex"], [F.desc("common"), "neighbor"], count)
     return best.selectExpr("vertex", "place", "neighbor AS suggested", "common AS common_neighbors")
 
 
 def _with_common_hubs(
-    pairs: Staged, to_hubs: Staged, hub_counts: Staged, min_common: int
+    pairs: DataFrame, to_hubs: Staged, hub_counts: Staged, min_common: int
 ) -> DataFrame:
     """Add the hubs that a pair shares to its `common`; pairs that cannot qualify may be left out.
 
@@ -96,59 +100,72 @@ def _with_common_hubs(
     profiles = stage(stack(carried, hub_counts.frame.where(f"hubs > {_CARRIED_HUBS}")))
     hot = NO_HOT_KEYS
     if not fits_broadcast(profiles):
-        hot = HotKeys.detect(pairs.repeat(2, both_directions), ["vertex"])
+        stored = stage(pairs)
+        pairs, hot = stored.frame, HotKeys.detect(stored.repeat(2, both_directions), ["vertex"])
 
     at_most = "least(coalesce(src_hubs, 0), coalesce(dst_hubs, 0))"
-    compared = attach(pairs.frame, profiles, how="left", hot=hot).selectExpr(
+    compared = attach(pairs, profiles, how="left", hot=hot).selectExpr(
         *ENDS,
         "common + coalesce(array_size(array_intersect(src_ids, dst_ids)), 0) AS common",
         f"if(src_ids IS NULL OR dst_ids IS NULL, {at_most}, 0) AS unchecked",
     )
-    candidates = stage(compared.where(f"common + unchecked >= {min_common}"), most="max(unchecked)")
+    candidates = stage(
+        compared.where(f"common + unchecked >= {min_common}"), pending="count_if(unchecked > 0)"
+    )
     settled = candidates.frame.where("unchecked = 0").drop("unchecked")
-    if not candidates.totals["most"]:
+    if not candidates.totals["pending"]:
         return settled
     pending = candidates.frame.where("unchecked > 0").drop("unchecked")
+    # Writing these pairs and reading them twice must cost less than the scan that it saves.
+    if 3 * candidates.totals["pending"] < candidates.rows:
+        pending = materialize(pending)
     hub_sets = to_hubs.select("vertex AS owner", "neighbor AS item")
     via_hubs = shared_items(pending, hub_sets, hub_counts.select("vertex", "hubs AS size"))
     return settled.unionByName(sum_by(ENDS, pending, via_hubs.selectExpr(*ENDS, "1 AS common")))
 
 
 def _sharing_ordinary_neighbors(arcs: DataFrame, min_common: int, hub_degree: int) -> DataFrame:
-    """Rows `(src, dst, common)` that add up to a pair's ordinary common neighbours.
+    """Rows `(src, dst, common, links)` that add up to a pair's ordinary common neighbours.
 
     Most pairs meet too rarely to reach `min_common` even with all hubs of one end. An ordinary
-    vertex has few enough partners to sort them, which weeds those pairs out before any shuffle.
+    vertex has few enough partners to sort them, which weeds those pairs out before any shuffle,
+    along with its own ordinary neighbours. If it has enough hubs to be paired by another source,
+    those neighbours are also passed on, as `links`. A hub passes on all of its partners.
     """
-    needed = f"int(greatest({min_common} - vertex_hubs, 1))"
+    # A pair belongs to its end with fewer hubs, which weeds out the most. Hubs come last, so a
+    # hub holds only its pairs with other hubs.
     rosters = aggregate(
-        gather(arcs, ["neighbor"]),
+        gather(arcs.selectExpr("*", f"vertex_degree > {hub_degree} AS is_hub"), ["neighbor"]),
         ["neighbor"],
-        members=f"sort_array(collect_list(struct(vertex_degree, vertex, {needed} AS needed)))",
+        members="sort_array(collect_list(struct(is_hub, vertex_hubs, vertex)))",
     )
-    # A pair belongs to its end of lower degree, so a hub holds only its pairs with other hubs.
     meetings = (
         materialize(rosters)
-        .selectExpr("members.vertex AS roster", "posexplode(members) AS (place, member)")
-        .selectExpr("member.*", "slice(roster, place + 2, size(roster)) AS partners")
+        .selectExpr("*", "members.vertex AS roster")
+        .selectExpr("neighbor", "roster", "posexplode(members) AS (place, member)")
+        .selectExpr("neighbor", "member.*", "slice(roster, place + 2, size(roster)) AS partners")
     )
-    of_hubs = meetings.where(f"vertex_degree > {hub_degree}").selectExpr(
-        "vertex AS src", "explode(partners) AS dst", "1 AS common"
+    unweeded = meetings.where(f"is_hub OR vertex_hubs >= {min_common}").selectExpr(
+        "vertex AS src",
+        "explode(if(is_hub, partners, array(neighbor))) AS dst",
+        "int(is_hub) AS common",
+        "int(NOT is_hub) AS links",
     )
     gathered = aggregate(
-        gather(meetings.where(f"vertex_degree <= {hub_degree}"), ["vertex"]),
-        ["vertex", "needed"],
+        gather(meetings.where("NOT is_hub"), ["vertex"]),
+        ["vertex", "vertex_hubs"],
         met="sort_array(flatten(collect_list(partners)))",
-    )
+        linked="collect_list(neighbor)",
+    ).selectExpr("*", f"int(greatest({min_common} - vertex_hubs, 1)) AS needed")
     # In a run of one partner, the entry that reaches `needed` stands for those before it too.
     frequent = (
         gathered.selectExpr("*", "posexplode(met) AS (place, dst)")
-        .where("get(met, place - needed + 1) = dst")
+        .where("get(met, place - needed + 1) = dst AND NOT array_contains(linked, dst)")
         .selectExpr(
             "vertex AS src", "dst", "if(get(met, place - needed) = dst, 1, needed) AS common"
         )
     )
-    return undirected_rows(frequent.union(of_hubs))
+    return undirected_rows(stack(frequent, unweeded))
 
 
 def _first_of_each_hub_set(to_hubs: DataFrame, count: int, min_common: int) -> DataFrame:

@@ -10,8 +10,11 @@ from pyarrow.dataset import dataset
 
 from tests import brute_force
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
+from trefoil.functions.measures import choose_three
+from trefoil.operators.graph import Graph
+from trefoil.operators.motifs import _summing, four_vertex_motifs
 from trefoil.operators.suggestions import suggest_closing_edges
-from trefoil.runtime.staging import Staged
+from trefoil.runtime.staging import Staged, materialize
 
 NO_EDGES = [(None, None), (None, 1), (2, None), (3, 3), (3, 3)]
 
@@ -92,3 +95,42 @@ def test_no_kind_of_linked_pair_is_suggested(spark, hub_degree, min_common, limi
 @pytest.mark.parametrize("rows", [[], NO_EDGES])
 def test_a_table_without_edges_has_no_suggestions(spark, rows):
     assert suggest_closing_edges(frame(spark, rows)).isEmpty()
+
+
+def test_motifs_take_their_sums_without_further_scans(on_disk, measured):
+    rows = [(left, right) for left in range(40) for right in range(40, 80)]
+    edges = on_disk(rows)
+    counts, read = measured(lambda: four_vertex_motifs(edges))
+    assert {motif: n for motif, n in counts if n} == {
+        "star": 80 * comb(40, 3),
+        "cycle": comb(40, 2) ** 2,
+    }
+    assert len(rows) < read < 6 * len(rows)
+
+
+def test_sums_taken_while_staging_are_exact_beyond_64_bits(spark):
+    degrees = [10**12 + 1, 10**12 + 2, 2]
+    table = frame(spark, [(n,) for n in degrees], "degree bigint")
+    rows, sums = _summing(table, stars=choose_three("degree"))
+    assert materialize(rows).columns == ["degree"]
+    assert sums.get == {"stars": sum(comb(n, 3) for n in degrees)}
+
+
+def test_counting_cliques_shuffles_stored_fans_once(spark):
+    graph = Graph.from_edges(frame(spark, combinations(range(8), 2)))
+    total = graph.four_cliques(materialize(graph.fans())).selectExpr("count(*)")
+    assert rows_of(total) == [(comb(8, 4),)]
+    assert "ReusedExchange" in total._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        NO_EDGES,
+        with_odd_rows([(0, leaf) for leaf in range(1, 6)]),
+        with_odd_rows(random.Random(3).sample(list(combinations(range(-6, 6), 2)), 38)),
+    ],
+)
+def test_motifs_ignore_repeats_loops_and_missing_ends(spark, rows):
+    assert_same_rows(four_vertex_motifs(frame(spark, rows)), brute_force.four_vertex_motifs(rows))

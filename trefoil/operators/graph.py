@@ -151,8 +151,10 @@ class Graph:
         fans = self.fans() if fans is None else fans
         # With the filters that the join implies stated here, both sides share one shuffle.
         complete = fans.where("low IS NOT NULL AND mid IS NOT NULL AND closers IS NOT NULL")
-        fans = deal(complete, [*self.by, "low"], blocks)
-        probes = _each_with_rest(fans, "closers", "high").select(*self.by, BLOCK, *CORNERS, "rest")
+        fans = deal(complete.where("size(closers) > 0"), [*self.by, "low"], blocks)
+        # They must also read the same columns, so the probes use `mid` even if the caller does not.
+        probes = _each_with_rest(fans, "closers", "high").where("high != mid")
+        probes = probes.select(*self.by, BLOCK, *CORNERS, "rest")
         above = fans.withColumnsRenamed({"mid": "high", "closers": "highs"}).hint("merge")
         list_pairs = join_on(probes, above, ["low", "high", BLOCK], by=self.by)
         return _each_closing_vertex(list_pairs, "top").select(*self.by, *CORNERS, "top")

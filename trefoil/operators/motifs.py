@@ -6,9 +6,10 @@ degrees and triangle counts (Pinar, Seshadhri and Vishal 2017).
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trefoil.functions.literals import single_row
 from trefoil.functions.measures import WIDE, choose_three, choose_two
 from trefoil.operators.edges import ENDS
 from trefoil.operators.graph import Graph
@@ -36,24 +37,25 @@ def four_cliques_per_vertex(edges: DataFrame) -> DataFrame:
 def four_vertex_motifs(edges: DataFrame) -> DataFrame:
     """`(motif, occurrences)`: the sets of four vertices that form exactly each connected shape."""
     graph = compact_graph(edges)
-    degrees = stage(graph.degrees().where("degree > 1"))
+    forks, vertex_sums = _summing(graph.degrees().where("degree > 1"), stars=choose_three("degree"))
+    degrees = stage(forks)
     fans = materialize(graph.fans())
     sides = support_terms(fans.selectExpr("low", "mid", "explode(closers) AS high"))
     # An edge to a leaf is in no cycle and in the middle of no path, so it may drop out here.
-    inner = stage(
+    supported, edge_sums = _summing(
         attach(sum_by(ENDS, sides, graph.edges()), degrees, hot=graph.hubs),
-        wedges="coalesce(sum(least(src_degree, dst_degree) - 1), 0)",
+        paths=F.expr(f"cast(src_degree - 1 AS {WIDE}) * (dst_degree - 1) - support"),
+        double_tails=F.expr(f"cast(support AS {WIDE}) * (src_degree + dst_degree - 4)"),
+        diamonds=choose_two("support", WIDE),
     )
-    edge_terms = inner.frame.select(
-        F.expr(f"cast(src_degree - 1 AS {WIDE}) * (dst_degree - 1) - support AS paths"),
-        F.expr(f"cast(support AS {WIDE}) * (src_degree + dst_degree - 4) AS double_tails"),
-        choose_two("support", WIDE).alias("diamonds"),
+    inner = stage(
+        supported.drop("support"), wedges="coalesce(sum(least(src_degree, dst_degree) - 1), 0)"
     )
+    sums = {name: F.lit(n).cast(WIDE) for name, n in (vertex_sums.get | edge_sums.get).items()}
     opposite = _routes(inner.repeat(2, lambda rows: rows.selectExpr(_ARCS)), inner.totals["wedges"])
     contained = sum_by(
         [],
-        edge_terms,
-        degrees.frame.select(choose_three("degree").alias("stars")),
+        single_row(edges.sparkSession).withColumns(sums),
         opposite.where("routes > 1").select(choose_two("routes", WIDE).alias("cycles")),
         graph.four_cliques(fans).selectExpr("1 AS cliques"),
     )
@@ -88,6 +90,15 @@ def descending_wedges(
     return wedges.where(downhill).select("top", "center", "other", *extra)
 
 
+def _summing(rows: DataFrame, **terms: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and the sums of `terms` over them, which are taken while the rows are staged.
+
+    Spark counts each task of a write once, even if it is retried, so the sums are exact.
+    """
+    sums = Observation()
+    return rows.observe(sums, *(F.sum(term).alias(name) for name, term in terms.items())), sums
+
+
 def _routes(arcs: Staged, wedges: int) -> DataFrame:
     """The number of `descending_wedges` between each `top` and `other`, of up to `wedges` in all.
 

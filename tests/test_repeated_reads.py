@@ -10,11 +10,16 @@ from pyarrow.dataset import dataset
 
 from tests import brute_force
 from tests.support import TINY_LIMITS, assert_same_rows, frame, rows_of, session_settings
+from trefoil.functions.coloring import draw_colorings
 from trefoil.functions.measures import choose_three
 from trefoil.operators.graph import Graph
 from trefoil.operators.motifs import _summing, four_vertex_motifs
+from trefoil.operators.resumable import resume_trials
 from trefoil.operators.suggestions import suggest_closing_edges
+from trefoil.operators.trials import SamplePool
+from trefoil.plans.estimates import resumable_triangle_trials
 from trefoil.runtime.staging import Staged, materialize
+from trefoil.sources.tables import SCHEMAS
 
 NO_EDGES = [(None, None), (None, 1), (2, None), (3, 3), (3, 3)]
 
@@ -134,3 +139,46 @@ def test_counting_cliques_shuffles_stored_fans_once(spark):
 )
 def test_motifs_ignore_repeats_loops_and_missing_ends(spark, rows):
     assert_same_rows(four_vertex_motifs(frame(spark, rows)), brute_force.four_vertex_motifs(rows))
+
+
+def expected_trials(rows, draws):
+    for draw in draws:
+        ends = [{brute_force.color_of(draw, n) for n in edge} for edge in brute_force.simple(rows)]
+        yield draw.trial, sum(len(colors) == 1 for colors in ends), brute_force.estimate(rows, draw)
+
+
+def test_resumed_trials_list_the_edges_once_and_only_if_needed(spark, on_disk, measured, tmp_path):
+    rows, draws = with_odd_rows(list(combinations(range(60), 2))), draw_colorings(4, 10, seed=1)
+    on_disk(rows)
+    on_disk([(d.trial, d.a, d.b) for d in draws], "trial_colorings", SCHEMAS["trial_colorings"])
+    for scans in (2, 0):
+        found, read = measured(
+            lambda: resumable_triangle_trials(spark, str(tmp_path), f"{tmp_path}/results")
+        )
+        assert found == list(expected_trials(rows, draws))
+        assert read // len(rows) == scans
+
+
+@pytest.mark.parametrize("limits", [{}, TINY_LIMITS])
+@pytest.mark.parametrize("colors", [2, 4])
+def test_pooled_trials_ignore_repeats_loops_and_missing_ends(spark, tmp_path, colors, limits):
+    ids = [-(2**63), 2**63 - 1, *range(-14, 14)]
+    rows = with_odd_rows(random.Random(5).sample(list(combinations(ids, 2)), 300))
+    edges, draws = frame(spark, rows), draw_colorings(colors, 4, seed=2)
+    with session_settings(spark, limits):
+        found = resume_trials(edges, draws, str(tmp_path), 3, pool=SamplePool(edges, draws))
+    assert_same_rows(found, expected_trials(rows, draws))
+
+
+@pytest.mark.parametrize("rows", [[], NO_EDGES])
+def test_a_pooled_restart_computes_only_the_missing_trials(spark, tmp_path, rows):
+    clique, draws = list(combinations(range(20), 2)), draw_colorings(4, 3, seed=1)
+    for edges in (frame(spark, clique), frame(spark, rows)):
+        found = resume_trials(edges, draws, str(tmp_path), 2, 1, SamplePool(edges, draws))
+    assert_same_rows(found, [*expected_trials(clique, draws[:2]), (2, 0, 0)])
+
+
+def test_a_pool_refuses_other_colorings(spark):
+    draws = draw_colorings(4, 2, seed=1)
+    with pytest.raises(ValueError, match="only the colourings"):
+        SamplePool(frame(spark, []), draws[:1]).graph_for(draws)

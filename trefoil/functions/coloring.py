List the edges once in resumable_triangle_trials

Symptom: resumable_triangle_trials scanned its edge table four times and read 36.2M rows for 6.0M.
Evidence: Each half of the trials ranked, cleaned and listed the raw rows again, once per trial, which took 596 of the 857 MB shuffled.
Fix: List the graph once per job, and only if a trial is missing; each step filters its own trials' samples from those lists. The results table alone still decides which trials are run.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1900 -> 997 s, shuffle 8.82 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.67 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 772 -> 470 MB; at 6 GB of input CPU 16083 -> 5635 s, shuffle 51.78 -> 27.10 GB, spill 9.29 -> 0.00 GB, read 27.57 -> 16.01 GB, longest task 79 -> 50 s, peak JVM execution memory of a task 1174 -> 537 MB; with hot keys, at 1 GB of input CPU 1849 -> 1004 s, shuffle 7.83 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 4.07 -> 2.33 GB, longest task 24 -> 11 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -51,13 +51,18 @@ def draw_colorings(
     ]
 
 
+def row_color(vertex: str, prime: int) -> str:
+    """SQL for the vertex's colour under the row's own `a`, `b` and `colors`."""
+    return _color_sql(vertex, "a", "b", prime, "colors")
+
+
 def share_color(vertices: Sequence[str], prime: int = DEFAULT_PRIME) -> Column:
     """Whether the vertices have one colour under the row's own `a`, `b` and `colors`."""
     first, *others = (_color_sql(vertex, "a", "b", prime, "colors") for vertex in vertices)
     return F.expr(" AND ".join(f"{first} = {other}" for other in others))
 
 
-def share_color_in_any(vertices: Sequence[str], draws: Column | str, prime: int) -> Column:
+def share_color_in_any(vertices: Sequence[Column | str], draws: Column | str, prime: int) -> Column:
     """Whether the vertices have one colour under some `(a, b, colors)` of the array `draws`."""
 
     def is_shared(draw: Column) -> Column:

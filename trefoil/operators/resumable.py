@@ -16,7 +16,7 @@ from trefoil.functions.coloring import Coloring
 from trefoil.functions.literals import literal_table
 from trefoil.operators.colors import TRIPLE, owned_triangles, rows_per_triple
 from trefoil.operators.graph import Graph
-from trefoil.operators.trials import require_trials, sample_statistics
+from trefoil.operators.trials import SamplePool, require_trials, sample_statistics
 from trefoil.runtime.aggregates import sum_by
 from trefoil.runtime.staging import temporary_tables
 from trefoil.sources.batch_tables import BatchLog
@@ -30,10 +30,12 @@ def resume_trials(
     path: str,
     trials_per_step: int = 5,
     max_steps: int | None = None,
+    pool: SamplePool | None = None,
 ) -> DataFrame:
     """Run the trials that the table at `path` lacks, stopping after `max_steps` if given.
 
-    Returns `(trial, kept_edges, triangles)` for the trials stored so far.
+    Returns `(trial, kept_edges, triangles)` for the trials stored so far. With a `pool` of the
+    same edges, the steps take their samples from that instead of each reading the raw rows.
     """
     require_trials(colorings)
     spark = edges.sparkSession
@@ -44,13 +46,16 @@ def resume_trials(
     def stored() -> DataFrame:
         return log.read().where(F.col("coloring").isin(*by_name))
 
+    done = {row.coloring for row in stored().take(len(by_name))}
+    missing = [name for name in by_name if name not in done]
+    # A step discards the tables that it stages, so the pool is filled before the first one.
+    source = pool.graph_for(colorings) if pool and missing else edges
+
     def compute(names: Sequence[str]) -> DataFrame:
         labels = [(by_name[name].trial, name) for name in names]
-        results = sample_statistics(edges, [by_name[name] for name in names])
+        results = sample_statistics(source, [by_name[name] for name in names])
         return results.join(literal_table(spark, "trial bigint, coloring string", labels), "trial")
 
-    done = {row.coloring for row in stored().take(len(by_name))}
-    missing = [name for name in by_name if name not in done]
     _run_steps(log, missing, compute, trials_per_step, max_steps)
     return stored().select("trial", "kept_edges", "triangles")
 

@@ -9,17 +9,19 @@ modulo the prime are overestimated; `accuracy.audit_coloring_bias` finds such gr
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trefoil.functions.coloring import Coloring, share_color, share_color_in_any
+from trefoil.functions.coloring import Coloring, row_color, share_color, share_color_in_any
 from trefoil.functions.literals import literal_array, single_row
 from trefoil.operators.colors import monochromatic_edges
 from trefoil.operators.edges import ENDS, complete_rows
 from trefoil.operators.graph import CORNERS, Graph
 from trefoil.operators.triangles import count_triangles
 from trefoil.runtime.aggregates import aggregate, sum_by
+from trefoil.runtime.joins import HotKeys
 
 APPROXIMATE = "approximate"
 EXACT = "exact"
@@ -84,19 +86,79 @@ def cheaper_apart(colorings: Sequence[Coloring]) -> bool:
     return sum(s + _SEARCH_COST * s**2 for s in shares) <= union + _SEARCH_COST * union**2
 
 
+class SamplePool:
+    """One graph for trials that run a few at a time, listed from the raw rows on first use.
+
+    It holds no trial's result. It pays off for few colours, whose samples overlap.
+    """
+
+    def __init__(self, edges: DataFrame, colorings: Sequence[Coloring]) -> None:
+        self._edges = edges
+        self._colorings = colorings
+        self._graph: Graph | None = None
+
+    def graph_for(self, colorings: Sequence[Coloring]) -> Graph:
+        """A graph with every edge that any of these trials keeps."""
+        if not set(colorings) <= set(self._colorings):
+            raise ValueError("A pool serves only the colourings that it was made for")
+        if self._graph is None:
+            rows = self._edges.select(*ENDS)
+            # Samples that are not cheaper apart leave too few edges out to be worth a filter.
+            if cheaper_apart(self._colorings):
+                kept = [c.color("src") == c.color("dst") for c in self._colorings]
+                rows = rows.where(F.array_contains(F.array(*kept), True))
+            self._graph = Graph.from_edges(rows)
+        return self._graph
+
+
+def _each_sample(graph: Graph, colorings: Sequence[Coloring]) -> Graph:
+    """Each trial's sample as a graph of its own. Filtered lists keep their order and place."""
+    trials, prime = for_each_trial(colorings), colorings[0].prime
+
+    def split(lists: DataFrame) -> DataFrame:
+        colored = lists.select("*", trials).withColumn("color", F.expr(row_color("low", prime)))
+        kept = F.expr(f"filter(highs, high -> {row_color('high', prime)} = color)")
+        return _thinned(colored, kept, TRIAL_KEY)
+
+    hubs = graph.hubs
+    if hubs.count:
+        salts = hubs.table.select("*", trials).select(*TRIAL_KEY, *hubs.table.columns)
+        hubs = HotKeys(salts, hubs.count * len(colorings))
+    return Graph(graph.lists.repeat(len(colorings), split), TRIAL_KEY, hubs)
+
+
+def _union_of_samples(graph: Graph, colorings: Sequence[Coloring]) -> Graph:
+    """The part of the graph that any of the trials keeps."""
+    draws, prime = trial_array(colorings), colorings[0].prime
+    kept = F.filter("highs", lambda high: share_color_in_any(["low", high], draws, prime))
+    return replace(graph, lists=replace(graph.lists, frame=_thinned(graph.lists.frame, kept)))
+
+
+def _thinned(lists: DataFrame, kept: Column, by: Sequence[str] = ()) -> DataFrame:
+    # Spark would push a filter below a plain projection, and then colour the lists twice.
+    highs = F.explode(F.array(kept)).alias("highs")
+    return lists.select(*by, "low", highs).where("size(highs) > 0")
+
+
 class _Samples:
     """The one-colour edges and triangles of several trials, each row with `trial` and `colors`.
 
     Each sample is searched as a graph of its own, unless they overlap so much that it is cheaper
-    to search their union once and credit what it holds to the trials afterwards.
+    to search their union once and credit what it holds to the trials afterwards. The samples of
+    a single graph that is listed already are cut from its lists, without a shuffle.
     """
 
     def __init__(
-        self, edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[str] = ()
+        self, edges: DataFrame | Graph, colorings: Sequence[Coloring], by: Sequence[str] = ()
     ) -> None:
         require_trials(colorings)
+        self._source = edges
         self._colorings = colorings
         self._apart = cheaper_apart(colorings)
+        if isinstance(edges, Graph):
+            cut = _each_sample if self._apart else _union_of_samples
+            self._graph = cut(edges, colorings)
+            return
         rows = edges.select(*by, *ENDS)
         if self._apart:
             rows, by = in_keeping_trials(rows, colorings, ENDS), [*by, *TRIAL_KEY]
@@ -105,6 +167,8 @@ class _Samples:
         self._graph = Graph.from_edges(rows, by)
 
     def edges(self) -> DataFrame:
+        if isinstance(self._source, Graph):
+            return in_keeping_trials(self._source.edges(), self._colorings, ENDS)
         return self._per_trial(self._graph.edges(), ENDS)
 
     def triangles(self) -> DataFrame:
@@ -174,14 +238,15 @@ def estimates_with_draws(edges: DataFrame, colorings: Sequence[Coloring]) -> Dat
     )
 
 
-def sample_statistics(edges: DataFrame, colorings: Sequence[Coloring]) -> DataFrame:
+def sample_statistics(edges: DataFrame | Graph, colorings: Sequence[Coloring]) -> DataFrame:
     """`(trial, kept_edges, triangles)`: the size of each trial's sample and its estimate."""
     samples = _Samples(edges, colorings)
+    kept = samples.edges().selectExpr("trial", "1 AS kept_edges")
     return sum_by(
         ["trial"],
-        samples.edges().selectExpr("trial", "1 AS kept_edges"),
+        kept,
         samples.triangles().selectExpr("trial", "estimate AS triangles"),
-        trial_table(edges.sparkSession, colorings).select("trial"),
+        trial_table(kept.sparkSession, colorings).select("trial"),
     )
 
 

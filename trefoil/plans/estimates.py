@@ -15,7 +15,7 @@ from trefoil.plans.inputs import (
     graph_edges,
     output_folder,
 )
-from trefoil.runtime.staging import materialize
+from trefoil.runtime.staging import materialize, temporary_tables
 from trefoil.sources.edge_list import parse_lines
 from trefoil.sources.tables import load_colorings, load_table
 
@@ -49,8 +49,10 @@ def resumable_triangle_trials(
     edges, folder = graph_edges(spark, data_dir), output_folder(spark, output)
     colorings = load_colorings(spark, data_dir, COLORS)
     half = (len(colorings) + 1) // 2
-    resume_trials(edges, colorings, folder, trials_per_step=half, max_steps=1)
-    return resume_trials(edges, colorings, folder, trials_per_step=half)
+    pool = trials.SamplePool(edges, colorings)
+    with temporary_tables():
+        resume_trials(edges, colorings, folder, trials_per_step=half, max_steps=1, pool=pool)
+        return resume_trials(edges, colorings, folder, trials_per_step=half, pool=pool)
 
 
 def trials_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
